@@ -17,12 +17,15 @@ _NEEDS_QUOTES = quoted(r'[",\r\n]|\A\z')
 
 
 def split_record(record: str) -> str:
-    """The record's fields without their quoting, or null if it misuses a quote."""
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), if(f = '', NULL, f))"""
-    return f"""transform(
-        CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
-             WHEN {record} RLIKE {_RECORD} THEN regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}) END,
-        f -> {unquoted})"""
+    """The record's fields, still in their quotes, or null if it misuses a quote."""
+    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        WHEN {record} RLIKE {_RECORD} THEN regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}) END"""
+
+
+def unquote(field: str) -> str:
+    """The text that a field of `split_record` stands for."""
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"') WHEN {field} <> '' THEN {field} END"""
 
 
 def ends_inside_quotes(line: str, *, starts_inside: bool = False) -> str:

@@ -4,13 +4,17 @@
 Hashing the row's key gives the same value on every run and every cluster.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from skyledger.functions import quoted
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions import once, quoted
 
 DEFAULT_SEED = 42
-SHUFFLE_TURNS = 16
+SHUFFLE_TURNS = 4
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,18 @@ class Dice:
         characters = [f"substr({quoted(alphabet)}, int({place}), 1)" for place in places]
         return f"concat({', '.join(characters)})"
 
-    def shuffled(self, purpose: str, position: str, size: int) -> str:
-        """Where a shuffle of 0 to `size` - 1 sends `position`. Rows with the same key share one shuffle.
+    def shuffle(self, rows: DataFrame, column: str, size: int) -> DataFrame:
+        """Send `column`, a position from 1 to `size`, through a shuffle. Rows with the same key share one.
 
-        This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which needs no sort: each turn
-        pairs off all positions, and a coin that both partners see decides whether they swap.
+        No sort is needed. The positions are laid out on a square grid, whose last line may be short, and
+        every line and every file is rotated in turn by a random amount: a Feistel network of exactly this size.
         """
-        turns = f"transform(sequence(1, {SHUFFLE_TURNS}), _turn -> xxhash64({self.bits(purpose)}, _turn) div 2)"
-        partner = f"pmod(_sum - _at, {size})"
-        swap = f"if(xxhash64(_sum, greatest(_at, {partner})) < 0, {partner}, _at)"
-        return f"aggregate({turns}, bigint({position}), (_at, _sum) -> {swap})"
+        side = math.isqrt(size) + 1
+        lengths = {"_file": f"least({side}, {size} - _line * {side})", "_line": f"({size - 1} - _file) div {side} + 1"}
+        place = (f"({column} - 1) div {side} AS _line", f"({column} - 1) % {side} AS _file")
+        rows = rows.selectExpr(f"* EXCEPT ({column})", f"{self.bits(column)} AS _salt", *place)
+        for turn in range(SHUFFLE_TURNS):
+            moved, fixed = ("_file", "_line") if turn % 2 else ("_line", "_file")
+            rotation = f"shiftright(xxhash64(_salt, {turn}, {fixed}), 1)"
+            rows = rows.withColumn(moved, F.expr(f"pmod({moved} + {rotation}, {lengths[moved]})"))
+        return rows.selectExpr("* EXCEPT (_salt, _line, _file)", once(f"1 + _line * {side} + _file", column))

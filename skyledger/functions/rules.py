@@ -1,6 +1,7 @@
 """The column rules of the schema: `not_null`, `length`, `type` and `range`."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import attrgetter
 
 from skyledger.functions import quoted
 from skyledger.schema import Field
@@ -13,6 +14,8 @@ _SPELLINGS = {
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
 }
 
+_by_name = attrgetter("name")
+
 
 def broken_rule(field: Field, value: str, *, as_text: bool = False) -> str:
     """The name of the rule that `value` breaks, or null. With `as_text`, its spelling is checked too."""
@@ -32,17 +35,17 @@ def typed(field: Field, value: str) -> str:
     return f"try_cast({value} AS {field.type})"
 
 
-def first_fault(fields: Iterable[Field], *, as_text: bool = False) -> str:
-    """The first rule that the row's columns of these names break, as `column: rule`, or null."""
-    faults = [f"'{field.name}: ' || {broken_rule(field, field.name, as_text=as_text)}" for field in fields]
+def first_fault(fields: Iterable[Field], value_of: Callable[[Field], str] = _by_name, *, as_text: bool = False) -> str:
+    """The first rule that a row breaks in these fields, as `column: rule`, or null."""
+    faults = [f"'{field.name}: ' || {broken_rule(field, value_of(field), as_text=as_text)}" for field in fields]
     return f"coalesce({', '.join(faults)})"
 
 
-def all_faults(values: Iterable[tuple[Field, str]], *, as_text: bool = False) -> str:
-    """An array with `column_name`, `rule` and `value` for every value that breaks a rule."""
-    verdicts = [
-        f"named_struct('column_name', '{field.name}', 'rule', {broken_rule(field, value, as_text=as_text)}, "
-        f"'value', coalesce(string({value}), ''))"
-        for field, value in values
+def verdicts(fields: Iterable[Field], value_of: Callable[[Field], str] = _by_name, *, as_text: bool = False) -> str:
+    """An array with the `column_name`, the broken `rule` or null, and the `value` of each of these fields."""
+    items = [
+        f"struct('{field.name}' AS column_name, {broken_rule(field, value_of(field), as_text=as_text)} AS rule, "
+        f"coalesce(string({value_of(field)}), '') AS value)"
+        for field in fields
     ]
-    return f"filter(array({', '.join(verdicts)}), verdict -> verdict.rule IS NOT NULL)"
+    return f"array({', '.join(items)})"

@@ -12,7 +12,7 @@ from skyledger.plans.scratch import materialize, scratch_folder
 from skyledger.schema import CSV_TABLES, FLIGHTS, PASSENGERS, TABLES
 from skyledger.sources.csv_files import read_csv_text, write_csv
 from skyledger.sources.database import Database
-from skyledger.sources.deliveries import CRLF, delivered_records, write_deliveries
+from skyledger.sources.deliveries import CRLF, delivered_records, read_records, write_deliveries
 from skyledger.sources.store import Store
 
 
@@ -54,17 +54,24 @@ def load_and_report(spark: SparkSession, source: str, output: str | None = None)
     return store.read("flight_report")
 
 
+def csv_load(spark: SparkSession, source: str, table: str, files: str, output: str | None = None) -> DataFrame:
+    """Add the CSV `files` to one table of the stored database at `source`, all or nothing, and publish it."""
+    delivered = read_records(spark, [files], TABLES[table])
+    grown = loading.copy_into(Database.open(spark, source), TABLES[table], delivered)
+    return Store(spark, output).publish(base=source, **{table: grown}).read(table)
+
+
 def load_flights_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Lay the delivered flight records out as CSV files, and read those into typed rows.
 
     Publishes `flights` and `refused_records`. Repeated ids stay and foreign keys are not checked. Malformed
     records are set aside before the files are made, where an unclosed quote would swallow good records.
     """
-    inspected = materialize(records.inspect_records(delivered_records(spark, source), [FLIGHTS]).drop("faults"))
+    split = records.split_records(delivered_records(spark, source), [FLIGHTS])
     folder = f"{scratch_folder(spark)}/flights"
-    write_deliveries(inspected.where("fields IS NOT NULL"), FLIGHTS, folder)
+    write_deliveries(split.where("fields IS NOT NULL"), FLIGHTS, folder)
     typed, bad_values = loading.type_rows(read_csv_text(spark, folder, FLIGHTS, CRLF), FLIGHTS)
-    malformed = inspected.where("fields IS NULL").selectExpr("raw_text", "'*: malformed' AS reason")
+    malformed = split.where("fields IS NULL").selectExpr("raw_text", "'*: malformed' AS reason")
     return Store(spark, output).publish(flights=typed, refused_records=malformed.unionByName(bad_values)).read("flights")
 
 

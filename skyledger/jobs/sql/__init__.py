@@ -11,9 +11,14 @@ from importlib.resources.abc import Traversable
 
 def statements() -> dict[str, str]:
     """The complete statement for each job that has one, by the job's name."""
-    folder = files(__name__)
-    shared = _read_all(folder / "shared")
-    return {name: _with_shared(text, shared) for name, text in _read_all(folder).items()}
+    return {name: complete(text) for name, text in _read_all(files(__name__)).items()}
+
+
+def complete(text: str) -> str:
+    """A query together with the shared queries that it selects from."""
+    shared = _read_all(files(__name__) / "shared")
+    definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _used_by(text, shared))
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text
 
 
 def _read_all(folder: Traversable) -> dict[str, str]:
@@ -25,8 +30,3 @@ def _used_by(text: str, shared: dict[str, str]) -> list[str]:
     """The shared queries that `text` needs, each after those that it needs itself."""
     direct = [name for name in shared if re.search(rf"\b{name}\b", text)]
     return list(dict.fromkeys(needed for name in direct for needed in [*_used_by(shared[name], shared), name]))
-
-
-def _with_shared(text: str, shared: dict[str, str]) -> str:
-    definitions = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _used_by(text, shared))
-    return f"WITH {definitions}\nSELECT * FROM (\n{text})" if definitions else text

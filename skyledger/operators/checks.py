@@ -8,17 +8,33 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.rules import all_faults
+from skyledger.functions.rules import verdicts
 from skyledger.plans.frames import union_all
+from skyledger.plans.scratch import materialize
 from skyledger.schema import TABLES, Field, Table
 from skyledger.sources.database import Database
 
 VIOLATION = ("table_name", "column_name", "rule", "value")
 
 
-def count_violations(faults: DataFrame) -> DataFrame:
-    """Sum up single faults as violations."""
-    return faults.groupBy(*VIOLATION).agg(F.expr("count(*) AS n_rows"))
+class ConstraintError(ValueError):
+    """A batch of rows was refused. `violations` lists every reason."""
+
+    def __init__(self, table: Table, violations: DataFrame):
+        super().__init__(f"Rows for {table.name} break its constraints, for example: {violations.first()}")
+        self.violations = violations
+
+
+def refuse_violations(table: Table, violations: DataFrame) -> None:
+    """Raise a `ConstraintError` if there are any."""
+    violations = materialize(violations)
+    if not violations.isEmpty():
+        raise ConstraintError(table, violations)
+
+
+def count_violations(values: DataFrame) -> DataFrame:
+    """Count how often each value breaks each `rule`. Values whose `rule` is null are fine."""
+    return values.where("rule IS NOT NULL").groupBy(*VIOLATION).agg(F.expr("count(*) AS n_rows"))
 
 
 def uniqueness_rule(field: Field) -> str:
@@ -28,8 +44,7 @@ def uniqueness_rule(field: Field) -> str:
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Values that are null where required, too long, or too large for their column."""
-    faults = all_faults((field, field.name) for field in table.fields)
-    return count_violations(rows.selectExpr(f"'{table.name}' AS table_name", f"inline({faults})"))
+    return count_violations(rows.selectExpr(f"'{table.name}' AS table_name", f"inline({verdicts(table.fields)})"))
 
 
 def check_unique(rows: DataFrame, table: Table) -> DataFrame:

@@ -38,7 +38,7 @@ def schedule(db: Database) -> DataFrame:
 def only_known(rows: DataFrame, **parents: DataFrame) -> DataFrame:
     """The rows in which each named column holds an id of the given table."""
     for column, parent in parents.items():
-        rows = rows.join(parent.selectExpr(f"id AS {column}"), column, "left_semi")
+        rows = rows.join(parent.selectExpr("id AS _known_id"), F.expr(f"{column} = _known_id"), "left_semi")
     return rows
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.functions.times import timestamp
 from skyledger.plans.concurrency import run_together
+from skyledger.plans.joins import sized
 from skyledger.plans.running import earlier, numbered, running
 from skyledger.plans.scratch import materialize
 from skyledger.plans.sizes import task_count
@@ -60,8 +61,8 @@ def generate_database(spark: SparkSession, sizes: Sizes, seed: int = DEFAULT_SEE
     blocks = materialize(_ticket_blocks(flights, seed))
     ticket_count = blocks.selectExpr("coalesce(sum(n_tickets), 0)").first()[0]
     bag_count = sizes.flights * NOMINAL_TICKETS_PER_FLIGHT * BAG_PERCENT // 100
-    ticket_position = Dice(seed, "'all bags'").shuffled("ticket", "id - 1", max(ticket_count, 1))
-    bags = spark.range(1, bag_count + 1).selectExpr("id", f"1 + {ticket_position} AS ticket_id")
+    bags = spark.range(1, bag_count + 1).selectExpr("id", "id AS ticket_id")
+    bags = Dice(seed, "'all bags'").shuffle(bags, "ticket_id", ticket_count)
     return Database.of(
         spark,
         airports=generate_airports(spark, sizes.airports, seed),
@@ -133,9 +134,11 @@ def generate_tickets(db: Database, seed: int = DEFAULT_SEED) -> DataFrame:
 
     The stored passengers are dealt out like a deck of cards, which is shuffled again whenever it runs out.
     """
-    tickets = _draw_tickets(_ticket_blocks(db.flights, seed), db.passengers.count(), seed)
+    passenger_count = db.passengers.count()
+    tickets = _draw_tickets(_ticket_blocks(db.flights, seed), passenger_count, seed)
     deck = numbered(db.passengers.selectExpr("id AS passenger_id"), "position", ["passenger_id"], rescan=True)
-    return tickets.withColumnRenamed("passenger_id", "position").join(deck, "position").selectExpr(*TICKETS.columns)
+    dealt = tickets.withColumnRenamed("passenger_id", "position").join(sized(deck, passenger_count), "position")
+    return dealt.selectExpr(*TICKETS.columns)
 
 
 def generate_baggage(db: Database, count: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -184,13 +187,14 @@ def _draw_tickets(blocks: DataFrame, passenger_count: int, seed: int) -> DataFra
     tickets = blocks.repartition(task_count(blocks.sparkSession), "flight_id").selectExpr(
         "flight_id", "explode(sequence(tickets_before + 1, tickets_before + n_tickets)) AS id"
     )
-    return tickets.selectExpr(
+    in_deck_order = tickets.selectExpr(
         "id",
         "flight_id",
-        f"1 + {deal.shuffled('passenger', f'(id - 1) % {deck_size}', deck_size)} AS passenger_id",
+        f"1 + (id - 1) % {deck_size} AS passenger_id",
         f"string({dice.integer('seat row', *SEAT_ROWS)}) || {dice.code('seat letter', SEAT_LETTERS, 1)} AS seat_number",
         f"CAST({dice.amount('price', *TICKET_PRICE)} AS decimal(10,2)) AS price",
     )
+    return deal.shuffle(in_deck_order, "passenger_id", deck_size).selectExpr(*TICKETS.columns)
 
 
 def _weighed(bags: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.functions.rules import first_fault, typed
-from skyledger.operators.checks import check_new_rows
+from skyledger.operators.checks import check_new_rows, refuse_violations
 from skyledger.operators.ids import largest_id, with_new_ids
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup, named_in
@@ -17,14 +17,6 @@ from skyledger.sources.database import Database
 DISCOUNT_RANGE = (1, 20)
 
 
-class ConstraintError(ValueError):
-    """A batch of rows was refused. `violations` lists every reason."""
-
-    def __init__(self, table: Table, violations: DataFrame):
-        super().__init__(f"Rows for {table.name} break its constraints, for example: {violations.first()}")
-        self.violations = violations
-
-
 def insert_rows(db: Database, table: Table, rows: DataFrame) -> DataFrame:
     """The table with `rows` added. Any violation refuses all of them with a `ConstraintError`.
 
@@ -36,9 +28,7 @@ def insert_rows(db: Database, table: Table, rows: DataFrame) -> DataFrame:
     highest = largest_id(db[table.name].select("id").unionByName(rows.select("id")))
     rows = with_new_ids(rows, "_new_id", "_arrival", highest, "id IS NULL")
     rows = materialize(rows.withColumn("id", F.coalesce("id", "_new_id")))
-    violations = materialize(check_new_rows(db, table, rows))
-    if not violations.isEmpty():
-        raise ConstraintError(table, violations)
+    refuse_violations(table, check_new_rows(db, table, rows))
     typed_rows = rows.selectExpr(*(f"{typed(field, field.name)} AS {field.name}" for field in table.fields))
     return db[table.name].unionByName(typed_rows)
 

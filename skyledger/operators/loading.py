@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
 from skyledger.functions.rules import first_fault, typed
-from skyledger.operators.checks import VIOLATION, with_dangling_key
+from skyledger.operators.checks import VIOLATION, refuse_violations, with_dangling_key
+from skyledger.operators.inserts import insert_rows
 from skyledger.operators.records import (
     IS_HEADER,
+    check_columns,
     inspect_records,
-    own_refusal,
     records_for,
     row_id,
+    split_records,
     typed_columns,
     unique_values,
 )
@@ -48,8 +50,7 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool) -> Load:
     one gets loaded. It is an ORPHAN if it points to a row that was not loaded, so refusals pass from
     parents to children.
     """
-    inspected = inspect_records(records).selectExpr(*ORIGIN, "fields", *own_refusal())
-    inspected = materialize(inspected, partition_by="table_name")
+    inspected = materialize(inspect_records(records), partition_by="table_name")
     duplicates = _duplicates(inspected.where("status IS NULL"))
     faulty = inspected.where("status IS NOT NULL").drop("fields")
     bad_by_themselves = materialize(faulty.unionByName(duplicates))
@@ -66,11 +67,17 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool) -> Load:
             orphans = materialize(orphans.selectExpr(*ORIGIN, "'ORPHAN' AS status", "dangling_key AS reason"))
             bad_records.append(orphans)
             bad = bad.unionByName(orphans)
-        loaded = lookup(rows, bad.select(unit).distinct(), unit, how="left_anti")
+        loaded = rows.join(bad, unit, "left_anti")
         database = database.replace(**{table.name: loaded.selectExpr(*table.columns)})
     return Load(database, inspected, union_all(bad_records))
 
 
+def copy_into(db: Database, table: Table, records: DataFrame) -> DataFrame:
+    """An existing table with these records added. One bad record refuses them all with a `ConstraintError`."""
+    refuse_violations(table, check_columns(records))
+    return insert_rows(db, table, split_records(records, [table]).selectExpr(*typed_columns(table)))
+
+
 def file_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
     """Each file's size, its bad records with the first fault among them, and whether it is LOADED or REFUSED."""
     files = records_for(records).groupBy(*FILE).agg(F.expr(f"count_if(NOT {IS_HEADER}) AS n_records"))

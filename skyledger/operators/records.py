@@ -7,14 +7,16 @@ are handled in the same pass.
 
 import string
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions import once, quoted
-from skyledger.functions.csv_text import split_record
+from skyledger.functions.csv_text import split_record, unquote
 from skyledger.functions.draws import DEFAULT_SEED, Dice
-from skyledger.functions.rules import all_faults, typed
+from skyledger.functions.rules import broken_rule, first_fault, typed, verdicts
 from skyledger.operators.checks import count_violations, uniqueness_rule
+from skyledger.plans.sizes import spread
 from skyledger.schema import CSV_TABLES, PASSENGERS, Field, Table
 
 IS_HEADER = "line_no = 1"
@@ -26,26 +28,32 @@ def records_for(records: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> Dat
     return records.where(f"table_name IN ({', '.join(quoted(table.name) for table in tables)})")
 
 
-def inspect_records(records: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
-    """The data records for these tables, with two more columns.
+def split_records(records: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
+    """The data records for these tables, with their texts in the array `fields`.
 
-    `fields` holds a record's texts without their quoting, or null if it is malformed: it has the wrong
-    number of fields or misuses a quote. `faults` lists what is wrong with it, and is empty for a good one.
+    `fields` is null for a malformed record: one that has the wrong number of fields or misuses a quote.
     """
     width = _per_table(tables, lambda table: str(len(table.fields)))
-    broken = _per_table(
-        tables, lambda table: all_faults(((field, text_of(table, field)) for field in table.csv_fields), as_text=True)
-    )
-    malformed = "array(named_struct('column_name', '*', 'rule', 'malformed', 'value', raw_text))"
+    texts = [unquote(f"get(pieces, {index})") for index in range(max(len(table.fields) for table in tables))]
     return (
-        records_for(records, tables)
-        .where(f"NOT {IS_HEADER}")
-        .selectExpr("*", once(split_record("raw_text"), "texts"))
-        .selectExpr(*records.columns, f"if(size(texts) = {width}, texts, NULL) AS fields")
-        .selectExpr("*", once(f"if(fields IS NULL, {malformed}, {broken})", "faults"))
+        spread(records_for(records, tables).where(f"NOT {IS_HEADER}"), "record_id")
+        .selectExpr("*", once(split_record("raw_text"), "pieces"))
+        .selectExpr(*records.columns, once(f"if(size(pieces) = {width}, array({', '.join(texts)}), NULL)", "fields"))
     )
 
 
+def inspect_records(records: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
+    """`split_records` with the `status`, MALFORMED or BAD_VALUE, and the `reason` of each bad one."""
+    inspected = split_records(records, tables).selectExpr("*", "if(fields IS NULL, '*: malformed', NULL) AS reason")
+    # One step per table keeps each generated method small enough for the JVM to compile.
+    for table in tables:
+        fault = first_fault(table.csv_fields, partial(text_of, table), as_text=True)
+        reason = f"if(reason IS NULL AND table_name = '{table.name}', {fault}, reason)"
+        inspected = inspected.selectExpr("* EXCEPT (reason)", once(reason, "reason"))
+    status = "CASE WHEN fields IS NULL THEN 'MALFORMED' WHEN reason IS NOT NULL THEN 'BAD_VALUE' END"
+    return inspected.selectExpr("*", f"{status} AS status")
+
+
 def text_of(table: Table, field: Field) -> str:
     """SQL for one of an inspected record's `fields`."""
     return f"get(fields, {table.csv_fields.index(field)})"
@@ -61,26 +69,19 @@ def row_id() -> str:
     return _per_table(CSV_TABLES, lambda table: typed(table.field("id"), text_of(table, table.field("id"))))
 
 
-def own_refusal() -> tuple[str, str]:
-    """Select items for the `status` and `reason` that a record earns by itself; both null for a good one."""
-    return (
-        "CASE WHEN fields IS NULL THEN 'MALFORMED' WHEN size(faults) > 0 THEN 'BAD_VALUE' END AS status",
-        "get(faults, 0).column_name || ': ' || get(faults, 0).rule AS reason",
-    )
-
-
 def unique_values() -> str:
     """A select item that yields `column_name`, `rule` and `value` for each of a record's unique fields.
 
-    Ids are spelled as plain numbers, so that +7, 007 and 7 are the same value.
+    Ids are spelled as plain numbers, so that +7, 007 and 7 are the same value. One that is no integer is null.
     """
 
     def of(table: Table) -> str:
-        values = [
-            f"named_struct('column_name', '{field.name}', 'rule', '{uniqueness_rule(field)}', "
-            f"'value', string({typed(field, text_of(table, field))}))"
-            for field in table.unique_fields
-        ]
+        values = []
+        for field in table.unique_fields:
+            value = text = text_of(table, field)
+            if field.type != "string":
+                value = f"if({broken_rule(field, text, as_text=True)} IS NULL, string({typed(field, text)}), NULL)"
+            values.append(f"struct('{field.name}' AS column_name, '{uniqueness_rule(field)}' AS rule, {value} AS value)")
         return f"array({', '.join(values)})"
 
     return f"inline({_per_table(CSV_TABLES, of)})"
@@ -88,14 +89,16 @@ def unique_values() -> str:
 
 def check_columns(records: DataFrame) -> DataFrame:
     """Malformed records, and values that break a type, range, length or not-null rule."""
-    return count_violations(inspect_records(records).selectExpr("table_name", "inline(faults)"))
+    broken = _per_table(CSV_TABLES, lambda table: verdicts(table.fields, partial(text_of, table), as_text=True))
+    malformed = "array(struct('*' AS column_name, 'malformed' AS rule, raw_text AS value))"
+    bad = inspect_records(records).where("reason IS NOT NULL")
+    return count_violations(bad.selectExpr("table_name", f"inline(if(fields IS NULL, {malformed}, {broken}))"))
 
 
 def check_unique(records: DataFrame) -> DataFrame:
-    """Ids and e-mails that several well-formed records hold. Ids that are no integer are skipped."""
-    values = inspect_records(records).selectExpr("table_name", "faults", unique_values())
-    readable = "value IS NOT NULL AND NOT exists(faults, f -> f.column_name = column_name AND f.rule = 'type')"
-    return count_violations(values.where(readable)).where("n_rows > 1")
+    """Ids and e-mails that several well-formed records hold, whatever their other fields."""
+    values = split_records(records).selectExpr("table_name", unique_values())
+    return count_violations(values.where("value IS NOT NULL")).where("n_rows > 1")
 
 
 def prefix_emails(rows: DataFrame, key: str = "id", seed: int = DEFAULT_SEED) -> DataFrame:
@@ -110,7 +113,7 @@ def prefix_emails(rows: DataFrame, key: str = "id", seed: int = DEFAULT_SEED) ->
 def rewrite_passenger_emails(records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The fields of every well-formed passenger record as text, with `prefix_emails` applied."""
     texts = [f"{text_of(PASSENGERS, field)} AS {field.name}" for field in PASSENGERS.fields]
-    well_formed = inspect_records(records, [PASSENGERS]).where("fields IS NOT NULL")
+    well_formed = split_records(records, [PASSENGERS]).where("fields IS NOT NULL")
     return prefix_emails(well_formed.selectExpr("record_id", *texts), "record_id", seed)
 
 

@@ -8,6 +8,9 @@ from skyledger.plans.sizes import task_count
 
 TILE_SIDE = 1000
 
+# A table of a few numbers per row stays within some tens of megabytes up to this many rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a table with few rows per key.
@@ -27,8 +30,16 @@ def named_in(table: DataFrame, column: str, rows: DataFrame, key: str) -> DataFr
     return lookup(table, rows.selectExpr(f"{key} AS {column}").distinct(), column, how="left_semi")
 
 
+def sized(table: DataFrame, row_count: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Prepare a table for a join to exploded rows: broadcast if its counted rows allow, and else a sort-merge.
+
+    Spark's estimates overlook what `explode` adds, so left alone it may broadcast the large side.
+    """
+    return F.broadcast(table) if row_count <= max_rows else table.hint("merge")
+
+
 def _detached(column: str) -> str:
-    return f"if({column} IS NULL, NULL, {column})"
+    return f"greatest({column}, {column})"
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, *, tile_side: int = TILE_SIDE) -> DataFrame:

@@ -101,10 +101,10 @@ def running(
     all steps share one shuffle. Large inputs are read more than once, and so are written down first unless
     `rescan` says that they are cheap to compute again.
     """
-    if _is_large(rows, by):
-        rows = rows if rescan else materialize(rows)
-        if slicing := _plan_slices(rows, by, along):
-            return _run_in_slices(rows, by, along, steps, slicing)
+    if not rescan and _is_large(rows, by):
+        rows = materialize(rows)
+    if _is_large(rows, by) and (slicing := _plan_slices(rows, by, along)):
+        return _run_in_slices(rows, by, along, steps, slicing)
     for step in steps:
         rows = _add_windows(rows, by, along, step)
     return rows
@@ -119,8 +119,24 @@ def numbered(
 
 @dataclass(frozen=True)
 class _Slicing:
+    """SQL for whether a row's group is hot and for its `place` in the order, and the sorted cuts as JSON."""
+
     is_hot: str
-    slice_number: str
+    place: str
+    place_type: str
+    cuts: list[str]
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: how many cuts lie at or before a hot row, and 0 for any other.
+
+        The binary search is written out level by level, because Spark compiles no loops over arrays.
+        """
+        rows = rows.selectExpr("*", f"if({self.is_hot}, {self.place}, NULL) AS _place", "0 AS _slice")
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            middle = f"get(from_json({quoted(f'[{middles}]')}, 'array<{self.place_type}>'), _slice)"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({middle} <= _place, 1, 0)"))
+        return rows.drop("_place")
 
 
 def _is_large(rows: DataFrame, by: Sequence[str]) -> bool:
@@ -139,26 +155,21 @@ def _plan_slices(rows: DataFrame, by: Sequence[str], along: Sequence[str]) -> _S
     place = f"struct({group} AS _group, {', '.join(along)})"
     sample = rows.selectExpr(f"{place} AS place").sample(sample_size / row_count, seed=0)
     is_cut = f"i % {stride} = 0 AND get(places, i - {stride})._group = p._group"
-    hot_groups, cut_count, cuts_json = (
+    hot_groups, cuts = (
         sample.selectExpr("sort_array(collect_list(place)) AS places")
         .selectExpr(f"slice(filter(places, (p, i) -> {is_cut}), 1, {slices}) AS cuts")
-        .selectExpr("array_distinct(cuts._group)", "size(cuts)", "to_json(cuts)")
+        .selectExpr("array_distinct(cuts._group)", "transform(cuts, cut -> to_json(cut))")
         .first()
     )
-    if not hot_groups:
-        return None
-    cuts = f"sort_array(from_json({quoted(cuts_json)}, 'array<{sample.schema[0].dataType.simpleString()}>'))"
-    jumps = ", ".join(str(2**power) for power in reversed(range(cut_count.bit_length())))
-    binary_search = f"""aggregate(array({jumps}), 0,
-        (_passed, _jump) -> if(get({cuts}, _passed + _jump - 1) <= {place}, _passed + _jump, _passed))"""
-    return _Slicing(f"{group} IN ({', '.join(map(str, hot_groups))})", binary_search)
+    is_hot = f"{group} IN ({', '.join(map(str, hot_groups))})"
+    return _Slicing(is_hot, place, sample.dtypes[0][1], cuts) if cuts else None
 
 
 def _run_in_slices(
     rows: DataFrame, by: Sequence[str], along: Sequence[str], steps: Sequence[Mapping[str, Measure]], slicing: _Slicing
 ) -> DataFrame:
     keys = [*by, "_slice"]
-    rows = rows.selectExpr("*", f"if({slicing.is_hot}, {slicing.slice_number}, 0) AS _slice")
+    rows = slicing.number(rows)
     hot_rows = rows.where(slicing.is_hot)
     rows = rows.repartition(*keys)
     for step in steps:

@@ -18,7 +18,8 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal out a small input ahead of costly work per row. Spark would give each few megabytes just one task."""
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal out a small input by its unique `key` ahead of costly work per row. A large one is left as it is."""
     tasks = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(tasks) if SPREAD_FROM_BYTES < largest_input_bytes(frame) < tasks * SPLIT_BYTES else frame
+    too_few_splits = SPREAD_FROM_BYTES < largest_input_bytes(frame) < tasks * SPLIT_BYTES // 2
+    return frame.repartition(tasks, key) if too_few_splits else frame

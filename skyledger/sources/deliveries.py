@@ -65,7 +65,7 @@ def read_records(spark: SparkSession, paths: list[str], table: Table | None = No
 
 
 def write_deliveries(records: DataFrame, table: Table, folder: str) -> None:
-    """Lay out one table's inspected, well-formed records as CSV files with CRLF ends, in a folder per delivery.
+    """Lay out one table's split, well-formed records as CSV files with CRLF ends, in a folder per delivery.
 
     A large delivery is written in several parts, each with a header.
     """

@@ -51,7 +51,7 @@ class TableStream(ABC):
         reader = self.db.spark.readStream.schema(FEEDS[self.feed]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.prepare(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self._publish)
+        writer = self.prepare(reader.parquet(inbox)).writeStream.outputMode("update").foreachBatch(self.process)
         if until_drained:
             writer = writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.store.root}/checkpoint").start()
@@ -80,7 +80,8 @@ class TableStream(ABC):
         oldest = rows.selectExpr(f"min({self.sequence})").scalar()
         return rows.join(seen.where(F.col(self.sequence) >= oldest), self.sequence, "left_anti")
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish the effects of one micro-batch, unless that has been done already."""
         # The batch is read even if it was published before, so that stateful operators save their state.
         # Its copy belongs to the caller's session, since a stream's own may have adaptive execution off.
         rows = materialize(self.new_rows(batch), session=self.db.spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.records import inspect_records, own_refusal, records_for, typed_columns
+from skyledger.operators.records import inspect_records, records_for, typed_columns
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup, named_in
 from skyledger.schema import TICKETS
@@ -31,7 +31,7 @@ class TicketCsvStream(TableStream):
     def new_rows(self, batch: DataFrame) -> DataFrame:
         seen = union_all(self.store.read(name).select("record_id") for name in ("tickets", "quarantine"))
         inspected = inspect_records(self.unseen(records_for(batch, [TICKETS]).distinct(), seen), [TICKETS])
-        return inspected.selectExpr(*_ORIGIN, *own_refusal(), *typed_columns(TICKETS))
+        return inspected.selectExpr(*_ORIGIN, "status", "reason", *typed_columns(TICKETS))
 
     def apply(self, rows: DataFrame, version: Version) -> None:
         good = rows.where("status IS NULL")
