@@ -2,9 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from typing import Any, get_args
+from typing import get_args
 
 from skyledger.jobs.catalog import all_jobs
 from skyledger.session import build_session
@@ -27,18 +27,20 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=_converter(parameter))
-            else:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=_converter(parameter), default=parameter.default, help="default: %(default)s")
+            _add_argument(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if it is not saved")
     return parser
 
 
-def _converter(parameter: inspect.Parameter) -> Callable[[str], Any]:
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
-    return datetime.fromisoformat if kind is datetime else kind
+    convert = datetime.fromisoformat if kind is datetime else kind
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=convert)
+    else:
+        flag = "--" + parameter.name.replace("_", "-")
+        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")

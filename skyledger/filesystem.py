@@ -53,10 +53,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder and have it removed when the application ends. An existing path is refused."""
-    files, location = _locate(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder of a new, random name inside `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/skyledger-scratch-{uuid4().hex}"
+        self._files, self._made = _locate(spark, self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def close(self) -> None:
+        """Remove the folder that this object made."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

@@ -25,7 +25,8 @@ def split_record(record: str) -> str:
 def unquote(field: str) -> str:
     """The text that a field of `split_record` stands for."""
     inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"') WHEN {field} <> '' THEN {field} END"""
+    return f"""CASE WHEN startswith({field}, '"') THEN replace({inner}, '""', '"')
+        WHEN {field} <> '' THEN {field} END"""
 
 
 def ends_inside_quotes(line: str, *, starts_inside: bool = False) -> str:

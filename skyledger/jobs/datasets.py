@@ -44,7 +44,9 @@ def make_dataset(
     return _publish_csv(generate.generate_database(spark, sizes, seed), output)
 
 
-def generate_dataset(spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def generate_dataset(
+    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Run `make_dataset` with the sizes of a stored database."""
     sizes = generate.sizes_of(Database.open(spark, source))
     return make_dataset(spark, output, *sizes._replace(airports=max(sizes.airports, 2)), seed=seed)

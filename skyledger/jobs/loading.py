@@ -68,11 +68,12 @@ def load_flights_csv(spark: SparkSession, source: str, output: str | None = None
     records are set aside before the files are made, where an unclosed quote would swallow good records.
     """
     split = records.split_records(delivered_records(spark, source), [FLIGHTS])
-    folder = f"{scratch_folder(spark)}/flights"
+    folder = scratch_folder(spark)
     write_deliveries(split.where("fields IS NOT NULL"), FLIGHTS, folder)
     typed, bad_values = loading.type_rows(read_csv_text(spark, folder, FLIGHTS, CRLF), FLIGHTS)
     malformed = split.where("fields IS NULL").selectExpr("raw_text", "'*: malformed' AS reason")
-    return Store(spark, output).publish(flights=typed, refused_records=malformed.unionByName(bad_values)).read("flights")
+    store = Store(spark, output).publish(flights=typed, refused_records=malformed.unionByName(bad_values))
+    return store.read("flights")
 
 
 def rewrite_passenger_emails(

@@ -37,7 +37,9 @@ def passenger_segments(
     return found.passengers
 
 
-def destination_recommendations(spark: SparkSession, source: str, output: str | None = None, count: int = 5) -> DataFrame:
+def destination_recommendations(
+    spark: SparkSession, source: str, output: str | None = None, count: int = 5
+) -> DataFrame:
     """Suggest new destinations to each passenger. Publishes the `suggestions` and their `quality`."""
     found = recommendations.destination_recommendations(Database.open(spark, source), count)
     return Store(spark, output).publish(suggestions=found.suggestions, quality=found.quality).read("suggestions")

@@ -24,7 +24,12 @@ def avg_rows_from_stats(spark: SparkSession, source: str, output: str | None = N
     """Publish the nine tables with row-count statistics, and give the mean row count from those alone."""
     db, store = Database.open(spark, source), Store(spark, output)
     publish_with_statistics(store, {name: db[name] for name in TABLES})
-    return reports.avg_rows_per_table(store.read(STATISTICS)).toDF("avg_records_per_table")
+    return recorded_avg_rows(spark, store.root)
+
+
+def recorded_avg_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Give the mean row count from the statistics in the output of `avg_rows_from_stats`, reading no table."""
+    return reports.avg_rows_per_table(Store(spark, source).read(STATISTICS)).toDF("avg_records_per_table")
 
 
 def next_ids(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH flagged AS (
     SELECT *, coalesce(lag(arrival_airport) OVER travel = departure_airport AND departure_time
-               BETWEEN lag(arrival_time) OVER travel AND lag(arrival_time) OVER travel + INTERVAL 24 HOUR, false) AS continues
+               BETWEEN lag(arrival_time) OVER travel AND lag(arrival_time) OVER travel + INTERVAL 24 HOUR, false)
+           AS continues
     FROM passenger_legs WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
     WINDOW travel AS (PARTITION BY passenger_id ORDER BY departure_time, id)
 ), numbered AS (

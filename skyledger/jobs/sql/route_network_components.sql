@@ -7,7 +7,8 @@ WITH RECURSIVE reaches(origin, destination) AS (
     JOIN (SELECT origin, destination FROM known_routes UNION SELECT destination, origin FROM known_routes) k
     ON k.origin = l.destination
 )
-SELECT * FROM (SELECT origin AS airport_id, min(destination) AS network_id, count(*) AS network_size FROM linked GROUP BY 1)
+SELECT *
+FROM (SELECT origin AS airport_id, min(destination) AS network_id, count(*) AS network_size FROM linked GROUP BY 1)
 JOIN (SELECT origin AS airport_id, min(destination) AS round_trip_group, count(*) AS group_size
       FROM (SELECT origin, destination FROM reaches INTERSECT SELECT destination, origin FROM reaches) GROUP BY 1)
 USING (airport_id)

@@ -1,2 +1,3 @@
 SELECT name, row_number() OVER (ORDER BY name) AS position
-FROM (SELECT DISTINCT name FROM airports a WHERE EXISTS (FROM flights WHERE a.id IN (departure_airport, arrival_airport)))
+FROM (SELECT DISTINCT name FROM airports a
+      WHERE EXISTS (FROM flights WHERE a.id IN (departure_airport, arrival_airport)))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import traffic
-from skyledger.plans.sizes import task_count
 from skyledger.sources.database import Database
 from skyledger.sources.store import Store
 
+LINES_PER_PART = 50_000
+
 
 def airport_daily_traffic(spark: SparkSession, source: str) -> DataFrame:
     """Report each airport's daily flights and travellers in and out, with a seven-day total."""
@@ -31,9 +32,9 @@ def flight_baggage_load(spark: SparkSession, source: str) -> DataFrame:
 def flight_manifests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish `manifests`: each flight's passengers in seat order, in one folder per departure date."""
     manifests = traffic.flight_manifests(Database.open(spark, source))
-    # Ranges give each date few files, yet share a crowded date or flight among several tasks.
-    order = ("departure_date", "flight_id", "line")
-    arranged = manifests.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    # Rebalancing gives each date few files, yet shares a crowded date or a huge manifest among several tasks.
+    parts = manifests.selectExpr("*", f"line div {LINES_PER_PART} AS part").hint("rebalance", "departure_date", "part")
+    arranged = parts.drop("part").sortWithinPartitions("departure_date", "flight_id", "line")
     store = Store(spark, output)
     with store.new_version() as version:
         version.write("manifests", arranged, partition_by="departure_date")

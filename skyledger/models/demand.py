@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import timestamp
-from skyledger.models.linear import Features, Fitted, fit, least_squares
-from skyledger.models.tickets import SEASON
+from skyledger.models.linear import SEASON, Features, Fitted, fit, least_squares
 from skyledger.operators.flights import schedule, with_capacity, with_sales
 from skyledger.plans.joins import lookup
 from skyledger.plans.scratch import materialize
@@ -37,11 +36,13 @@ def flight_demand_forecast(db: Database, cutoff: datetime) -> Fitted:
 
     is_past = f"departure_time < {timestamp(cutoff)}"
     past = flights.where(is_past)
-    model = fit(past, DEMAND_FEATURES, "tickets_sold / capacity", least_squares, default=0.0)
+    loads = past.selectExpr("*", "tickets_sold / capacity AS label", "capacity AS weight")
+    model = fit(loads, DEMAND_FEATURES, least_squares, default=0.0)
     forecasts = model.transform(flights.where(f"NOT {is_past}")).selectExpr(
         "flight_id", "capacity", "tickets_sold", "greatest(prediction, 0) * capacity AS forecast_tickets"
     )
-    quality = forecasts.withColumn("usual_share", past.selectExpr("sum(tickets_sold) / sum(capacity)").scalar()).selectExpr(
+    usual_share = past.selectExpr("sum(tickets_sold) / sum(capacity)").scalar()
+    quality = forecasts.withColumn("usual_share", usual_share).selectExpr(
         "count(*) AS n_flights",
         "avg(abs(tickets_sold - forecast_tickets)) AS mean_error",
         "avg(abs(tickets_sold - usual_share * capacity)) AS baseline_mean_error",

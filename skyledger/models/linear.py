@@ -16,6 +16,12 @@ from skyledger.plans.scratch import materialize
 HASH_BUCKETS = 384
 EXAMPLES_PER_TASK = 250_000
 
+# The time of year as a point on a circle, which also covers months that training never saw.
+SEASON = {
+    "season_cos": "cos(2 * pi() * month(departure_time) / 12)",
+    "season_sin": "sin(2 * pi() * month(departure_time) / 12)",
+}
+
 
 @dataclass(frozen=True)
 class Fitted:
@@ -49,15 +55,13 @@ def logistic(penalty: float) -> Estimator:
     return GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty, tol=1e-2)
 
 
-def fit(
-    rows: DataFrame, features: Features, label: str, estimator: Callable[[float], Estimator], default: float
-) -> PipelineModel:
-    """Learn the SQL expression `label` from `rows`. Without rows, the model always predicts `default`.
+def fit(rows: DataFrame, features: Features, estimator: Callable[[float], Estimator], default: float) -> PipelineModel:
+    """Learn from rows with a `label` and a `weight`. Without rows, the model always predicts `default`.
 
-    Rows with equal features become one weighted example, which leaves the fit unchanged. The examples are
+    Rows with equal features become one example, which leaves the fit unchanged. The examples are
     put in a fixed order so that floating-point sums repeat.
     """
-    summary = exprs(f"round(avg({label}), 9) AS label", "double(count(*)) AS weight")
+    summary = exprs("round(sum(label * weight) / sum(weight), 7) AS label", "double(sum(weight)) AS weight")
     examples = materialize(rows.groupBy(*exprs(*features.select_items)).agg(*summary))
     count = examples.count()
     if not count:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from skyledger.functions import exprs
 from skyledger.operators.flights import only_known, schedule
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
 from skyledger.plans.running import numbered
-from skyledger.plans.scratch import materialize, materialize_all
+from skyledger.plans.scratch import materialize
 from skyledger.sources.database import Database
 
 HELD_OUT = "id % 5 = 0"
@@ -40,25 +40,20 @@ def destination_recommendations(db: Database, count: int = 5) -> Recommendations
     visits = materialize(_visits(db))
     been = visits.where("arrived")
     travellers = max(been.select("passenger_id").distinct().count(), 1)
-    popularity = been.groupBy("airport_id").agg(F.expr(f"count(*) / {travellers} AS popularity"))
-    popularity = numbered(popularity.selectExpr("*", "-popularity AS order"), "rank", ["order", "airport_id"])
-    popularity = materialize(popularity)
-
-    attachment = f"-uses * ln(coalesce(popularity, 0) + 1 / {travellers})"
-    homes = lookup(visits.where("uses > 0"), popularity, "airport_id").groupBy("passenger_id")
-    homes = homes.agg(*exprs(f"max(struct({attachment}, airport_id)).airport_id AS home", "count_if(arrived) AS n_seen"))
-    homes = materialize(homes.where("n_seen > 0").selectExpr("passenger_id", "home", f"n_seen + {count:d} AS depth"))
+    shares = been.groupBy("airport_id").agg(F.expr(f"count(*) / {travellers} AS popularity"))
+    popularity = materialize(_ranked(shares, "popularity"))
+    homes = materialize(_homes(visits, popularity, travellers).selectExpr("*", f"n_seen + {count:d} AS depth"))
+    rankings = materialize(_rankings(been, homes, popularity))
 
     places = homes.selectExpr("passenger_id", "home", "explode(sequence(1, depth)) AS rank")
-    picks = materialize_all(
-        hits=_first_unseen(lookup(places, _rankings(been, homes, popularity), "home", "rank", how="inner"), been, count),
-        baseline_hits=_first_unseen(lookup(places, popularity, "rank", how="inner"), been, count),
-    )
-    quality = union_all(
-        rows.join(visits.where("tested"), list(_VISIT), "left_semi").selectExpr(f"true AS {name}")
-        for name, rows in picks.items()
-    ).selectExpr(*(f"count({name}) AS {name}" for name in picks))
-    return Recommendations(picks["hits"].select("passenger_id", "position", "airport_id", "score"), quality)
+    suggestions = _first_unseen(places.join(sized(rankings, rankings.count()), ["home", "rank"]), been, count)
+    suggestions = materialize(suggestions.select("passenger_id", "position", "airport_id", "score"))
+    baseline = _first_unseen(places.join(sized(popularity, popularity.count()), "rank"), been, count)
+
+    offers = union_all([suggestions.selectExpr("*", "true AS learned"), baseline.select(*_VISIT)])
+    hits = offers.join(visits.where("tested"), list(_VISIT), "left_semi")
+    quality = hits.selectExpr("count(learned) AS hits", "count(*) - count(learned) AS baseline_hits")
+    return Recommendations(suggestions, quality)
 
 
 def _visits(db: Database) -> DataFrame:
@@ -69,10 +64,28 @@ def _visits(db: Database) -> DataFrame:
         f"{HELD_OUT} AS held_out",
         "stack(2, departure_airport, false, arrival_airport, true) AS (airport_id, lands)",
     )
-    facts = exprs("count_if(NOT held_out) AS uses", "any(lands AND NOT held_out) AS arrived", "any(lands AND held_out) AS tested")
+    facts = exprs(
+        "count_if(NOT held_out) AS uses", "any(lands AND NOT held_out) AS arrived", "any(lands AND held_out) AS tested"
+    )
     return only_known(ends.where("airport_id IS NOT NULL").groupBy(*_VISIT).agg(*facts), passenger_id=db.passengers)
 
 
+def _homes(visits: DataFrame, popularity: DataFrame, travellers: int) -> DataFrame:
+    """Each traveller's `home` airport, and how many destinations they have seen."""
+    attachment = f"-uses * ln(coalesce(popularity, 0) + 1 / {travellers})"
+    return (
+        lookup(visits.where("uses > 0"), popularity, "airport_id")
+        .groupBy("passenger_id")
+        .agg(*exprs(f"max(struct({attachment}, airport_id)).airport_id AS home", "count_if(arrived) AS n_seen"))
+        .where("n_seen > 0")
+    )
+
+
+def _ranked(destinations: DataFrame, score: str, *by: str) -> DataFrame:
+    """Add a `rank` from the highest `score` down, with the lowest airport id first on ties."""
+    return numbered(destinations.selectExpr("*", f"-{score} AS descending"), "rank", ["descending", "airport_id"], by)
+
+
 def _rankings(been: DataFrame, homes: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each home's destinations by `rank`, as deep as any of its passengers needs.
 
@@ -85,8 +98,7 @@ def _rankings(been: DataFrame, homes: DataFrame, popularity: DataFrame) -> DataF
     votes = votes.groupBy("home", "airport_id").agg(F.expr("count(passenger_id) AS n_visitors"))
     score = f"(n_visitors + {PRIOR_PASSENGERS} * popularity) / (n_passengers + {PRIOR_PASSENGERS})"
     scored = votes.join(popularity, "airport_id").join(sizes, "home")
-    scored = scored.selectExpr("home", "airport_id", f"{score} AS score", "-score AS order")
-    return numbered(scored, "rank", ["order", "airport_id"], by=["home"])
+    return _ranked(scored.selectExpr("home", "airport_id", f"{score} AS score"), "score", "home")
 
 
 def _first_unseen(ranked: DataFrame, been: DataFrame, count: int) -> DataFrame:

@@ -1,9 +1,15 @@
-"""What a ticket usually costs, and whether it comes with a bag. Both are tested on flights kept from training."""
+"""What a ticket usually costs, and whether it comes with a bag. Both are tested on flights kept from training.
 
+A ticket is described by its flight and by whether it sits in the front rows. So tickets are summed up per
+flight and cabin before training, and each cabin is scored once for all of its tickets.
+"""
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
 from skyledger.functions import exprs
-from skyledger.models.linear import Features, Fitted, fit, least_squares, logistic
+from skyledger.models.linear import SEASON, Features, Fitted, fit, least_squares, logistic
 from skyledger.operators.flights import TAKES_TIME, schedule
 from skyledger.operators.traffic import SEAT_ROW, tickets_with_bags
 from skyledger.plans.running import earlier, running
@@ -16,47 +22,54 @@ FRONT_ROWS = 2
 # Prices this many standard deviations from the mean, on a log scale, are typing errors and teach nothing.
 ABSURD_PRICE_DEVIATIONS = 4
 
-_HOURS = "least(ceil(bigint(arrival_time - departure_time) / 900 + 0.001) / 4, 24)"
-_TRIP = {"hours": _HOURS, "log_hours": f"ln({_HOURS})", "front_row": f"if({SEAT_ROW} <= {FRONT_ROWS}, 1, 0)"}
-SEASON = {
-    "season_cos": "cos(2 * pi() * month(departure_time) / 12)",
-    "season_sin": "sin(2 * pi() * month(departure_time) / 12)",
-}
+_CABIN = ["flight_id", "in_front"]
+_IN_FRONT = f"coalesce({SEAT_ROW} <= {FRONT_ROWS}, false) AS in_front"
+
+# A flight's length in started quarters of an hour, up to a day.
+_HOURS = "least(((arrival_time - departure_time) div INTERVAL '15' MINUTE + 1) / 4, 24)"
+_TRIP = {"hours": _HOURS, "log_hours": f"ln({_HOURS})", "front_row": "in_front"}
 FARE_FEATURES = Features({**_TRIP, **SEASON}, {"airline": "airline_id"})
 BAG_FEATURES = Features(_TRIP, {"airline": "airline_id"})
 
 
 def fare_estimates(db: Database) -> Fitted:
     """Estimate every ticket's fare from its flight and seat. The model predicts the logarithm of the price."""
-    tickets = _on_timed_flights(db, db.tickets.withColumnRenamed("id", "ticket_id"))
+    tickets = db.tickets.selectExpr("id AS ticket_id", "flight_id", "price", _IN_FRONT, f"{HELD_OUT} AS held_out")
     training = tickets.where("NOT held_out AND price > 0")
     mean, deviation = training.selectExpr(
         *(f"coalesce(round({moment}(ln(price)), 6), 0)" for moment in ("avg", "stddev_pop"))
     ).first()
     plausible = training.where(f"abs(ln(price) - ({mean})) <= {max(ABSURD_PRICE_DEVIATIONS * deviation, 1)}")
-    model = fit(plausible, FARE_FEATURES, "ln(price)", least_squares, default=0.0)
-    estimates = model.transform(tickets).selectExpr("ticket_id", "held_out", "price", "exp(prediction) AS estimated_price")
-    estimates = materialize(estimates)
+    cabins = plausible.groupBy(_CABIN).agg(*exprs("avg(ln(price)) AS label", "count(*) AS weight"))
+    model = fit(cabins.join(_cabins(db), _CABIN), FARE_FEATURES, least_squares, default=0.0)
+    fares = materialize(model.transform(_cabins(db)).selectExpr(*_CABIN, "exp(prediction) AS estimated_price"))
+    estimates = tickets.join(fares, _CABIN).select("ticket_id", "held_out", "price", "estimated_price")
 
     priced = estimates.where("price > 0")
     usual_price = priced.where("NOT held_out").selectExpr("percentile_approx(double(price), 0.5, 1000)").scalar()
-    quality = priced.where("held_out").withColumn("usual_price", usual_price).selectExpr(
+    tested = priced.where("held_out").withColumn("usual_price", usual_price)
+    quality = tested.selectExpr(
         "count(*) AS held_out_tickets",
         "percentile_approx(abs(price - estimated_price), 0.5, 1000) AS median_error",
         "percentile_approx(abs(price - usual_price), 0.5, 1000) AS baseline_median_error",
     )
-    return Fitted(model, estimates, quality)
+    return Fitted(_for_seats(model), estimates, quality)
 
 
 def checked_bag_model(db: Database) -> Fitted:
     """Give every ticket the chance that it has checked baggage."""
-    tickets = _on_timed_flights(db, tickets_with_bags(db)).selectExpr("*", "n_bags IS NOT NULL AS has_bag")
-    model = fit(tickets.where("NOT held_out"), BAG_FEATURES, "int(has_bag)", logistic, default=0.5)
-    chances = model.transform(tickets).selectExpr("ticket_id", "held_out", "has_bag", "prediction AS bag_probability")
-    chances = materialize(chances)
+    tickets = tickets_with_bags(db).selectExpr("ticket_id", "flight_id", _IN_FRONT, "n_bags IS NOT NULL AS has_bag")
+    tickets = materialize(tickets)
+    cabins = tickets.groupBy(_CABIN).agg(*exprs("count_if(has_bag) AS with_bag", "count(*) AS weight"))
+    cabins = materialize(cabins.join(_cabins(db), _CABIN).selectExpr("*", "with_bag / weight AS label"))
+    model = fit(cabins.where(f"NOT {HELD_OUT}"), BAG_FEATURES, logistic, default=0.5)
+    scored = model.transform(cabins).withColumnRenamed("prediction", "bag_probability")
+    chances = tickets.join(scored, _CABIN).selectExpr(
+        "ticket_id", f"{HELD_OUT} AS held_out", "has_bag", "bag_probability"
+    )
 
-    levels = chances.where("held_out").groupBy("bag_probability")
-    levels = levels.agg(*exprs("count(*) AS n", "count_if(has_bag) AS with_bag"))
+    levels = scored.where(HELD_OUT).groupBy("bag_probability")
+    levels = levels.agg(*exprs("sum(weight) AS n", "sum(with_bag) AS with_bag"))
     quality = running(levels, [], ["bag_probability"], {"bagless_below": earlier.sum("n - with_bag")}).selectExpr(
         "coalesce(sum(n), 0) AS held_out_tickets",
         """try_divide(sum(with_bag * (bagless_below + (n - with_bag) / 2)), double(sum(with_bag)) * sum(n - with_bag))
@@ -64,8 +77,14 @@ def checked_bag_model(db: Database) -> Fitted:
         "sum(n * bag_probability) / sum(n) AS mean_probability",
         "sum(with_bag) / sum(n) AS share_with_bags",
     )
-    return Fitted(model, chances, quality)
+    return Fitted(_for_seats(model), chances, quality)
+
+
+def _cabins(db: Database) -> DataFrame:
+    """The front and the back of every flight whose times make sense."""
+    return schedule(db).where(TAKES_TIME).selectExpr("*", "explode(array(true, false)) AS in_front")
 
 
-def _on_timed_flights(db: Database, tickets: DataFrame) -> DataFrame:
-    return tickets.join(schedule(db).where(TAKES_TIME), "flight_id").selectExpr("*", f"{HELD_OUT} AS held_out")
+def _for_seats(model: PipelineModel) -> PipelineModel:
+    """The model with a first step that finds the cabin from a `seat_number`."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {_IN_FRONT} FROM __THIS__"), *model.stages])

@@ -16,6 +16,7 @@ from skyledger.functions.times import timestamp
 from skyledger.operators.ids import with_new_ids
 from skyledger.plans.frames import union_all
 from skyledger.plans.running import earlier, later, running
+from skyledger.plans.sizes import spread
 from skyledger.schema import AIRPORTS, FLIGHTS, PASSENGERS, TICKETS, Table
 from skyledger.sources.database import Database
 
@@ -54,11 +55,10 @@ def audit_field_changes(log: DataFrame) -> DataFrame:
     members = updates.selectExpr(
         *entry, "CAST(old_image AS map<string, variant>) AS old", "CAST(new_image AS map<string, variant>) AS new"
     ).selectExpr("*", "explode(array_union(map_keys(old), map_keys(new))) AS column_name")
-    return members.where(f"NOT {comparable('old[column_name]')} <=> {comparable('new[column_name]')}").selectExpr(
-        *entry,
-        "column_name",
-        f"{_readable('old[column_name]')} AS old_value",
-        f"{_readable('new[column_name]')} AS new_value",
+    old, new = "old[column_name]", "new[column_name]"
+    same = f"to_json({old}) <=> to_json({new}) OR {comparable(old)} <=> {comparable(new)}"
+    return members.where(f"NOT ({same})").selectExpr(
+        *entry, "column_name", f"{_readable(old)} AS old_value", f"{_readable(new)} AS new_value"
     )
 
 
@@ -70,7 +70,7 @@ def audit_row_versions(log: DataFrame) -> DataFrame:
     writes = "operation <> 'DELETE'"
     neighbours = {"written": earlier.count(writes), "next": later.nearest("struct(operation, operation_time)")}
     return (
-        running(entries, ["table_name", "row_id"], ["audit_id"], neighbours)
+        running(entries, ["row_id", "table_name"], ["audit_id"], neighbours)
         .where(writes)
         .selectExpr(
             "audit_id",
@@ -111,36 +111,31 @@ def audit_reconciliation(db: Database) -> DataFrame:
     """
     audited = db.audit_log.where(F.col("table_name").isin([table.name for table in AUDITED_TABLES]))
     entries = _with_images(audited).selectExpr(
-        "audit_id", "table_name", "row_id", f"{_contents('old_image')} AS old", f"{_contents('new_image')} AS new"
+        "audit_id", "table_name", "row_id", "to_json(old_image) AS old", "to_json(new_image) AS new"
     )
     rows = (
-        running(entries, ["table_name", "row_id"], ["audit_id"], {"previous": earlier.nearest("struct(new)")})
-        .groupBy("table_name", "row_id")
-        .agg(
-            *exprs(
-                "count(*) AS n_entries",
-                "count_if(previous IS NOT NULL AND NOT previous.new <=> old) AS n_breaks",
-                "max_by(new, audit_id) AS logged",
-            )
-        )
+        running(entries, ["row_id", "table_name"], ["audit_id"], {"previous": earlier.nearest("struct(new)")})
+        .selectExpr("*", f"previous IS NOT NULL AND NOT {_same_row('previous.new', 'old')} AS breaks")
+        .groupBy("row_id", "table_name")
+        .agg(*exprs("count(*) AS n_entries", "count_if(breaks) AS n_breaks", "max_by(new, audit_id) AS logged"))
     )
     stored = union_all(
         db[table.name].selectExpr(f"'{table.name}' AS table_name", "id AS row_id", f"struct(*) AS {table.name}")
         for table in AUDITED_TABLES
     )
     stored_image = f"coalesce({', '.join(f'to_variant_object({table.name})' for table in AUDITED_TABLES)})"
-    status = f"""CASE WHEN logged <=> {_contents("stored")} THEN 'MATCH'
+    status = f"""CASE WHEN {_same_row("logged", "stored")} THEN 'MATCH'
         WHEN stored IS NULL THEN 'MISSING' WHEN logged IS NULL THEN 'NOT_DELETED' ELSE 'DIFFERS' END"""
     return (
-        rows.join(stored, ["table_name", "row_id"], "left")
-        .selectExpr("*", once(stored_image, "stored"))
+        rows.join(stored, ["row_id", "table_name"], "left")
+        .selectExpr("*", f"to_json({stored_image}) AS stored")
         .selectExpr("table_name", "row_id", "n_entries", "n_breaks", f"{status} AS status")
     )
 
 
 def _with_images(log: DataFrame) -> DataFrame:
     """The entries that have an image, with both images parsed and the `row_id` that they speak of."""
-    parsed = log.withColumnRenamed("id", "audit_id")
+    parsed = spread(log, "id").withColumnRenamed("id", "audit_id")
     for side in ("old", "new"):
         parsed = parsed.selectExpr("*", once(parse_whole(f"{side}_values"), f"{side}_json"))
         parsed = parsed.selectExpr("*", once(image_id(f"{side}_json"), f"{side}_id"))
@@ -152,12 +147,15 @@ def _with_images(log: DataFrame) -> DataFrame:
     ).where("row_id IS NOT NULL")
 
 
-def _contents(image: str) -> str:
-    """An image's values for the columns of its table, in a form that can be compared. Null for no image."""
+def _same_row(one: str, other: str) -> str:
+    """Whether two images, as normalized JSON text, agree on their table's columns. No image equals no image.
+
+    Equal text settles nearly all cases, so few images have to be parsed again.
+    """
     paths = {table.name: ", ".join(f"'$.{column}'" for column in table.columns) for table in AUDITED_TABLES}
     own_paths = " ".join(f"WHEN '{name}' THEN array({listed})" for name, listed in paths.items())
-    values = f"transform(CASE table_name {own_paths} END, path -> variant_get({image}, path))"
-    return f"if({image} IS NULL, NULL, transform({values}, value -> {comparable('value')}))"
+    agree = " <=> ".join(comparable(f"variant_get(parse_json({image}), path)") for image in (one, other))
+    return f"({one} <=> {other} OR forall(CASE table_name {own_paths} END, path -> {agree}))"
 
 
 def _readable(value: str) -> str:

@@ -79,7 +79,9 @@ def book_tickets(db: Database, requests: DataFrame, seed: int = DEFAULT_SEED) ->
     price = typed(TICKETS.field("price"), dice.integer("price", *WEB_PRICE_RANGE))
     booked = "status = 'BOOKED'"
     numbered = with_new_ids(check_bookings(db, requests), "ticket_id", "request_seq", largest_id(db.tickets), booked)
-    return numbered.selectExpr("*", f"if({booked}, {seat}, NULL) AS seat_number", f"if({booked}, {price}, NULL) AS price")
+    return numbered.selectExpr(
+        "*", f"if({booked}, {seat}, NULL) AS seat_number", f"if({booked}, {price}, NULL) AS price"
+    )
 
 
 def issued_tickets(decisions: DataFrame, price: str) -> DataFrame:

@@ -12,7 +12,6 @@ They are decided as if one at a time by `change_seq`, and get the first `status`
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
 from skyledger.functions.rules import first_fault

@@ -52,7 +52,9 @@ def sizes_of(db: Database) -> Sizes:
     return Sizes(*run_together(db.spark, [db[name].count for name in Sizes._fields]))
 
 
-def generate_database(spark: SparkSession, sizes: Sizes, seed: int = DEFAULT_SEED, year: int = DEFAULT_YEAR) -> Database:
+def generate_database(
+    spark: SparkSession, sizes: Sizes, seed: int = DEFAULT_SEED, year: int = DEFAULT_YEAR
+) -> Database:
     """A complete data set of the seven loadable tables, in which every constraint holds.
 
     Generated ids have no gaps, so a drawn position is already an id and nothing has to be looked up.

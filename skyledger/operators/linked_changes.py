@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.changes import LAST_WRITE, OLD_ROW, PRESENCE, STATUS, as_attempts, decide_attempts
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import named_in
 from skyledger.plans.running import earlier, running
 from skyledger.plans.scratch import materialize, materialize_all
 from skyledger.schema import PASSENGERS, TICKETS
@@ -57,7 +57,7 @@ def _passenger_counters(row: str) -> str:
 
 
 def _ticket_counters(row: str) -> str:
-    return f"array_compact(array({_TICKETS_HELD} || {row}.passenger_id))"
+    return f"if({row}.passenger_id IS NULL, array(), array({_TICKETS_HELD} || {row}.passenger_id))"
 
 
 def _as_steps(attempts: DataFrame, kind: str, stored: str, new: str, consults: str) -> DataFrame:
@@ -88,14 +88,11 @@ def _ticket_steps(attempts: DataFrame) -> DataFrame:
 
 def _stored_counts(db: Database, steps: DataFrame) -> DataFrame:
     """Where the consulted counters start."""
-    counted = union_all(
-        [
-            db.passengers.alias("stored").selectExpr(f"explode({_passenger_counters('stored')}) AS counter"),
-            db.tickets.alias("stored").selectExpr(f"explode({_ticket_counters('stored')}) AS counter"),
-        ]
-    )
-    consulted = lookup(counted, steps.selectExpr("consults AS counter").distinct(), "counter", how="left_semi")
-    return consulted.groupBy("counter").agg(F.expr("count(*) AS movement"))
+    passengers = db.passengers.alias("stored").selectExpr(f"{_passenger_counters('stored')} AS counters", "1L AS count")
+    per_holder = db.tickets.groupBy("passenger_id").count()
+    tickets = per_holder.alias("stored").selectExpr(f"{_ticket_counters('stored')} AS counters", "count")
+    counted = passengers.unionByName(tickets).selectExpr("explode(counters) AS counter", "count")
+    return named_in(counted, "counter", steps, "consults").groupBy("counter").agg(F.expr("sum(count) AS movement"))
 
 
 def _revise_objections(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def file_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
 def record_verdicts(load: Load) -> DataFrame:
     """Each record's status, and its `row_id` if its values are good."""
     records = load.records.selectExpr("record_id", "table_name", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
-    return records.join(load.bad_records.select("record_id", "status"), "record_id", "left").fillna({"status": "LOADED"})
+    refusals = load.bad_records.select("record_id", "status")
+    return records.join(refusals, "record_id", "left").fillna({"status": "LOADED"})
 
 
 def type_rows(texts: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:

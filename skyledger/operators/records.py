@@ -75,16 +75,16 @@ def unique_values() -> str:
     Ids are spelled as plain numbers, so that +7, 007 and 7 are the same value. One that is no integer is null.
     """
 
-    def of(table: Table) -> str:
-        values = []
-        for field in table.unique_fields:
-            value = text = text_of(table, field)
-            if field.type != "string":
-                value = f"if({broken_rule(field, text, as_text=True)} IS NULL, string({typed(field, text)}), NULL)"
-            values.append(f"struct('{field.name}' AS column_name, '{uniqueness_rule(field)}' AS rule, {value} AS value)")
-        return f"array({', '.join(values)})"
-
-    return f"inline({_per_table(CSV_TABLES, of)})"
+    def described(table: Table, field: Field) -> str:
+        value = text = text_of(table, field)
+        if field.type != "string":
+            value = f"if({broken_rule(field, text, as_text=True)} IS NULL, string({typed(field, text)}), NULL)"
+        return f"struct('{field.name}' AS column_name, '{uniqueness_rule(field)}' AS rule, {value} AS value)"
+
+    def all_of(table: Table) -> str:
+        return f"array({', '.join(described(table, field) for field in table.unique_fields)})"
+
+    return f"inline({_per_table(CSV_TABLES, all_of)})"
 
 
 def check_columns(records: DataFrame) -> DataFrame:

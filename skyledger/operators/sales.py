@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
+from skyledger.functions.times import month_start
 from skyledger.operators.flights import (
     HAS_ROUTE,
     ROUTE,
@@ -13,7 +14,6 @@ from skyledger.operators.flights import (
     with_capacity,
     with_sales,
 )
-from skyledger.functions.times import month_start
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup
 from skyledger.plans.running import earlier, later, numbered, running
@@ -48,7 +48,7 @@ def top_routes_per_airline(db: Database, top: int = 3) -> DataFrame:
     """Each airline's routes with the most tickets. Distinct passengers are counted for the winners only."""
     service = ["airline_id", *ROUTE]
     flights = only_known(between_known_airports(db), airline_id=db.airlines)
-    totals = exprs("count(*) AS n_flights", "sum(tickets_sold) AS n_tickets", f"CAST(sum(revenue) AS {MONEY}) AS revenue")
+    totals = exprs("count(*) AS n_flights", "sum(tickets_sold) AS n_tickets", "sum(revenue) AS revenue")
     # Spark applies a limit on row_number in every task before the shuffle, so a large airline is no burden.
     position = f"row_number() OVER (PARTITION BY airline_id ORDER BY n_tickets DESC, {', '.join(ROUTE)}) AS position"
     ranked = with_sales(flights, db.tickets).groupBy(service).agg(*totals).selectExpr("*", position)
@@ -61,7 +61,13 @@ def top_routes_per_airline(db: Database, top: int = 3) -> DataFrame:
         .agg(F.expr("count(DISTINCT passenger_id) AS n_passengers"))
     )
     return winners.join(passengers, service, "left").selectExpr(
-        "airline_id", "position", *ROUTE, "n_flights", "n_tickets", "coalesce(n_passengers, 0) AS n_passengers", "revenue"
+        "airline_id",
+        "position",
+        *ROUTE,
+        "n_flights",
+        "n_tickets",
+        "coalesce(n_passengers, 0) AS n_passengers",
+        f"CAST(revenue AS {MONEY}) AS revenue",
     )
 
 
@@ -112,7 +118,8 @@ def ticket_price_outliers(db: Database, factor: int = 5) -> DataFrame:
         .where("(below + n + above + 1) div 2 BETWEEN below + 1 AND below + n")
         .selectExpr(*ROUTE, "price AS median_price")
     )
-    side = f"CASE WHEN {factor:d} * price < median_price THEN 'LOW' WHEN price > {factor:d} * median_price THEN 'HIGH' END"
+    side = f"""CASE WHEN {factor:d} * price < median_price THEN 'LOW'
+                    WHEN price > {factor:d} * median_price THEN 'HIGH' END"""
     return (
         lookup(db.tickets, lookup(flights, medians, *ROUTE, how="inner"), "flight_id", how="inner")
         .selectExpr("id AS ticket_id", *ROUTE, "price", "median_price", f"{side} AS side")
@@ -124,35 +131,46 @@ def rebook_oversold_tickets(db: Database) -> DataFrame:
     """The tickets sold beyond capacity, each with the next flight on its route that still has a seat for it.
 
     Tickets are served by their flight's departure, then by id, and each takes the earliest free place on a
-    later flight. That is a queue: with a route's free places numbered in time order, a ticket gets the first
-    place after its own departure, or the place after the previous ticket's if that is later. A running
-    maximum solves this for all tickets at once.
+    later flight. So each route has a first-in, first-out queue, and a ticket's turn in it decides its flight.
     """
-    flights = with_sales(with_capacity(schedule(db), db.planes), db.tickets)
-    flights = materialize(flights.selectExpr("flight_id", *ROUTE, "departure_time", "capacity", "capacity - tickets_sold AS free"))
-    crowded = lookup(
-        db.tickets.selectExpr("id AS ticket_id", "flight_id"), flights.where("free < 0").drop("free"), "flight_id", how="inner"
+    flights = with_sales(with_capacity(schedule(db), db.planes), db.tickets).selectExpr(
+        "flight_id",
+        *ROUTE,
+        "departure_time",
+        "capacity",
+        "greatest(capacity - tickets_sold, 0) AS free",
+        "greatest(tickets_sold - greatest(capacity, 0), 0) AS excess",
     )
+    flights = materialize(flights)
+    tickets = db.tickets.selectExpr("id AS ticket_id", "flight_id")
+    crowded = lookup(tickets, flights.where("excess > 0").drop("free", "excess"), "flight_id", how="inner")
     oversold = numbered(crowded, "sale_number", ["ticket_id"], by=["flight_id"]).where("sale_number > capacity")
+    queued = numbered(oversold, "turn", ["departure_time", "ticket_id"], by=ROUTE)
+    return queued.join(_turns_served(flights).hint("merge"), [*ROUTE, "turn"], "left").selectExpr(
+        "ticket_id", "flight_id", "sale_number", "new_flight_id"
+    )
 
-    # Flights have no ticket_id, so at equal times they sort first: their places are gone by then.
-    scheduled = f"{HAS_ROUTE} AND departure_time IS NOT NULL"
-    own_lead = "if(ticket_id IS NOT NULL AND departure_time IS NOT NULL, places_gone - queued, NULL)"
+
+def _turns_served(flights: DataFrame) -> DataFrame:
+    """The `new_flight_id` for each `turn` of each route's queue that gets a place.
+
+    A flight takes as many waiting tickets as it has free places. So the last turn served is the sum of all
+    free places so far, less the places that went unused, and those are a running maximum. Tickets without
+    a departure time are at the head of the queue, and are passed over as if they had been served.
+    """
+    # At equal times the places go before the tickets join the queue, since a new flight must leave later.
+    sides = "stack(2, if(departure_time IS NULL, 0L, free), 0L, 0L, excess) AS (free, joining)"
+    events = flights.where(HAS_ROUTE).selectExpr(*ROUTE, "departure_time", "flight_id", sides)
     queue = running(
-        union_all([oversold, flights.where(f"free > 0 AND {scheduled}")]),
+        events.where("free + joining > 0"),
         ROUTE,
-        ["departure_time", "ticket_id", "flight_id"],
-        {"places_gone": earlier.sum("free"), "queued": earlier.count("ticket_id IS NOT NULL")},
-        {"lead": earlier.max(own_lead)},
-    ).selectExpr(
-        *ROUTE,
-        "ticket_id",
-        "flight_id",
-        "sale_number",
-        f"1 + if(ticket_id IS NULL, places_gone, queued + greatest(lead, {own_lead})) AS place",
-        "if(ticket_id IS NULL, struct(flight_id, places_gone + free AS last_place), NULL) AS offer",
+        ["departure_time", "joining", "flight_id"],
+        {"offered": earlier.sum("if(departure_time IS NULL, joining, free)"), "joined": earlier.sum("joining")},
+        {"unused": earlier.max("offered + free - joined")},
+        rescan=True,
     )
-    placed = running(queue, ROUTE, ["place", "ticket_id"], {"taken": earlier.nearest("offer")})
-    return placed.where("ticket_id IS NOT NULL").selectExpr(
-        "ticket_id", "flight_id", "sale_number", "if(place <= taken.last_place, taken.flight_id, NULL) AS new_flight_id"
+    return (
+        queue.selectExpr("*", "offered - greatest(unused, 0) AS served", "least(served + free, joined) AS last_turn")
+        .where("last_turn > served")
+        .selectExpr(*ROUTE, "explode(sequence(served + 1, last_turn)) AS turn", "flight_id AS new_flight_id")
     )

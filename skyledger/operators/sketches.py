@@ -7,7 +7,7 @@ from skyledger.functions import exprs
 from skyledger.functions.times import month_start
 from skyledger.operators.flights import only_known, schedule
 from skyledger.operators.sales import ROLLUP_LEVEL
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
 from skyledger.plans.running import numbered
 from skyledger.plans.scratch import materialize
 from skyledger.plans.sizes import task_count
@@ -17,6 +17,7 @@ from skyledger.sources.database import Database
 HLL_PRECISION = 14
 # 2^13 hashes: at most 64 kB per sketch, with a standard error of at most 0.006 on an overlap.
 THETA_PRECISION = 13
+MAX_BROADCAST_SKETCHES = 1000
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
@@ -90,10 +91,10 @@ def approx_airline_overlap(db: Database) -> DataFrame:
     sketches = materialize(passengers.groupBy("airline_id").agg(sketch).selectExpr("airline_id", trimmed))
     ranked = sketches.join(numbered(sketches.select("airline_id"), "rank", ["airline_id"], rescan=True), "airline_id")
 
-    higher = ranked.where("rank > 1").repartition(task_count(db.spark), "airline_id")
-    pairs = higher.selectExpr("airline_id AS airline_b", "sketch AS b", "explode(sequence(1, rank - 1)) AS rank").join(
-        ranked.selectExpr("airline_id AS airline_a", "sketch AS a", "rank"), "rank"
-    )
+    lower = ranked.selectExpr("airline_id AS airline_a", "sketch AS a", "rank")
+    higher = ranked.where("rank > 1").repartition(task_count(db.spark), "rank", "airline_id")
+    pairs = higher.selectExpr("airline_id AS airline_b", "sketch AS b", "explode(sequence(1, rank - 1)) AS rank")
+    pairs = pairs.join(sized(lower, sketches.count(), MAX_BROADCAST_SKETCHES), "rank")
     # Cutting the intersection down to the union's sample makes the ratio a plain share of that sample.
     shared = "theta_sketch_estimate(theta_intersection(theta_intersection(a, b), either))"
     return pairs.selectExpr("*", f"theta_union(a, b, {THETA_PRECISION}) AS either").selectExpr(

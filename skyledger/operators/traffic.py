@@ -3,12 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions import exprs, quoted
 from skyledger.functions.times import interval, seconds_between
 from skyledger.operators.flights import TAKES_TIME, only_known, schedule, with_sales
-from skyledger.plans.joins import lookup
 from skyledger.plans.running import earlier, numbered, running
 from skyledger.sources.database import Database
 
@@ -92,22 +90,29 @@ def flight_manifests(db: Database) -> DataFrame:
 
     Regular seats come first, by row and then letter, so that 2A precedes 10A. Other seats follow as text.
     """
-    flights = db.flights.selectExpr("id AS flight_id", "date(departure_time) AS departure_date")
-    passengers = db.passengers.selectExpr("id AS passenger_id", "first_name", "last_name")
-    tickets = lookup(tickets_with_bags(db).join(passengers, "passenger_id", "left"), flights, "flight_id", how="inner")
-    head = ("ticket_id", "flight_id", "departure_date")
-    tail = ("seat_number", "first_name", "last_name", "n_bags", "bag_weight")
-    lines = tickets.selectExpr(
-        *head,
-        *tail[:3],
-        "coalesce(n_bags, 0) AS n_bags",
-        "CAST(coalesce(bag_weight, 0) AS decimal(15,2)) AS bag_weight",
+    seats = db.tickets.where("flight_id IS NOT NULL").selectExpr(
+        "*",
         f"{SEAT_ROW} AS seat_row",
         "seat_row IS NULL AS irregular",
         "if(irregular, seat_number, right(seat_number, 1)) AS seat_text",
     )
-    seat_order = ["irregular", "seat_row", "seat_text", "ticket_id"]
-    return numbered(lines, "line", seat_order, by=["flight_id"]).selectExpr(*head, "line", *tail)
+    lines = numbered(seats, "line", ["irregular", "seat_row", "seat_text", "id"], by=["flight_id"], rescan=True)
+    dated = lines.join(db.flights.selectExpr("id AS flight_id", "date(departure_time) AS departure_date"), "flight_id")
+    return (
+        tickets_with_bags(db.replace(tickets=dated))
+        .join(db.passengers.withColumnRenamed("id", "passenger_id"), "passenger_id", "left")
+        .selectExpr(
+            "ticket_id",
+            "flight_id",
+            "departure_date",
+            "line",
+            "seat_number",
+            "first_name",
+            "last_name",
+            "coalesce(n_bags, 0) AS n_bags",
+            "CAST(coalesce(bag_weight, 0) AS decimal(15,2)) AS bag_weight",
+        )
+    )
 
 
 def flight_baggage_load(db: Database) -> DataFrame:

@@ -70,11 +70,11 @@ def passenger_overlapping_flights(db: Database) -> DataFrame:
     events = _legs(db, TAKES_TIME).selectExpr(
         "passenger_id", "flight_id", "stack(2, arrival_time, false, departure_time, true) AS (time, leaves)"
     )
-    so_far = {"left": earlier.count("leaves"), "landed": earlier.count("NOT leaves")}
+    so_far = {"departed": earlier.count("leaves"), "landed": earlier.count("NOT leaves")}
     return (
         running(events, ["passenger_id"], ["time", "leaves", "flight_id"], so_far)
         .groupBy("passenger_id", "flight_id")
-        .agg(F.expr("sum(if(leaves, -landed, left)) - 1 AS n_overlaps"))
+        .agg(F.expr("sum(if(leaves, -landed, departed)) - 1 AS n_overlaps"))
         .where("n_overlaps > 0")
     )
 

@@ -41,7 +41,8 @@ def strong_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     stars = [edges.limit(0)]
     while not edges.isEmpty():
         lowest = _lowest_reachable(edges)
-        stars.append(lowest.where("upstream = downstream AND upstream < node").selectExpr("node", "upstream AS neighbour"))
+        settled = lowest.where("upstream = downstream AND upstream < node")
+        stars.append(settled.selectExpr("node", "upstream AS neighbour"))
         unsettled = lowest.where("upstream <> downstream")
         alike = edges.join(unsettled, "node").join(
             unsettled.withColumnRenamed("node", "neighbour"), ["neighbour", "upstream", "downstream"], "left_semi"
@@ -86,7 +87,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def _lowest_reachable(edges: DataFrame) -> DataFrame:
     """For each node on an edge, the lowest node that reaches it (`upstream`) and that it reaches (`downstream`)."""
     arrows = edges.selectExpr("stack(2, node, neighbour, true, neighbour, node, false) AS (node, neighbour, forward)")
-    labels = _both_ways(edges).select("node").distinct().selectExpr("node", "explode(array(true, false)) AS forward", "node AS label")
+    nodes = _both_ways(edges).select("node").distinct()
+    labels = nodes.selectExpr("node", "explode(array(true, false)) AS forward", "node AS label")
     while True:
         # A node hears from itself, and directly from the node that it is labelled with, which shortens long chains.
         shortcuts = labels.selectExpr("explode(array(node, label)) AS sender", "node AS neighbour", "forward")

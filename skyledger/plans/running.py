@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import exprs, quoted
+from skyledger.functions import exprs, once, quoted
 from skyledger.plans.scratch import materialize
 from skyledger.plans.sizes import largest_input_bytes, task_count
 
@@ -131,7 +131,8 @@ class _Slicing:
 
         The binary search is written out level by level, because Spark compiles no loops over arrays.
         """
-        rows = rows.selectExpr("*", f"if({self.is_hot}, {self.place}, NULL) AS _place", "0 AS _slice")
+        place = f"if({self.is_hot}, CAST({self.place} AS {self.place_type}), NULL)"
+        rows = rows.selectExpr("*", once(place, "_place"), "0 AS _slice")
         for level in reversed(range(len(self.cuts).bit_length())):
             middles = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
             middle = f"get(from_json({quoted(f'[{middles}]')}, 'array<{self.place_type}>'), _slice)"

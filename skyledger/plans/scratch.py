@@ -1,14 +1,19 @@
 """Intermediate tables in the cluster's shared folder."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import filesystem
+from skyledger.filesystem import TemporaryFolder
 from skyledger.plans.concurrency import run_together
+from skyledger.session import is_local
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,22 +22,32 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/skyledger-{purpose}-{uuid4().hex}"
+def new_output_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for results that were given no place of their own."""
+    return f"{shared_folder(spark)}/skyledger-output-{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder that lasts as long as the application."""
-    folder = new_folder(spark, "scratch")
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    """An unused path for intermediate files. They last as long as the `scratch_scope`, or else the application."""
+    parent = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    return f"{parent.path}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate files made inside the block when it ends, so that a long-lived job leaves none."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
@@ -43,7 +58,7 @@ def materialize(frame: DataFrame, partition_by: str | None = None, session: Spar
     """
     spark = session or frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.parquet(folder, mode="append", partitionBy=partition_by)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

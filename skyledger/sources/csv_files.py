@@ -13,7 +13,7 @@ from skyledger.schema import Table
 RECORDS_PER_FILE = 1_000_000
 
 # The reader needs some text to stand for null. Unicode reserves these two code points for internal use.
-_NULL_MARKER = "￾￿"
+_NULL_MARKER = "\ufffe\uffff"
 
 
 def write_csv(rows: DataFrame, table: Table, folder: str) -> None:

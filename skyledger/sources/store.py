@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skyledger import filesystem
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.frames import empty_frame
-from skyledger.plans.scratch import new_folder
+from skyledger.plans.scratch import new_output_folder
 
 # A table that has grown by this many additions has them rewritten as one, to keep reads quick.
 MAX_ADDITIONS = 32
@@ -44,7 +44,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark, "output")
+        self.root = root.rstrip("/") if root else new_output_folder(spark)
         newest = filesystem.last_match(spark, f"{self.root}/_versions/*.json") if root else None
         state = json.loads(filesystem.read_text(spark, newest)) if newest else {}
         self.version: int = state.get("version", 0)
@@ -58,12 +58,12 @@ class Store:
         """The folder of a table that was written whole, for readers other than this library."""
         return f"{self.root}/{self.listings[name].whole[0]}"
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of a table. `narrow` picks rows by key before any merging, which spares a shuffle."""
         listing = self.listings[name]
         if not listing.key:
-            return self._scan(listing.ddl, [*listing.whole, *listing.additions])
-        whole, changes = self._scan(listing.ddl, listing.whole), self.additions(name)
+            return narrow(self._scan(listing.ddl, [*listing.whole, *listing.additions]))
+        whole, changes = narrow(self._scan(listing.ddl, listing.whole)), narrow(self.additions(name))
         kept = whole.join(changes, list(listing.key), "left_anti")
         return kept.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version")).selectExpr(*whole.columns)
 
@@ -147,7 +147,8 @@ class Version:
         if len(additions) >= MAX_ADDITIONS:
             rows, additions = rows.unionByName(self.store.additions(name)), ()
             rows = _last_per_key(rows, key) if key else rows
-        self.listings[name] = replace(listing, additions=[*additions, self._schedule(name, rows.write.parquet)], key=key)
+        folder = self._schedule(name, rows.write.parquet)
+        self.listings[name] = replace(listing, additions=[*additions, folder], key=key)
 
     def _schedule(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{self._folder}/{name}"

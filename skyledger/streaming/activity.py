@@ -30,7 +30,9 @@ class HourlyRequestStream(TableStream):
     _KEY = ("hour_start", "kind")
 
     def create_tables(self, version: Version) -> None:
-        version.declare("hourly_counts", "hour_start timestamp_ntz, kind string, n_requests bigint, n_passengers bigint")
+        version.declare(
+            "hourly_counts", "hour_start timestamp_ntz, kind string, n_requests bigint, n_passengers bigint"
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         values = arrivals.where("requested_at IS NOT NULL").selectExpr(
@@ -86,7 +88,7 @@ class SessionStream(TableStream):
             *exprs("min(requested_at) AS started_at", "max(requested_at) AS ended_at"),
             *exprs(*(f"{count} AS {name}" for name, count in self._COUNTS.items())),
         )
-        sessions = named_in(self.store.read("sessions"), "passenger_id", rows, "passenger_id")
+        sessions = self.store.read("sessions", lambda table: named_in(table, "passenger_id", rows, "passenger_id"))
         own_start = f"if(started_at <= covered_until + {interval(SESSION_GAP)}, NULL, started_at)"
         pieces = running(
             union_all([sessions, new_pieces]),
@@ -123,8 +125,12 @@ class ConversionStream(TableStream):
     feed, sequence = "app_requests", "request_seq"
 
     def create_tables(self, version: Version) -> None:
-        version.declare("requests", "request_seq bigint, kind string, passenger_id bigint, requested_at timestamp_ntz, slot bigint")
-        version.declare("conversions", "request_seq bigint, passenger_id bigint, search_seq bigint, wait_seconds bigint")
+        version.declare(
+            "requests", "request_seq bigint, kind string, passenger_id bigint, requested_at timestamp_ntz, slot bigint"
+        )
+        version.declare(
+            "conversions", "request_seq bigint, passenger_id bigint, search_seq bigint, wait_seconds bigint"
+        )
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
         slot = f"{slot_of('requested_at', CONVERSION_WINDOW)} AS slot"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import filesystem
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import materialize, scratch_scope
 from skyledger.schema import FEEDS
 from skyledger.sources.database import Database
 from skyledger.sources.store import Store, Version
@@ -82,10 +82,11 @@ class TableStream(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the effects of one micro-batch, unless that has been done already."""
-        # The batch is read even if it was published before, so that stateful operators save their state.
-        # Its copy belongs to the caller's session, since a stream's own may have adaptive execution off.
-        rows = materialize(self.new_rows(batch), session=self.db.spark)
-        if batch_id > self.store.notes.get("batch_id", -1):
-            with self.store.new_version(keep=True) as version:
-                version.notes["batch_id"] = batch_id
-                self.apply(rows, version)
+        with scratch_scope(self.db.spark):
+            # The batch is read even if it was published before, so that stateful operators save their state.
+            # Its copy belongs to the caller's session, since a stream's own may have adaptive execution off.
+            rows = materialize(self.new_rows(batch), session=self.db.spark)
+            if batch_id > self.store.notes.get("batch_id", -1):
+                with self.store.new_version(keep=True) as version:
+                    version.notes["batch_id"] = batch_id
+                    self.apply(rows, version)

@@ -65,7 +65,8 @@ class AvailabilityStream(TableStream):
 
     def apply(self, rows: DataFrame, version: Version) -> None:
         sales = check_bookings(_asked_about(self.db, rows), rows).where("status = 'BOOKED'")
-        sales = lookup(sales, self.store.read("availability"), "flight_id", how="inner")
+        current = self.store.read("availability", lambda table: named_in(table, "flight_id", rows, "flight_id"))
+        sales = lookup(sales, current, "flight_id", how="inner")
         totals = exprs(
             "max(new_bookings) + count(*) AS new_bookings",
             "max(tickets_sold) + count(*) AS tickets_sold",

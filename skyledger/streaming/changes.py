@@ -30,7 +30,8 @@ class ChangeStream(TableStream):
     def apply(self, rows: DataFrame, version: Version) -> None:
         name = self.table.name
         parents = {key.parent: named_in(self.db[key.parent], "id", rows, key.name) for key in self.table.foreign_keys}
-        db = self.db.replace(**parents, **{name: self.store.read(name)})
+        current = self.store.read(name, lambda table: named_in(table, "id", rows, "id"))
+        db = self.db.replace(**parents, **{name: current})
         self.record(materialize(decide_changes(db, self.table, rows)), version)
 
     def record(self, decided: DataFrame, version: Version) -> None:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from skyledger.schema import CSV_TABLES, TABLES, Field
 
 UNKNOWN_ID = 999_999
-NAMES = ("Alpha", "alpha", "Alpha ", "Béta", "Béta", 'Say "hi"', "A, B", "", "NULL", "a\\b", "two\r\nlines", "𠮷")
+NAMES = ("Alpha", "alpha", "Alpha ", "B\u00e9", "Be\u0301", 'Say "hi"', "A, B", "", "NULL", "a\\b", "a\r\nb", "𠮷")
 SEATS = ("1A", "1a", "1A ", "", "2A", "02A", "10A", "10B", "1000A", "3C\n", "ZZ9XQ", "TBA", "ÄÖ", "7F", "8F", "9F")
 PRICES = tuple(map(Decimal, ("100.00", "100.01", "19.99", "20.00", "500.00", "500.05", "0.00", "-5.50", "99999999.99")))
 WEIGHTS = tuple(map(Decimal, ("20.00", "30.00", "30.01", "0.00", "-1.25", "999.99")))
@@ -134,7 +134,8 @@ class _Maker:
                 return self.random.choice((str(value), f"{value}0", f"{value:e}"))
             return json.dumps(value, ensure_ascii=self.random.random() < 0.5)
 
-        text = "{" + self.random.choice((",", " ,\n")).join(f'"{key}": {spelled(value)}' for key, value in members) + "}"
+        comma = self.random.choice((",", " ,\n"))
+        text = "{" + comma.join(f'"{key}": {spelled(value)}' for key, value in members) + "}"
         return self._mostly(text, None, *ODD_IMAGES)
 
     def _request(self, seq: int) -> dict:
@@ -182,7 +183,7 @@ class _Maker:
         for delivery in range(1, 6):
             for table in CSV_TABLES:
                 flawed = delivery == 5 or delivery > 1 and self.random.random() < 0.25
-                lines = ["﻿ID,whatever"]
+                lines = ["\ufeffID,whatever"]
                 for number in range(60 if delivery == 5 else 8):
                     fields = [self._csv_field(field, delivery, number, flawed) for field in table.csv_fields]
                     line = ",".join(fields)

@@ -41,10 +41,8 @@ def insert_passengers(data: Dataset) -> list[tuple]:
             ids |= {change.passenger_id} - {None}
         outcomes.append((change, status))
     new_ids = count(max(ids, default=0) + 1)
-    return [
-        (change.change_seq, change.email, status, (change.passenger_id or next(new_ids)) if status == "INSERTED" else None)
-        for change, status in outcomes
-    ]
+    given = {change: change.passenger_id or next(new_ids) for change, status in outcomes if status == "INSERTED"}
+    return [(change.change_seq, change.email, status, given.get(change)) for change, status in outcomes]
 
 
 def replay_all_changes(data: Dataset) -> tuple[list[tuple], dict[str, dict[int, tuple]]]:
@@ -92,7 +90,9 @@ def apply_all_changes(data: Dataset) -> list[tuple]:
 
 
 def rebook_oversold_tickets(data: Dataset) -> list[tuple]:
-    flights = data.sql("SELECT f.*, capacity FROM flights f JOIN planes p ON p.id = plane_id ORDER BY departure_time, f.id")
+    flights = data.sql(
+        "SELECT f.*, capacity FROM flights f JOIN planes p ON p.id = plane_id ORDER BY departure_time, f.id"
+    )
     by_id = {flight.id: flight for flight in flights}
     sold, oversold = Counter(), []
     for ticket in data.sql("FROM tickets ORDER BY id"):
@@ -159,7 +159,8 @@ def fewest_legs(data: Dataset) -> list[tuple]:
 
 
 def earliest_arrivals(data: Dataset) -> list[tuple]:
-    flights = [f for f in known_flights(data) if f.departure_time and f.arrival_time and f.arrival_time > f.departure_time]
+    timed = [flight for flight in known_flights(data) if flight.departure_time and flight.arrival_time]
+    flights = [flight for flight in timed if flight.arrival_time > flight.departure_time]
     departures = Counter(flight.departure_airport for flight in flights)
     origin = min(departures, key=lambda airport: (-departures[airport], airport), default=None)
     legs = {f: 1 for f in flights if f.departure_airport == origin and f.departure_time >= datetime(2025, 7, 1)}
@@ -167,7 +168,8 @@ def earliest_arrivals(data: Dataset) -> list[tuple]:
     for taken in queue:
         ready = taken.arrival_time + timedelta(minutes=45)
         for flight in flights:
-            if flight not in legs and flight.departure_airport == taken.arrival_airport and flight.departure_time >= ready:
+            connects = flight.departure_airport == taken.arrival_airport and flight.departure_time >= ready
+            if connects and flight not in legs:
                 legs[flight] = legs[taken] + 1
                 queue.append(flight)
     return [

@@ -14,6 +14,11 @@ from tests.harness import Dataset, session_with, write_tables
 from tests.tiny_data import TINY_TABLES
 
 
+def pytest_collection_modifyitems(items):
+    """The exact results come first: their jobs run side by side, and later tests reuse the outputs."""
+    items.sort(key=lambda item: item.path.name != "test_exact_results.py")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {

@@ -1,6 +1,7 @@
-"""Reservations, web bookings and discounts."""
+"""Reservations, web bookings, rebookings and discounts."""
 
 import re
+from datetime import datetime
 from decimal import Decimal
 
 from skyledger.jobs.booking import book_tickets, generate_discounts, reserve_seats
@@ -59,6 +60,18 @@ def test_web_bookings_draw_the_same_however_the_work_is_split(awkward, spark):
     assert_same_rows(rows_of(book_tickets(spark, awkward.source)), awkward.run("book_tickets"))
 
 
+def test_oversold_tickets_queue_for_strictly_later_flights(dataset_of):
+    # One route and a plane of two seats: each flight's hour of departure, and the tickets it has sold.
+    loads = dict(enumerate([(None, 3), (None, 0), (6, 0), (8, 5), (8, 0), (9, 1), (10, 4), (11, 0), (11, 1)], 1))
+    data = dataset_of(
+        planes=TINY_TABLES["planes"],
+        flights=[(flight, 1, "F", 1, 1, 2, hour and datetime(2025, 1, 1, hour)) for flight, (hour, _) in loads.items()],
+        tickets=[(10 * flight + n, flight, 1, "", Decimal(1)) for flight in loads for n in range(loads[flight][1])],
+    )
+    offers = {row.ticket_id: row.new_flight_id for row in data.run("rebook_oversold_tickets")}
+    assert offers == {12: None, 42: 6, 43: 8, 44: 8, 72: 9, 73: None}
+
+
 def test_each_call_adds_one_discount_per_plane(awkward, tmp_path):
     table, planes = awkward.table("discounts"), sorted(plane.id for plane in awkward.table("planes"))
     drawn = []

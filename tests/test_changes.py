@@ -66,7 +66,8 @@ def test_the_whole_feed_leaves_the_tables_that_a_loop_would(awkward):
 
 
 def test_every_ticket_change_leaves_an_image_or_a_refusal(awkward):
-    recorded = [row for name in ("row_images", "refused_changes") for row in awkward.published("apply_ticket_changes", name)]
+    job = "apply_ticket_changes"
+    recorded = awkward.published(job, "row_images") + awkward.published(job, "refused_changes")
     expected = awkward.sql("SELECT DISTINCT change_seq FROM row_changes WHERE table_name = 'tickets'")
     assert_same_rows([(row.change_seq,) for row in recorded], expected)
 
@@ -88,7 +89,8 @@ def test_replaying_the_new_entries_gives_the_published_table(awkward, job, table
 
 
 def test_inserted_rows_get_missing_ids_and_defaults(tiny):
-    rows = frame_of(tiny.spark, "id bigint, table_name string, operation string", [(None, "a", "INSERT"), (7, "b", "DELETE")])
+    entries = [(None, "a", "INSERT"), (7, "b", "DELETE")]
+    rows = frame_of(tiny.spark, "id bigint, table_name string, operation string", entries)
     log = rows_of(insert_rows(tiny.db, AUDIT_LOG, rows))
     assert {(row.id, row.table_name) for row in log} == {(7, "b"), (8, "a")}
     assert all(row.operation_time is not None and row.user_name is None for row in log)

@@ -18,7 +18,7 @@ from skyledger.sources.csv_files import read_csv_text, write_csv
 from skyledger.sources.deliveries import delivered_records, read_records
 from tests.harness import assert_same_rows, frame_of, rows_of, session_with
 
-TRICKY_TEXT = st.none() | st.text(alphabet=' a",\r\n\\\t#\0﻿𠮷', max_size=5)
+TRICKY_TEXT = st.none() | st.text(alphabet=' a",\r\n\\\t#\0\ufeff𠮷', max_size=5)
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate])

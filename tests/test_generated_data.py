@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import timedelta
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from tests.harness import JOBS, assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def tables(spark) -> dict[str, list[tuple]]:
-    db = generate.generate_database(spark, generate.Sizes(airports=2, airlines=3, planes=3000, flights=400, passengers=999))
+    sizes = generate.Sizes(airports=2, airlines=3, planes=3000, flights=400, passengers=999)
+    db = generate.generate_database(spark, sizes)
     return {table.name: sorted(rows_of(db[table.name].select(table.columns))) for table in CSV_TABLES}
 
 
@@ -70,7 +72,7 @@ def test_passengers_are_dealt_out_in_a_new_order_each_time(awkward):
     deck = {row.id for row in awkward.table("passengers")}
     assert [row.id for row in tickets] == list(range(1, len(tickets) + 1))
     assert list(dict.fromkeys(row.flight_id for row in tickets)) == sorted(row.id for row in awkward.table("flights"))
-    deals = [tuple(row.passenger_id for row in tickets[at : at + len(deck)]) for at in range(0, len(tickets), len(deck))]
+    deals = list(batched((row.passenger_id for row in tickets), len(deck)))
     assert all(len(set(deal) & deck) == len(deal) for deal in deals)
     assert len(set(deals)) == len(deals)
 
@@ -93,6 +95,15 @@ def test_the_rows_do_not_depend_on_how_the_work_is_split(awkward, spark, job):
     assert_same_rows(rows_of(JOBS[job](spark, awkward.source)), awkward.run(job))
 
 
+@pytest.mark.parametrize("job", ["generate_flights", "generate_tickets", "generate_baggage", "sample_test_database"])
+def test_an_empty_database_gives_no_rows(empty, job):
+    assert empty.run(job) == []
+
+
+def test_a_data_set_has_at_least_two_airports(empty):
+    assert sorted(row[:2] for row in empty.run("generate_dataset")) == [("airports", 1), ("airports", 2)]
+
+
 def test_flights_need_two_airports(tiny):
     with pytest.raises(ValueError, match="two airports"):
         generate.generate_flights(tiny.db.replace(airports=tiny.db.airports.where("id = 1")))

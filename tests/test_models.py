@@ -141,4 +141,5 @@ def test_suggestions_beat_plain_popularity(medium):
 
 def test_held_out_tickets_change_no_suggestion(medium):
     training = medium.db.replace(tickets=medium.db.tickets.where("id % 5 <> 0"))
-    assert_same_rows(rows_of(destination_recommendations(training).suggestions), medium.run("destination_recommendations"))
+    suggestions = rows_of(destination_recommendations(training).suggestions)
+    assert_same_rows(suggestions, medium.run("destination_recommendations"))

@@ -31,7 +31,8 @@ def test_plan_has_no_python_and_no_pairing_of_all_rows(small, job, capsys):
 
 
 def test_availability_reads_one_column_of_tickets(small, capsys):
-    assert "ReadSchema: struct<flight_id:bigint>" in plan_of(flights.flight_availability(small.spark, small.source), capsys)
+    plan = plan_of(flights.flight_availability(small.spark, small.source), capsys)
+    assert "ReadSchema: struct<flight_id:bigint>" in plan
 
 
 def test_one_passengers_page_filters_tickets_in_the_scan(small, capsys):

@@ -12,10 +12,8 @@ from tests.harness import assert_same_rows, frame_of, rows_of, session_with
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
 def test_measures_match_a_plain_loop(request, session):
     draw = random.Random(0)
-    rows = [
-        (draw.choice([None, "hot", "hot", f"cold {position % 90}"]), position or None, draw.choice([None, None, position % 7]))
-        for position in range(600)
-    ]
+    keys = [draw.choice([None, "hot", "hot", f"cold {position % 90}"]) for position in range(600)]
+    rows = [(key, position or None, draw.choice([None, None, position % 7])) for position, key in enumerate(keys)]
     first = {"total": earlier.sum("v"), "low": earlier.min("v"), "previous": earlier.nearest("v")}
     second = {"following": later.nearest("v"), "high": later.max("total"), "remaining": later.count("v > 2")}
     frame = frame_of(request.getfixturevalue(session), "k string, position int, v int", rows)
@@ -42,6 +40,6 @@ def test_a_hot_group_is_shared_among_tasks(splitting_spark):
 
 
 def test_text_is_numbered_in_code_point_order(splitting_spark):
-    names = ["", " ", "'", '"', "\\", "${x}", "Z", "a", "é", "�", "𠮷", "a\nb", *map(str, range(50))]
+    names = ["", " ", "'", '"', "\\", "${x}", "Z", "a", "é", "\ufffd", "𠮷", "a\nb", *map(str, range(50))]
     frame = frame_of(splitting_spark, "name string", [(name,) for name in names])
     assert_same_rows(rows_of(numbered(frame, "n", ["name"])), [(name, n) for n, name in enumerate(sorted(names), 1)])

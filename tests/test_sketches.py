@@ -10,7 +10,8 @@ from skyledger import Database
 from skyledger.operators import sketches
 from tests.harness import Dataset, assert_same_rows, rows_of
 
-AIRLINE_TICKETS = "SELECT airline_id, t.* FROM tickets t JOIN flights f ON f.id = flight_id JOIN airlines a ON a.id = airline_id"
+AIRLINE_TICKETS = """
+    SELECT airline_id, t.* FROM tickets t JOIN flights f ON f.id = flight_id JOIN airlines a ON a.id = airline_id"""
 
 
 @pytest.fixture(scope="module", params=["medium", "awkward", "empty"])

@@ -43,7 +43,7 @@ def deliveries_for(data: Dataset, stream: type[TableStream]) -> list[list[tuple]
     return [rows[start:end] + draw.choices(rows[:end], k=100) for start, end in pairwise(cuts)]
 
 
-def run_with_crashes(db: Database, stream: type[TableStream], deliveries: list[list[tuple]], folder: Path) -> TableStream:
+def run_with_crashes(db: Database, stream: type[TableStream], data: Dataset, folder: Path) -> TableStream:
     """Deliver piece by piece. The second batch stops before it is published, and the third just after."""
 
     class StopsBeforePublishing(stream):
@@ -57,7 +57,7 @@ def run_with_crashes(db: Database, stream: type[TableStream], deliveries: list[l
             super().process(batch, batch_id)
             raise RuntimeError("power cut")
 
-    inbox, output = folder / "inbox", str(folder / "output")
+    inbox, output, deliveries = folder / "inbox", str(folder / "output"), deliveries_for(data, stream)
     for number, crashing in enumerate([None, StopsBeforePublishing, StopsAfterPublishing]):
         write_rows(inbox / f"{number}.parquet", stream.feed, deliveries[number])
         if crashing:
@@ -72,7 +72,7 @@ def finished(spark, awkward, tmp_path_factory) -> dict[str, Future]:
     db = Database.open(spark, awkward.source)
     with ThreadPoolExecutor(len(STREAMS)) as pool:
         return {
-            job: pool.submit(run_with_crashes, db, stream, deliveries_for(awkward, stream), tmp_path_factory.mktemp(job))
+            job: pool.submit(run_with_crashes, db, stream, awkward, tmp_path_factory.mktemp(job))
             for job, stream in STREAMS.items()
         }
 
@@ -99,7 +99,8 @@ def test_a_stream_keeps_the_table_that_the_batch_job_writes(finished, awkward, j
 def test_every_ticket_record_is_loaded_or_set_aside_exactly_once(finished, awkward):
     store = finished["ticket_csv_stream"].result().store
     handled = [(row.record_id,) for name in ("tickets", "quarantine") for row in rows_of(store.read(name))]
-    assert_same_rows(handled, awkward.sql("SELECT record_id FROM csv_records WHERE table_name = 'tickets' AND line_no > 1"))
+    delivered = awkward.sql("SELECT record_id FROM csv_records WHERE table_name = 'tickets' AND line_no > 1")
+    assert_same_rows(handled, delivered)
 
 
 def test_replaying_into_the_same_output_counts_nothing_twice(awkward):
