@@ -17,6 +17,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def double(number: float) -> str:
+    """A SQL literal with exactly this floating-point value."""
+    return f"double('{float(number)!r}')"
+
+
 def once(expression: str, name: str) -> str:
     """A select item that is evaluated once per row, however often later filters mention it.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from skyledger.functions import exprs
+from skyledger.functions import double, exprs
 from skyledger.functions.draws import DEFAULT_SEED
 from skyledger.operators.flights import only_known
 from skyledger.operators.traffic import tickets_with_bags
@@ -44,7 +44,7 @@ def passenger_segments(db: Database, count: int = 5, seed: int = DEFAULT_SEED) -
     moments = [", ".join(f"coalesce({moment}({trait}), 0)" for trait in TRAITS) for moment in ("avg", "stddev_pop")]
     means, deviations = profiles.selectExpr(*(f"array({values})" for values in moments)).first()
     scaled = [
-        f"({trait} - double('{mean}')) / double('{deviation}')" if deviation > 1e-9 else "0D"
+        f"({trait} - {double(mean)}) / {double(deviation)}" if deviation > 1e-9 else "0D"
         for trait, mean, deviation in zip(TRAITS, means, deviations)
     ]
     points = profiles.selectExpr("*", f"array({', '.join(scaled)}) AS point")
@@ -66,12 +66,12 @@ def passenger_segments(db: Database, count: int = 5, seed: int = DEFAULT_SEED) -
 
 
 def _array(values: np.ndarray | list[float]) -> str:
-    return "array(" + ", ".join(f"double('{value}')" for value in values) + ")"
+    return f"array({', '.join(map(double, values))})"
 
 
 def _nearest(centres: np.ndarray) -> str:
     """SQL for the number of the centre closest to `point`."""
-    distances = [" + ".join(f"pow(point[{axis}] - double('{x}'), 2)" for axis, x in enumerate(c)) for c in centres]
+    distances = [" + ".join(f"pow(point[{axis}] - {double(x)}, 2)" for axis, x in enumerate(c)) for c in centres]
     choices = [f"struct({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances)]
     return f"array_min(array({', '.join(choices)})).segment"
 

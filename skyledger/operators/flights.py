@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
+from skyledger.plans.joins import lookup
 from skyledger.sources.database import Database
 
 # Flights whose times make sense. A null time fails the test.
@@ -38,7 +39,7 @@ def schedule(db: Database) -> DataFrame:
 def only_known(rows: DataFrame, **parents: DataFrame) -> DataFrame:
     """The rows in which each named column holds an id of the given table."""
     for column, parent in parents.items():
-        rows = rows.join(parent.selectExpr("id AS _known_id"), F.expr(f"{column} = _known_id"), "left_semi")
+        rows = lookup(rows, parent.selectExpr(f"id AS {column}"), column, how="left_semi")
     return rows
 
 

@@ -55,7 +55,6 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool) -> Load:
     faulty = inspected.where("status IS NOT NULL").drop("fields")
     bad_by_themselves = materialize(faulty.unionByName(duplicates))
 
-    unit = "delivery_id" if refuse_whole_files else "record_id"
     database, bad_records = Database.of(records.sparkSession), [bad_by_themselves]
     for table in CSV_TABLES:
         of_table = f"table_name = '{table.name}'"
@@ -67,7 +66,10 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool) -> Load:
             orphans = materialize(orphans.selectExpr(*ORIGIN, "'ORPHAN' AS status", "dangling_key AS reason"))
             bad_records.append(orphans)
             bad = bad.unionByName(orphans)
-        loaded = rows.join(bad, unit, "left_anti")
+        if refuse_whole_files:
+            loaded = lookup(rows, bad.select("delivery_id").distinct(), "delivery_id", how="left_anti")
+        else:
+            loaded = rows.join(bad, "record_id", "left_anti")
         database = database.replace(**{table.name: loaded.selectExpr(*table.columns)})
     return Load(database, inspected, union_all(bad_records))
 

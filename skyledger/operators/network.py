@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import exprs
+from skyledger.functions import double, exprs
 from skyledger.functions.times import interval, timestamp
 from skyledger.operators.connections import MIN_LAYOVER
 from skyledger.operators.flights import TAKES_TIME, between_known_airports
@@ -111,10 +111,12 @@ def airport_pagerank(db: Database, damping: float = 0.85, relative_error: float
     rule. Plain iteration needs some 80 steps to get there. Mixing the last few steps so that the residual
     is smallest (restarted GMRES) cuts that to about a third.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1.")
     flown = materialize(routes(db))
     departures = flown.groupBy("origin").agg(F.expr("sum(n_flights) AS n_departures"))
     shares = lookup(flown, departures, "origin").selectExpr(
-        "origin", "destination", f"{float(damping)}D * n_flights / n_departures AS share"
+        "origin", "destination", f"{double(damping)} * n_flights / n_departures AS share"
     )
     # A link of no weight from each airport to itself carries its own columns through a step.
     stays = db.airports.selectExpr("id AS origin", "id AS destination", "0D AS share")
@@ -148,13 +150,20 @@ def _extrapolate(steps: DataFrame) -> tuple[DataFrame, float]:
     drops = [f"(step{step} - step{step + 1})" for step in range(count)]
     products = [f"coalesce(sum({left} * {right}), 0)" for left in drops for right in [*drops, "step0"]]
     system = np.reshape(steps.selectExpr(f"array({', '.join(products)})").first()[0], (count, count + 1))
-    candidates = [np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-14)[0], np.ones(count)]
+    least_squares = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-14)[0]
 
     def mixed(weights: np.ndarray, terms: list[str]) -> str:
-        return "(" + " + ".join(f"double('{weight}') * {term}" for weight, term in zip(weights, terms)) + ")"
-
-    residuals = [f"step0 - {mixed(weights, drops)}" for weights in candidates]
-    norms = [f"array(coalesce(sum(abs({value})), 0), coalesce(max(abs({value})), 0))" for value in residuals]
-    (_, largest), choice = min(zip(steps.selectExpr(*norms).first(), range(len(candidates))))
-    gain = mixed(candidates[choice], [f"step{step}" for step in range(count)])
-    return steps.selectExpr("origin", f"estimate + {gain} AS estimate", f"{residuals[choice]} AS residual"), largest
+        return "(" + " + ".join(f"{double(weight)} * {term}" for weight, term in zip(weights, terms)) + ")"
+
+    def norms(weights: np.ndarray) -> str:
+        size = f"abs(step0 - {mixed(weights, drops)})"
+        return f"struct(coalesce(sum({size}), 0) AS total, coalesce(max({size}), 0) AS largest)"
+
+    fitted, plain = steps.selectExpr(f"{norms(least_squares)} AS fitted", f"{norms(np.ones(count))} AS plain").first()
+    weights, residual = (least_squares, fitted) if fitted.total < plain.total else (np.ones(count), plain)
+    state = steps.selectExpr(
+        "origin",
+        f"estimate + {mixed(weights, [f'step{step}' for step in range(count)])} AS estimate",
+        f"step0 - {mixed(weights, drops)} AS residual",
+    )
+    return state, residual.largest

@@ -44,7 +44,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_output_folder(spark)
+        self.root = str(root).rstrip("/") if root else new_output_folder(spark)
         newest = filesystem.last_match(spark, f"{self.root}/_versions/*.json") if root else None
         state = json.loads(filesystem.read_text(spark, newest)) if newest else {}
         self.version: int = state.get("version", 0)
@@ -61,6 +61,8 @@ class Store:
     def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows of a table. `narrow` picks rows by key before any merging, which spares a shuffle."""
         listing = self.listings[name]
+        if not listing.ddl:
+            raise ValueError(f"{self.folder(name)} is not a Parquet table.")
         if not listing.key:
             return narrow(self._scan(listing.ddl, [*listing.whole, *listing.additions]))
         whole, changes = narrow(self._scan(listing.ddl, listing.whole)), narrow(self.additions(name))

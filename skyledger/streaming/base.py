@@ -82,11 +82,14 @@ class TableStream(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the effects of one micro-batch, unless that has been done already."""
+        published = self.store.notes.get("batch_id", -1)
+        if batch_id not in (published, published + 1):
+            raise RuntimeError(f"The checkpoint and the tables in {self.store.root} don't belong together.")
         with scratch_scope(self.db.spark):
             # The batch is read even if it was published before, so that stateful operators save their state.
             # Its copy belongs to the caller's session, since a stream's own may have adaptive execution off.
             rows = materialize(self.new_rows(batch), session=self.db.spark)
-            if batch_id > self.store.notes.get("batch_id", -1):
+            if batch_id > published:
                 with self.store.new_version(keep=True) as version:
                     version.notes["batch_id"] = batch_id
                     self.apply(rows, version)

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from skyledger import Database, Store
-from skyledger.plans.scratch import materialize, shared_folder
+from skyledger import Database, Store, filesystem
+from skyledger.plans.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from skyledger.sources import store as store_module
 from tests.harness import assert_same_rows, frame_of, rows_of
 
@@ -61,6 +61,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(file.startswith(configured) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        made = materialize_all(a=spark.range(1), b=spark.range(2))
+        files = [file for frame in made.values() for file in frame.inputFiles()]
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

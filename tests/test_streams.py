@@ -109,6 +109,11 @@ def test_replaying_into_the_same_output_counts_nothing_twice(awkward):
     assert_same_rows(rows_of(again), awkward.run(job))
 
 
+def test_a_batch_that_does_not_follow_the_published_ones_is_refused(finished, awkward):
+    with pytest.raises(RuntimeError, match="don't belong together"):
+        finished["reservation_stream"].result().process(awkward.db.app_requests, batch_id=0)
+
+
 def test_a_running_stream_keeps_its_table_current(tiny, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
