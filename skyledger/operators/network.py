@@ -17,7 +17,7 @@ from skyledger.operators.flights import TAKES_TIME, between_known_airports
 from skyledger.plans.components import connected_components, strong_components
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
 from skyledger.plans.scratch import materialize
 from skyledger.sources.database import Database
 
@@ -121,6 +121,7 @@ def airport_pagerank(db: Database, damping: float = 0.85, relative_error: float
     # A link of no weight from each airport to itself carries its own columns through a step.
     stays = db.airports.selectExpr("id AS origin", "id AS destination", "0D AS share")
     links = materialize(shares.unionByName(stays))
+    links = sized(links, links.count())
 
     state = db.airports.selectExpr("id AS origin", "0D AS estimate", "1D AS residual")
     largest_residual = 1.0

@@ -8,12 +8,15 @@ from skyledger.operators.flights import described_flights
 from skyledger.operators.requests import requests_of
 from skyledger.plans.components import connected_components
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
 from skyledger.schema import PASSENGERS
 from skyledger.sources.database import Database
 
 CONTACT = ("first_name", "last_name", "email")
 
+# A described flight has seven texts of limited length, some 200 bytes in all.
+MAX_BROADCAST_FLIGHTS = 200_000
+
 
 def passenger_list(db: Database) -> DataFrame:
     """All passengers as they are stored."""
@@ -26,11 +29,15 @@ def passenger_tickets(db: Database, passenger_id: int | None = None) -> DataFram
     A ticket is left out unless its flight can be described in full. An unknown passenger has null names.
     """
     tickets = db.tickets.where("passenger_id IS NOT NULL").withColumnRenamed("id", "ticket_id")
-    if passenger_id is not None:
+    flights = described_flights(db)
+    if passenger_id is None:
+        flights = sized(flights, db.flights.count(), MAX_BROADCAST_FLIGHTS)
+    else:
         tickets = tickets.where(F.col("passenger_id") == passenger_id)
+    # The flights come last, so that their many names pass through no shuffle of the tickets.
     return (
-        tickets.join(described_flights(db), "flight_id")
-        .join(db.passengers.withColumnRenamed("id", "passenger_id"), "passenger_id", "left")
+        tickets.join(db.passengers.withColumnRenamed("id", "passenger_id"), "passenger_id", "left")
+        .join(flights, "flight_id")
         .selectExpr(
             "ticket_id",
             "passenger_id",

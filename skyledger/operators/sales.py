@@ -121,7 +121,7 @@ def ticket_price_outliers(db: Database, factor: int = 5) -> DataFrame:
     side = f"""CASE WHEN {factor:d} * price < median_price THEN 'LOW'
                     WHEN price > {factor:d} * median_price THEN 'HIGH' END"""
     return (
-        lookup(db.tickets, lookup(flights, medians, *ROUTE, how="inner"), "flight_id", how="inner")
+        db.tickets.join(materialize(lookup(flights, medians, *ROUTE, how="inner")), "flight_id")
         .selectExpr("id AS ticket_id", *ROUTE, "price", "median_price", f"{side} AS side")
         .where("side IS NOT NULL")
     )

@@ -31,9 +31,10 @@ def named_in(table: DataFrame, column: str, rows: DataFrame, key: str) -> DataFr
 
 
 def sized(table: DataFrame, row_count: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a table for a join to exploded rows: broadcast if its counted rows allow, and else a sort-merge.
+    """Prepare a table for a join: broadcast if its counted rows allow, and else a sort-merge.
 
-    Spark's estimates overlook what `explode` adds, so left alone it may broadcast the large side.
+    This is for joins whose sizes Spark misjudges. It overlooks what `explode` adds and overrates the result
+    of a join, so left alone it may shuffle the large side needlessly, or even broadcast it.
     """
     return F.broadcast(table) if row_count <= max_rows else table.hint("merge")
 

@@ -58,7 +58,8 @@ def materialize(frame: DataFrame, partition_by: str | None = None, session: Spar
     """
     spark = session or frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.parquet(folder, partitionBy=partition_by)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark cuts files into splits of at least SPLIT_BYTES. Below SPREAD_FROM_BYTES a shuffle costs more than it saves.
+# Spark cuts files into splits of at least SPLIT_BYTES. Costly work is worth a task for much less than that.
 SPLIT_BYTES = 4 * 2**20
-SPREAD_FROM_BYTES = 2**17
+COSTLY_BYTES_PER_TASK = 2**18
 
 
 def largest_input_bytes(frame: DataFrame) -> int:
@@ -20,6 +20,6 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal out a small input by its unique `key` ahead of costly work per row. A large one is left as it is."""
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
-    too_few_splits = SPREAD_FROM_BYTES < largest_input_bytes(frame) < tasks * SPLIT_BYTES // 2
-    return frame.repartition(tasks, key) if too_few_splits else frame
+    size = largest_input_bytes(frame)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // COSTLY_BYTES_PER_TASK)
+    return frame.repartition(tasks, key) if tasks > max(2 * size / SPLIT_BYTES, 1) else frame
