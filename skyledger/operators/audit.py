@@ -154,7 +154,7 @@ def _same_row(one: str, other: str) -> str:
     """
     paths = {table.name: ", ".join(f"'$.{column}'" for column in table.columns) for table in AUDITED_TABLES}
     own_paths = " ".join(f"WHEN '{name}' THEN array({listed})" for name, listed in paths.items())
-    agree = " <=> ".join(comparable(f"variant_get(parse_json({image}), path)") for image in (one, other))
+    agree = " <=> ".join(comparable(f"variant_get(try_parse_json({image}), path)") for image in (one, other))
     return f"({one} <=> {other} OR forall(CASE table_name {own_paths} END, path -> {agree}))"
 
 

@@ -111,8 +111,12 @@ def type_rows(texts: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
 
 
 def _duplicates(good_records: DataFrame) -> DataFrame:
-    values = good_records.selectExpr("record_id", "table_name", unique_values())
+    """The records that repeat an earlier one's id or e-mail. If few values repeat, only the keys are shuffled."""
+    values = good_records.selectExpr(*ORIGIN, unique_values())
     holders = values.groupBy(*VIOLATION).agg(*exprs("min(record_id) AS first_record", "count(*) AS n"))
-    repeats = lookup(values, holders.where("n > 1"), *VIOLATION, how="inner").where("record_id > first_record")
-    reasons = repeats.groupBy("record_id").agg(F.expr("max(column_name || ': ' || rule) AS reason"))
-    return good_records.selectExpr(*ORIGIN, "'DUPLICATE' AS status").join(reasons, "record_id")
+    return (
+        lookup(values, materialize(holders.where("n > 1")), *VIOLATION, how="inner")
+        .where("record_id > first_record")
+        .groupBy(*ORIGIN)
+        .agg(*exprs("'DUPLICATE' AS status", "max(column_name || ': ' || rule) AS reason"))
+    )

@@ -50,13 +50,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` once and continue from its Parquet copy, in the same session unless one is given.
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `frame` once and continue from its Parquet copy.
 
     The copy outlives any executor, ends the lineage and gives the optimizer a true size. A checkpoint
     would keep the size estimate instead, which multiplies with every pass of a loop.
     """
-    spark = session or frame.sparkSession
+    spark = frame.sparkSession
     folder = scratch_folder(spark)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(folder, partitionBy=partition_by)
