@@ -42,11 +42,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all."""
     files, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = files.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):

@@ -50,8 +50,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `frame` once and continue from its Parquet copy.
+def materialize(frame: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Compute `frame` once and continue from its Parquet copy, which is written with the given `options`.
 
     The copy outlives any executor, ends the lineage and gives the optimizer a true size. A checkpoint
     would keep the size estimate instead, which multiplies with every pass of a loop.
@@ -59,7 +59,7 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder, partitionBy=partition_by)
+    writer.options(**options).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -2,7 +2,7 @@
 
 import inspect
 from collections import Counter, namedtuple
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import Database, Store
 from skyledger.jobs.catalog import all_jobs
 from skyledger.schema import FEEDS, TABLES, ddl_of
+from skyledger.session import session_with
 
 JOBS = all_jobs()
 
@@ -21,15 +22,6 @@ JOBS = all_jobs()
 _POOL = ThreadPoolExecutor(6)
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session with its own views, and the settings of `spark` but for the given ones."""
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
-    return session
-
-
 def _arrow_table(ddl: str, rows: Iterable[tuple | dict]) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE TABLE shape ({ddl.replace('timestamp_ntz', 'timestamp')})")
