@@ -14,3 +14,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows, to be computed with the settings of another session of the same application."""
+    return empty_frame(spark, frame.schema.toNullable().toDDL()).unionByName(frame)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -67,3 +67,12 @@ def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
     """Materialize independent frames at the same time."""
     spark = next(iter(frames.values())).sparkSession
     return dict(zip(frames, run_together(spark, [partial(materialize, frame) for frame in frames.values()])))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the intermediate files that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        result = compute()
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import filesystem
-from skyledger.plans.frames import empty_frame
+from skyledger.plans.frames import in_session
 from skyledger.plans.scratch import materialize, scratch_scope
 from skyledger.schema import FEEDS
 from skyledger.sources.database import Database
@@ -86,8 +86,8 @@ class TableStream(ABC):
         published = self.store.notes.get("batch_id", -1)
         if batch_id not in (published, published + 1):
             raise RuntimeError(f"The checkpoint and the tables in {self.store.root} don't belong together.")
-        # A stateful stream's session has adaptive execution off. The union moves the batch to the caller's.
-        batch = empty_frame(self.db.spark, batch.schema.toNullable().toDDL()).unionByName(batch)
+        # A stateful stream's session has adaptive execution off, so the batch moves to the caller's.
+        batch = in_session(self.db.spark, batch)
         with scratch_scope(self.db.spark):
             # The batch is read even if it was published before, so that stateful operators save their state.
             rows = materialize(self.new_rows(batch))
