@@ -16,12 +16,12 @@ SENTENCE = rf"(?!\z)(?:[^.!?。！？\n]++|[.!?]++{_CLOSERS}(?=\S))*+[.!?。！
 _SENTENCES = f"regexp_extract_all(text, {quoted(SENTENCE)}, 0)"
 
 
-def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int = 12, long_words: int = 20) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Remove every sentence that lies in a span which occurred before, by `doc_id` and then by position.
 
-    A span starts at every sentence and is `sentences` long. It ends sooner once it has `long_words` words, which
-    catches passages of a few long sentences, and is ignored if it has fewer than `min_words`, since such runs
-    recur by chance. Spans are compared by a 96-bit hash, without regard to the kind or amount of white space.
+    A span starts at every sentence, and takes in as many sentences as it needs to have `min_words` words. A fixed
+    number of sentences would not do: three short ones recur by chance, and two long ones can be a whole passage.
+    Spans are compared by a 96-bit hash, without regard to the kind or amount of white space.
 
     Returns `doc_id`, the remaining `text`, `removed_sentences` and `removed_chars` for every document. A null
     text is empty, a text that loses nothing is unchanged, and texts of any length are searched whole, also for
@@ -29,7 +29,7 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int =
     greatest of their texts, other columns are ignored, and an empty table gives an empty result.
     """
     docs = one_row_per_id(texts(docs))
-    spans = materialize(_spans(spread(docs, "doc_id"), sentences, min_words, long_words))
+    spans = materialize(_spans(spread(docs, "doc_id"), min_words))
     remaining = "transform(array_except(sequence(0, size(sentences) - 1), covered), i -> sentences[i])"
     return (
         docs.join(_covered_sentences(spans).hint("merge"), "doc_id", "left")
@@ -44,14 +44,15 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = 3, min_words: int =
     )
 
 
-def _spans(docs: DataFrame, sentences: int, min_words: int, long_words: int) -> DataFrame:
+def _spans(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per span: its document, its first sentence `place`, its `length`, and its hash in two parts."""
-
-    def words_in(length: int) -> str:
-        return " + ".join(f"get(words, place + {step})" for step in range(length))
-
-    early_ends = " ".join(f"WHEN {words_in(length)} >= {long_words} THEN {length}" for length in range(1, sentences))
-    length = f"CASE {early_ends} WHEN {words_in(sentences)} >= {min_words} THEN {sentences} END"
+    # Counts the missing words down, and then holds the span's length as a negative number.
+    length = f"""aggregate(
+        sequence(1, {min_words:d}), {min_words:d},
+        (missing, taken) -> CASE WHEN missing < 0 THEN missing
+            WHEN missing <= get(words, place + taken - 1) THEN -taken
+            ELSE missing - get(words, place + taken - 1) END,
+        missing -> if(missing < 0, -missing, NULL))"""
     word_counts = "transform(plain, s -> octet_length(s) - octet_length(replace(s, ' ')) + int(s <> ''))"
     return (
         docs.selectExpr("doc_id", once(f"transform({_SENTENCES}, s -> trim({single_spaced('s')}))", "plain"))
