@@ -17,9 +17,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skyledger.functions import exprs, quoted
 from skyledger.llm.corpus import single_spaced, texts
-from skyledger.plans.frames import empty_frame
+from skyledger.plans.frames import in_session
 from skyledger.plans.joins import lookup, sized
-from skyledger.plans.scratch import materialize, scratch_folder, scratch_scope
+from skyledger.plans.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 from skyledger.session import session_with
 from skyledger.sources.store import Store
 
@@ -98,8 +98,8 @@ class DuplicateStream:
         if batch_id not in (published, published + 1):
             raise RuntimeError(f"The checkpoint and the tables in {self.store.root} don't belong together.")
         with scratch_scope(self.spark):
-            # The union moves the batch to the caller's session. Reading it saves the state, also on a replay.
-            rows = materialize(empty_frame(self.spark, batch.schema.toNullable().toDDL()).unionByName(batch))
+            # Reading the batch saves the state, so it is read even if it was published before.
+            rows = materialize(in_session(self.spark, batch))
             if batch_id > published:
                 firsts = rows.where("first IS NOT NULL").select("digest", "first")
                 arrivals = lookup(rows.where("first IS NULL").drop("first"), firsts, "digest", how="inner")
@@ -112,9 +112,14 @@ class DuplicateStream:
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Deliver the rows of a DataFrame to a new `DuplicateStream` and return its result."""
-    inbox = scratch_folder(docs.sparkSession)
-    texts(docs).write.parquet(inbox)
-    return DuplicateStream(docs.sparkSession, scratch_folder(docs.sparkSession)).catch_up(inbox)
+    spark = docs.sparkSession
+
+    def stream() -> DataFrame:
+        inbox = scratch_folder(spark)
+        texts(docs).write.parquet(inbox)
+        return DuplicateStream(spark, scratch_folder(spark)).catch_up(inbox)
+
+    return materialize_result(spark, stream)
 
 
 def _located(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:

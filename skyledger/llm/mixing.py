@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import double, once, quoted
 from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.llm.corpus import WORD, one_row_per_id, texts, with_totals_before
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
 from skyledger.plans.scratch import materialize
 
 # Never null, so that it joins, and sorts the sources by code point with the null one last.
@@ -83,6 +83,13 @@ def draw_mix(
     )
 
 
+def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of `docs`, whose ids are unique, as often as `mix` draws them. Each shard lies together, in order."""
+    mix = materialize(mix.select("doc_id", "shard", "position"))
+    drawn = docs.selectExpr("doc_id", "struct(*) AS document").join(sized(mix, mix.count()), "doc_id")
+    return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("document.*")
+
+
 def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Divide each `source_key`'s `quota` among shards of equal size, up to `shard_blocks` blocks each.
 
