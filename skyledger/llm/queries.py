@@ -4,12 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs, once
-from skyledger.llm import chat_format, mixing, personal_data, quality_rules, span_dedup
+from skyledger.llm import (
+    chat_format,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    quality_neighbours,
+    quality_rules,
+    span_dedup,
+    token_files,
+)
 from skyledger.llm.exact_dedup import DuplicateStream
 from skyledger.plans.joins import lookup
 from skyledger.plans.sizes import spread
 from skyledger.sources.store import Store
 
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+GOOD_FROM_SCORE = 0.3
+
 MIX_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
@@ -30,6 +43,37 @@ def exact_copies(spark: SparkSession, source: str, output: str | None = None) ->
     return DuplicateStream(spark, output).catch_up(f"{source}/documents.parquet")
 
 
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with its class of near duplicates, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_classes(read_table(spark, source))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's chance of being of good quality, learned without the labels of a held-out fifth."""
+    docs = read_table(spark, source)
+    labels = read_table(spark, source, "labels").where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
+    return quality_neighbours.NeighbourVote.fit(docs, labels).score(docs).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {GOOD_FROM_SCORE}D) AS predicted"
+    )
+
+
+def token_file_digests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and checksum."""
+    folder = token_files.write_token_files(read_table(spark, source), output)
+    return token_files.read_token_files(spark, folder).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
+
+
+def with_piece_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
+    checksum = "crc32(ids) AS ids_crc32"
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each document lies once all are packed into sequences of 2,048 tokens."""
+    return with_piece_checksums(packing.pack_by_retrieval(read_table(spark, source))).drop("ids")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and sum each up by what can be read back from the formatted text and its loss mask."""
     read_back = chat_format.format_conversations(turns).selectExpr("*", once(chat_format.parsed_turns("text"), "turns"))
