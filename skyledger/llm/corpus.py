@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs, quoted
-from skyledger.plans.joins import lookup, sized
+from skyledger.plans.joins import sized
 from skyledger.plans.scratch import materialize
 
 # In Java, \s is exactly the space and the characters from tab to carriage return.
@@ -27,20 +27,21 @@ def texts(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Leave out rows without a `doc_id`. Of rows that share one, keep the greatest, comparing column by column.
+    """Leave out rows without a `doc_id`. Of rows that share one, keep the one with the greatest `text`.
 
     Ids are usually unique. Finding that out reads the ids alone, and spares the texts a shuffle.
     """
     docs = docs.where("doc_id IS NOT NULL")
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
-    return docs.groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    rows = docs.selectExpr("doc_id", "struct(*) AS row").groupBy("doc_id")
+    return rows.agg(F.expr("max_by(row, struct(row.text, to_json(row))) AS row")).select("row.*")
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `dropped`. A counted, short list costs the texts no shuffle."""
     dropped = materialize(dropped.select("doc_id"))
-    return lookup(docs, sized(dropped, dropped.count()), "doc_id", how="left_anti")
+    return docs.join(sized(dropped, dropped.count()), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def with_totals_before(rows: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

@@ -18,8 +18,11 @@ N_TERMS = _WORD_TERMS + _SHAPE_TERMS + 2 * _RECURRENCE_TERMS
 
 _ROWS_PER_BLOCK = 128
 
+# A vote weighs the cosine to this power, so that a few close examples of a rare kind outweigh many distant ones.
+SHARPNESS = 8
+
 # What the share of good examples weighs in a vote. It decides only where no neighbour is similar at all.
-_PRIOR_WEIGHT = 1e-3
+PRIOR_WEIGHT = 1e-6
 
 _SHAPES = np.arange(256, dtype=np.uint64)
 _SHAPES[ord("0") : ord("9") + 1] = ord("0")
@@ -60,7 +63,7 @@ class NeighbourVote:
         return cls(rarity, axes, _unit(weighted @ axes), examples["label"].to_numpy())
 
     def score(self, docs: DataFrame, neighbours: int = 15) -> DataFrame:
-        """`doc_id` and `score`: the mean label of the nearest examples, weighted by their cosine similarity.
+        """`doc_id` and `score`: the mean label of the nearest examples, weighted by a power of their cosine.
 
         Every row is scored on its own, by its whole text alone, also under a null or repeated id. All examples tied
         with the last neighbour vote. A null or empty text gets the mean label, and without examples all get 0.5.
@@ -88,9 +91,9 @@ class NeighbourVote:
         cosines = vectors @ self.examples.T
         last = max(len(self.labels) - neighbours, 0)
         rows, voters = np.nonzero(cosines >= np.partition(cosines, last)[:, last, None].clip(min=1e-6))
-        weights = cosines[rows, voters]
-        in_favour = np.bincount(rows, weights * self.labels[voters], len(vectors)) + _PRIOR_WEIGHT * self.labels.mean()
-        return (in_favour / (np.bincount(rows, weights, len(vectors)) + _PRIOR_WEIGHT)).round(6)
+        weights = cosines[rows, voters].astype(np.float64) ** SHARPNESS
+        in_favour = np.bincount(rows, weights * self.labels[voters], len(vectors)) + PRIOR_WEIGHT * self.labels.mean()
+        return (in_favour / (np.bincount(rows, weights, len(vectors)) + PRIOR_WEIGHT)).round(6)
 
 
 def term_counts(batch: pa.Array) -> np.ndarray:
