@@ -104,7 +104,7 @@ def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = DEFAULT_SEED)
 
     entries = "sort_array(collect_list(struct(source_key, quota, 0L AS first, quota AS n_blocks))) AS entries"
     nodes = quotas.selectExpr("0L AS shard", f"{shards}L AS beyond", entries)
-    draw = _hypergeometric("urn.total", "e.n_blocks", "urn.wanted", Dice(seed, "shard, beyond, e.source_key, k"))
+    draw = hypergeometric("urn.total", "e.n_blocks", "urn.wanted", Dice(seed, "shard, beyond, e.source_key, k"))
     # One source after the other, each against all that come after it.
     left_counts = f"""aggregate(
         entries,
@@ -131,7 +131,7 @@ def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = DEFAULT_SEED)
     return nodes.selectExpr("shard", "inline(entries)")
 
 
-def _hypergeometric(total: str, marked: str, drawn: str, dice: Dice) -> str:
+def hypergeometric(total: str, marked: str, drawn: str, dice: Dice) -> str:
     """SQL for how many of `drawn` balls out of `total` are among the `marked`. `dice` must be keyed on `k`.
 
     The outcome whose log probability plus Gumbel noise is highest has exactly this distribution. Outcomes over
