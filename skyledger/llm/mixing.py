@@ -6,8 +6,8 @@ the multivariate hypergeometric distribution, which is how a shuffle of all bloc
 
 A null text has size 0, and documents of size 0 are never drawn. Documents are drawn whole, however long, so a
 source ends within half a document of its target. A null source is a source of its own. Rows without an id are
-left out, and of rows that share one the greatest counts. Other columns are ignored, and an empty table gives an
-empty mix. Every draw is a hash of the seed and of what it is drawn for, so reruns and retried tasks agree.
+left out, and of rows that share one, that with the greatest text counts. Other columns are ignored, and an empty
+table gives an empty mix. Every draw is a hash of the seed and of what it is drawn for, so reruns and retries agree.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import double, once, quoted
+from skyledger.functions import double, exprs, once, quoted
 from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.llm.corpus import WORD, one_row_per_id, texts, with_totals_before
 from skyledger.plans.joins import lookup, sized
@@ -24,6 +24,9 @@ from skyledger.plans.scratch import materialize
 # Never null, so that it joins, and sorts the sources by code point with the null one last.
 _SOURCE_KEY = "coalesce('0' || source, '1') AS source_key"
 
+# A node of a tree is one row with an entry per source. More sources than this are bundled into several trees.
+SOURCES_PER_TREE = 256
+
 # A prime above any quota, so that multiplying by it permutes the numbers below a quota.
 _PRIME = 2**61 - 1
 
@@ -93,17 +96,21 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Divide each `source_key`'s `quota` among shards of equal size, up to `shard_blocks` blocks each.
 
-    A `shard` gets `n_blocks` of a source's slots from `first` on. A node of the tree is a row with one small entry
-    for each source that it holds blocks of, and every level is dealt out over the cluster anew.
+    A `shard` gets `n_blocks` of a source's slots from `first` on. Every level of nodes is dealt out over the
+    cluster anew. Each tree gives a shard as many blocks as dealing all blocks out in turn would.
     """
-    (total,) = quotas.selectExpr("coalesce(sum(quota), 0)").first()
+    quotas = with_totals_before(quotas, ["source_key"], {"place": "1", "dealt": "quota"})
+    entries = "sort_array(collect_list(struct(source_key, quota, 0L AS first, quota AS n_blocks))) AS entries"
+    trees = quotas.groupBy(F.expr(f"place div {SOURCES_PER_TREE} AS tree"))
+    roots = materialize(trees.agg(*exprs("min(dealt) AS low", "max(dealt + quota) AS high", entries)))
+    (total,) = roots.selectExpr("coalesce(max(high), 0)").first()
     shards = max(-(-total // shard_blocks), 1)
 
     def blocks_before(shard: str) -> str:
-        return f"({shard} * {total // shards} + least({shard}, {total % shards}))"
+        high, low = (f"({dealt} div {shards} * {shard} + least({shard}, {dealt} % {shards}))" for dealt in ("high", "low"))
+        return f"({high} - {low})"
 
-    entries = "sort_array(collect_list(struct(source_key, quota, 0L AS first, quota AS n_blocks))) AS entries"
-    nodes = quotas.selectExpr("0L AS shard", f"{shards}L AS beyond", entries)
+    nodes = roots.selectExpr("low", "high", "0L AS shard", f"{shards}L AS beyond", "entries")
     draw = hypergeometric("urn.total", "e.n_blocks", "urn.wanted", Dice(seed, "shard, beyond, e.source_key, k"))
     # One source after the other, each against all that come after it.
     left_counts = f"""aggregate(
@@ -124,9 +131,9 @@ def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = DEFAULT_SEED)
         nodes = (
             nodes.selectExpr("*", "(shard + beyond) div 2 AS half")
             .selectExpr("*", once(left_counts, "counts"))
-            .selectExpr(f"{children} AS (shard, beyond, entries)")
+            .selectExpr("low", "high", f"{children} AS (shard, beyond, entries)")
             .where("shard < beyond")
-            .repartition("shard")
+            .repartition("low", "shard")
         )
     return nodes.selectExpr("shard", "inline(entries)")
 

@@ -59,7 +59,9 @@ def test_a_mix_of_many_shards_is_complete_and_does_not_depend_on_partitioning(sp
     assert_same_rows([row[3:] for row in few], [(shard, place) for shard in lengths for place in range(lengths[shard])])
 
 
-def test_the_tree_hands_out_every_slot_once_and_fills_the_shards_evenly(spark):
+@pytest.mark.parametrize("sources_per_tree", [2, 4])
+def test_the_tree_hands_out_every_slot_once_and_fills_the_shards_evenly(spark, monkeypatch, sources_per_tree):
+    monkeypatch.setattr(mixing, "SOURCES_PER_TREE", sources_per_tree)
     quotas = {"a": 700, "b": 299, "c": 1, "d": 30}
     leaves = rows_of(mixing.split_quotas(frame_of(spark, "source_key string, quota bigint", quotas.items()), 100))
     slots = [(row.source_key, row.first + step) for row in leaves for step in range(row.n_blocks)]
