@@ -39,7 +39,7 @@ def occupied_capacity(spark: SparkSession, source: str) -> DataFrame:
     """Offer the SQL function `occupied_capacity`, and call it for the flight of each booking and reservation."""
     db = Database.open(spark, source)
     sql_catalog.register_occupied_capacity(db)
-    asked = db.app_requests.select("flight_id").distinct()
+    asked = db.app_requests.where("kind IN ('book', 'reserve')").select("flight_id").distinct()
     answers = asked.selectExpr("flight_id", "occupied_capacity(flight_id) AS occupied_seats")
     requests = requests_of(db.app_requests, ["book", "reserve"], "flight_id")
     return lookup(requests, answers, "flight_id").fillna({"occupied_seats": 0})

@@ -18,7 +18,7 @@ from skyledger.plans.components import connected_components, strong_components
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup, sized
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import Passes, materialize
 from skyledger.sources.database import Database
 
 STEPS_PER_EXTRAPOLATION = 8
@@ -64,12 +64,13 @@ def earliest_arrivals(db: Database, start: datetime, min_layover: timedelta = MI
     on from. So an airport's last improvement is its earliest arrival, with the fewest flights for it.
     """
     usable = between_known_airports(db).where(TAKES_TIME)
+    in_time = usable.where(f"departure_time >= {timestamp(start)}")
     flights = materialize(
-        usable.selectExpr("departure_airport", "arrival_airport AS destination", "departure_time", "arrival_time")
+        in_time.selectExpr("departure_airport", "arrival_airport AS destination", "departure_time", "arrival_time")
     )
-    busiest = flights.groupBy("departure_airport").count().orderBy(F.desc("count"), "departure_airport").limit(1)
+    busiest = usable.groupBy("departure_airport").count().orderBy(F.desc("count"), "departure_airport").limit(1)
     ready = busiest.selectExpr("departure_airport AS origin", "departure_airport", f"{timestamp(start)} AS ready_at")
-    best, n_legs = [], 0
+    best, n_legs, passes = [], 0, Passes(db.spark)
     while True:
         n_legs += 1
         reached = (
@@ -80,7 +81,8 @@ def earliest_arrivals(db: Database, start: datetime, min_layover: timedelta = MI
         )
         first = F.expr("min(struct(earliest_arrival, n_legs)) AS first")
         merged = union_all([*best, reached]).groupBy("origin", "destination").agg(first)
-        best = [materialize(merged.selectExpr("origin", "destination", "first.*"))]
+        with passes.next():
+            best = [materialize(merged.selectExpr("origin", "destination", "first.*"))]
         ready = best[0].where(f"n_legs = {n_legs}").selectExpr(
             "origin", "destination AS departure_airport", f"earliest_arrival + {interval(min_layover)} AS ready_at"
         )
@@ -124,9 +126,10 @@ def airport_pagerank(db: Database, damping: float = 0.85, relative_error: float
     links = sized(links, links.count())
 
     state = db.airports.selectExpr("id AS origin", "0D AS estimate", "1D AS residual")
-    largest_residual = 1.0
+    largest_residual, passes = 1.0, Passes(db.spark)
     while largest_residual > relative_error / 2:
-        state, largest_residual = _extrapolate(_propagate_residual(state, links))
+        with passes.next():
+            state, largest_residual = _extrapolate(_propagate_residual(state, links))
     total = state.selectExpr("sum(estimate)").scalar()
     return state.select(F.expr("origin AS airport_id"), (F.col("estimate") / total).alias("score"))
 

@@ -64,19 +64,13 @@ def approx_price_quantiles(db: Database) -> DataFrame:
 def approx_frequent_passengers(db: Database, one_in: int = 1000) -> DataFrame:
     """The passengers who hold at least one in `one_in` of all tickets that have a passenger.
 
-    A frequent-items summary names at most 2 * `one_in` candidates and misses none. A second scan counts
-    just these, so the other passengers are never shuffled and the counts come out exact.
+    Each task counts its own tickets first, so a busy passenger is shuffled as one row per task. That takes a
+    single scan and no step in which all tasks' summaries meet, and the counts come out exact.
     """
-    held = db.tickets.select("passenger_id").where("passenger_id IS NOT NULL")
-    summary = held.freqItems(["passenger_id"], 1 / (2 * one_in))
-    candidates = summary.selectExpr("explode(passenger_id_freqItems) AS passenger_id")
-    return (
-        held.join(F.broadcast(candidates), "passenger_id", "left_semi")
-        .groupBy("passenger_id")
-        .agg(F.expr("count(*) AS approx_tickets"))
-        .withColumn("total_tickets", held.selectExpr("count(*)").scalar())
-        .where(f"approx_tickets * {one_in:d} >= total_tickets")
-    )
+    held = db.tickets.where("passenger_id IS NOT NULL").groupBy("passenger_id")
+    counts = materialize(held.agg(F.expr("count(*) AS approx_tickets")))
+    total = counts.selectExpr("sum(approx_tickets)").scalar()
+    return counts.withColumn("total_tickets", total).where(f"approx_tickets * {one_in:d} >= total_tickets")
 
 
 def approx_airline_overlap(db: Database) -> DataFrame:

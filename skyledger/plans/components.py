@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import exprs
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import Passes, materialize
 
 STEPS_PER_PASS = 5
 
@@ -25,8 +25,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
         .distinct()
     )
+    passes = Passes(nodes.sparkSession)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        with passes.next():
+            edges = materialize(_small_star(_large_star(edges)))
     return _components_of_stars(nodes, edges)
 
 
@@ -89,14 +91,16 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
     arrows = edges.selectExpr("stack(2, node, neighbour, true, neighbour, node, false) AS (node, neighbour, forward)")
     nodes = _both_ways(edges).select("node").distinct()
     labels = nodes.selectExpr("node", "explode(array(true, false)) AS forward", "node AS label")
+    passes = Passes(edges.sparkSession)
     while True:
         # A node hears from itself, and directly from the node that it is labelled with, which shortens long chains.
         shortcuts = labels.selectExpr("explode(array(node, label)) AS sender", "node AS neighbour", "forward")
-        paths = materialize(arrows.unionByName(shortcuts.withColumnRenamed("sender", "node")))
-        for _ in range(STEPS_PER_PASS):
-            heard = paths.join(labels, ["node", "forward"]).groupBy(*exprs("neighbour AS node", "forward"))
-            labels = heard.agg(*exprs("min(label) AS label", "min(if(node = neighbour, label, NULL)) AS previous"))
-        labels = materialize(labels)
+        with passes.next():
+            paths = materialize(arrows.unionByName(shortcuts.withColumnRenamed("sender", "node")))
+            for _ in range(STEPS_PER_PASS):
+                heard = paths.join(labels, ["node", "forward"]).groupBy(*exprs("neighbour AS node", "forward"))
+                labels = heard.agg(*exprs("min(label) AS label", "min(if(node = neighbour, label, NULL)) AS previous"))
+            labels = materialize(labels)
         if labels.where("label < previous").isEmpty():
             sides = exprs("min(if(forward, label, NULL)) AS upstream", "min(if(forward, NULL, label)) AS downstream")
             return materialize(labels.groupBy("node").agg(*sides))

@@ -18,8 +18,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. That fails when a side was just aggregated or joined on the
     same key. Joining on an equal expression instead of the bare column gives the join shuffles of its own.
-    A table that Spark finds small enough is still broadcast.
+    A table that Spark finds small enough is still broadcast. Spark cannot see through that expression that
+    null keys match nothing, so they are filtered here.
     """
+    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    rows, table = rows.where(filled) if how in ("inner", "left_semi") else rows, table.where(filled)
     renamed = {key: f"_{key}_in_table" for key in keys}
     condition = " AND ".join(f"{_detached(key)} = {_detached(other)}" for key, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -42,12 +42,26 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate files made inside the block when it ends, so that a long-lived job leaves none."""
-    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
-        token = _scope.set(folder)
-        try:
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder, _writing_to(folder):
+        yield
+
+
+class Passes:
+    """The intermediate files of a loop in which each pass reads only the pass before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_folder(spark)
+        self._latest: TemporaryFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Keep the files made inside the block, and remove those of the block before."""
+        folder = TemporaryFolder(self._spark, self._parent)
+        with _writing_to(folder):
             yield
-        finally:
-            _scope.reset(token)
+        if self._latest:
+            self._latest.close()
+        self._latest = folder
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
@@ -76,3 +90,12 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         result = compute()
         result.write.parquet(folder)
     return spark.read.schema(result.schema).parquet(folder)
+
+
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
