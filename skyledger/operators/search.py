@@ -16,13 +16,14 @@ from skyledger.functions import exprs
 from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.operators.flights import DETAIL_COLUMNS, described_flights, offered_flights, only_known
 from skyledger.operators.requests import requests_of
-from skyledger.plans.joins import lookup, named_in
+from skyledger.plans.joins import lookup, named_in, tiled_join
 from skyledger.plans.running import numbered
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import materialize, materialize_all
 from skyledger.sources.database import Database
 
 FORM = ("asked_number", "asked_departure", "asked_arrival")
 QUOTE_RANGE = (100, 1000)
+FORMS_PER_TILE = 500
 
 _FORM_OF_REQUEST = (
     "coalesce(flight_number, '') AS asked_number",
@@ -37,8 +38,13 @@ def search_forms(db: Database) -> DataFrame:
 
 
 def search_flights(db: Database, forms: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per form and flight found, with the flight's details, a price quote and its availability."""
-    found = _resolve(db, forms).select(*FORM, "criterion").join(_by_criterion(offered_flights(db)), "criterion")
+    """One row per form and flight found, with the flight's details, a price quote and its availability.
+
+    A popular route has both many forms and many flights, so their pairs are made in tiles.
+    """
+    offers = offered_flights(db).drop("tickets_sold", "revenue")
+    sides = materialize_all(forms=_resolve(db, forms).select(*FORM, "criterion"), flights=offers)
+    found = tiled_join(sides["forms"], _by_criterion(sides["flights"]), "criterion", tile_side=FORMS_PER_TILE)
     quotes = quote_prices(found, [*FORM, "flight_id"], seed)
     return quotes.selectExpr(*FORM, "flight_id", *DETAIL_COLUMNS, "price", "availability")
 

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from skyledger import build_session
 from skyledger.plans.running import SPLIT_BYTES_SETTING
+from skyledger.session import session_with
 from tests.awkward_data import awkward_tables
-from tests.harness import Dataset, session_with, write_tables
+from tests.harness import Dataset, write_tables
 from tests.tiny_data import TINY_TABLES
 
 

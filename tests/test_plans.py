@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import Database
 from skyledger.jobs import flights, passengers, sales, traffic
+from skyledger.operators import search
 from skyledger.plans.joins import lookup, sized, tiled_join
-from tests.harness import JOBS, assert_same_rows, rows_of, session_with
+from skyledger.session import session_with
+from tests.harness import JOBS, assert_same_rows, rows_of
 
 READ_ONLY_REPORTS = [
     name
@@ -68,3 +71,28 @@ def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
 @pytest.mark.parametrize(("row_count", "join"), [(10, "BroadcastHashJoin"), (10**9, "SortMergeJoin")])
 def test_a_table_is_broadcast_only_if_its_size_allows(spark, capsys, row_count, join):
     assert join in plan_of(spark.range(100).join(sized(spark.range(10), row_count), "id"), capsys)
+
+
+def test_lookup_keeps_null_keys_out_of_the_scan(small, capsys):
+    assert "IsNotNull(flight_id)" in plan_of(sales.approx_price_quantiles(small.spark, small.source), capsys)
+
+
+def test_occupied_capacity_scans_only_bookings_and_reservations(small, capsys):
+    nodes = plan_of(flights.occupied_capacity(small.spark, small.source), capsys).split("\n\n")
+    scans = [node for node in nodes if "app_requests.parquet" in node]
+    assert scans and all("In(kind" in scan for scan in scans)
+
+
+def test_frequent_passengers_are_found_without_merging_summaries_in_one_task(small, capsys):
+    plan = plan_of(sales.approx_frequent_passengers(small.spark, small.source), capsys)
+    assert "frequent_items" not in plan and "tickets.parquet" not in plan
+
+
+def test_the_searches_for_one_busy_route_are_spread_over_tasks(tiny):
+    session = session_with(tiny.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    db, many = Database.open(session, tiny.source), session.range(2000)
+    flight = db.flights.where("id = 1").selectExpr("explode(sequence(1L, 2000L)) AS id", "* EXCEPT (id)")
+    forms = many.selectExpr("string(id) AS asked_number", "'Alpha' AS asked_departure", "'Beta' AS asked_arrival")
+    found = search.search_flights(db.replace(flights=flight), forms)
+    per_task = [row[1] for row in rows_of(found.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 2
