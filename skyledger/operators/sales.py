@@ -28,18 +28,21 @@ def airline_revenue_rollup(db: Database) -> DataFrame:
     """Flights, seats, tickets, revenue and load factor per airline and month, per airline, and in all."""
     flights = with_capacity(only_known(schedule(db), airline_id=db.airlines), db.planes)
     measures = {
-        "n_flights": "count(*)",
+        "n_flights": "count(flight_id)",
         "full_flights": "count_if(tickets_sold >= capacity)",
-        "seats": "sum(capacity)",
-        "n_tickets": "sum(tickets_sold)",
-        "revenue": f"CAST(sum(revenue) AS {MONEY})",
+        "seats": "coalesce(sum(capacity), 0)",
+        "n_tickets": "coalesce(sum(tickets_sold), 0)",
+        "revenue": f"CAST(coalesce(sum(revenue), 0) AS {MONEY})",
         "load_factor": "try_divide(sum(tickets_sold), sum(capacity))",
     }
+    # A rollup of no rows has no total, so a row that counts for nothing goes along.
+    no_flight = db.spark.sql("SELECT bigint(NULL) AS flight_id")
     return (
-        with_sales(flights, db.tickets)
+        union_all([with_sales(flights, db.tickets), no_flight])
         .selectExpr("*", f"{month_start('departure_time')} AS month")
         .rollup("airline_id", "month")
         .agg(*exprs(ROLLUP_LEVEL, *(f"{measure} AS {name}" for name, measure in measures.items())))
+        .where("n_flights > 0 OR level = 'TOTAL'")
         .selectExpr("level", "airline_id", "month", *measures)
     )
 
