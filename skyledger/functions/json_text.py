@@ -19,12 +19,23 @@ def row_json(table: Table, row: str | None = None) -> str:
 
 
 def parse_whole(text: str) -> str:
-    """JSON text as a variant, or null unless the whole text is one JSON value.
+    """JSON text as a variant, or null unless the whole text is one JSON value. Of a repeated key, the last counts.
 
-    The parser stops after the first value and ignores what follows, so the text is put inside an object
-    that it has to read to the end.
+    The parser stops after the first value and ignores what follows. So the text is put into an array with its own
+    hash behind it, which it cannot spell out itself. Variants refuse repeated keys, so an object that fails is
+    read once more as a map.
     """
-    return f"""variant_get(try_parse_json('[{{"whole":' || {text} || '}}]'), '$[0].whole')"""
+    seal = f"xxhash64({text})"
+    sealed = f"""'[' || {text} || ',{{"seal":' || {seal} || '}}]'"""
+    as_variant = f"""transform(array(try_parse_json({sealed})), pair ->
+        if(try_variant_get(pair, '$[1].seal', 'bigint') = {seal}, variant_get(pair, '$[0]'), NULL))[0]"""
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    last_members = """filter(map_entries(pair[0]), (member, i) ->
+        NOT array_contains(slice(map_keys(pair[0]), i + 2, size(pair[0])), member.key))"""
+    as_map = f"""transform(array(from_json({sealed}, 'array<map<string, variant>>', {strictly})), pair ->
+        if(try_cast(get(pair, 1)['seal'] AS bigint) = {seal}, to_variant_object(map_from_entries({last_members})), NULL)
+    )[0]"""
+    return f"coalesce({as_variant}, {as_map})"
 
 
 def image_id(parsed: str) -> str:
