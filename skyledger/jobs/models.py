@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.draws import DEFAULT_SEED
@@ -24,10 +25,24 @@ def checked_bag_model(spark: SparkSession, source: str, output: str | None = Non
 def flight_demand_forecast(
     spark: SparkSession, source: str, output: str | None = None, cutoff: datetime = datetime(2025, 10, 1)
 ) -> DataFrame:
-    """Forecast ticket sales of the flights from `cutoff` on. Publishes the `model` and its `quality`."""
+    """Forecast ticket sales of the flights from `cutoff` on.
+
+    Publishes the `model`, the `airport_sizes` that it needs, and its `quality`.
+    """
     return _publish(demand.flight_demand_forecast(Database.open(spark, source), cutoff), Store(spark, output))
 
 
+def score_tickets(spark: SparkSession, source: str, trained: str) -> DataFrame:
+    """Score the tickets at `source` with the model in `trained`, an output of the fare or the bag job."""
+    return tickets.score_tickets(Database.open(spark, source), _load(Store(spark, trained)))
+
+
+def score_flights(spark: SparkSession, source: str, trained: str) -> DataFrame:
+    """Forecast the flights at `source` with the model in `trained`, an output of `flight_demand_forecast`."""
+    store = Store(spark, trained)
+    return demand.score_flights(Database.open(spark, source), _load(store), store.read("airport_sizes"))
+
+
 def passenger_segments(
     spark: SparkSession, source: str, output: str | None = None, count: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -48,5 +63,10 @@ def destination_recommendations(
 def _publish(fitted: Fitted, store: Store) -> DataFrame:
     with store.new_version() as version:
         version.write_files("model", fitted.model.save)
-        version.write("quality", fitted.quality)
+        for name, rows in {"quality": fitted.quality, **fitted.tables}.items():
+            version.write(name, rows)
     return fitted.predictions
+
+
+def _load(store: Store) -> PipelineModel:
+    return PipelineModel.read().session(store.spark).load(store.folder("model"))

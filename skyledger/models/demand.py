@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import timestamp
-from skyledger.models.linear import SEASON, Features, Fitted, fit, least_squares
+from skyledger.models.linear import SEASON, Features, Fitted, adding, fit, least_squares
 from skyledger.operators.flights import schedule, with_capacity, with_sales
 from skyledger.plans.joins import lookup
 from skyledger.plans.scratch import materialize
@@ -25,21 +27,19 @@ def flight_demand_forecast(db: Database, cutoff: datetime) -> Fitted:
     """Forecast the tickets of flights from `cutoff` on, having seen only those of earlier flights.
 
     The model predicts the share of seats sold from the weekday, season, airline and size of both airports.
+    Those sizes are part of what was learned, and go with it as the table `airport_sizes`.
     """
-    flights = with_capacity(schedule(db), db.planes).where("departure_time IS NOT NULL AND capacity > 0")
-    flights = with_sales(flights, db.tickets).drop("revenue")
     airports = db.flights.selectExpr("explode(array(departure_airport, arrival_airport)) AS airport")
     sizes = airports.groupBy("airport").agg(F.expr("count(*) AS movements"))
-    for side in ("departure", "arrival"):
-        flights = lookup(flights, sizes.toDF(f"{side}_airport", f"{side}_movements"), f"{side}_airport")
-    flights = materialize(flights)
+    flights = materialize(with_sales(_plannable_flights(db, sizes), db.tickets).drop("revenue"))
 
     is_past = f"departure_time < {timestamp(cutoff)}"
     past = flights.where(is_past)
     loads = past.selectExpr("*", "tickets_sold / capacity AS label", "capacity AS weight")
-    model = fit(loads, DEMAND_FEATURES, least_squares, default=0.0)
-    forecasts = model.transform(flights.where(f"NOT {is_past}")).selectExpr(
-        "flight_id", "capacity", "tickets_sold", "greatest(prediction, 0) * capacity AS forecast_tickets"
+    share_model = fit(loads, DEMAND_FEATURES, least_squares, default=0.0)
+    model = PipelineModel([*share_model.stages, adding("greatest(prediction, 0) * capacity AS forecast_tickets")])
+    forecasts = model.transform(flights.where(f"NOT {is_past}")).select(
+        "flight_id", "capacity", "tickets_sold", "forecast_tickets"
     )
     usual_share = past.selectExpr("sum(tickets_sold) / sum(capacity)").scalar()
     quality = forecasts.withColumn("usual_share", usual_share).selectExpr(
@@ -47,4 +47,16 @@ def flight_demand_forecast(db: Database, cutoff: datetime) -> Fitted:
         "avg(abs(tickets_sold - forecast_tickets)) AS mean_error",
         "avg(abs(tickets_sold - usual_share * capacity)) AS baseline_mean_error",
     )
-    return Fitted(model, forecasts, quality)
+    return Fitted(model, forecasts, quality, {"airport_sizes": sizes})
+
+
+def score_flights(db: Database, model: PipelineModel, airport_sizes: DataFrame) -> DataFrame:
+    """A saved model's forecast for every flight with a departure time and seats. No ticket is read."""
+    return model.transform(_plannable_flights(db, airport_sizes)).select("flight_id", "capacity", "forecast_tickets")
+
+
+def _plannable_flights(db: Database, sizes: DataFrame) -> DataFrame:
+    flights = with_capacity(schedule(db), db.planes).where("departure_time IS NOT NULL AND capacity > 0")
+    for side in ("departure", "arrival"):
+        flights = lookup(flights, sizes.toDF(f"{side}_airport", f"{side}_movements"), f"{side}_airport")
+    return flights

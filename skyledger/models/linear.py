@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
@@ -25,11 +25,12 @@ SEASON = {
 
 @dataclass(frozen=True)
 class Fitted:
-    """A model that scores raw rows into `prediction`, the rows it scored, and one row on how well it did."""
+    """A model that scores raw rows, the rows it scored, one row on how well it did, and the `tables` it needs."""
 
     model: PipelineModel
     predictions: DataFrame
     quality: DataFrame
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def fit(rows: DataFrame, features: Features, estimator: Callable[[float], Estima
     examples = materialize(rows.groupBy(*exprs(*features.select_items)).agg(*summary))
     count = examples.count()
     if not count:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({default}) AS prediction FROM __THIS__")])
+        return PipelineModel([adding(f"double({default}) AS prediction")])
     names = [*features.numbers, *features.categories]
     examples = examples.repartition(math.ceil(count / EXAMPLES_PER_TASK), *names).sortWithinPartitions(*names)
     stages = [
@@ -73,5 +74,9 @@ def fit(rows: DataFrame, features: Features, estimator: Callable[[float], Estima
         VectorAssembler(inputCols=[*features.numbers, "hashed"], outputCol="features"),
         estimator(1 / count),
     ]
-    derive = SQLTransformer(statement=f"SELECT *, {', '.join(features.select_items)} FROM __THIS__")
-    return PipelineModel([derive, *Pipeline(stages=stages).fit(examples).stages])
+    return PipelineModel([adding(*features.select_items), *Pipeline(stages=stages).fit(examples).stages])
+
+
+def adding(*select_items: str) -> SQLTransformer:
+    """A step that adds columns, and is saved with the model."""
+    return SQLTransformer(statement=f"SELECT *, {', '.join(select_items)} FROM __THIS__")

@@ -5,7 +5,9 @@ sums the passengers up on a coarse grid of bounded size. Many starts are tried o
 best one then needs only a pass or two over the real points.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,7 +25,6 @@ TRAITS = ("mean_log_price", "bag_share", "ln(n_tickets)")
 CELLS_PER_DEVIATION = 4
 GRID_RADIUS = 16
 STARTS = 8
-MAX_PASSES = 50
 SETTLED_SHIFT = 0.01
 
 
@@ -51,10 +52,7 @@ def passenger_segments(db: Database, count: int = 5, seed: int = DEFAULT_SEED) -
 
     cell = f"transform(point, x -> least(greatest(round(x * {CELLS_PER_DEVIATION}), -{GRID_RADIUS}), {GRID_RADIUS}))"
     centres = _best_start(*_summarize(points, cell), count, np.random.default_rng(seed))
-    for _ in range(MAX_PASSES):
-        previous, centres = centres, _move_centres(*_summarize(points, _nearest(centres)), centres)
-        if np.abs(centres - previous).max() < SETTLED_SHIFT:
-            break
+    centres = _settle(centres, lambda now: _move_centres(*_summarize(points, _nearest(now)), now), SETTLED_SHIFT)
 
     model = db.spark.range(1, numPartitions=1).selectExpr(
         f"posexplode(array({', '.join(map(_array, centres))})) AS (segment, centre)",
@@ -95,6 +93,13 @@ def _move_centres(points: np.ndarray, weights: np.ndarray, centres: np.ndarray)
     return np.where(sizes > 0, shares @ points / np.maximum(sizes, 1), centres)
 
 
+def _settle(centres: np.ndarray, move: Callable[[np.ndarray], np.ndarray], shift: float) -> np.ndarray:
+    """Move until no centre shifts that far. Every larger shift lowers the sum of squares, so this ends."""
+    while np.abs((moved := move(centres)) - centres).max() >= shift:
+        centres = moved
+    return moved
+
+
 def _best_start(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """The best of several k-means++ runs on the grid, with its centres in a fixed order."""
     if not len(cells):
@@ -105,8 +110,6 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, count: int, random: np.r
         while len(centres) < count:
             appeal = weights * (_distances(cells, centres).min(axis=1) + 1e-12)
             centres = np.vstack([centres, random.choice(cells, p=appeal / appeal.sum())])
-        for _ in range(MAX_PASSES):
-            centres = _move_centres(cells, weights, centres)
-        runs.append(centres)
+        runs.append(_settle(centres, partial(_move_centres, cells, weights), SETTLED_SHIFT / 100))
     best = min(runs, key=lambda centres: weights @ _distances(cells, centres).min(axis=1))
     return best[np.lexsort(best.T)]

@@ -5,11 +5,10 @@ flight and cabin before training, and each cabin is scored once for all of its t
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
 from skyledger.functions import exprs
-from skyledger.models.linear import SEASON, Features, Fitted, fit, least_squares, logistic
+from skyledger.models.linear import SEASON, Features, Fitted, adding, fit, least_squares, logistic
 from skyledger.operators.flights import TAKES_TIME, schedule
 from skyledger.operators.traffic import SEAT_ROW, tickets_with_bags
 from skyledger.plans.running import earlier, running
@@ -19,9 +18,6 @@ from skyledger.sources.database import Database
 HELD_OUT = "flight_id % 5 = 0"
 FRONT_ROWS = 2
 
-# Prices this many standard deviations from the mean, on a log scale, are typing errors and teach nothing.
-ABSURD_PRICE_DEVIATIONS = 4
-
 _CABIN = ["flight_id", "in_front"]
 _IN_FRONT = f"coalesce({SEAT_ROW} <= {FRONT_ROWS}, false) AS in_front"
 
@@ -33,16 +29,16 @@ BAG_FEATURES = Features(_TRIP, {"airline": "airline_id"})
 
 
 def fare_estimates(db: Database) -> Fitted:
-    """Estimate every ticket's fare from its flight and seat. The model predicts the logarithm of the price."""
+    """Estimate every ticket's fare from its flight and seat.
+
+    Every training ticket priced above 0 counts. The fit is on a log scale, where an absurd price does little harm.
+    """
     tickets = db.tickets.selectExpr("id AS ticket_id", "flight_id", "price", _IN_FRONT, f"{HELD_OUT} AS held_out")
     training = tickets.where("NOT held_out AND price > 0")
-    mean, deviation = training.selectExpr(
-        *(f"coalesce(round({moment}(ln(price)), 6), 0)" for moment in ("avg", "stddev_pop"))
-    ).first()
-    plausible = training.where(f"abs(ln(price) - ({mean})) <= {max(ABSURD_PRICE_DEVIATIONS * deviation, 1)}")
-    cabins = plausible.groupBy(_CABIN).agg(*exprs("avg(ln(price)) AS label", "count(*) AS weight"))
-    model = fit(cabins.join(_cabins(db), _CABIN), FARE_FEATURES, least_squares, default=0.0)
-    fares = materialize(model.transform(_cabins(db)).selectExpr(*_CABIN, "exp(prediction) AS estimated_price"))
+    cabins = training.groupBy(_CABIN).agg(*exprs("avg(ln(price)) AS label", "count(*) AS weight"))
+    log_model = fit(cabins.join(_cabins(db), _CABIN), FARE_FEATURES, least_squares, default=0.0)
+    model = PipelineModel([*log_model.stages, adding("exp(prediction) AS estimated_price")])
+    fares = materialize(model.transform(_cabins(db)).select(*_CABIN, "estimated_price"))
     estimates = tickets.join(fares, _CABIN).select("ticket_id", "held_out", "price", "estimated_price")
 
     priced = estimates.where("price > 0")
@@ -63,7 +59,8 @@ def checked_bag_model(db: Database) -> Fitted:
     cabins = tickets.groupBy(_CABIN).agg(*exprs("count_if(has_bag) AS with_bag", "count(*) AS weight"))
     cabins = materialize(cabins.join(_cabins(db), _CABIN).selectExpr("*", "with_bag / weight AS label"))
     model = fit(cabins.where(f"NOT {HELD_OUT}"), BAG_FEATURES, logistic, default=0.5)
-    scored = model.transform(cabins).withColumnRenamed("prediction", "bag_probability")
+    model = PipelineModel([*model.stages, adding("prediction AS bag_probability")])
+    scored = model.transform(cabins)
     chances = tickets.join(scored, _CABIN).selectExpr(
         "ticket_id", f"{HELD_OUT} AS held_out", "has_bag", "bag_probability"
     )
@@ -80,6 +77,13 @@ def checked_bag_model(db: Database) -> Fitted:
     return Fitted(_for_seats(model), chances, quality)
 
 
+def score_tickets(db: Database, model: PipelineModel) -> DataFrame:
+    """`ticket_id` and the answer of a saved fare or bag model, for every ticket on a flight whose times make sense."""
+    tickets = db.tickets.selectExpr("id AS ticket_id", "flight_id", "seat_number")
+    scored = model.transform(tickets.join(schedule(db).where(TAKES_TIME), "flight_id"))
+    return scored.select("ticket_id", scored.columns[-1])
+
+
 def _cabins(db: Database) -> DataFrame:
     """The front and the back of every flight whose times make sense."""
     return schedule(db).where(TAKES_TIME).selectExpr("*", "explode(array(true, false)) AS in_front")
@@ -87,4 +91,4 @@ def _cabins(db: Database) -> DataFrame:
 
 def _for_seats(model: PipelineModel) -> PipelineModel:
     """The model with a first step that finds the cabin from a `seat_number`."""
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {_IN_FRONT} FROM __THIS__"), *model.stages])
+    return PipelineModel([adding(_IN_FRONT), *model.stages])

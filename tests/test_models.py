@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from skyledger.jobs.models import score_flights, score_tickets
 from skyledger.models.recommendations import destination_recommendations
 from skyledger.models.tickets import checked_bag_model, fare_estimates
 from tests.harness import assert_same_rows, rows_of
@@ -57,7 +58,28 @@ def test_a_saved_model_scores_a_new_row_of_an_unseen_airline(medium):
     new = medium.spark.sql("""
         SELECT 123456789 AS airline_id, '??' AS seat_number, TIMESTAMP_NTZ '2026-05-01 08:00:00' AS departure_time,
                TIMESTAMP_NTZ '2026-05-01 11:00:00' AS arrival_time""")
-    assert 50 < math.exp(model.transform(new).first().prediction) < 500
+    assert 50 < model.transform(new).first().estimated_price < 500
+
+
+@pytest.mark.parametrize("job", ["fare_estimates", "checked_bag_model"])
+def test_a_reloaded_ticket_model_gives_the_jobs_own_answers(medium, job):
+    scored = score_tickets(medium.spark, medium.source, medium.output(job).root)
+    assert scored.columns[-1] == medium.columns(job)[-1]
+    assert_same_rows(rows_of(scored), [(row.ticket_id, row[-1]) for row in medium.run(job)])
+
+
+def test_a_reloaded_forecast_needs_only_the_new_flights_and_their_planes(medium, dataset_of):
+    job = "flight_demand_forecast"
+    expected = {row.flight_id: (*row[:2], row.forecast_tickets) for row in medium.run(job)[:20]}
+    new = dataset_of(planes=medium.table("planes"), flights=[row for row in medium.table("flights") if row.id in expected])
+    assert_same_rows(rows_of(score_flights(new.spark, new.source, medium.output(job).root)), expected.values())
+
+
+def test_even_an_absurd_price_takes_part_in_training(medium):
+    (dearest,) = medium.sql(f"SELECT t.id {TIMED_TICKETS} AND flight_id % 5 <> 0 ORDER BY price DESC LIMIT 1")
+    nudged = medium.db.tickets.withColumn("price", F.expr(f"if(id = {dearest.id}, price * 0.999, price)"))
+    estimates = {row.estimated_price for row in rows_of(fare_estimates(medium.db.replace(tickets=nudged)).predictions)}
+    assert estimates != {row.estimated_price for row in medium.run("fare_estimates")}
 
 
 def test_bag_chances_rank_well_and_are_calibrated(medium):
