@@ -12,7 +12,6 @@ from skyledger.schema import Field
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = quoted(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 _FIELD_AND_COMMA = quoted(f"({_FIELD}),")
-_OPEN_RECORD = quoted(rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z')
 _NEEDS_QUOTES = quoted(r'[",\r\n]|\A\z')
 
 
@@ -29,9 +28,14 @@ def unquote(field: str) -> str:
         WHEN {field} <> '' THEN {field} END"""
 
 
-def ends_inside_quotes(line: str, *, starts_inside: bool = False) -> str:
-    """Whether a line of a file stops in the middle of a quoted field."""
-    return f"""({quoted('"' if starts_inside else "")} || {line}) RLIKE {_OPEN_RECORD}"""
+def has_odd_quotes(line: str) -> str:
+    """Whether a line opens a quoted field without closing it, or the other way round."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
+
+
+def has_lone_quote(line: str) -> str:
+    """Whether a line that starts inside a quoted field leaves that field."""
+    return f"""contains(replace({line}, '""'), '"')"""
 
 
 def join_record(texts: Iterable[str]) -> str:

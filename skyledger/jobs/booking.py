@@ -26,7 +26,7 @@ def reserve_seats(spark: SparkSession, source: str, output: str | None = None) -
     db = Database.open(spark, source)
     decisions = materialize(booking.reserve_seats(db, requests_of(db.app_requests, "reserve", *booking.RESERVATION)))
     Store(spark, output).publish(
-        base=source,
+        base=db.origin,
         tickets=db.tickets.unionByName(booking.issued_tickets(decisions, "ticket_price")),
         refused_reservations=decisions.where("status <> 'ACCEPTED'").drop("ticket_id", "ticket_price"),
     )
@@ -44,13 +44,29 @@ def book_tickets(spark: SparkSession, source: str, output: str | None = None, se
     requests = requests_of(db.app_requests, "book", "flight_id", "passenger_id")
     bookings = materialize(booking.book_tickets(db, requests, seed))
     Store(spark, output).publish(
-        base=source,
+        base=db.origin,
         tickets=db.tickets.unionByName(booking.issued_tickets(bookings, "price")),
         failed_bookings=bookings.where("status <> 'BOOKED'").select(*requests.columns, "status"),
     )
     return bookings
 
 
+def replay_requests(spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Serve web bookings, reservations and home page views in one order, so that each sees all earlier sales.
+
+    Publishes `tickets` with the sales of both kinds added, and `refused_requests` with their reasons.
+    """
+    db = Database.open(spark, source)
+    requests = requests_of(db.app_requests, ["book", "reserve", "home"], "kind", *booking.RESERVATION)
+    served = materialize(booking.serve_requests(db, materialize(requests), seed))
+    Store(spark, output).publish(
+        base=db.origin,
+        tickets=db.tickets.unionByName(booking.issued_tickets(served, "ticket_price")),
+        refused_requests=served.where("status NOT IN ('ISSUED', 'SHOWN')").select(*requests.columns, "status", "fault"),
+    )
+    return served.select("request_seq", "kind", "status", "ticket_id", "page_tickets")
+
+
 def generate_discounts(
     spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -64,7 +80,7 @@ def generate_discounts(
     drawn = materialize(draw_discounts(db, seed))
     added = drawn.where("fault IS NULL").selectExpr(*DISCOUNTS.columns, "true AS is_new")
     store.publish(
-        base=source,
+        base=db.origin,
         discounts=db.discounts.selectExpr("*", "false AS is_new").unionByName(added),
         skipped_planes=drawn.where("fault IS NOT NULL").select("plane_id", "fault"),
     )

@@ -1,9 +1,11 @@
-"""Applying the `row_changes` feed to the stored tables."""
+"""Applying the `row_changes` and `new_rows` feeds to the stored tables."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import inserts
+from skyledger.operators import batches, inserts
 from skyledger.operators.audit import audit_changes
 from skyledger.operators.changes import FEED_IDS, changes_to, decide_changes, refused_changes, row_images, table_after
 from skyledger.operators.ids import largest_id
@@ -15,6 +17,19 @@ from skyledger.sources.database import Database
 from skyledger.sources.store import Store
 
 
+def insert_rows(
+    spark: SparkSession, source: str, output: str | None = None, now: datetime = datetime(2025, 7, 1)
+) -> DataFrame:
+    """Append batches of typed rows to any table, each all or nothing, with missing ids and times filled in.
+
+    Publishes the nine grown tables and the `violations`, and returns what became of every row.
+    """
+    db = Database.open(spark, source)
+    inserted = batches.insert_batches(db, db.new_rows, now)
+    Store(spark, output).publish(base=db.origin, violations=inserted.faults, **inserted.tables)
+    return inserted.verdicts
+
+
 def insert_passengers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Insert new passengers under the table's constraints, the unique e-mail included, and fill in missing ids.
 
@@ -23,7 +38,7 @@ def insert_passengers(spark: SparkSession, source: str, output: str | None = Non
     db = Database.open(spark, source)
     decided = materialize(inserts.insert_passengers(db.passengers, changes_to(db.row_changes, PASSENGERS)))
     Store(spark, output).publish(
-        base=source,
+        base=db.origin,
         passengers=db.passengers.unionByName(decided.where("status = 'INSERTED'").select(PASSENGERS.columns)),
         refused_inserts=decided.where("status <> 'INSERTED'").drop("id"),
     )
@@ -38,7 +53,7 @@ def upsert_passengers(spark: SparkSession, source: str, output: str | None = Non
     db = Database.open(spark, source)
     changes = changes_to(db.row_changes, PASSENGERS)
     store = Store(spark, output).publish(
-        base=source,
+        base=db.origin,
         passengers=inserts.upsert_passengers(db.passengers, changes),
         unusable_changes=inserts.passenger_writes(changes).where("fault IS NOT NULL"),
     )
@@ -97,7 +112,7 @@ def apply_all_changes(spark: SparkSession, source: str, output: str | None = Non
         ]
     )
     tables = {name: table_after(db[name], rows) for name, rows in decided.items()}
-    Store(spark, output).publish(base=source, refused_changes=refused_changes(outcomes), **tables)
+    Store(spark, output).publish(base=db.origin, refused_changes=refused_changes(outcomes), **tables)
     return outcomes.select(*change, "status")
 
 
@@ -105,7 +120,7 @@ def _apply_changes(spark: SparkSession, source: str, output: str | None, table:
     db = Database.open(spark, source)
     decided = materialize(decide_changes(db, table, changes_to(db.row_changes, table)))
     store = Store(spark, output).publish(
-        base=source,
+        base=db.origin,
         row_images=row_images(decided),
         refused_changes=refused_changes(decided),
         **{table.name: table_after(db[table.name], decided)},
@@ -118,7 +133,7 @@ def _audit_changes(spark: SparkSession, source: str, output: str | None, table:
     decided = materialize(decide_changes(db, table, changes_to(db.row_changes, table)))
     entries = materialize(audit_changes(row_images(decided), table, largest_id(db.audit_log)))
     Store(spark, output).publish(
-        base=source,
+        base=db.origin,
         audit_log=db.audit_log.unionByName(entries.drop("change_seq")),
         refused_changes=refused_changes(decided),
         **{table.name: table_after(db[table.name], decided)},

@@ -1,15 +1,20 @@
 """Checking and loading delivered CSV files.
 
 `source` holds either the `csv_records` feed or the files themselves, each named after its table or lying
-in a folder that is.
+in a folder that is. A load from files also publishes `skipped_files`, which were meant for no table, and
+`overflow_lines`, the part of a bad record that is too long for its `raw_text`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.draws import DEFAULT_SEED
-from skyledger.operators import flights, loading, records
+from skyledger.operators import batches, flights, loading, records
+from skyledger.plans.frames import union_all
 from skyledger.plans.scratch import materialize, scratch_folder
 from skyledger.schema import CSV_TABLES, FLIGHTS, PASSENGERS, TABLES
+from skyledger.sources import deliveries
 from skyledger.sources.csv_files import read_csv_text, write_csv
 from skyledger.sources.database import Database
 from skyledger.sources.deliveries import CRLF, delivered_records, read_records, write_deliveries
@@ -40,8 +45,10 @@ def database_load_quarantine(spark: SparkSession, source: str, output: str | Non
 
     Publishes all nine tables and the `quarantine`, and returns every record's status.
     """
-    load = loading.load_records(delivered_records(spark, source), refuse_whole_files=False)
-    Store(spark, output).publish(quarantine=load.bad_records, **{name: load.database[name] for name in TABLES})
+    delivered = deliveries.delivered(spark, source)
+    load = loading.load_records(delivered.records, refuse_whole_files=False)
+    tables = {name: load.database[name] for name in TABLES}
+    Store(spark, output).publish(quarantine=load.bad_records, **delivered.left_out, **tables)
     return loading.record_verdicts(load)
 
 
@@ -54,11 +61,56 @@ def load_and_report(spark: SparkSession, source: str, output: str | None = None)
     return store.read("flight_report")
 
 
-def csv_load(spark: SparkSession, source: str, table: str, files: str, output: str | None = None) -> DataFrame:
-    """Add the CSV `files` to one table of the stored database at `source`, all or nothing, and publish it."""
-    delivered = read_records(spark, [files], TABLES[table])
-    grown = loading.copy_into(Database.open(spark, source), TABLES[table], delivered)
-    return Store(spark, output).publish(base=source, **{table: grown}).read(table)
+def csv_load(spark: SparkSession, source: str, output: str | None = None, files: str | None = None) -> DataFrame:
+    """Add delivered CSV files to the filled tables at `source`, each delivery's files for a table all or nothing.
+
+    `files` holds them as <delivery_no>/<table>/<file_id>.csv. Without it, the stored `csv_files` feed is laid out
+    that way first. Publishes the seven grown tables, the verdicts on the `files`, and the `bad_records`.
+    """
+    db = Database.open(spark, source)
+    if not files:
+        deliveries.lay_out_files(db.csv_files, files := scratch_folder(spark))
+    delivered = deliveries.read_files(spark, [files], deliveries.BY_DELIVERY)
+    load = batches.load_batches(db, delivered.files, delivered.records)
+    store = Store(spark, output).publish(
+        base=db.origin, files=load.verdicts, bad_records=load.faults, **delivered.left_out, **load.tables
+    )
+    return store.read("files").drop("path")
+
+
+def load_into_table(spark: SparkSession, source: str, table: str, files: str, output: str | None = None) -> DataFrame:
+    """Add the CSV `files` to one table of the database at `source` and publish it, or fail with their violations."""
+    db = Database.open(spark, source)
+    grown = loading.copy_into(db, TABLES[table], read_records(spark, [files], TABLES[table]))
+    return Store(spark, output).publish(base=db.origin, **{table: grown}).read(table)
+
+
+def export_and_reload(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Move the stored database through CSV files into a new one that obeys every constraint, and account for each row.
+
+    Publishes the files as `csv/<table>`, the seven loaded tables, the `quarantine` and the `account`. Of rows that
+    share an e-mail, the lowest id is loaded. If a row is lost or comes back changed, nothing is published.
+    """
+    db, store = Database.open(spark, source), Store(spark, output)
+    names = [table.name for table in CSV_TABLES]
+    with store.new_version() as version:
+        for table in CSV_TABLES:
+            version.write_files(f"csv/{table.name}", partial(write_csv, db[table.name], table))
+        exported = version.flush()
+        delivered = deliveries.read_files(spark, [exported.folder(f"csv/{name}") for name in names])
+        load = loading.load_records(delivered.records, refuse_whole_files=False, order="row_id")
+        tables = {name: load.database[name] for name in names}
+        for name, rows in {"quarantine": load.bad_records, **delivered.left_out, **tables}.items():
+            version.write(name, rows)
+        written = version.flush()
+        loaded = Database.of(spark, **{name: written.read(name) for name in names})
+        account = materialize(loading.load_account(loaded, written.read("quarantine")))
+        stored = union_all(db[name].selectExpr(f"'{name}' AS table_name", "count(*) AS n_records") for name in names)
+        miscounted = stored.join(account, ["table_name", "n_records"], "left_anti")
+        if difference := union_all([miscounted, loading.altered_rows(loaded, db)]).first():
+            raise RuntimeError(f"The files don't give back what was stored: {difference}")
+        version.write("account", account)
+    return store.read("account")
 
 
 def load_flights_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -87,7 +139,7 @@ def rewrite_passenger_emails(
 
 
 def _load_whole_files(spark: SparkSession, source: str, output: str | None) -> Store:
-    delivered = delivered_records(spark, source)
-    load = loading.load_records(delivered, refuse_whole_files=True)
-    tables = {name: load.database[name] for name in TABLES}
-    return Store(spark, output).publish(files=loading.file_verdicts(delivered, load.bad_records), **tables)
+    delivered = deliveries.delivered(spark, source)
+    load = loading.load_records(delivered.records, refuse_whole_files=True)
+    files = loading.file_verdicts(delivered.records, load.bad_records)
+    return Store(spark, output).publish(files=files, **delivered.left_out, **{name: load.database[name] for name in TABLES})

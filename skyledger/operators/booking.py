@@ -9,7 +9,7 @@ from skyledger.functions import exprs
 from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.functions.rules import first_fault, typed
 from skyledger.operators.checks import with_dangling_key
-from skyledger.operators.flights import flight_occupancy
+from skyledger.operators.flights import described_flights, flight_occupancy
 from skyledger.operators.ids import largest_id, with_new_ids
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup
@@ -32,35 +32,41 @@ def seat_is_reserved(probes: DataFrame, tickets: DataFrame) -> DataFrame:
     return lookup(probes, sold, *SEAT).fillna({"seat_reserved": False})
 
 
-def reserve_seats(db: Database, requests: DataFrame, after: Column | None = None) -> DataFrame:
+def reserve_seats(
+    db: Database, requests: DataFrame, after: Column | None = None, occupancy: DataFrame | None = None
+) -> DataFrame:
     """Decide reservations as if they came one at a time, in the order of their unique `request_seq`.
 
     `status` is the first of PLANE_FULL, SEAT_TAKEN and INVALID that applies, or else ACCEPTED. `fault` says
     what makes a request invalid, and accepted ones get a `ticket_id` and the rounded `ticket_price`. A null
     flight or passenger is allowed, and a flight without a known plane is never full. Ticket ids continue
-    above `after`, by default the largest stored one.
-
-    No loop is needed. While a flight has room, a request succeeds exactly if it is the first valid one for
-    an unsold seat, and a full flight stays full. So a running count of those requests finds the moment at
-    which each flight fills up.
+    above `after`, by default the largest stored one. A caller that keeps the `flight_occupancy` may pass it.
     """
-    gets_seat = "fault IS NULL AND NOT seat_taken"
-    claims = _with_seat_taken(_with_flight_and_fault(db, requests), _sold_among(requests, db.tickets))
-    queued = running(claims, ["flight_id"], ["request_seq"], {"sold_ahead": earlier.count(gets_seat)})
-    decided = queued.selectExpr(
-        "request_seq",
-        *RESERVATION,
-        """CASE WHEN occupied_seats + sold_ahead >= capacity THEN 'PLANE_FULL'
-                WHEN seat_taken THEN 'SEAT_TAKEN'
-                WHEN fault IS NOT NULL THEN 'INVALID'
-                ELSE 'ACCEPTED' END AS status""",
-        "fault",
-        f"if(status = 'ACCEPTED', {typed(TICKETS.field('price'), 'price')}, NULL) AS ticket_price",
-    )
+    occupancy = flight_occupancy(db) if occupancy is None else occupancy
+    decided = _sell_in_order(db, _with_flight_and_fault(db, requests, occupancy), requests)
     after = largest_id(db.tickets) if after is None else after
     return with_new_ids(decided, "ticket_id", "request_seq", after, "status = 'ACCEPTED'")
 
 
+def serve_requests(db: Database, requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Serve web bookings, reservations and home page views together, as if one at a time by `request_seq`.
+
+    A reservation is decided as by `reserve_seats`, but also sees what earlier bookings sold. A booking needs only
+    a known flight and passenger. Either is ISSUED if it gets a `ticket_id`, and a view is SHOWN. `page_tickets`
+    counts the tickets that a known passenger's home page lists just after the request.
+    """
+    is_booking = "kind = 'book'"
+    drawn = {name: F.expr(f"if({is_booking}, {value}, {name})") for name, value in _web_ticket(seed).items()}
+    sales = requests.where("kind <> 'home'").withColumns(drawn)
+    nameless = " ".join(f"WHEN {is_booking} AND {key} IS NULL THEN '{key}: not_null'" for key in RESERVATION[:2])
+    checked = _with_flight_and_fault(db, sales, flight_occupancy(db))
+    checked = checked.withColumn("fault", F.expr(f"CASE {nameless} ELSE fault END"))
+    decided = _sell_in_order(db, checked, sales, unchecked=is_booking).replace("ACCEPTED", "ISSUED", "status")
+    decided = with_new_ids(decided, "ticket_id", "request_seq", largest_id(db.tickets), "status = 'ISSUED'")
+    views = requests.where("kind = 'home'").selectExpr("*", "'SHOWN' AS status")
+    return _with_page_tickets(db, union_all([decided, views]))
+
+
 def check_bookings(db: Database, requests: DataFrame) -> DataFrame:
     """Add the `status` of web bookings: UNKNOWN_FLIGHT, UNKNOWN_PASSENGER or BOOKED. Seats are not checked."""
     flights = db.flights.selectExpr("id AS flight_id", "true AS flight_known")
@@ -74,14 +80,10 @@ def check_bookings(db: Database, requests: DataFrame) -> DataFrame:
 
 def book_tickets(db: Database, requests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give every BOOKED web booking a `ticket_id`, a random `seat_number` and a random `price`."""
-    dice = Dice(seed, "request_seq")
-    seat = dice.code("seat", SEAT_CODE_ALPHABET, SEAT_CODE_LENGTH)
-    price = typed(TICKETS.field("price"), dice.integer("price", *WEB_PRICE_RANGE))
     booked = "status = 'BOOKED'"
     numbered = with_new_ids(check_bookings(db, requests), "ticket_id", "request_seq", largest_id(db.tickets), booked)
-    return numbered.selectExpr(
-        "*", f"if({booked}, {seat}, NULL) AS seat_number", f"if({booked}, {price}, NULL) AS price"
-    )
+    drawn = [f"if({booked}, {value}, NULL) AS {name}" for name, value in _web_ticket(seed).items()]
+    return numbered.selectExpr("*", *drawn)
 
 
 def issued_tickets(decisions: DataFrame, price: str) -> DataFrame:
@@ -90,11 +92,50 @@ def issued_tickets(decisions: DataFrame, price: str) -> DataFrame:
     return issued.selectExpr("ticket_id AS id", "flight_id", "passenger_id", "seat_number", f"{price} AS price")
 
 
-def _with_flight_and_fault(db: Database, requests: DataFrame) -> DataFrame:
+def _web_ticket(seed: int) -> dict[str, str]:
+    dice = Dice(seed, "request_seq")
+    return {
+        "seat_number": dice.code("seat", SEAT_CODE_ALPHABET, SEAT_CODE_LENGTH),
+        "price": typed(TICKETS.field("price"), dice.integer("price", *WEB_PRICE_RANGE)),
+    }
+
+
+def _sell_in_order(db: Database, checked: DataFrame, requests: DataFrame, unchecked: str = "false") -> DataFrame:
+    """Decide `checked` requests. Valid ones that meet `unchecked` are sold whatever has been sold before.
+
+    No loop is needed. While a flight has room, a request succeeds exactly if it is the first valid one for
+    an unsold seat, and a full flight stays full. So a running count of those requests finds the moment at
+    which each flight fills up.
+    """
+    gets_seat = f"fault IS NULL AND ({unchecked} OR NOT seat_taken)"
+    claims = _with_seat_taken(checked, _sold_among(requests, db.tickets))
+    queued = running(claims, ["flight_id"], ["request_seq"], {"sold_ahead": earlier.count(gets_seat)})
+    return queued.selectExpr(
+        *requests.columns,
+        f"""CASE WHEN NOT {unchecked} AND occupied_seats + sold_ahead >= capacity THEN 'PLANE_FULL'
+                 WHEN NOT {unchecked} AND seat_taken THEN 'SEAT_TAKEN'
+                 WHEN fault IS NOT NULL THEN 'INVALID'
+                 ELSE 'ACCEPTED' END AS status""",
+        "fault",
+        f"if(status = 'ACCEPTED', {typed(TICKETS.field('price'), 'price')}, NULL) AS ticket_price",
+    )
+
+
+def _with_page_tickets(db: Database, served: DataFrame) -> DataFrame:
+    shown = described_flights(db).selectExpr("flight_id", "true AS is_shown")
+    held = lookup(db.tickets, shown, "flight_id", how="left_semi").groupBy("passenger_id").count()
+    known = db.passengers.selectExpr("id AS passenger_id").join(held, "passenger_id", "left").fillna({"count": 0})
+    adds = "coalesce(is_shown AND status = 'ISSUED', false)"
+    rows = lookup(lookup(served, shown, "flight_id"), known, "passenger_id")
+    counted = running(rows, ["passenger_id"], ["request_seq"], {"added": earlier.count(adds)})
+    return counted.selectExpr(*served.columns, f"count + added + int({adds}) AS page_tickets")
+
+
+def _with_flight_and_fault(db: Database, requests: DataFrame, occupancy: DataFrame) -> DataFrame:
     checked = with_dangling_key(db, requests, [TICKETS.field("passenger_id")])
     unknown_flight = "if(flight_id IS NOT NULL AND occupied_seats IS NULL, 'flight_id: foreign_key', NULL)"
     fault = f"coalesce({first_fault(TICKETS.value_fields)}, {unknown_flight}, dangling_key)"
-    return lookup(checked, flight_occupancy(db), "flight_id").withColumn("fault", F.expr(fault))
+    return lookup(checked, occupancy, "flight_id").withColumn("fault", F.expr(fault))
 
 
 def _sold_among(asked: DataFrame, tickets: DataFrame) -> DataFrame:

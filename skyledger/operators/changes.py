@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions import exprs
 from skyledger.functions.rules import first_fault
 from skyledger.operators.checks import with_dangling_key
-from skyledger.plans.frames import union_all
+from skyledger.plans.frames import empty_frame, union_all
 from skyledger.plans.joins import lookup, named_in
 from skyledger.plans.running import Measure, earlier, running
 from skyledger.schema import Table, children_of
@@ -50,18 +50,31 @@ def changes_to(feed: DataFrame, table: Table) -> DataFrame:
     return own.selectExpr(*ENVELOPE, f"{FEED_IDS[table.name]} AS id", *values).distinct()
 
 
-def decide_changes(db: Database, table: Table, changes: DataFrame) -> DataFrame:
+def decide_changes(db: Database, table: Table, changes: DataFrame, referenced: DataFrame | None = None) -> DataFrame:
     """Decide changes to one table while all other tables stay as they are.
 
     The result has `ENVELOPE`, `id`, `status`, `fault`, and the structs `old_row` and `new_row`.
     Passengers, whose e-mails tie one row's changes to another's, are decided by `linked_changes`.
+    A caller that has the `referenced_ids` at hand may pass them.
     """
     if len(table.unique_fields) > 1:
         raise ValueError(f"Changes to {table.name} depend on each other; use decide_linked_changes.")
-    return decide_attempts(as_attempts(db, table, changes))
+    return decide_attempts(as_attempts(db, table, changes, referenced=referenced))
 
 
-def as_attempts(db: Database, table: Table, changes: DataFrame, unchecked_key: str | None = None) -> DataFrame:
+def referenced_ids(db: Database, table: Table) -> DataFrame:
+    """The `id` that each row of another table points to in this one."""
+    keys = [db[child.name].selectExpr(f"{key.name} AS id") for child, key in children_of(table)]
+    return union_all(keys or [empty_frame(db.spark, "id bigint")])
+
+
+def as_attempts(
+    db: Database,
+    table: Table,
+    changes: DataFrame,
+    unchecked_key: str | None = None,
+    referenced: DataFrame | None = None,
+) -> DataFrame:
     """Each change with what can be said about it before looking at any other change.
 
     `fault` makes it invalid, `objection` is the status that the stored tables' foreign keys would give
@@ -80,7 +93,8 @@ def as_attempts(db: Database, table: Table, changes: DataFrame, unchecked_key: s
     objection = """CASE
         WHEN operation = 'DELETE' THEN if(has_children, 'REFERENCED', NULL)
         WHEN dangling_key IS NOT NULL THEN 'ORPHAN' END"""
-    attempts = lookup(attempts, _stored_state(db, table, changes), "id")
+    referenced = referenced_ids(db, table) if referenced is None else referenced
+    attempts = lookup(attempts, _stored_state(db, table, changes, referenced), "id")
     return attempts.selectExpr(*ENVELOPE, "id", "fault", f"{objection} AS objection", "stored_row", "new_row")
 
 
@@ -113,9 +127,8 @@ def table_after(stored: DataFrame, decided: DataFrame) -> DataFrame:
     return union_all([untouched, changed.where("row IS NOT NULL").selectExpr("row.*", "last_change_seq")])
 
 
-def _stored_state(db: Database, table: Table, changes: DataFrame) -> DataFrame:
+def _stored_state(db: Database, table: Table, changes: DataFrame, referenced: DataFrame) -> DataFrame:
     """`stored_row` and `has_children` for the changed ids. Semi-joins thin out the large tables first."""
-    facts = [db[table.name].selectExpr("id", f"struct({', '.join(table.columns)}) AS row")]
-    facts += [db[child.name].selectExpr(f"{key.name} AS id") for child, key in children_of(table)]
+    facts = [db[table.name].selectExpr("id", f"struct({', '.join(table.columns)}) AS row"), referenced]
     relevant = union_all(named_in(rows, "id", changes, "id") for rows in facts)
     return relevant.groupBy("id").agg(*exprs("max(row) AS stored_row", "any(row IS NULL) AS has_children"))

@@ -1,5 +1,8 @@
 """Adding rows to tables: all or nothing, one by one, or as a merge."""
 
+from itertools import cycle
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +10,12 @@ from skyledger.functions.draws import DEFAULT_SEED, Dice
 from skyledger.functions.rules import first_fault, typed
 from skyledger.operators.checks import check_new_rows, refuse_violations
 from skyledger.operators.ids import largest_id, with_new_ids
+from skyledger.plans import chains
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup, named_in
 from skyledger.plans.running import numbered
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import Passes, materialize
+from skyledger.plans.shipping import ship_library
 from skyledger.schema import DISCOUNTS, PASSENGERS, Table
 from skyledger.sources.database import Database
 
@@ -105,20 +110,45 @@ def draw_discounts(db: Database, seed: int = DEFAULT_SEED) -> DataFrame:
 def _first_come(candidates: DataFrame) -> DataFrame:
     """The inserts that get both their id and their e-mail, when each goes to the first successful claim.
 
-    An insert that is the earliest open one for both wins for certain, and the others that want either of
-    them lose. Repeating this on what remains gives the one-at-a-time outcome, and each pass has less to do.
+    Each pass finds inserts that win for certain, and drops the others that want their id or e-mail. Two cheap
+    passes settle nearly everything. What is left are chains, which a replay settles whatever their length.
     """
-    columns = ("change_seq", "id", "email")
-    undecided = candidates.selectExpr(*columns)
-    winners = []
-    while True:
-        won = undecided
-        for column in ("id", "email"):
-            earliest = undecided.groupBy(column).agg(F.expr("min(change_seq) AS earliest"))
-            won = lookup(won, earliest, column).where(f"{column} IS NULL OR change_seq = earliest").drop("earliest")
-        winners.append(materialize(won))
+    undecided, winners = candidates.select("change_seq", "id", "email"), []
+    passes = Passes(candidates.sparkSession)
+    for certain_winners in cycle([_earliest_for_both, _earliest_for_both, _replayed_winners]):
+        winners.append(materialize(certain_winners(undecided)))
         for column in ("id", "email"):
             undecided = undecided.join(winners[-1], column, "left_anti")
-        undecided = materialize(undecided)
+        with passes.next():
+            undecided = materialize(undecided)
         if undecided.isEmpty():
             return union_all(winners)
+
+
+def _earliest_for_both(undecided: DataFrame) -> DataFrame:
+    won = undecided
+    for column in ("id", "email"):
+        earliest = undecided.groupBy(column).agg(F.expr("min(change_seq) AS earliest"))
+        won = lookup(won, earliest, column).where(f"{column} IS NULL OR change_seq = earliest").drop("earliest")
+    return won
+
+
+def _replayed_winners(undecided: DataFrame) -> DataFrame:
+    """Go through the earliest inserts of each group that shares ids and e-mails, one group to a task."""
+    ship_library(undecided.sparkSession)
+    inserts = undecided.selectExpr("*", "xxhash64(change_seq) AS node")
+    groups = chains.linked_groups(inserts.selectExpr("node", "explode(array('i' || id, 'e' || email)) AS key"))
+    placed = numbered(inserts.join(groups, "node"), "place", ["change_seq"], by=["group"])
+    earliest = placed.where(f"place <= {chains.ROWS_PER_REPLAY}").groupBy("group")
+    return earliest.applyInArrow(_winners_in_turn, "change_seq bigint, id bigint, email string")
+
+
+def _winners_in_turn(group: pa.Table) -> pa.Table:
+    inserts = group.select(["change_seq", "id", "email"]).sort_by("change_seq")
+    taken, wins = set(), []
+    for insert in inserts.to_pylist():
+        wanted = {insert["id"], insert["email"]} - {None}
+        wins.append(taken.isdisjoint(wanted))
+        if wins[-1]:
+            taken |= wanted
+    return inserts.filter(wins)

@@ -7,17 +7,27 @@ changes move up and down, and each change consults at most one counter.
 The objections are found as a fixed point. A pass follows every row through its changes under the current
 objections, runs the counters along the result, and reads off new objections. A change depends only on
 earlier ones, so each pass settles at least the earliest unsettled change, and the only fixed point is the
-one-at-a-time outcome. The number of passes is the longest chain of refusals that cause one another.
+one-at-a-time outcome.
+
+Rows that share no counter are final after the first pass. A few plain passes settle the short chains among the
+others. From then on, each pass replays blocks of linked changes in order on the executors, which takes a chain
+of any length through a block at once, and groups that have settled drop out.
 """
 
+from collections import Counter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import exprs
 from skyledger.operators.changes import LAST_WRITE, OLD_ROW, PRESENCE, STATUS, as_attempts, decide_attempts
+from skyledger.plans import chains
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import named_in
-from skyledger.plans.running import earlier, running
-from skyledger.plans.scratch import materialize, materialize_all
+from skyledger.plans.joins import lookup, named_in
+from skyledger.plans.running import earlier, numbered, running
+from skyledger.plans.scratch import Passes, materialize, materialize_all
+from skyledger.plans.shipping import ship_library
 from skyledger.schema import PASSENGERS, TICKETS
 from skyledger.sources.database import Database
 
@@ -26,7 +36,10 @@ _EMAIL_HOLDERS = "'e'"
 _PASSENGER_EXISTS = "'p'"
 _TICKETS_HELD = "'t'"
 
-_STEP = ("kind", "id", "change_seq", "operation", "fault", "stored_row", "new_row", "consults", "stored_objection")
+PLAIN_PASSES = 4
+
+# A passenger whom more changes than this refer to does not pull their tickets into one group.
+BUSY_PASSENGER_CHANGES = 1000
 
 
 def decide_linked_changes(
@@ -39,14 +52,9 @@ def decide_linked_changes(
         tickets=as_attempts(db, TICKETS, ticket_changes, unchecked_key="passenger_id"),
     ).values()
     steps = _passenger_steps(passengers).unionByName(_ticket_steps(tickets)).where("fault IS NULL")
-    stored_counts = materialize(_stored_counts(db, steps))
-    while True:
-        steps = materialize(_revise_objections(steps, stored_counts))
-        if steps.where("revised").isEmpty():
-            break
+    objections = _settle(steps, materialize(_stored_counts(db, steps))).select("change_seq", "objection")
 
     def decided(attempts: DataFrame) -> DataFrame:
-        objections = steps.select("change_seq", "objection")
         return decide_attempts(attempts.drop("objection").join(objections, "change_seq", "left"))
 
     return decided(passengers), decided(tickets)
@@ -60,17 +68,22 @@ def _ticket_counters(row: str) -> str:
     return f"if({row}.passenger_id IS NULL, array(), array({_TICKETS_HELD} || {row}.passenger_id))"
 
 
-def _as_steps(attempts: DataFrame, kind: str, stored: str, new: str, consults: str) -> DataFrame:
-    """Attempts whose rows are cut down to the counters that they add 1 to while they are present."""
+def _as_steps(attempts: DataFrame, kind: str, stored: str, new: str, consults: str, refusal: str) -> DataFrame:
+    """Attempts whose rows are cut down to the counters that they add 1 to while they are present.
+
+    `refusal` is the objection if the counter that a step `consults` stands against it.
+    """
     return attempts.selectExpr(
         f"'{kind}' AS kind",
         "id",
+        "xxhash64(kind, id) AS node",
         "change_seq",
         "operation",
         "fault",
         f"if(stored_row IS NULL, NULL, {stored}) AS stored_row",
         f"if(new_row IS NULL, NULL, {new}) AS new_row",
         f"{consults} AS consults",
+        f"{refusal} AS refusal",
         "objection AS stored_objection",
         "objection",
     )
@@ -78,12 +91,14 @@ def _as_steps(attempts: DataFrame, kind: str, stored: str, new: str, consults: s
 
 def _passenger_steps(attempts: DataFrame) -> DataFrame:
     consults = f"if(operation = 'DELETE', {_TICKETS_HELD} || id, {_EMAIL_HOLDERS} || new_row.email)"
-    return _as_steps(attempts, "passenger", _passenger_counters("stored_row"), _passenger_counters("new_row"), consults)
+    rows = _passenger_counters("stored_row"), _passenger_counters("new_row")
+    return _as_steps(attempts, "passenger", *rows, consults, "if(operation = 'DELETE', 'REFERENCED', 'DUPLICATE')")
 
 
 def _ticket_steps(attempts: DataFrame) -> DataFrame:
     consults = f"{_PASSENGER_EXISTS} || new_row.passenger_id"
-    return _as_steps(attempts, "ticket", _ticket_counters("stored_row"), _ticket_counters("new_row"), consults)
+    rows = _ticket_counters("stored_row"), _ticket_counters("new_row")
+    return _as_steps(attempts, "ticket", *rows, consults, "'ORPHAN'")
 
 
 def _stored_counts(db: Database, steps: DataFrame) -> DataFrame:
@@ -95,31 +110,108 @@ def _stored_counts(db: Database, steps: DataFrame) -> DataFrame:
     return named_in(counted, "counter", steps, "consults").groupBy("counter").agg(F.expr("sum(count) AS movement"))
 
 
-def _revise_objections(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:
-    """One pass. `revised` marks the steps whose objection came or went."""
+def _settle(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """The steps with their final objections."""
+    steps = materialize(_revise(steps, stored_counts))
+    if steps.where("revised").isEmpty():
+        return steps
+    uses = materialize(_shared_counters(steps))
+    settled = [lookup(steps, uses.select("node").distinct(), "node", how="left_anti")]
+    steps, passes = named_in(steps, "node", uses, "node"), Passes(steps.sparkSession)
+    for _ in range(PLAIN_PASSES):
+        with passes.next():
+            steps = materialize(_revise(steps, stored_counts))
+        if steps.where("revised").isEmpty():
+            return union_all([*settled, steps])
+    steps = materialize(_in_blocks(steps, uses))
+    while not (unsettled := steps.where("revised").select("circle").distinct()).isEmpty():
+        settled.append(materialize(lookup(steps, unsettled, "circle", how="left_anti")))
+        with passes.next():
+            steps = materialize(_replay(lookup(steps, unsettled, "circle", how="left_semi"), stored_counts))
+    return union_all([*settled, steps])
+
+
+def _shared_counters(steps: DataFrame) -> DataFrame:
+    """Each row's `node` with the counters, as `key`, that someone consults, someone can move, and several rows use."""
+    can_move = f"operation <> 'UPDATE' OR NOT startswith(key, {_PASSENGER_EXISTS})"
+    held = "explode(flatten(array_compact(array(stored_row, new_row)))) AS key"
+    moved = steps.selectExpr("node", "operation", held).where(can_move).selectExpr("node", "key", "true AS moves")
+    uses = moved.unionByName(steps.selectExpr("node", "consults AS key", "false AS moves"))
+    counters = uses.groupBy("key").agg(
+        *exprs(
+            "any(moves) AND any(NOT moves) AND min(node) < max(node) AS is_shared",
+            f"count(*) > {BUSY_PASSENGER_CHANGES} AND NOT startswith(key, {_EMAIL_HOLDERS}) AS is_busy",
+        )
+    )
+    return lookup(uses, counters.where("is_shared"), "key", how="inner").select("node", "key", "is_busy")
+
+
+def _in_blocks(steps: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add each step's `group` and its `block` of consecutive steps there.
+
+    A `circle` can be affected only from within. It is a group, or all the groups that touch a busy passenger.
+    """
+    groups = chains.linked_groups(uses.selectExpr("node", "if(is_busy, NULL, key) AS key"))
+    touching = named_in(groups, "node", uses.where("is_busy"), "node").selectExpr("group", "0L AS circle").distinct()
+    groups = lookup(groups, touching, "group").withColumn("circle", F.coalesce("circle", "group"))
+    placed = numbered(lookup(steps, groups, "node"), "block", ["change_seq"], by=["group"])
+    return placed.withColumn("block", F.expr(f"block div {chains.ROWS_PER_REPLAY}"))
+
+
+def _followed(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """Add what the current objections imply: the row `before` and `after` each step, and its counter's value `n`."""
     followed = running(steps, ["kind", "id"], ["change_seq"], PRESENCE, LAST_WRITE, rescan=True).selectExpr(
-        f"struct({', '.join(_STEP)}, objection) AS step",
-        f"coalesce({OLD_ROW}, array()) AS before",
-        f"if({STATUS} = 'APPLIED', coalesce(new_row, array()), before) AS after",
-        "coalesce(consults, string(change_seq)) AS own_counter",
+        *steps.columns, f"{OLD_ROW} AS before", f"if({STATUS} = 'APPLIED', new_row, before) AS after"
     )
     # A step travels with the event on the counter it consults, or on an unused counter if it consults none.
-    touched = followed.selectExpr("*", "explode(array_union(concat(before, after), array(own_counter))) AS counter")
-    events = touched.selectExpr(
+    own_counter = "coalesce(consults, string(change_seq))"
+    counters = f"array_distinct(flatten(array_compact(array(before, after, array({own_counter})))))"
+    events = followed.selectExpr("*", f"explode({counters}) AS counter").selectExpr(
         "counter",
-        "step.change_seq",
-        "int(array_contains(before, counter)) AS own_share",
-        "int(array_contains(after, counter)) - own_share AS movement",
-        "if(counter = own_counter, step, NULL) AS step",
+        "change_seq",
+        f"{_share('after', 'counter')} - {_share('before', 'counter')} AS movement",
+        f"if(counter = {own_counter}, struct({', '.join(followed.columns)}), NULL) AS step",
     )
     # The stored counts have no change_seq, and so sort first.
     counted = running(union_all([events, stored_counts]), ["counter"], ["change_seq"], {"n": earlier.sum("movement")})
-    objection = """CASE
-        WHEN step.kind = 'ticket' THEN if(step.consults IS NOT NULL AND n = 0, 'ORPHAN', step.stored_objection)
-        WHEN step.operation = 'DELETE' THEN if(n > 0, 'REFERENCED', NULL)
-        WHEN n > own_share THEN 'DUPLICATE' END"""
-    return counted.where("step IS NOT NULL").selectExpr(
-        *(f"step.{column}" for column in _STEP),
-        f"{objection} AS objection",
-        "objection IS DISTINCT FROM step.objection AS revised",
-    )
+    return counted.where("step IS NOT NULL").select("step.*", "n")
+
+
+def _share(row: str, counter: str) -> str:
+    return f"if(array_contains({row}, {counter}), 1, 0)"
+
+
+def _with_objection(steps: DataFrame, objection: str) -> DataFrame:
+    """`revised` marks the steps whose objection came or went."""
+    return steps.withColumns({"revised": F.expr(f"{objection} IS DISTINCT FROM objection"), "objection": F.expr(objection)})
+
+
+def _revise(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """A plain pass. A ticket needs another row on its counter, and a passenger needs none."""
+    is_refused = f"consults IS NOT NULL AND (n > {_share('before', 'consults')}) <> (kind = 'ticket')"
+    revised = _with_objection(_followed(steps, stored_counts), f"if({is_refused}, refusal, stored_objection)")
+    return revised.drop("before", "after", "n")
+
+
+def _replay(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """A pass in which each step already sees the revisions of the earlier steps in its block."""
+    ship_library(steps.sparkSession)
+    blocks = _followed(steps, stored_counts).groupBy("group", "block")
+    replayed = blocks.applyInArrow(_replay_block, "change_seq bigint, replayed string")
+    return _with_objection(steps.join(replayed, "change_seq"), "replayed").drop("replayed")
+
+
+def _replay_block(block: pa.Table) -> pa.Table:
+    """`drift` is how far each counter has come to differ from the value that the pass started with."""
+    block, rows, drift, objections = block.sort_by("change_seq"), {}, Counter(), []
+    for step in block.to_pylist():
+        row, counter = (step["kind"], step["id"]), step["consults"]
+        before = rows.setdefault(row, step["before"])
+        others = step["n"] + drift[counter] - (counter in (before or ()))
+        is_refused = counter is not None and (others > 0) != (step["kind"] == "ticket")
+        objections.append(step["refusal"] if is_refused else step["stored_objection"])
+        if objections[-1] is None and (before is None) == (step["operation"] == "INSERT"):
+            rows[row] = step["new_row"]
+        drift.update([*(rows[row] or ()), *(step["before"] or ())])
+        drift.subtract([*(before or ()), *(step["after"] or ())])
+    return pa.table({"change_seq": block["change_seq"], "replayed": pa.array(objections, pa.string())})

@@ -43,22 +43,24 @@ class Load:
     bad_records: DataFrame
 
 
-def load_records(records: DataFrame, *, refuse_whole_files: bool) -> Load:
+def load_records(records: DataFrame, *, refuse_whole_files: bool, order: str = "record_id") -> Load:
     """Load all deliveries as one database. A bad record costs its whole file, or else only itself.
 
-    A record is a DUPLICATE if an earlier one with good values has its id or e-mail, whether or not that
-    one gets loaded. It is an ORPHAN if it points to a row that was not loaded, so refusals pass from
-    parents to children.
+    A record is a DUPLICATE if one with good values that is earlier in `order` has its id or e-mail, whether or
+    not that one gets loaded. It is an ORPHAN if it points to a row that was not loaded, so refusals pass from
+    parents to children. The `row_id` is stored on its own, so a child reads no text of its parents.
     """
-    inspected = materialize(inspect_records(records), partition_by="table_name")
-    duplicates = _duplicates(inspected.where("status IS NULL"))
-    faulty = inspected.where("status IS NOT NULL").drop("fields")
+    inspected = inspect_records(records).selectExpr("*", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
+    inspected = materialize(inspected, partition_by="table_name")
+    duplicates = _duplicates(inspected.where("status IS NULL"), order)
+    faulty = inspected.where("status IS NOT NULL").drop("fields", "row_id")
     bad_by_themselves = materialize(faulty.unionByName(duplicates))
 
     database, bad_records = Database.of(records.sparkSession), [bad_by_themselves]
     for table in CSV_TABLES:
         of_table = f"table_name = '{table.name}'"
-        rows = inspected.where(f"{of_table} AND status IS NULL").selectExpr(*ORIGIN, *typed_columns(table))
+        columns = [*ORIGIN, "row_id AS id", *typed_columns(table)[1:]]
+        rows = inspected.where(f"{of_table} AND status IS NULL").selectExpr(*columns)
         bad = bad_by_themselves.where(of_table)
         if table.foreign_keys:
             dangling = with_dangling_key(database, rows, table.foreign_keys).where("dangling_key IS NOT NULL")
@@ -97,11 +99,49 @@ def file_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
 
 def record_verdicts(load: Load) -> DataFrame:
     """Each record's status, and its `row_id` if its values are good."""
-    records = load.records.selectExpr("record_id", "table_name", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
+    records = load.records.select("record_id", "table_name", "row_id")
     refusals = load.bad_records.select("record_id", "status")
     return records.join(refusals, "record_id", "left").fillna({"status": "LOADED"})
 
 
+def altered_rows(loaded: Database, original: Database) -> DataFrame:
+    """The `table_name` and `id` of each loaded row that does not equal an original one."""
+
+    def whole_rows(db: Database, table: Table) -> DataFrame:
+        return db[table.name].selectExpr(f"'{table.name}' AS table_name", "id", "struct(*) AS row")
+
+    return union_all(
+        whole_rows(loaded, table).join(whole_rows(original, table), ["id", "row"], "left_anti").drop("row")
+        for table in CSV_TABLES
+    )
+
+
+def load_account(loaded: Database, bad_records: DataFrame) -> DataFrame:
+    """For each table, what became of its records, and control totals of the loaded rows."""
+
+    def totals(table: Table) -> DataFrame:
+        nulls = " + ".join(f"int({name} IS NULL)" for name in table.columns)
+        chars = " + ".join(f"length({field.name})" for field in table.fields if field.type == "string")
+        amounts = " + ".join(field.name for field in table.fields if field.type.startswith("decimal"))
+        return loaded[table.name].selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS n_loaded",
+            "coalesce(sum(CAST(id AS decimal(38,0))), 0) AS id_sum",
+            f"coalesce(sum({nulls}), 0) AS n_nulls",
+            f"coalesce(sum({chars or 0}), 0) AS n_chars",
+            f"CAST(coalesce(sum({amounts or 0}), 0) AS decimal(20,2)) AS amount",
+        )
+
+    kinds = {"n_bad_value": "'MALFORMED', 'BAD_VALUE'", "n_duplicate": "'DUPLICATE'", "n_orphan": "'ORPHAN'"}
+    counts = [f"count_if(status IN ({statuses})) AS {name}" for name, statuses in kinds.items()]
+    tables = union_all(map(totals, CSV_TABLES))
+    return (
+        tables.join(bad_records.groupBy("table_name").agg(*exprs(*counts)), "table_name", "left")
+        .fillna(0, list(kinds))
+        .selectExpr("table_name", f"n_loaded + {' + '.join(kinds)} AS n_records", *kinds, *tables.columns[1:])
+    )
+
+
 def type_rows(texts: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """Split rows of text into the typed rows that obey the column rules, and the others' `raw_text` and `reason`."""
     checked = materialize(texts.selectExpr("*", f"{first_fault(table.csv_fields, as_text=True)} AS reason"))
@@ -110,13 +150,13 @@ def type_rows(texts: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return checked.where("reason IS NULL").selectExpr(*columns), refused
 
 
-def _duplicates(good_records: DataFrame) -> DataFrame:
+def _duplicates(good_records: DataFrame, order: str) -> DataFrame:
     """The records that repeat an earlier one's id or e-mail. If few values repeat, only the keys are shuffled."""
-    values = good_records.selectExpr(*ORIGIN, unique_values())
-    holders = values.groupBy(*VIOLATION).agg(*exprs("min(record_id) AS first_record", "count(*) AS n"))
+    values = good_records.selectExpr(*ORIGIN, f"{order} AS place", unique_values())
+    holders = values.groupBy(*VIOLATION).agg(*exprs("min(place) AS first_place", "count(*) AS n"))
     return (
         lookup(values, materialize(holders.where("n > 1")), *VIOLATION, how="inner")
-        .where("record_id > first_record")
+        .where("place > first_place")
         .groupBy(*ORIGIN)
         .agg(*exprs("'DUPLICATE' AS status", "max(column_name || ': ' || rule) AS reason"))
     )

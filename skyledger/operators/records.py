@@ -33,7 +33,7 @@ def split_records(records: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> D
 
     `fields` is null for a malformed record: one that has the wrong number of fields or misuses a quote.
     """
-    width = _per_table(tables, lambda table: str(len(table.fields)))
+    width = per_table(tables, lambda table: str(len(table.fields)))
     texts = [unquote(f"get(pieces, {index})") for index in range(max(len(table.fields) for table in tables))]
     return (
         spread(records_for(records, tables).where(f"NOT {IS_HEADER}"), "record_id")
@@ -66,7 +66,7 @@ def typed_columns(table: Table) -> list[str]:
 
 def row_id() -> str:
     """SQL for the id that a record of any table carries."""
-    return _per_table(CSV_TABLES, lambda table: typed(table.field("id"), text_of(table, table.field("id"))))
+    return per_table(CSV_TABLES, lambda table: typed(table.field("id"), text_of(table, table.field("id"))))
 
 
 def unique_values() -> str:
@@ -84,12 +84,12 @@ def unique_values() -> str:
     def all_of(table: Table) -> str:
         return f"array({', '.join(described(table, field) for field in table.unique_fields)})"
 
-    return f"inline({_per_table(CSV_TABLES, all_of)})"
+    return f"inline({per_table(CSV_TABLES, all_of)})"
 
 
 def check_columns(records: DataFrame) -> DataFrame:
     """Malformed records, and values that break a type, range, length or not-null rule."""
-    broken = _per_table(CSV_TABLES, lambda table: verdicts(table.fields, partial(text_of, table), as_text=True))
+    broken = per_table(CSV_TABLES, lambda table: verdicts(table.fields, partial(text_of, table), as_text=True))
     malformed = "array(struct('*' AS column_name, 'malformed' AS rule, raw_text AS value))"
     bad = inspect_records(records).where("reason IS NOT NULL")
     return count_violations(bad.selectExpr("table_name", f"inline(if(fields IS NULL, {malformed}, {broken}))"))
@@ -117,5 +117,6 @@ def rewrite_passenger_emails(records: DataFrame, seed: int = DEFAULT_SEED) -> Da
     return prefix_emails(well_formed.selectExpr("record_id", *texts), "record_id", seed)
 
 
-def _per_table(tables: Sequence[Table], expression: Callable[[Table], str]) -> str:
+def per_table(tables: Sequence[Table], expression: Callable[[Table], str]) -> str:
+    """SQL that picks an expression by the row's `table_name`."""
     return "CASE table_name " + " ".join(f"WHEN '{table.name}' THEN {expression(table)}" for table in tables) + " END"

@@ -1,4 +1,4 @@
-"""The nine stored tables with their constraints, and the three raw feeds that lead into them."""
+"""The nine stored tables with their constraints, and the raw feeds that lead into them."""
 
 from dataclasses import dataclass
 
@@ -109,6 +109,19 @@ AUDIT_LOG = _table(
 CSV_TABLES = (AIRPORTS, AIRLINES, PLANES, FLIGHTS, PASSENGERS, TICKETS, BAGGAGE)
 TABLES = {table.name: table for table in (*CSV_TABLES, DISCOUNTS, AUDIT_LOG)}
 
+# The column of the `new_rows` feed that holds a row's own id.
+NEW_ROW_IDS = {
+    "airports": "airport_id",
+    "airlines": "airline_id",
+    "planes": "plane_id",
+    "flights": "flight_id",
+    "passengers": "passenger_id",
+    "tickets": "ticket_id",
+    "baggage": "baggage_id",
+    "discounts": "discount_id",
+    "audit_log": "audit_id",
+}
+
 FEEDS = {
     "app_requests": (
         "request_seq bigint, requested_at timestamp_ntz, kind string, passenger_id bigint, flight_id bigint, "
@@ -122,6 +135,15 @@ FEEDS = {
         "ticket_id bigint, flight_id bigint, seat_number string, price decimal(10,2)"
     ),
     "csv_records": "record_id bigint, delivery_id bigint, table_name string, line_no int, raw_text string",
+    "csv_files": "file_id bigint, delivery_no int, table_name string, content string",
+    "new_rows": (
+        f"row_seq bigint, batch_no int, target_table string, {' bigint, '.join(NEW_ROW_IDS.values())} bigint, "
+        "name string, city string, country string, model string, manufacturer string, capacity int, range_km int, "
+        "flight_number string, departure_airport bigint, arrival_airport bigint, "
+        "departure_time timestamp_ntz, arrival_time timestamp_ntz, first_name string, last_name string, email string, "
+        "seat_number string, price decimal(10,2), weight decimal(5,2), discount decimal(5,2), table_name string, "
+        "operation string, operation_time timestamp_ntz, user_name string, old_values string, new_values string"
+    ),
 }
 
 

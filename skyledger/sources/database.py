@@ -7,34 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.frames import empty_frame
 from skyledger.schema import FEEDS, TABLES, ddl_of
-from skyledger.sources.store import Store
+from skyledger.sources.store import Origin, Store
 
 
 class Database:
     """Tables by name: `db.flights` or `db["flights"]`. Each is opened on first use and then stays the same."""
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], location: str | None = None):
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], origin: Origin | None = None):
         self.spark = spark
-        self.location = location
+        self.origin = origin
         self._load = cache(load)
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> "Database":
+    def open(cls, spark: SparkSession, location: str, version: int | None = None) -> "Database":
         """Read a folder of `<table>.parquet` files or folders, or the output of a job, with declared schemas.
 
         A job's output holds only the tables that the job changed. The others come from where the job read them.
         """
-        store = Store(spark, location)
+        store = Store(spark, location, version)
         base = store.notes.get("base")
 
         def load(name: str) -> DataFrame:
             if name in store:
                 return store.read(name).select(TABLES[name].columns)
             if base:
-                return cls.open(spark, base)[name]
+                return cls.open(spark, base, store.notes.get("base_version"))[name]
             return spark.read.schema(ddl_of(name)).parquet(f"{store.root}/{name}.parquet")
 
-        return cls(spark, load, location)
+        return cls(spark, load, Origin(store.root, store.version))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Database":

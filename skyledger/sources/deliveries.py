@@ -1,13 +1,27 @@
-"""Delivered CSV files of unknown quality, and their form as rows of the `csv_records` feed."""
+"""Delivered CSV files of unknown quality, and their form as rows of the `csv_records` feed.
 
-from pyspark.sql import DataFrame, SparkSession
+A line ends with CRLF or LF. The first line is the header, whatever quotes it holds. A record ends at the first
+line end after an even number of its quotes, so a quote that never closes makes the rest of the file one record.
+"""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.functions import exprs, quoted
-from skyledger.functions.csv_text import ends_inside_quotes, quote_if_needed
+from skyledger.functions.csv_text import has_lone_quote, has_odd_quotes, quote_if_needed
+from skyledger.plans.frames import union_all
+from skyledger.plans.joins import lookup, sized
 from skyledger.plans.running import earlier, numbered, running
 from skyledger.plans.scratch import materialize
+from skyledger.plans.shipping import ship_library
 from skyledger.schema import CSV_TABLES, Table
 from skyledger.sources.csv_files import RECORDS_PER_FILE
 from skyledger.sources.database import Database
@@ -15,53 +29,112 @@ from skyledger.sources.store import Store
 
 CRLF = "\r\n"
 
-# No valid record spans this many lines. What an unclosed quote swallows is cut into pieces of this size.
-MAX_LINES_PER_RECORD = 1000
+# A record with more lines is bad for certain. Its `raw_text` has this many, and the few others that decide what
+# kind of fault it has. The rest are listed in `overflow_lines`, so that no row has to hold a whole file.
+LINES_IN_RAW_TEXT = 1000
+_MOST_FIELDS = max(len(table.fields) for table in CSV_TABLES)
 _LINES_PER_FILE = 2**32
 
-_TABLE_IN_PATH = quoted(rf"/({'|'.join(table.name for table in CSV_TABLES)})(/[^/]*)?\.csv\z")
+_TABLE_NAMES = "|".join(table.name for table in CSV_TABLES)
+_DELIVERY_PATH = quoted(rf"/(-?[0-9]{{1,9}})/({_TABLE_NAMES})/([^/]*)\.csv\z")
 
 
-def delivered_records(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV records at `location`: its `csv_records` feed, the files of a published export, or plain files."""
+@dataclass(frozen=True)
+class Layout:
+    """SQL for what a file's `path` tells. `table_name` is empty if it tells none, and `details` order the files."""
+
+    table_name: str
+    details: dict[str, str] = field(default_factory=dict)
+
+
+# A file, or its folder, is named after its table.
+BY_NAME = Layout(f"regexp_extract(path, {quoted(rf'/({_TABLE_NAMES})(/[^/]*)?\.csv\z')})")
+
+# <delivery_no>/<table>/<file_id>.csv
+BY_DELIVERY = Layout(
+    f"regexp_extract(path, {_DELIVERY_PATH}, 2)",
+    {
+        "delivery_no": f"try_cast(regexp_extract(path, {_DELIVERY_PATH}, 1) AS int)",
+        "file_id": f"try_cast(regexp_extract(path, {_DELIVERY_PATH}, 3) AS bigint)",
+    },
+)
+
+
+@dataclass(frozen=True)
+class Delivered:
+    """The `records`. For real files also the `files` that were read, and tables that account for all other text."""
+
+    records: DataFrame
+    files: DataFrame | None = None
+    left_out: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def delivered(spark: SparkSession, location: str) -> Delivered:
+    """What was delivered to `location`: its `csv_records` feed, the files of a published export, or plain files."""
     if filesystem.exists(spark, f"{location}/csv_records.parquet"):
-        return Database.open(spark, location).csv_records
+        return Delivered(Database.open(spark, location).csv_records)
     store = Store(spark, location)
     exported = [store.folder(table.name) for table in CSV_TABLES if table.name in store]
-    return read_records(spark, exported or [location])
+    return read_files(spark, exported or [location])
+
+
+def delivered_records(spark: SparkSession, location: str) -> DataFrame:
+    """The records of `delivered`."""
+    return delivered(spark, location).records
 
 
 def read_records(spark: SparkSession, paths: list[str], table: Table | None = None) -> DataFrame:
-    """Cut the `.csv` files under `paths` into records. Line ends may be LF or CRLF.
+    """The records of `read_files`. All files are meant for `table` if it is given."""
+    return read_files(spark, paths, Layout(quoted(table.name)) if table else BY_NAME).records
+
 
-    Each file is a delivery, numbered in the order of the paths. Unless `table` is given, a file is meant for
-    the table that it, or its folder, is named after.
+def read_files(spark: SparkSession, paths: list[str], layout: Layout = BY_NAME) -> Delivered:
+    """Cut the `.csv` files under `paths` into records. Each file is numbered as a `delivery_id` of its own.
 
-    Spark's own reader needs one task per file once fields may hold line breaks. Here files are split at any
-    line, and a running count finds the lines that continue a quoted field.
+    Files of another kind, or for no known table, are listed in `skipped_files`. Spark's own reader needs one
+    task per file once fields may hold line breaks. Here files are split at any line, and a running count of
+    quotes finds the lines that continue a record.
     """
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
-        "_metadata.file_path AS path",
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    table_name = f"if(endswith(path, '.csv'), {layout.table_name}, '')"
+    lines = text.selectExpr(
+        _plain_path("_metadata.file_path"),
+        "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS read_order",
         "value AS text",
-        f"{ends_inside_quotes('value')} AS opens",
-        f"{ends_inside_quotes('value', starts_inside=True)} AS stays_open",
     )
-    lines = materialize(lines)
-    files = numbered(lines.select("path").distinct(), "delivery_id", ["path"])
-    table_name = quoted(table.name) if table else f"regexp_extract(path, {_TABLE_IN_PATH})"
-    return (
-        _join_continued_lines(lines)
-        .join(files.selectExpr("*", f"{table_name} AS table_name"), "path")
-        .selectExpr(
-            f"delivery_id * {_LINES_PER_FILE} + line AS record_id",
-            "delivery_id",
-            "table_name",
-            "int(line_no) AS line_no",
-            r"regexp_replace(text, '\\r\\z', '') AS raw_text",
-        )
+    lines = materialize(lines.where(f"{table_name} <> ''").withColumn("read_order", F.monotonically_increasing_id()))
+
+    # Spark drops a byte order mark of three bytes. The listing adds the files that have no lines.
+    ends = exprs(
+        "min(struct(block, read_order)) AS first_line",
+        "max(struct(block, read_order)) AS last_line",
+        "max(file_size) - sum(octet_length(text) + 1) IN (0, 3) AS has_last_line_end",
+    )
+    names = text.inputFiles()
+    listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})).selectExpr(_plain_path("name"))
+    found = listing.join(lines.groupBy("path").agg(*ends), "path", "full").selectExpr(
+        "*", f"{table_name} AS table_name", *(f"{value} AS {name}" for name, value in layout.details.items())
     )
+    found = materialize(numbered(found, "delivery_id", [*layout.details, "path"]))
+    files = found.where("table_name <> ''")
+
+    placed = _placed_lines(lookup(lines, sized(files, len(names), max_rows=100_000), "path", how="inner"))
+    left_out = {
+        "skipped_files": found.where("table_name = ''").select("path"),
+        "overflow_lines": placed.where("NOT in_raw_text").drop("is_record", "in_raw_text"),
+    }
+    return Delivered(_records(placed, files), files.select("delivery_id", "table_name", "path", *layout.details), left_out)
+
+
+def lay_out_files(csv_files: DataFrame, folder: str) -> None:
+    """Write each `content` of the `csv_files` feed, unchanged, as a file in the layout `BY_DELIVERY`.
+
+    Spark's text writer would add a line end, so the tasks write the files themselves. A retry writes them again.
+    """
+    ship_library(csv_files.sparkSession)
+    filesystem.create_text(csv_files.sparkSession, f"{folder}/_started", "")
+    csv_files.foreachPartition(partial(_write_contents, filesystem.absolute(csv_files.sparkSession, folder)))
 
 
 def write_deliveries(records: DataFrame, table: Table, folder: str) -> None:
@@ -83,33 +156,64 @@ def write_deliveries(records: DataFrame, table: Table, folder: str) -> None:
     in_order.drop("line_no").write.partitionBy(file).text(folder, lineSep=CRLF)
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, with its first `line`, its number `line_no`, and its `text`.
+def _plain_path(uri: str) -> str:
+    """Spark spells a local file with one slash or with three."""
+    return f"regexp_replace({uri}, '^file:/+', 'file:/') AS path"
 
-    A line that would end the same whether it starts inside quotes or not settles the state. Any other line
-    keeps or flips it. So a line's starting state follows from the last settling line and the flips since.
-    """
-    starts_record = "pmod(coalesce(settled, 0) + flips, 2) = 0"
-    placed = running(
-        lines,
-        ["path"],
+
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """Each `line` of a file with the number `line_no` of its record, and without the end of that record."""
+    place = "struct(block, read_order)"
+    marked = lines.selectExpr(
+        "delivery_id",
+        "table_name",
+        "block",
+        "read_order",
+        "text",
+        f"{place} <> first_line AND {has_odd_quotes('text')} AS flips",
+        f"{place} = last_line AS is_last",
+        "has_last_line_end OR NOT is_last AS has_line_end",
+    )
+    starts, ends = "flipped % 2 = 0", "((flipped + int(flips)) % 2 = 0 OR is_last)"
+    leaves_field = has_lone_quote("text")
+    counted = running(
+        marked,
+        ["delivery_id"],
         ["block", "read_order"],
-        {"line": earlier.count(), "flips": earlier.count("opens AND NOT stays_open")},
-        {"settled": earlier.nearest("if(opens = stays_open, int(opens) + flips, NULL)")},
-        {"started": earlier.count(starts_record), "last_start": earlier.nearest(f"if({starts_record}, line, NULL)")},
+        {"line": earlier.count(), "flipped": earlier.count("flips"), "exits": earlier.count(leaves_field)},
+        {"started": earlier.count(starts), "start": earlier.nearest(f"if({starts}, struct(line, exits), NULL)")},
         rescan=True,
-    ).selectExpr(
-        "path",
+    )
+    is_telling = f"line - start.line < {LINES_IN_RAW_TEXT} OR {leaves_field} AND exits - start.exits <= {_MOST_FIELDS}"
+    placed = counted.selectExpr(
+        "delivery_id",
+        "table_name",
+        f"int(started + int({starts})) AS line_no",
         "line",
-        "text",
-        f"started + int({starts_record}) AS line_no",
-        f"if({starts_record}, if(opens, 0, NULL), (line - last_start) div {MAX_LINES_PER_RECORD}) AS piece",
+        f"if({ends} AND has_line_end AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS text",
+        f"{starts} AND {ends} AS is_record",
+        f"{starts} OR {ends} OR {is_telling} AS in_raw_text",
     )
-    placed = materialize(placed)
-    joined = (
-        placed.where("piece IS NOT NULL")
-        .groupBy("path", "line_no", "piece")
-        .agg(*exprs("min(line) AS line", "sort_array(collect_list(struct(line, text))).text AS texts"))
-        .withColumn("text", F.array_join("texts", "\n"))
+    return materialize(placed)
+
+
+def _records(placed: DataFrame, files: DataFrame) -> DataFrame:
+    """Only records of several lines are shuffled. An empty file gets an empty header, so that it has a verdict."""
+    whole_text = "concat_ws('\\n', sort_array(collect_list(struct(line, text))).text) AS text"
+    continued = placed.where("in_raw_text AND NOT is_record").groupBy("delivery_id", "table_name", "line_no")
+    headers = files.where("first_line IS NULL").selectExpr(
+        "delivery_id", "table_name", "1 AS line_no", "0L AS line", "'' AS text"
+    )
+    records = union_all([placed.where("is_record"), continued.agg(*exprs("min(line) AS line", whole_text)), headers])
+    return records.selectExpr(
+        f"delivery_id * {_LINES_PER_FILE} + line AS record_id", "delivery_id", "table_name", "line_no", "text AS raw_text"
     )
-    return placed.where("piece IS NULL").unionByName(joined.drop("texts"))
+
+
+def _write_contents(folder: str, files: Iterator[Row]) -> None:
+    storage, root = FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
+    for file in files:
+        name = re.sub(r"\A_|\W", lambda found: f"%{ord(found[0]):02X}", file.table_name[:30], flags=re.ASCII)
+        storage.create_dir(parent := f"{root}/{file.delivery_no}/{name or '%'}")
+        with storage.open_output_stream(f"{parent}/{file.file_id}.csv") as stream:
+            stream.write(file.content.encode())

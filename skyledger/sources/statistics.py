@@ -12,9 +12,11 @@ STATISTICS = "table_statistics"
 
 
 def publish_with_statistics(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Publish the tables, and then `table_statistics` with the `table_name` and `row_count` of each."""
+    """Publish the tables together with `table_statistics`, which has the `table_name` and `row_count` of each."""
     counters = {name: Observation() for name in tables}
-    store.publish(**{name: rows.observe(counters[name], F.expr("count(*) AS n")) for name, rows in tables.items()})
-    counts = ", ".join(f"({quoted(name)}, {counter.get['n']}L)" for name, counter in counters.items())
-    with store.new_version(keep=True) as version:
+    with store.new_version() as version:
+        for name, rows in tables.items():
+            version.write(name, rows.observe(counters[name], F.expr("count(*) AS n")))
+        version.flush()
+        counts = ", ".join(f"({quoted(name)}, {counter.get['n']}L)" for name, counter in counters.items())
         version.write(STATISTICS, store.spark.sql(f"VALUES {counts} AS counts(table_name, row_count)").coalesce(1))

@@ -13,8 +13,9 @@ place. Nothing is ever deleted here. One writer per output folder is assumed.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,19 @@ from skyledger.plans.concurrency import run_together
 from skyledger.plans.frames import empty_frame
 from skyledger.plans.scratch import new_output_folder
 
-# A table that has grown by this many additions has them rewritten as one, to keep reads quick.
-MAX_ADDITIONS = 32
+# A new addition is rewritten together with this many others of its own level, into one of the next level. So a
+# table has few folders, and each row is rewritten only a logarithmic number of times.
+MAX_ADDITIONS = 15
+
+# Parquet can skip no less than a page, so sorted tables get short ones.
+_SORTED_OPTIONS = {"parquet.page.row.count.limit": "2000"}
+
+
+class Origin(NamedTuple):
+    """A database as a job read it. The version of a plain folder of tables is 0."""
+
+    location: str
+    version: int
 
 
 @dataclass(frozen=True)
@@ -37,16 +49,21 @@ class _Listing:
     whole: Sequence[str] = ()
     additions: Sequence[str] = ()
     key: Sequence[str] = ()
+    levels: Sequence[int] = ()
+    sorted_by: str | None = None
 
 
 class Store:
-    """The newest published version of an output folder. Without `root`, a new folder in the shared one."""
+    """A published `version` of an output folder, by default the newest. Without `root`, a new folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_output_folder(spark)
-        newest = filesystem.last_match(spark, f"{self.root}/_versions/*.json") if root else None
-        state = json.loads(filesystem.read_text(spark, newest)) if newest else {}
+        number = "*" if version is None else f"{version:08d}"
+        found = filesystem.last_match(spark, f"{self.root}/_versions/{number}.json") if root else None
+        if version and not found:
+            raise FileNotFoundError(f"{self.root} has no version {version}.")
+        state = json.loads(filesystem.read_text(spark, found)) if found else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self.listings = {name: _Listing(**listing) for name, listing in state.get("tables", {}).items()}
@@ -55,8 +72,11 @@ class Store:
         return name in self.listings
 
     def folder(self, name: str) -> str:
-        """The folder of a table that was written whole, for readers other than this library."""
-        return f"{self.root}/{self.listings[name].whole[0]}"
+        """The folder of a table that was written whole and not added to, for readers other than this library."""
+        listing = self.listings[name]
+        if listing.additions or not listing.whole:
+            raise ValueError(f"No single folder holds all of {name}. Use read(), and write a copy if you need one.")
+        return f"{self.root}/{listing.whole[0]}"
 
     def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows of a table. `narrow` picks rows by key before any merging, which spares a shuffle."""
@@ -69,34 +89,36 @@ class Store:
         kept = whole.join(changes, list(listing.key), "left_anti")
         return kept.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version")).selectExpr(*whole.columns)
 
-    def additions(self, name: str) -> DataFrame:
-        """What was added to a table since it was written whole; for a merged table, the last word on each key."""
+    def additions(self, name: str, first: int = 0) -> DataFrame:
+        """What was added to a table, from its `first` addition on; for a merged table, the last word on each key."""
         listing = self.listings[name]
+        folders = listing.additions[first:]
         if not listing.key:
-            return self._scan(listing.ddl, listing.additions)
-        changes = self._scan(f"{listing.ddl}, _deleted boolean, _version bigint", listing.additions)
-        return changes if len(listing.additions) == 1 else _last_per_key(changes, listing.key)
+            return self._scan(listing.ddl, folders)
+        changes = self._scan(f"{listing.ddl}, _deleted boolean, _version bigint", folders)
+        return changes if len(folders) == 1 else _last_per_key(changes, listing.key)
 
     @contextmanager
-    def new_version(self, *, keep: bool = False, base: str | None = None) -> Iterator["Version"]:
+    def new_version(self, *, keep: bool = False, base: Origin | None = None) -> Iterator["Version"]:
         """Gather writes, run them together, and publish them.
 
         With `keep`, the other tables and the notes stay. `base` is the database that supplies the tables
-        which this folder doesn't hold.
+        which this folder doesn't hold, in the version that was read, whatever is published there later.
         """
         version = Version(self, dict(self.listings), dict(self.notes)) if keep else Version(self, {}, {})
         if base:
-            version.notes["base"] = filesystem.absolute(self.spark, base)
+            version.notes["base"] = filesystem.absolute(self.spark, base.location)
+            version.notes["base_version"] = base.version
             if version.notes["base"] == filesystem.absolute(self.spark, self.root):
                 raise ValueError("A job's output must differ from its source.")
         yield version
-        run_together(self.spark, version.writes)
+        version.flush()
         tables = {name: asdict(listing) for name, listing in version.listings.items()}
         state = json.dumps({"version": version.number, "notes": version.notes, "tables": tables}, indent=1)
         filesystem.create_text(self.spark, f"{self.root}/_versions/{version.number:08d}.json", state)
         self.version, self.notes, self.listings = version.number, version.notes, version.listings
 
-    def publish(self, *, base: str | None = None, **tables: DataFrame) -> "Store":
+    def publish(self, *, base: Origin | None = None, **tables: DataFrame) -> "Store":
         """Replace the contents with `tables`."""
         with self.new_version(base=base) as version:
             for name, rows in tables.items():
@@ -120,18 +142,34 @@ class Version:
         self.writes: list[Callable[[], None]] = []
         self._folder = f"{self.number:08d}-{uuid4().hex[:8]}"
 
+    def flush(self) -> Store:
+        """Run the writes gathered so far without publishing them, and return a view that reads them."""
+        writes, self.writes = self.writes, []
+        run_together(self.store.spark, writes)
+        draft = copy(self.store)
+        draft.listings = dict(self.listings)
+        return draft
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write a whole Parquet table."""
         folder = self._schedule(name, lambda path: rows.write.parquet(path, partitionBy=partition_by))
-        self.listings[name] = _Listing(", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes), [folder])
+        self.listings[name] = _Listing(_ddl_of(rows), [folder])
+
+    def write_sorted(self, name: str, rows: DataFrame, column: str, *tie_breakers: str) -> None:
+        """Write a whole table, and later its additions, in the order of `column`, so that lookups skip the rest.
+
+        The `tie_breakers` let several tasks share a hot key.
+        """
+        folder = self._schedule(name, _sorted_writer(rows.repartitionByRange(column, *tie_breakers), column))
+        self.listings[name] = _Listing(_ddl_of(rows), [folder], sorted_by=column)
 
     def write_files(self, name: str, write: Callable[[str], None]) -> None:
         """Let `write` fill a folder in a format of its own."""
         self.listings[name] = _Listing("", [self._schedule(name, write)])
 
-    def declare(self, name: str, ddl: str) -> None:
+    def declare(self, name: str, ddl: str, sorted_by: str | None = None) -> None:
         """Start a table without rows."""
-        self.listings[name] = _Listing(ddl)
+        self.listings[name] = _Listing(ddl, sorted_by=sorted_by)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -145,12 +183,16 @@ class Version:
 
     def _add(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         listing = self.listings[name]
-        additions = listing.additions
-        if len(additions) >= MAX_ADDITIONS:
-            rows, additions = rows.unionByName(self.store.additions(name)), ()
+        kept, level = len(listing.additions), 0
+        levels = list(listing.levels) or [0] * kept
+        while levels[:kept].count(level) >= MAX_ADDITIONS:
+            kept, level = levels.index(level), level + 1
+        if level:
+            rows = rows.unionByName(self.store.additions(name, kept))
             rows = _last_per_key(rows, key) if key else rows
-        folder = self._schedule(name, rows.write.parquet)
-        self.listings[name] = replace(listing, additions=[*additions, folder], key=key)
+        folder = self._schedule(name, _sorted_writer(rows, listing.sorted_by))
+        additions, levels = [*listing.additions[:kept], folder], [*levels[:kept], level]
+        self.listings[name] = replace(listing, additions=additions, key=key, levels=levels)
 
     def _schedule(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{self._folder}/{name}"
@@ -158,6 +200,14 @@ class Version:
         return folder
 
 
+def _ddl_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
+def _sorted_writer(rows: DataFrame, column: str | None) -> Callable[[str], None]:
+    return (rows.sortWithinPartitions(column).write.options(**_SORTED_OPTIONS) if column else rows.write).parquet
+
+
 def _last_per_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     last = F.expr(f"max_by(struct({', '.join(changes.columns)}), _version) AS last")
     return changes.groupBy(*key).agg(last).select("last.*")

@@ -9,7 +9,8 @@ from skyledger.functions import exprs
 from skyledger.functions.times import hour_start, interval, seconds_between, slot_of
 from skyledger.operators.requests import requests_of
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup, named_in
+from skyledger.plans.joins import lookup
+from skyledger.plans.pruning import Keys
 from skyledger.plans.running import earlier, running
 from skyledger.sources.store import Version
 from skyledger.streaming.base import TableStream
@@ -74,13 +75,14 @@ class SessionStream(TableStream):
 
     def create_tables(self, version: Version) -> None:
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        version.declare("sessions", f"passenger_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, {counts}")
-        version.declare("seen_requests", "request_seq bigint")
+        columns = f"passenger_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, {counts}"
+        version.declare("sessions", columns, sorted_by="passenger_id")
+        version.declare("seen_requests", "request_seq bigint", sorted_by="request_seq")
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
         placed = batch.where("passenger_id IS NOT NULL AND requested_at IS NOT NULL")
         requests = placed.select("request_seq", "passenger_id", "requested_at", "kind").distinct()
-        return self.unseen(requests, self.store.read("seen_requests"))
+        return self.unseen(requests, "seen_requests")
 
     def apply(self, rows: DataFrame, version: Version) -> None:
         # Requests in one slot as long as the gap always share a session, so they are summed up first.
@@ -88,7 +90,7 @@ class SessionStream(TableStream):
             *exprs("min(requested_at) AS started_at", "max(requested_at) AS ended_at"),
             *exprs(*(f"{count} AS {name}" for name, count in self._COUNTS.items())),
         )
-        sessions = self.store.read("sessions", lambda table: named_in(table, "passenger_id", rows, "passenger_id"))
+        sessions = self.stored("sessions", Keys(rows, "passenger_id"))
         own_start = f"if(started_at <= covered_until + {interval(SESSION_GAP)}, NULL, started_at)"
         pieces = running(
             union_all([sessions, new_pieces]),
@@ -125,9 +127,9 @@ class ConversionStream(TableStream):
     feed, sequence = "app_requests", "request_seq"
 
     def create_tables(self, version: Version) -> None:
-        version.declare(
-            "requests", "request_seq bigint, kind string, passenger_id bigint, requested_at timestamp_ntz, slot bigint"
-        )
+        columns = "request_seq bigint, kind string, passenger_id bigint, requested_at timestamp_ntz, slot bigint"
+        version.declare("requests", columns, sorted_by="slot")
+        version.declare("seen_requests", "request_seq bigint", sorted_by="request_seq")
         version.declare(
             "conversions", "request_seq bigint, passenger_id bigint, search_seq bigint, wait_seconds bigint"
         )
@@ -135,11 +137,11 @@ class ConversionStream(TableStream):
     def new_rows(self, batch: DataFrame) -> DataFrame:
         slot = f"{slot_of('requested_at', CONVERSION_WINDOW)} AS slot"
         requests = requests_of(batch, ["search", "book"], "kind", "passenger_id", "requested_at", slot)
-        return self.unseen(requests, self.store.read("requests"))
+        return self.unseen(requests, "seen_requests")
 
     def apply(self, rows: DataFrame, version: Version) -> None:
         around = rows.selectExpr("passenger_id", "explode(sequence(slot - 1, slot + 1)) AS slot").distinct()
-        nearby = lookup(self.store.read("requests"), around, "passenger_id", "slot", how="left_semi")
+        nearby = lookup(self.stored("requests", Keys(around, "slot")), around, "passenger_id", "slot", how="left_semi")
         timeline = union_all([rows.selectExpr("*", "true AS is_new"), nearby]).selectExpr("*", "kind = 'book' AS books")
         search = "if(books OR passenger_id IS NULL, NULL, struct(request_seq, requested_at, is_new))"
         in_window = f"requested_at <= last_search.requested_at + {interval(CONVERSION_WINDOW)}"
@@ -161,6 +163,7 @@ class ConversionStream(TableStream):
         )
         version.merge("conversions", conversions, key=["request_seq"])
         version.append("requests", rows)
+        version.append("seen_requests", rows.select("request_seq"))
 
     def result(self) -> DataFrame:
         return self.store.read("conversions")

@@ -3,11 +3,11 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import filesystem
 from skyledger.plans.frames import in_session
+from skyledger.plans.pruning import Keys
 from skyledger.plans.scratch import materialize, scratch_scope
 from skyledger.schema import FEEDS
 from skyledger.sources.database import Database
@@ -15,10 +15,15 @@ from skyledger.sources.store import Store, Version
 
 
 class TableStream(ABC):
-    """A stream over one feed, whose state and results are the tables of an output folder."""
+    """A stream over one feed, whose state and results are the tables of an output folder.
+
+    Whatever a micro-batch looks up is kept in the order of its key, so a batch reads about as much as it touches.
+    An `ordered` stream stops at a new row whose sequence number is below one that it has already decided.
+    """
 
     feed: str
     sequence: str
+    ordered = False
 
     def __init__(self, db: Database, output: str | None = None):
         self.db = db
@@ -47,7 +52,7 @@ class TableStream(ABC):
     def start(self, inbox: str, *, until_drained: bool = False, files_per_batch: int | None = None) -> StreamingQuery:
         """Follow the Parquet files that arrive under `inbox`, resuming where the output folder left off."""
         if not self.store.version:
-            with self.store.new_version(base=self.db.location) as version:
+            with self.store.new_version(base=self.db.origin) as version:
                 self.create_tables(version)
         reader = self.db.spark.readStream.schema(FEEDS[self.feed]).option("recursiveFileLookup", True)
         if files_per_batch:
@@ -76,10 +81,15 @@ class TableStream(ABC):
                 self.start(inbox, until_drained=True).awaitTermination()
         return self.result()
 
-    def unseen(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
-        """The rows whose sequence number is not in `seen`. Files that are older than all of them are skipped."""
-        oldest = rows.selectExpr(f"min({self.sequence})").scalar()
-        return rows.join(seen.where(F.col(self.sequence) >= oldest), self.sequence, "left_anti")
+    def stored(self, name: str, keys: Keys) -> DataFrame:
+        """The current rows of one of the stream's sorted tables that have one of the keys."""
+        return self.store.read(name, lambda rows: keys.pick(rows, self.store.listings[name].sorted_by))
+
+    def unseen(self, rows: DataFrame, seen: str) -> DataFrame:
+        """The rows whose sequence number is not in the table `seen`."""
+        if not self.store.listings[seen].additions:
+            return rows
+        return rows.join(self.stored(seen, Keys(rows, self.sequence)), self.sequence, "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the effects of one micro-batch, unless that has been done already."""
@@ -94,4 +104,15 @@ class TableStream(ABC):
             if batch_id > published:
                 with self.store.new_version(keep=True) as version:
                     version.notes["batch_id"] = batch_id
+                    if self.ordered:
+                        self._advance(rows, version)
                     self.apply(rows, version)
+
+    def _advance(self, rows: DataFrame, version: Version) -> None:
+        lowest, highest = rows.selectExpr(f"min({self.sequence})", f"max({self.sequence})").first()
+        if lowest is None:
+            return
+        decided = version.notes.get("highest_sequence", lowest)
+        if lowest < decided:
+            raise RuntimeError(f"{self.sequence} {lowest} arrived out of order, after {decided} was decided.")
+        version.notes["highest_sequence"] = highest

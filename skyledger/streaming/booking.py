@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
-from skyledger.operators.booking import RESERVATION, check_bookings, issued_tickets, reserve_seats
-from skyledger.operators.flights import availability, flight_occupancy
+from skyledger.operators.booking import RESERVATION, issued_tickets, reserve_seats
+from skyledger.operators.flights import availability, flight_occupancy, only_known
 from skyledger.operators.ids import read_largest_id
 from skyledger.operators.requests import requests_of
-from skyledger.plans.joins import lookup, named_in
+from skyledger.plans.joins import lookup
+from skyledger.plans.pruning import Keys
 from skyledger.plans.running import numbered
 from skyledger.plans.scratch import materialize
 from skyledger.sources.database import Database
@@ -17,26 +18,34 @@ from skyledger.streaming.base import TableStream
 
 
 class ReservationStream(TableStream):
-    """Decides each reservation against everything sold so far. Keeps `tickets` and `decisions`."""
+    """Decides each reservation against everything sold so far. Keeps `tickets`, `occupancy` and `decisions`."""
 
-    feed, sequence = "app_requests", "request_seq"
+    feed, sequence, ordered = "app_requests", "request_seq", True
 
     def create_tables(self, version: Version) -> None:
-        version.write("tickets", self.db.tickets)
+        version.write_sorted("tickets", self.db.tickets, "flight_id", "id")
+        version.write_sorted("occupancy", flight_occupancy(self.db), "flight_id")
+        version.write_sorted("known_passengers", self.db.passengers.select("id"), "id")
         version.declare(
             "decisions",
             "request_seq bigint, flight_id bigint, seat_number string, status string, ticket_id bigint, fault string",
+            sorted_by="request_seq",
         )
         version.notes["last_ticket_id"] = read_largest_id(self.db.tickets)
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
-        return self.unseen(requests_of(batch, "reserve", *RESERVATION), self.store.read("decisions"))
+        return self.unseen(requests_of(batch, "reserve", *RESERVATION), "decisions")
 
     def apply(self, rows: DataFrame, version: Version) -> None:
-        sold = named_in(self.store.read("tickets"), "flight_id", rows, "flight_id")
-        db = _asked_about(self.db, rows).replace(tickets=sold)
-        decisions = materialize(reserve_seats(db, rows, after=F.lit(version.notes["last_ticket_id"])))
+        flights, passengers = Keys(rows, "flight_id"), self.stored("known_passengers", Keys(rows, "passenger_id"))
+        db = Database.of(self.db.spark, tickets=self.stored("tickets", flights), passengers=passengers)
+        occupancy, after = self.stored("occupancy", flights), F.lit(version.notes["last_ticket_id"])
+        decisions = materialize(reserve_seats(db, rows, after, occupancy))
         issued = issued_tickets(decisions, "ticket_price")
+        fuller = occupancy.join(issued.groupBy("flight_id").count(), "flight_id").selectExpr(
+            "flight_id", "occupied_seats + count AS occupied_seats", "capacity"
+        )
+        version.merge("occupancy", fuller, key=["flight_id"])
         version.append("decisions", decisions.drop("passenger_id", "price", "ticket_price"))
         version.append("tickets", issued)
         version.notes["last_ticket_id"] += issued.count()
@@ -48,25 +57,23 @@ class ReservationStream(TableStream):
 class AvailabilityStream(TableStream):
     """Counts web bookings into each flight's `availability`, and notes the booking that filled the flight."""
 
-    feed, sequence = "app_requests", "request_seq"
+    feed, sequence, ordered = "app_requests", "request_seq", True
     _LABEL = f"{availability('tickets_sold', 'capacity')} AS availability"
 
     def create_tables(self, version: Version) -> None:
         flights = flight_occupancy(self.db).where("capacity IS NOT NULL")
         counts = ("0L AS new_bookings", "occupied_seats AS tickets_sold")
-        version.write(
-            "availability",
-            flights.selectExpr("flight_id", "capacity", *counts, self._LABEL, "bigint(NULL) AS filled_by"),
-        )
-        version.declare("bookings", "request_seq bigint, flight_id bigint, passenger_id bigint")
+        table = flights.selectExpr("flight_id", "capacity", *counts, self._LABEL, "bigint(NULL) AS filled_by")
+        version.write_sorted("availability", table, "flight_id")
+        version.write_sorted("known_passengers", self.db.passengers.select("id"), "id")
+        version.declare("bookings", "request_seq bigint, flight_id bigint, passenger_id bigint", "request_seq")
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
-        return self.unseen(requests_of(batch, "book", "flight_id", "passenger_id"), self.store.read("bookings"))
+        return self.unseen(requests_of(batch, "book", "flight_id", "passenger_id"), "bookings")
 
     def apply(self, rows: DataFrame, version: Version) -> None:
-        sales = check_bookings(_asked_about(self.db, rows), rows).where("status = 'BOOKED'")
-        current = self.store.read("availability", lambda table: named_in(table, "flight_id", rows, "flight_id"))
-        sales = lookup(sales, current, "flight_id", how="inner")
+        sales = only_known(rows, passenger_id=self.stored("known_passengers", Keys(rows, "passenger_id")))
+        sales = lookup(sales, self.stored("availability", Keys(rows, "flight_id")), "flight_id", how="inner")
         totals = exprs(
             "max(new_bookings) + count(*) AS new_bookings",
             "max(tickets_sold) + count(*) AS tickets_sold",
@@ -78,11 +85,3 @@ class AvailabilityStream(TableStream):
 
     def result(self) -> DataFrame:
         return self.store.read("availability")
-
-
-def _asked_about(db: Database, requests: DataFrame) -> Database:
-    """Only the flights and passengers that a batch names, so that a small batch shuffles no stored table."""
-    return db.replace(
-        flights=named_in(db.flights, "id", requests, "flight_id"),
-        passengers=named_in(db.passengers, "id", requests, "passenger_id"),
-    )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
 from skyledger.operators.audit import audit_changes
-from skyledger.operators.changes import changes_to, decide_changes, last_states, row_images
+from skyledger.operators.changes import changes_to, decide_changes, last_states, referenced_ids, row_images
 from skyledger.operators.ids import read_largest_id
-from skyledger.plans.joins import named_in
+from skyledger.plans.pruning import Keys
 from skyledger.plans.scratch import materialize
 from skyledger.schema import AIRPORTS, TICKETS, Table
+from skyledger.sources.database import Database
 from skyledger.sources.store import Version
 from skyledger.streaming.base import TableStream
 
@@ -17,22 +18,24 @@ from skyledger.streaming.base import TableStream
 class ChangeStream(TableStream):
     """Keeps one table current, and the status of every change in `decisions`. Other tables stay as stored."""
 
-    feed, sequence = "row_changes", "change_seq"
+    feed, sequence, ordered = "row_changes", "change_seq", True
     table: Table
 
     def create_tables(self, version: Version) -> None:
-        version.write(self.table.name, self.db[self.table.name])
-        version.declare("decisions", "change_seq bigint, id bigint, status string, fault string")
+        version.write_sorted(self.table.name, self.db[self.table.name], "id")
+        for key in self.table.foreign_keys:
+            version.write_sorted(f"known_{key.parent}", self.db[key.parent].select("id"), "id")
+        version.write_sorted("referenced_ids", referenced_ids(self.db, self.table).distinct(), "id")
+        version.declare("decisions", "change_seq bigint, id bigint, status string, fault string", "change_seq")
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
-        return self.unseen(changes_to(batch, self.table), self.store.read("decisions"))
+        return self.unseen(changes_to(batch, self.table), "decisions")
 
     def apply(self, rows: DataFrame, version: Version) -> None:
-        name = self.table.name
-        parents = {key.parent: named_in(self.db[key.parent], "id", rows, key.name) for key in self.table.foreign_keys}
-        current = self.store.read(name, lambda table: named_in(table, "id", rows, "id"))
-        db = self.db.replace(**parents, **{name: current})
-        self.record(materialize(decide_changes(db, self.table, rows)), version)
+        table, ids = self.table, Keys(rows, "id")
+        parents = {key.parent: self.stored(f"known_{key.parent}", Keys(rows, key.name)) for key in table.foreign_keys}
+        db = Database.of(self.db.spark, **parents, **{table.name: self.stored(table.name, ids)})
+        self.record(materialize(decide_changes(db, table, rows, self.stored("referenced_ids", ids))), version)
 
     def record(self, decided: DataFrame, version: Version) -> None:
         """Write the effects of decided changes."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.records import inspect_records, records_for, typed_columns
-from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup, named_in
+from skyledger.plans.joins import lookup
+from skyledger.plans.pruning import Keys
 from skyledger.schema import TICKETS
 from skyledger.sources.store import Version
 from skyledger.streaming.base import TableStream
@@ -19,28 +19,29 @@ class TicketCsvStream(TableStream):
     Foreign keys are not checked, since their parents may be delivered later.
     """
 
-    feed, sequence = "csv_records", "record_id"
+    feed, sequence, ordered = "csv_records", "record_id", True
 
     def create_tables(self, version: Version) -> None:
-        version.declare("tickets", f"{TICKETS.ddl}, record_id bigint")
+        version.declare("tickets", f"{TICKETS.ddl}, record_id bigint", sorted_by="id")
+        version.declare("seen_records", "record_id bigint", sorted_by="record_id")
         version.declare(
             "quarantine",
             "record_id bigint, delivery_id bigint, line_no int, raw_text string, status string, reason string",
         )
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
-        seen = union_all(self.store.read(name).select("record_id") for name in ("tickets", "quarantine"))
-        inspected = inspect_records(self.unseen(records_for(batch, [TICKETS]).distinct(), seen), [TICKETS])
+        inspected = inspect_records(self.unseen(records_for(batch, [TICKETS]).distinct(), "seen_records"), [TICKETS])
         return inspected.selectExpr(*_ORIGIN, "status", "reason", *typed_columns(TICKETS))
 
     def apply(self, rows: DataFrame, version: Version) -> None:
         good = rows.where("status IS NULL")
-        loaded = named_in(self.store.read("tickets"), "id", good, "id")
+        loaded = self.stored("tickets", Keys(good, "id"))
         firsts = good.groupBy("id").agg(F.expr("min(record_id) AS first_record")).join(loaded, "id", "left_anti")
         judged, kept = lookup(rows, firsts, "id"), "record_id <=> first_record"
         refusal = ("coalesce(status, 'DUPLICATE') AS status", "coalesce(reason, 'id: primary_key') AS reason")
         version.append("tickets", judged.where(kept).selectExpr(*TICKETS.columns, "record_id"))
         version.append("quarantine", judged.where(f"NOT {kept}").selectExpr(*_ORIGIN, *refusal))
+        version.append("seen_records", rows.select("record_id"))
 
     def result(self) -> DataFrame:
         return self.store.read("tickets")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from skyledger.schema import CSV_TABLES, TABLES, Field
+from skyledger.schema import CSV_TABLES, NEW_ROW_IDS, TABLES, Field
 
 UNKNOWN_ID = 999_999
 NAMES = ("Alpha", "alpha", "Alpha ", "B\u00e9", "Be\u0301", 'Say "hi"', "A, B", "", "NULL", "a\\b", "a\r\nb", "𠮷")
@@ -43,7 +43,7 @@ ODD_IMAGES = ("", "null", "[1]", "{broken", '{"id": "3"}', '{"id": 3.5}', '{"nam
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """The rows of all nine tables and three feeds."""
+    """The rows of all tables and feeds."""
     return _Maker(seed).tables
 
 
@@ -60,6 +60,8 @@ class _Maker:
         self.tables["csv_records"] = self._csv_records()
         for rows in self.tables.values():
             self.random.shuffle(rows)
+        self.tables["csv_files"] = self._csv_files()
+        self.tables["new_rows"] = self._new_rows()
 
     def _new_ids(self, count: int) -> list[int]:
         ids = sorted(self.random.sample(range(1, 2 * count), count))
@@ -191,7 +193,42 @@ class _Maker:
                 records += [(delivery, table.name, number, line) for number, line in enumerate(lines, 1)]
         return [(record_id, *record) for record_id, record in zip(self._new_ids(len(records)), records)]
 
-    def _csv_field(self, field: Field, delivery: int, number: int, flawed: bool) -> str:
+    def _csv_files(self) -> list[tuple]:
+        """Two files per table and delivery. The last two deliveries send the ids of the two before them again."""
+        files = [(1, "discounts", "id\n1,1,5\n"), (1, "../_x", "id\n"), (1, "planes", ""), (7, "tickets", 'i"d')]
+        files += [(7, "airlines", "id\n70001,a\r"), (8, "baggage", "id\n70001,,1\r"), (8, "airlines", "id\n7,a\n\n")]
+        for delivery, id_block in enumerate((100, 101, 102, 101, 102), 1):
+            for table in CSV_TABLES:
+                for numbers in (range(4), range(4, 8)):
+                    flawed, end = delivery in (2, 3) and self.random.random() < 0.3, self.random.choice(("\n", "\r\n"))
+                    rows = [[self._csv_field(field, id_block, n, flawed, 100) for field in table.csv_fields] for n in numbers]
+                    lines = [self._pick(("id", '\ufeff"id')), *map(",".join, rows)]
+                    files.append((delivery, table.name, end.join(lines) + self._pick(("", end))))
+        self.random.shuffle(files)
+        return [(file_id, *file) for file_id, file in zip(self._new_ids(len(files)), files)]
+
+    def _new_rows(self) -> list[dict]:
+        """Small batches whose ids and foreign keys lie just above the stored ones, where new ids are given out."""
+
+        def near_the_top(table: str, reach: int) -> int:
+            return self.ids[table][-1] + self.random.randrange(reach)
+
+        rows = [{"batch_no": 1, "target_table": "crews"}]
+        rows += [{"batch_no": 9, "target_table": "airlines", "name": "", "airline_id": key} for key in (2**63 - 1, None)]
+        for batch_no in range(1, 7):
+            for name, table in [*TABLES.items()] * 3:
+                row = dict(zip(table.columns, self._row(name, None)))
+                row |= {key.name: self._mostly(near_the_top(key.parent, 2 * batch_no), None) for key in table.foreign_keys}
+                if name == "passengers":
+                    row["email"] = self._mostly(f"new{self.random.randrange(60)}@x.example", row["email"])
+                spoilt = self.random.choice(table.value_fields)
+                row[spoilt.name] = self._mostly(row[spoilt.name], None, "x" * 101 if spoilt.type == "string" else None)
+                row[NEW_ROW_IDS[name]] = self.random.choice((row.pop("id"), near_the_top(name, 8 * batch_no)))
+                rows.append({"batch_no": batch_no, "target_table": name, **row})
+        self.random.shuffle(rows)
+        return [{"row_seq": seq, **row} for seq, row in zip(self._new_ids(len(rows)), rows)]
+
+    def _csv_field(self, field: Field, delivery: int, number: int, flawed: bool, first_delivery: int = 1) -> str:
         kind = field.type.partition("(")[0]
         if flawed and self.random.random() < 0.15:
             return self.random.choice(ODD_CSV_FIELDS[kind])
@@ -200,6 +237,7 @@ class _Maker:
             own = self._mostly(own, 101, own - 1) if flawed else own
             return str(own) if field.name == "id" else f"p{own}@x.example"
         if field.parent:
-            return self._mostly(str(100 * self.random.choice((1, delivery)) + self.random.randrange(8)), "")
+            parent = 100 * self.random.choice((first_delivery, delivery)) + self.random.randrange(8)
+            return self._mostly(str(parent), "")
         usual = {"int": "180", "decimal": "12.345", "timestamp_ntz": str(self._time())}
         return usual.get(kind) or '"' + self.random.choice(NAMES).replace('"', '""') + '"'

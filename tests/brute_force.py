@@ -1,9 +1,12 @@
 """Slow and obvious versions of the jobs that SQL states poorly. Each returns the rows that its job should."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import count
+from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import count, groupby
 
+from skyledger.schema import CSV_TABLES, NEW_ROW_IDS, TABLES, Field, Table
 from tests.harness import Dataset
 
 _WRITTEN = {
@@ -176,3 +179,170 @@ def earliest_arrivals(data: Dataset) -> list[tuple]:
         (origin, goal, *min((flight.arrival_time, n) for flight, n in legs.items() if flight.arrival_airport == goal))
         for goal in {flight.arrival_airport for flight in legs} - {origin}
     ]
+
+
+def _column_faults(table: Table, row: dict) -> list[str]:
+    nulls = [f"{field.name}:not_null" for field in table.value_fields if field.required and row[field.name] is None]
+    limited = [field for field in table.fields if field.max_length]
+    return nulls + [f"{field.name}:length" for field in limited if len(row[field.name] or "") > field.max_length]
+
+
+def _unique_values(table: Table, row: dict) -> set[tuple]:
+    return {(table.name, field.name, row[field.name]) for field in table.unique_fields if row[field.name] is not None}
+
+
+def _key_faults(table: Table, row: dict, present: set, claimed: set) -> list[str]:
+    """The keys of a row that are taken or unknown. The row then claims its own."""
+    own = _unique_values(table, row)
+    taken = [key[1] for key in own if key in present or key in claimed]
+    claimed |= own
+    given = [key for key in table.foreign_keys if row[key.name] is not None]
+    unknown = [f"{key.name}:foreign_key" for key in given if (key.parent, "id", row[key.name]) not in present]
+    return ["id:primary_key" if name == "id" else f"{name}:unique" for name in taken] + unknown
+
+
+def _stored_keys(data: Dataset) -> set[tuple]:
+    return {key for name in TABLES for row in data.table(name) for key in _unique_values(TABLES[name], row._asdict())}
+
+
+def _batches(rows: list[tuple], delivery_no: str, table_name: str, names: list[str]) -> list[tuple[Table, list[tuple]]]:
+    def place(row: tuple) -> tuple:
+        return getattr(row, delivery_no), names.index(getattr(row, table_name))
+
+    known = sorted((row for row in rows if getattr(row, table_name) in names), key=lambda row: (place(row), row[0]))
+    return [(TABLES[names[number]], list(batch)) for (_, number), batch in groupby(known, place)]
+
+
+def insert_rows(data: Dataset) -> list[tuple]:
+    present, outcomes = _stored_keys(data), []
+    for table, batch in _batches(data.table("new_rows"), "batch_no", "target_table", list(TABLES)):
+        rows, claimed = [row._asdict() | {"id": getattr(row, NEW_ROW_IDS[table.name])} for row in batch], set()
+        faults = [sorted(_column_faults(table, row) + _key_faults(table, row, present, claimed)) for row in rows]
+        new_ids = count(max((key[2] for key in present | claimed if key[:2] == (table.name, "id")), default=0) + 1)
+        for row, own in zip(rows, faults):
+            row["id"] = next(new_ids) if row["id"] is None else row["id"]
+            own += ["id:range"] * (row["id"] >= 2**63)
+        for row, own in zip(rows, faults):
+            time = row["operation_time"] or datetime(2025, 7, 1) if table.name == "audit_log" else None
+            written = ("REFUSED", ",".join(own), None, None) if any(faults) else ("INSERTED", "", row["id"], time)
+            outcomes.append((row["row_seq"], row["batch_no"], table.name, *written))
+            present |= set() if any(faults) else _unique_values(table, row)
+    return outcomes
+
+
+def _records_of(content: str) -> list[str]:
+    records = [""]
+    for line in re.findall(r"[^\n]*\n|[^\n]+", content)[1:]:
+        records[-1] += line
+        if records[-1].count('"') % 2 == 0:
+            records.append("")
+    return [re.sub(r"\r?\n\Z", "", record) for record in records if record]
+
+
+def _typed(field: Field, text: str):
+    """The value of one CSV field. Raises ValueError if it has none."""
+    if not text:
+        return None
+    text = text[1:-1].replace('""', '"') if text[0] == '"' else text
+    if field.type == "string":
+        return text
+    text = text.strip(" ")
+    if field.type == "timestamp_ntz" and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?", text, re.ASCII):
+        return datetime.fromisoformat(text)
+    limit = {"int": 2**31, "bigint": 2**63, "decimal(5,2)": 10**3, "decimal(10,2)": 10**8}.get(field.type)
+    if "int" in field.type and re.fullmatch("[+-]?[0-9]+", text) and -limit <= int(text) < limit:
+        return int(text)
+    if "decimal" in field.type and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        value = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=len(text) + 3))
+        if abs(value) < limit:
+            return value
+    raise ValueError(text)
+
+
+def _parsed(table: Table, record: str) -> dict | None:
+    """The row of a record, or None if it is malformed or breaks a column rule."""
+    texts = re.findall(r'("(?:[^"]|"")*+"|[^",]*),', record + ",")
+    try:
+        row = {field.name: _typed(field, text) for field, text in zip(table.csv_fields, texts, strict=True)}
+    except ValueError:
+        return None
+    return row if ",".join(texts) == record and row["id"] is not None and not _column_faults(table, row) else None
+
+
+def csv_load(data: Dataset) -> list[tuple]:
+    sizes = {table.name: len(data.table(table.name)) for table in CSV_TABLES}
+    present, outcomes = _stored_keys(data), []
+    for table, files in _batches(data.table("csv_files"), "delivery_no", "table_name", list(sizes)):
+        claimed, verdicts = set(), []
+        for file in files:
+            rows = [_parsed(table, record) for record in _records_of(file.content)]
+            bad = [place for place, row in enumerate(rows, 1) if not row or _key_faults(table, row, present, claimed)]
+            verdicts.append((*file[:3], len(rows), len(bad), min(bad, default=None)))
+        loads = not any(verdict[4] for verdict in verdicts)
+        if loads:
+            present |= claimed
+            sizes[table.name] += sum(verdict[3] for verdict in verdicts)
+        outcomes += [(*verdict, "LOADED" if loads else "REFUSED", sizes[table.name]) for verdict in verdicts]
+    return outcomes
+
+
+def export_and_reload(data: Dataset) -> list[tuple]:
+    present, outcomes = set(), []
+    for table in CSV_TABLES:
+        rows, claimed, loaded, refused = [row._asdict() for row in sorted(data.table(table.name))], set(), [], [0, 0, 0]
+        for row in rows:
+            if _column_faults(table, row):
+                refused[0] += 1
+            elif faults := _key_faults(table, row, present, claimed):
+                refused[2 if "foreign_key" in faults[0] else 1] += 1
+            else:
+                loaded.append(row)
+                present |= _unique_values(table, row)
+        values = [value for row in loaded for value in row.values()]
+        chars = sum(len(value) for value in values if isinstance(value, str))
+        amount = sum(value for value in values if isinstance(value, Decimal))
+        totals = len(loaded), sum(row["id"] for row in loaded), values.count(None), chars, amount
+        outcomes.append((table.name, len(rows), *refused, *totals))
+    return outcomes
+
+
+def replay_requests(data: Dataset) -> list[tuple]:
+    """The random seat of a booking is taken from the job's own tickets."""
+    seats_drawn = {ticket.id: ticket.seat_number for ticket in data.published("replay_requests", "tickets")}
+    capacities = dict(data.sql("SELECT f.id, capacity FROM flights f LEFT JOIN planes p ON p.id = plane_id"))
+    passengers, airlines = ({row.id for row in data.table(name)} for name in ("passengers", "airlines"))
+    shown = {row.id for row in known_flights(data) if row.airline_id in airlines and capacities[row.id] is not None}
+    sold, seats, pages, outcomes = Counter(), set(), Counter(), []
+
+    def sell(flight: int | None, passenger: int | None, seat: str) -> None:
+        sold[flight] += 1
+        seats.add((flight, seat))
+        pages[passenger] += flight in shown
+
+    def status_of(request: tuple, flight: int | None, passenger: int | None) -> str:
+        if request.kind == "home":
+            return "SHOWN"
+        if request.kind == "book":
+            return "ISSUED" if flight in capacities and passenger in passengers else "INVALID"
+        if capacities.get(flight) is not None and sold[flight] >= capacities[flight]:
+            return "PLANE_FULL"
+        if flight is not None and (flight, request.seat_number) in seats:
+            return "SEAT_TAKEN"
+        seat, price = request.seat_number, request.price
+        fits = None not in (seat, price) and len(seat) <= 10 and abs(price) < Decimal("99999999.995")
+        is_known = (flight is None or flight in capacities) and (passenger is None or passenger in passengers)
+        return "ISSUED" if fits and is_known else "INVALID"
+
+    tickets = data.table("tickets")
+    for ticket in tickets:
+        sell(*ticket[1:4])
+    new_ids = count(max((ticket.id for ticket in tickets), default=0) + 1)
+    for request in data.sql("SELECT DISTINCT * FROM app_requests WHERE kind IN ('book', 'reserve', 'home') ORDER BY 1"):
+        flight, passenger = request.flight_id, request.passenger_id
+        status = status_of(request, flight, passenger)
+        ticket_id = next(new_ids) if status == "ISSUED" else None
+        if status == "ISSUED":
+            sell(flight, passenger, seats_drawn.get(ticket_id) if request.kind == "book" else request.seat_number)
+        page = pages[passenger] if passenger in passengers else None
+        outcomes.append((request.request_seq, request.kind, status, ticket_id, page))
+    return outcomes

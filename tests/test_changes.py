@@ -2,12 +2,16 @@
 
 import json
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
+from skyledger.jobs.changes import apply_all_changes
+from skyledger.operators import inserts, linked_changes
 from skyledger.operators.checks import ConstraintError
 from skyledger.operators.inserts import insert_rows
-from skyledger.schema import AUDIT_LOG, PASSENGERS, TICKETS
+from skyledger.plans import chains
+from skyledger.schema import AUDIT_LOG, PASSENGERS, TABLES, TICKETS
 from tests import brute_force
 from tests.harness import assert_same_rows, frame_of, rows_of
 
@@ -55,6 +59,45 @@ def test_a_refused_insert_frees_its_id_and_email_all_along_a_chain(dataset_of):
     )
 
 
+def test_a_chain_of_a_thousand_inserts_next_to_a_hot_email_takes_few_passes(dataset_of):
+    chain = [passenger_change("INSERT", 1 + (link + 1) // 2, f"mail {link // 2}") for link in range(1000)]
+    data = dataset_of(row_changes=in_order([*chain, *[passenger_change("INSERT", None, "mail 499")] * 2000]))
+    with patch.object(inserts, "_earliest_for_both", wraps=inserts._earliest_for_both) as plain_pass:
+        assert_same_rows(data.run("insert_passengers"), brute_force.insert_passengers(data))
+    assert plain_pass.call_count == 2
+
+
+def test_a_chain_of_a_thousand_refusals_next_to_a_busy_passenger_takes_few_passes(dataset_of):
+    changes = []
+    for link in range(1, 1001):
+        changes += [passenger_change("UPDATE", link, f"mail {link - 1}"), ticket_change("INSERT", link, 0)]
+        changes += [passenger_change("DELETE", 0), ticket_change("UPDATE", link, 0)]
+    passengers = [(link, "A", "B", f"mail {link}") for link in range(1001)]
+    data = dataset_of(passengers=passengers, row_changes=in_order(changes))
+    with patch.object(linked_changes, "_followed", wraps=linked_changes._followed) as any_pass:
+        assert_same_rows(data.run("apply_all_changes"), brute_force.apply_all_changes(data))
+    assert any_pass.call_count <= 7
+
+
+def test_replaying_in_small_blocks_gives_the_same_statuses(spark, awkward, monkeypatch):
+    monkeypatch.setattr(linked_changes, "PLAIN_PASSES", 0)
+    monkeypatch.setattr(linked_changes, "BUSY_PASSENGER_CHANGES", 20)
+    monkeypatch.setattr(chains, "ROWS_PER_REPLAY", 60)
+    assert_same_rows(rows_of(apply_all_changes(spark, awkward.source)), brute_force.apply_all_changes(awkward))
+
+
+def test_only_inserted_batches_are_written_and_every_violation_is_recorded(awkward):
+    rows = awkward.run("insert_rows")
+    for name in TABLES:
+        inserted = [(row.id,) for row in rows if (row.target_table, row.status) == (name, "INSERTED")]
+        stored = [row[:1] for row in awkward.table(name)]
+        assert_same_rows([row[:1] for row in awkward.published("insert_rows", name)], stored + inserted)
+    assert_same_rows(
+        [(row.row_seq, f"{row.column_name}:{row.rule}") for row in awkward.published("insert_rows", "violations")],
+        [(row.row_seq, fault) for row in rows for fault in row.violations.split(",") if fault],
+    )
+
+
 def test_the_whole_feed_leaves_the_tables_that_a_loop_would(awkward):
     outcomes, tables = brute_force.replay_all_changes(awkward)
     for name, rows in tables.items():

@@ -9,14 +9,15 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from skyledger.jobs.loading import csv_load
+from skyledger import Store
+from skyledger.jobs.loading import database_load, database_load_quarantine, load_into_table
 from skyledger.operators.checks import ConstraintError
 from skyledger.operators.records import split_records, typed_columns
 from skyledger.schema import AIRPORTS, CSV_TABLES, PASSENGERS
-from skyledger.sources import deliveries
+from skyledger.session import session_with
 from skyledger.sources.csv_files import read_csv_text, write_csv
 from skyledger.sources.deliveries import delivered_records, read_records
-from tests.harness import assert_same_rows, frame_of, rows_of, session_with
+from tests.harness import assert_same_rows, frame_of, rows_of
 
 TRICKY_TEXT = st.none() | st.text(alphabet=' a",\r\n\\\t#\0\ufeff𠮷', max_size=5)
 
@@ -44,26 +45,44 @@ def test_exported_files_hold_the_returned_records_and_the_stored_rows(awkward):
 
 
 def test_a_file_that_is_split_among_tasks_is_cut_into_the_right_records(splitting_spark, tmp_path):
-    records = ["id,name", *['1,"two\r\nlines"', '2,stray"quote', "", '3,"a\n""\n",b,"\n"', "4,plain"] * 40]
+    records = ["id,name", *['1,"two\r\nlines"', '2,stray"\nquo"tes', "", '3,"a\n""\n",b,"\n"', "4,plain"] * 40]
     (tmp_path / "airlines.csv").write_bytes("\r\n".join(records).encode())
     session = session_with(splitting_spark, {"spark.sql.files.maxPartitionBytes": "300"})
     found = sorted(rows_of(read_records(session, [str(tmp_path)])))
     assert [row[1:] for row in found] == [(1, "airlines", number, text) for number, text in enumerate(records, 1)]
 
 
-def test_an_unclosed_quote_loses_no_text_and_makes_no_huge_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_LINES_PER_RECORD", 10)
-    text = 'id,name\n1,"never closed' + "\n2,swallowed" * 35
-    (tmp_path / "airlines.csv").write_text(text)
-    found = [row.raw_text for row in sorted(rows_of(read_records(spark, [str(tmp_path)])))]
-    assert "\n".join(found) == text
-    assert max(record.count("\n") for record in found) == 9
+def test_a_record_of_any_length_gets_one_verdict_and_loses_no_line(spark, tmp_path):
+    records = {f"unclosed {n}": '1,"open' + "".join(f"\n{line},x" for line in range(2, n + 2)) for n in (999, 1000, 5000)}
+    records["closed late"] = '1,"' + "text\n" * 3000 + '"'
+    records["misquoted late"] = '1,"' + "text\n" * 2000 + 'a "b" c\n' + "text\n" * 5 + '"'
+    for name, record in records.items():
+        (tmp_path / "files" / name).mkdir(parents=True)
+        (tmp_path / "files" / name / "airlines.csv").write_text(f"id,name\n{record}\n")
+    verdicts = rows_of(database_load_quarantine(spark, str(tmp_path / "files"), str(tmp_path / "output")))
+    assert [row.status for row in sorted(verdicts)] == ["BAD_VALUE", *["MALFORMED"] * 4]
+    store = Store(spark, str(tmp_path / "output"))
+    kept = [line for row in rows_of(store.read("quarantine")) for line in row.raw_text.split("\n")]
+    kept += [row.text for row in rows_of(store.read("overflow_lines"))]
+    assert Counter(kept) == Counter(line for record in records.values() for line in record.split("\n"))
+    assert store.read("airlines").isEmpty()
+
+
+def test_a_quote_in_a_header_loses_no_row_and_every_file_is_accounted_for(spark, tmp_path):
+    files = {"airlines.csv": 'id,"name\n1,a\n2,b\n3,c', "airports.csv": "", "planes_2025.csv": "id\n", "notes.txt": "x"}
+    (tmp_path / "files").mkdir()
+    for name, text in files.items():
+        (tmp_path / "files" / name).write_text(text)
+    verdicts = rows_of(database_load(spark, str(tmp_path / "files"), str(tmp_path / "output")))
+    assert_same_rows([row[1:] for row in verdicts], [("airlines", 3, 0, None, "LOADED"), ("airports", 0, 0, None, "LOADED")])
+    skipped = rows_of(Store(spark, str(tmp_path / "output")).read("skipped_files"))
+    assert {Path(row.path).name for row in skipped} == {"planes_2025.csv", "notes.txt"}
 
 
 def test_a_file_is_added_to_a_table_whole_or_not_at_all(tiny, tmp_path):
     def load(name: str, record: str):
         (tmp_path / name).write_text(f'id,flight,passenger,seat,price\n20,1,,"",1.005\n{record}\n')
-        return rows_of(csv_load(tiny.spark, tiny.source, "tickets", str(tmp_path / name)))
+        return rows_of(load_into_table(tiny.spark, tiny.source, "tickets", str(tmp_path / name)))
 
     added = [(20, 1, None, "", Decimal("1.01")), (21, 2, 3, "2,B", Decimal("7.00"))]
     assert_same_rows(load("good.csv", '21,2,3,"2,B",7'), tiny.table("tickets") + added)

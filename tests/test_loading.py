@@ -4,12 +4,14 @@ from collections import Counter
 
 import pytest
 
-from skyledger import Database
+from skyledger import Database, Store
+from skyledger.jobs import loading
 from skyledger.jobs.datasets import make_dataset
-from skyledger.jobs.loading import database_load
+from skyledger.jobs.loading import database_load, export_and_reload
 from skyledger.operators.checks import check_columns, check_foreign_keys, check_unique
 from skyledger.plans.frames import union_all
 from skyledger.schema import CSV_TABLES, TABLES
+from skyledger.sources.csv_files import write_csv
 from tests.harness import assert_same_rows, rows_of
 
 
@@ -57,3 +59,22 @@ def test_a_generated_data_set_loads_without_a_fault(spark, tmp_path):
     verdicts = rows_of(database_load(spark, files))
     assert {file.status for file in verdicts} == {"LOADED"}
     assert sum(file.n_records for file in verdicts) == written
+
+
+def test_loads_into_filled_tables_publish_their_rows_their_bad_records_and_the_ignored_files(awkward):
+    files = awkward.run("csv_load")
+    assert {file.status for file in files if file.table_name == "baggage"} == {"LOADED", "REFUSED"}
+    for table in CSV_TABLES:
+        rows = awkward.published("csv_load", table.name)
+        assert len(rows) == max(file.table_rows for file in files if file.table_name == table.name)
+        assert set(awkward.table(table.name)) < set(rows)
+    bad = Counter(row.file_id for row in awkward.published("csv_load", "bad_records") if row.reason and row.position)
+    assert bad == Counter({file.file_id: file.n_bad for file in files})
+    assert len(awkward.published("csv_load", "skipped_files")) == len(awkward.table("csv_files")) - len(files) == 2
+
+
+def test_a_reload_that_changes_a_row_publishes_nothing(tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "write_csv", lambda rows, *rest: write_csv(rows.replace("Idle", "Busy"), *rest))
+    with pytest.raises(RuntimeError, match="airports.*id=5"):
+        export_and_reload(tiny.spark, tiny.source, str(tmp_path))
+    assert Store(tiny.spark, str(tmp_path)).version == 0

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from skyledger import Database, Store, filesystem
-from skyledger.plans.scratch import materialize, materialize_all, scratch_scope, shared_folder
+from skyledger.plans.scratch import Passes, materialize, materialize_all, scratch_scope, shared_folder
 from skyledger.sources import store as store_module
+from skyledger.sources.statistics import STATISTICS, publish_with_statistics
 from tests.harness import assert_same_rows, frame_of, rows_of
 
 
@@ -46,14 +47,44 @@ def test_appends_and_merges_survive_being_rewritten_as_one(spark, tmp_path, monk
     assert len(reopened.listings["merged"].additions) == 1
 
 
-def test_an_output_serves_as_the_next_source(tiny, tmp_path):
+def test_only_recent_additions_are_rewritten_and_no_folder_stands_for_a_grown_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_ADDITIONS", 1)
+    store, oldest = Store(spark, str(tmp_path)).publish(a=spark.range(1)), []
+    for number in range(1, 8):
+        with store.new_version(keep=True) as version:
+            version.append("a", spark.range(number, number + 1, numPartitions=1))
+        oldest.append(store.listings["a"].additions[0])
+    assert len(set(oldest[3:])) == 1 and store.listings["a"].levels == [2, 1, 0]
+    assert_same_rows(rows_of(store.read("a")), rows_of(spark.range(8)))
+    with pytest.raises(ValueError, match="No single folder"):
+        store.folder("a")
+
+
+def test_statistics_are_published_in_the_same_version_as_their_tables(spark, tmp_path):
+    publish_with_statistics(Store(spark, str(tmp_path)), {"a": spark.range(3)})
+    assert rows_of(Store(spark, str(tmp_path), version=1).read(STATISTICS)) == [("a", 3)]
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes, state, files = Passes(spark), spark.range(1), []
+    for _ in range(3):
+        with passes.next():
+            state = materialize(state.selectExpr("id + 1 AS id"))
+        files.append(state.inputFiles()[0])
+    assert [filesystem.exists(spark, file) for file in files] == [False, False, True]
+    assert rows_of(state) == [(3,)]
+
+
+def test_an_output_serves_as_the_next_source_even_after_its_own_source_changes(tiny, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    Store(tiny.spark, first).publish(base=tiny.source, tickets=tiny.db.tickets.where("id < 3"))
-    Store(tiny.spark, second).publish(base=first, planes=tiny.db.planes.where("id = 1"))
+    Store(tiny.spark, first).publish(base=tiny.db.origin, tickets=tiny.db.tickets.where("id < 3"))
+    origin = Database.open(tiny.spark, first).origin
+    Store(tiny.spark, second).publish(base=origin, planes=tiny.db.planes.where("id = 1"))
+    Store(tiny.spark, first).publish(base=tiny.db.origin, tickets=tiny.db.tickets.limit(0))
     db = Database.open(tiny.spark, second)
     assert (db.planes.count(), db.tickets.count(), db.flights.count()) == (1, 2, 7)
     with pytest.raises(ValueError, match="must differ"):
-        Store(tiny.spark, first).publish(base=first, planes=db.planes)
+        Store(tiny.spark, first).publish(base=origin, planes=db.planes)
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):

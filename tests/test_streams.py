@@ -1,7 +1,10 @@
 """Streams give the batch answer however the feed is cut, however late copies come, and wherever they stop."""
 
+import os
 import random
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
+from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 
@@ -127,3 +130,36 @@ def test_a_running_stream_keeps_its_table_current(tiny, tmp_path):
             assert flight[3:] == expected
     finally:
         query.stop()
+
+
+def test_a_request_that_arrives_after_a_later_one_stops_the_stream(tiny, tmp_path):
+    stream, inbox = ReservationStream(tiny.db, str(tmp_path / "output")), tmp_path / "inbox"
+    write_rows(inbox / "a.parquet", "app_requests", [(2, None, "reserve", 3, 2, "9Z", Decimal(1))])
+    stream.catch_up(str(inbox))
+    write_rows(inbox / "b.parquet", "app_requests", [(1, None, "reserve", 2, 2, "9Z", Decimal(1))])
+    with pytest.raises(StreamingQueryException, match="request_seq 1 arrived out of order"):
+        stream.catch_up(str(inbox))
+    assert [row.request_seq for row in rows_of(stream.result())] == [2]
+
+
+def rows_read_by(spark, action) -> int:
+    """How many rows the stages of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("stream", [ReservationStream, AvailabilityStream, TicketChangeStream])
+def test_a_batch_of_one_row_reads_a_small_share_of_the_stored_rows(spark, tmp_path, stream):
+    db = Database.open(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    ticket, inbox = db.tickets.dropna().first(), tmp_path / "inbox"
+    row = {**ticket.asDict(), "ticket_id": ticket.id, "table_name": "tickets", "operation": "UPDATE"}
+    row |= {"kind": "reserve" if stream is ReservationStream else "book", "requested_at": datetime(2025, 6, 2)}
+    running = stream(db, str(tmp_path / "output"))
+    write_rows(inbox / "1.parquet", stream.feed, [{stream.sequence: 1, **row}])
+    running.catch_up(str(inbox))
+    write_rows(inbox / "2.parquet", stream.feed, [{stream.sequence: 2, **row}])
+    assert 0 < rows_read_by(spark, lambda: running.catch_up(str(inbox))) < db.tickets.count() / 20
