@@ -3,21 +3,14 @@
 Arrays of numbers travel as binary columns, which Spark moves without looking at their elements.
 """
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-import skyledger
-from skyledger import filesystem
 from skyledger.plans.frames import in_session
-from skyledger.plans.scratch import shared_folder
+from skyledger.plans.shipping import ship_library
 from skyledger.session import session_with
 
 Batches = Iterator[pa.RecordBatch]
@@ -44,7 +37,7 @@ _shipping = threading.Lock()
 
 def for_workers(rows: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
     """The same rows in a session that hands Python small batches, and whose executors can import this library."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return in_session(session_with(rows.sparkSession, _SETTINGS | (settings or {})), rows)
 
 
@@ -92,18 +85,3 @@ def summed_counts(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch],
     total = np.zeros(size, np.int64)
     total[sums[0].to_numpy()] = sums[1].to_numpy()
     return total
-
-
-def _ship_library(spark: SparkSession) -> None:
-    context, package = spark.sparkContext, Path(skyledger.__file__).parent
-    with _shipping:
-        # A package that is no folder came in an archive through --py-files.
-        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for file in package.rglob("*.py"):
-                archive.write(file, file.relative_to(package.parent))
-        path = f"{filesystem.TemporaryFolder(spark, shared_folder(spark)).path}/{_ARCHIVE}"
-        filesystem.create_file(spark, path, content.getvalue())
-        context.addPyFile(filesystem.absolute(spark, path))
