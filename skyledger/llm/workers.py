@@ -31,9 +31,6 @@ LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-_ARCHIVE = f"skyledger-{uuid4().hex}.zip"
-_shipping = threading.Lock()
-
 
 def for_workers(rows: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
     """The same rows in a session that hands Python small batches, and whose executors can import this library."""
