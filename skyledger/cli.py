@@ -2,30 +2,35 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from skyledger.jobs.catalog import all_jobs
 from skyledger.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of the `jobs`, by default those on the booking database, and save its result or show the first rows."""
+    jobs = jobs or all_jobs()
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, destination, rows = (arguments.pop(name) for name in ("job", "save", "show"))
-    result = all_jobs()[job](build_session(), **arguments)
+    result = jobs[job](build_session(), **arguments)
     if destination:
         result.write.parquet(destination)
     else:
         result.show(rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="skyledger", description="Flight and ticketing data jobs for Apache Spark.")
+    parser = argparse.ArgumentParser(prog="skyledger", description="Data jobs for Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
