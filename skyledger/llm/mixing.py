@@ -107,8 +107,8 @@ def split_quotas(quotas: DataFrame, shard_blocks: int, seed: int = DEFAULT_SEED)
     shards = max(-(-total // shard_blocks), 1)
 
     def blocks_before(shard: str) -> str:
-        high, low = (f"({dealt} div {shards} * {shard} + least({shard}, {dealt} % {shards}))" for dealt in ("high", "low"))
-        return f"({high} - {low})"
+        dealt = [f"({end} div {shards} * {shard} + least({shard}, {end} % {shards}))" for end in ("high", "low")]
+        return f"({' - '.join(dealt)})"
 
     nodes = roots.selectExpr("low", "high", "0L AS shard", f"{shards}L AS beyond", "entries")
     draw = hypergeometric("urn.total", "e.n_blocks", "urn.wanted", Dice(seed, "shard, beyond, e.source_key, k"))

@@ -55,7 +55,7 @@ def pack_by_retrieval(
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Join pieces up into one row per sequence: `window` little-endian 32-bit `ids`, and the `offsets` of its pieces."""
+    """One row per sequence: `window` little-endian 32-bit `ids`, and the `offsets` of its pieces."""
     padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', int({window:d} - n_tokens)))"
     return (
         pieces.groupBy("sequence_id")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import exprs, once, quoted
+from skyledger.functions import exprs, quoted
 from skyledger.llm.corpus import one_row_per_id, texts
 from skyledger.plans.joins import lookup
 from skyledger.plans.scratch import materialize
@@ -101,6 +101,20 @@ def find_personal_data(
     return Findings(found.selectExpr("doc_id", "kind", "start", "end", "score AS confidence"), trusted)
 
 
+def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """`doc_id` and `text` with each of its `spans` replaced by the kind in brackets. Overlapping spans become one."""
+    before = "OVER (PARTITION BY doc_id ORDER BY start, end, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    gathered = (
+        spans.selectExpr("*", f"coalesce(max(end) {before}, 0) AS hidden")
+        .groupBy("doc_id")
+        .agg(*exprs("sort_array(collect_list(struct(start, hidden, kind))) AS spans", "max(end) AS hidden"))
+    )
+    pieces = """transform(filter(spans, s -> s.start >= s.hidden), s ->
+        substr(text, int(s.hidden + 1), int(s.start - s.hidden)) || '[' || s.kind || ']')"""
+    redacted = f"concat_ws('', {pieces}, substr(text, int(coalesce(hidden, 0) + 1))) AS text"
+    return one_row_per_id(texts(docs)).join(gathered.hint("merge"), "doc_id", "left").selectExpr("doc_id", redacted)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every seed, and every candidate that overlaps none, with its place and its patterns.
 

@@ -1,16 +1,18 @@
 """A quality classifier in which the labelled documents nearest in a latent semantic space vote."""
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import one_row_per_id, texts
 from skyledger.llm.words import Words, scrambled
 from skyledger.llm.workers import Batches, for_workers, owners, packed, summed_counts, unpacked
 from skyledger.plans.sizes import spread
+from skyledger.sources.store import Store
 
 # A text's terms: its words and their shapes, both hashed, and how often its words and word pairs recur.
 _WORD_TERMS, _SHAPE_TERMS, _RECURRENCE_TERMS = 768, 224, 16
@@ -56,12 +58,25 @@ class NeighbourVote:
         present = known.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
         picked = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         labelled = for_workers(one_row_per_id(texts(docs))).join(F.broadcast(picked), "doc_id")
-        examples = labelled.mapInArrow(_counted, "doc_id bigint, label double, counts binary").toArrow().sort_by("doc_id")
+        counted = labelled.mapInArrow(_counted, "doc_id bigint, label double, counts binary")
+        examples = counted.toArrow().sort_by("doc_id")
         weighted = _tf_idf(unpacked(examples["counts"], np.float32)[0].reshape(-1, N_TERMS), rarity)
         strengths, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
         axes = directions[:, strengths > 1e-4][:, -dimensions:].astype(np.float32)
         return cls(rarity, axes, _unit(weighted @ axes), examples["label"].to_numpy())
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NeighbourVote":
+        """The model that `save` published in `folder`."""
+        (row,) = Store(spark, folder).read("model").collect()
+        return cls(**np.load(io.BytesIO(row.arrays)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model, so that later corpora can be scored with it."""
+        arrays = io.BytesIO()
+        np.savez(arrays, **vars(self))
+        Store(spark, folder).publish(model=spark.createDataFrame(pa.table({"arrays": [arrays.getvalue()]})))
+
     def score(self, docs: DataFrame, neighbours: int = 15) -> DataFrame:
         """`doc_id` and `score`: the mean label of the nearest examples, weighted by a power of their cosine.
 
@@ -107,7 +122,8 @@ def term_counts(batch: pa.Array) -> np.ndarray:
 
     def recurrences(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         keys, counts = np.unique(rows.astype(np.uint64) << 44 | hashes >> 20, return_counts=True)
-        return tally(keys >> 44, np.minimum(np.log2(counts).astype(int), _RECURRENCE_TERMS - 1), _RECURRENCE_TERMS, counts)
+        doublings = np.minimum(np.log2(counts).astype(int), _RECURRENCE_TERMS - 1)
+        return tally(keys >> 44, doublings, _RECURRENCE_TERMS, counts)
 
     first, next_to_last, last = (
         _SHAPES[words.data[place]] for place in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1)

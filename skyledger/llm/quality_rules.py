@@ -118,12 +118,13 @@ def _entries(rows: DataFrame, carried: str) -> DataFrame:
     """Windows of three words are compared by 64-bit hash, and sorted only in texts where some window repeats."""
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {quoted(WORD)})"
     windows = "transform(slice(words, 3, size(words)), (word, i) -> xxhash64(words[i], words[i + 1], word))"
+    any_repeats = "size(array_distinct(windows)) < size(windows)"
     in_order = "sort_array(arrays_zip(windows, sequence(1, size(windows))))"
     bits = " | ".join(f"if({fails}, {BITS[name]}L, 0L)" for name, fails in RULES.items())
     return (
         rows.selectExpr(carried, "text", once(f"regexp_extract_all(text, {quoted(WORD)}, 0)", "words"))
         .selectExpr("*", f"{lines} AS lines", f"{windows} AS windows")
-        .selectExpr("*", once(f"if(size(array_distinct(windows)) < size(windows), {in_order}, array())", "sorted_windows"))
+        .selectExpr("*", once(f"if({any_repeats}, {in_order}, array())", "sorted_windows"))
         .selectExpr(carried, *(f"bigint({value}) AS {name}" for name, value in MEASUREMENTS.items()))
         .selectExpr("*", once(bits, "failure_bits"))
     )

@@ -48,11 +48,17 @@ def near_copies(spark: SparkSession, source: str) -> DataFrame:
     return near_dedup.near_duplicate_classes(read_table(spark, source))
 
 
-def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's chance of being of good quality, learned without the labels of a held-out fifth."""
+def quality_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Every document's chance of being of good quality, learned without the labels of a held-out fifth.
+
+    The model is saved if an `output` is given.
+    """
     docs = read_table(spark, source)
     labels = read_table(spark, source, "labels").where(f"NOT {HELD_OUT}").selectExpr("doc_id", "quality AS label")
-    return quality_neighbours.NeighbourVote.fit(docs, labels).score(docs).selectExpr(
+    model = quality_neighbours.NeighbourVote.fit(docs, labels)
+    if output:
+        model.save(spark, output)
+    return model.score(docs).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {GOOD_FROM_SCORE}D) AS predicted"
     )
 
@@ -74,6 +80,11 @@ def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     return with_piece_checksums(packing.pack_by_retrieval(read_table(spark, source))).drop("ids")
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as training text, with the spans that count for the loss."""
+    return chat_format.format_conversations(read_table(spark, source, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and sum each up by what can be read back from the formatted text and its loss mask."""
     read_back = chat_format.format_conversations(turns).selectExpr("*", once(chat_format.parsed_turns("text"), "turns"))
@@ -127,6 +138,12 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def redacted_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's text with its personal data replaced by the name of the kind."""
+    docs = read_table(spark, source)
+    return personal_data.redact(docs, personal_data.find_personal_data(docs).spans)
+
+
 def quality_verdicts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the `ledger` of all documents and its `ablations`, and return each entry with its verdict."""
     ledger = quality_rules.build_ledger(spread(read_table(spark, source), "doc_id"))

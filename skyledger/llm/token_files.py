@@ -119,6 +119,6 @@ def _decoded_documents(table: rans.FrequencyTable, first_doc_id: int, last_doc_i
             low, high = doc_ids.searchsorted(first_doc_id), doc_ids.searchsorted(last_doc_id, "right")
             offsets = offsets_of(row["lengths"])[low : high + 1]
             if low < high:
-                ids = rans.decode(row["block"], table, offsets[0], offsets[-1])
-                columns = doc_ids[low:high], row["start"] + offsets[:-1], np.diff(offsets), packed(ids, offsets - offsets[0])
-                yield pa.record_batch(list(columns), ["doc_id", "start", "n_tokens", "ids"])
+                ids = packed(rans.decode(row["block"], table, offsets[0], offsets[-1]), offsets - offsets[0])
+                columns = [doc_ids[low:high], row["start"] + offsets[:-1], np.diff(offsets), ids]
+                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])

@@ -51,7 +51,8 @@ def odd_documents() -> list[tuple]:
         *(prose(seed, 70) for seed in range(20, 50)),
     ]
     rows = [(3 * number - 6, text, ("web", "Web", "é", None, "")[number % 5]) for number, text in enumerate(texts)]
-    return [*rows, rows[0], rows[20], (rows[21][0], prose(11, 70), "web"), (None, prose(12, 70), None), (2**40, story, "web")]
+    repeats = [rows[0], rows[20], (rows[21][0], prose(11, 70), "web")]
+    return [*rows, *repeats, (None, prose(12, 70), None), (2**40, story, "web")]
 
 
 def write_documents(folder: Path, rows: Iterable[tuple], labels: Iterable[tuple] = ()) -> Path:
@@ -64,7 +65,8 @@ def write_documents(folder: Path, rows: Iterable[tuple], labels: Iterable[tuple]
     table = table.append_column("tags", pa.array([{"k": 1}] * len(table), pa.map_(pa.string(), pa.int64())))
     pq.write_table(table, folder / "documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), folder / "labels.parquet")
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema)
+    pq.write_table(table, folder / "labels.parquet")
     return folder
 
 

@@ -20,7 +20,8 @@ def digests(turns: list[tuple]) -> list[tuple]:
     for conv_id, own in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        rows.append((conv_id, len(own), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        rows.append((conv_id, len(own), whole_digest, len(loss), loss_digest))
     return rows
 
 

@@ -47,7 +47,8 @@ def test_each_source_ends_within_half_a_document_of_its_target(mixes, corpora, n
 
 def test_a_mix_of_many_shards_is_complete_and_does_not_depend_on_partitioning(spark, mixes, corpora):
     def draw(partitions: int) -> list[tuple]:
-        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        settings = {"spark.sql.shuffle.partitions": partitions}
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
         sizes = mixing.document_sizes(queries.read_table(session_with(spark, settings), corpora["sample"]))
         return rows_of(mixing.draw_mix(sizes, queries.mix_targets(sizes), block_words=500, shard_blocks=200))
 

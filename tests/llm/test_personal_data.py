@@ -7,10 +7,11 @@ from hashlib import sha256
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.personal_data import DISCOVERED, find_personal_data
+from skyledger.llm.personal_data import DISCOVERED, find_personal_data, redact
 from tests.harness import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import CORPORA, on_each, texts_by_id, write_documents
 
+SPAN = ("doc_id", "kind", "start", "end")
 FRAGMENTS = (
     *("a", "@", ".", "-", "+", " ", " ", "_", "(", "1", "0", "𠮷", "\n", "x@y.z", "1.2.3.4", "255.256", "0" * 12),
     *("4111111111111111", "4111-1111 1111 1111", "+44 20 7946 0000"),
@@ -67,7 +68,8 @@ def test_each_iteration_reaches_further_from_the_seeds_and_plain_numbers_stay_ou
     texts = [f"Please contact user{number}@example.org" for number in range(120)]
     texts += [f"Please contact {number}" for number in local_numbers]
     texts += [f"My pager is {number}." for number in [*local_numbers, "PG-77120"]]
-    texts += [f"It happened on 2025-01-{day:02}" for day in range(1, 20)] + ["It happened on 10.0.0.1", "Ask for PG-77120"]
+    texts += [f"It happened on 2025-01-{day:02}" for day in range(1, 20)]
+    texts += ["It happened on 10.0.0.1", "Ask for PG-77120"]
     docs = frame_of(spark, "doc_id bigint, text string", enumerate(texts))
 
     def discovered(iterations: int) -> list[str]:
@@ -78,3 +80,10 @@ def test_each_iteration_reaches_further_from_the_seeds_and_plain_numbers_stay_ou
         1: sorted(local_numbers * 2),
         2: sorted([*local_numbers, "PG-77120"] * 2),
     }
+
+
+def test_redaction_hides_every_span_and_nothing_else(spark):
+    docs = frame_of(spark, "doc_id bigint, text string", [(1, "𠮷 abcdefgh ij."), (2, "clean"), (3, None)])
+    spans = [(1, "email", 2, 8), (1, "ip", 3, 5), (1, "card", 6, 10), (1, "phone", 11, 13)]
+    redacted = redact(docs, frame_of(spark, "a bigint, b string, c bigint, d bigint", spans).toDF(*SPAN))
+    assert sorted(rows_of(redacted)) == [(1, "𠮷 [email] [phone]."), (2, "clean"), (3, "")]

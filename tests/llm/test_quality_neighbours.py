@@ -25,7 +25,8 @@ def labels(corpora) -> dict[int, int]:
 def scores(spark, corpora, labels, tmp_path_factory):
     flipped = [(doc_id, label ^ is_held_out(doc_id)) for doc_id, label in labels.items()]
     tampered = write_documents(tmp_path_factory.mktemp("tampered"), stored_rows(corpora["sample"]), flipped)
-    return on_each({**corpora, "tampered": str(tampered)}, lambda folder: rows_of(queries.quality_scores(spark, folder)))
+    folders = {**corpora, "tampered": str(tampered)}
+    return on_each(folders, lambda folder: rows_of(queries.quality_scores(spark, folder)))
 
 
 @pytest.mark.parametrize("name", CORPORA)
@@ -50,3 +51,9 @@ def test_the_nearest_examples_vote_by_similarity_and_ties_all_count():
     model = NeighbourVote(np.ones(1), np.ones((1, 2)), examples, np.array([0, 1, 1, 0, 1]))
     tied = 2 * 0.8**SHARPNESS
     assert model.vote(np.array([[1, 0], [0, 0]], np.float32), 2) == pytest.approx([tied / (1 + tied), 0.6], abs=1e-5)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, corpora, scores, tmp_path):
+    queries.quality_scores(spark, corpora["odd"], str(tmp_path))
+    scored = NeighbourVote.load(spark, str(tmp_path)).score(queries.read_table(spark, corpora["odd"]))
+    assert_same_rows(rows_of(scored), [(row.doc_id, row.score) for row in scores["odd"]])

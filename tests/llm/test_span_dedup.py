@@ -40,6 +40,6 @@ def test_result_agrees_with_a_loop_over_all_spans(cleaned, corpora, name):
 
 
 def test_the_first_occurrence_stays_and_short_coincidences_are_left_alone(spark):
-    texts = ["One two. Three four! Five?", "New. One  two.\nThree four! Six.", "One two. Other.", "A b. C d. A b. C d. E."]
+    texts = ["One two. Three four! Five?", "New. One  two.\nThree four! Six.", "One two.", "A b. C d. A b. C d. E."]
     cleaned = remove_repeated_spans(frame_of(spark, "doc_id bigint, text string", enumerate(texts)), min_words=4)
     assert [row.text for row in sorted(rows_of(cleaned))] == [texts[0], "New. Six.", texts[2], "A b. C d. E."]
