@@ -27,7 +27,7 @@ def reserve_seats(spark: SparkSession, source: str, output: str | None = None) -
     decisions = materialize(booking.reserve_seats(db, requests_of(db.app_requests, "reserve", *booking.RESERVATION)))
     Store(spark, output).publish(
         base=db.origin,
-        tickets=db.tickets.unionByName(booking.issued_tickets(decisions, "ticket_price")),
+        added={"tickets": booking.issued_tickets(decisions, "ticket_price")},
         refused_reservations=decisions.where("status <> 'ACCEPTED'").drop("ticket_id", "ticket_price"),
     )
     return decisions.select(
@@ -45,7 +45,7 @@ def book_tickets(spark: SparkSession, source: str, output: str | None = None, se
     bookings = materialize(booking.book_tickets(db, requests, seed))
     Store(spark, output).publish(
         base=db.origin,
-        tickets=db.tickets.unionByName(booking.issued_tickets(bookings, "price")),
+        added={"tickets": booking.issued_tickets(bookings, "price")},
         failed_bookings=bookings.where("status <> 'BOOKED'").select(*requests.columns, "status"),
     )
     return bookings
@@ -61,7 +61,7 @@ def replay_requests(spark: SparkSession, source: str, output: str | None = None,
     served = materialize(booking.serve_requests(db, materialize(requests), seed))
     Store(spark, output).publish(
         base=db.origin,
-        tickets=db.tickets.unionByName(booking.issued_tickets(served, "ticket_price")),
+        added={"tickets": booking.issued_tickets(served, "ticket_price")},
         refused_requests=served.where("status NOT IN ('ISSUED', 'SHOWN')").select(*requests.columns, "status", "fault"),
     )
     return served.select("request_seq", "kind", "status", "ticket_id", "page_tickets")

@@ -26,7 +26,7 @@ def insert_rows(
     """
     db = Database.open(spark, source)
     inserted = batches.insert_batches(db, db.new_rows, now)
-    Store(spark, output).publish(base=db.origin, violations=inserted.faults, **inserted.tables)
+    Store(spark, output).publish(base=db.origin, added=inserted.added, violations=inserted.faults)
     return inserted.verdicts
 
 
@@ -39,7 +39,7 @@ def insert_passengers(spark: SparkSession, source: str, output: str | None = Non
     decided = materialize(inserts.insert_passengers(db.passengers, changes_to(db.row_changes, PASSENGERS)))
     Store(spark, output).publish(
         base=db.origin,
-        passengers=db.passengers.unionByName(decided.where("status = 'INSERTED'").select(PASSENGERS.columns)),
+        added={"passengers": decided.where("status = 'INSERTED'").select(PASSENGERS.columns)},
         refused_inserts=decided.where("status <> 'INSERTED'").drop("id"),
     )
     return decided.select("change_seq", "email", "status", "id")
@@ -134,7 +134,7 @@ def _audit_changes(spark: SparkSession, source: str, output: str | None, table:
     entries = materialize(audit_changes(row_images(decided), table, largest_id(db.audit_log)))
     Store(spark, output).publish(
         base=db.origin,
-        audit_log=db.audit_log.unionByName(entries.drop("change_seq")),
+        added={"audit_log": entries.drop("change_seq")},
         refused_changes=refused_changes(decided),
         **{table.name: table_after(db[table.name], decided)},
     )

@@ -73,7 +73,7 @@ def csv_load(spark: SparkSession, source: str, output: str | None = None, files:
     delivered = deliveries.read_files(spark, [files], deliveries.BY_DELIVERY)
     load = batches.load_batches(db, delivered.files, delivered.records)
     store = Store(spark, output).publish(
-        base=db.origin, files=load.verdicts, bad_records=load.faults, **delivered.left_out, **load.tables
+        base=db.origin, added=load.added, files=load.verdicts, bad_records=load.faults, **delivered.left_out
     )
     return store.read("files").drop("path")
 
@@ -98,7 +98,7 @@ def export_and_reload(spark: SparkSession, source: str, output: str | None = Non
             version.write_files(f"csv/{table.name}", partial(write_csv, db[table.name], table))
         exported = version.flush()
         delivered = deliveries.read_files(spark, [exported.folder(f"csv/{name}") for name in names])
-        load = loading.load_records(delivered.records, refuse_whole_files=False, order="row_id")
+        load = loading.load_records(delivered.records, refuse_whole_files=False, order=records.row_id())
         tables = {name: load.database[name] for name in names}
         for name, rows in {"quarantine": load.bad_records, **delivered.left_out, **tables}.items():
             version.write(name, rows)
@@ -142,4 +142,5 @@ def _load_whole_files(spark: SparkSession, source: str, output: str | None) -> S
     delivered = deliveries.delivered(spark, source)
     load = loading.load_records(delivered.records, refuse_whole_files=True)
     files = loading.file_verdicts(delivered.records, load.bad_records)
-    return Store(spark, output).publish(files=files, **delivered.left_out, **{name: load.database[name] for name in TABLES})
+    tables = {name: load.database[name] for name in TABLES}
+    return Store(spark, output).publish(files=files, **delivered.left_out, **tables)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from skyledger.functions import exprs
 from skyledger.functions.rules import typed, verdicts
 from skyledger.functions.times import timestamp
-from skyledger.operators.checks import uniqueness_rule
-from skyledger.operators.records import inspect_records, per_table, records_for, text_of
+from skyledger.operators.checks import key_values
+from skyledger.operators.records import inspect_records, per_table, records_for, typed_field
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup
@@ -37,15 +37,15 @@ _VIOLATION = ("row_no", "column_name", "rule", "value")
 
 @dataclass(frozen=True)
 class Appended:
-    """The grown `tables`, one verdict per row or file, and one row per reason for a refusal."""
+    """The rows `added` to each table, one verdict per row or file, and one row per reason for a refusal."""
 
-    tables: dict[str, DataFrame]
+    added: dict[str, DataFrame]
     verdicts: DataFrame
     faults: DataFrame
 
 
 def insert_batches(db: Database, new_rows: DataFrame, now: datetime) -> Appended:
-    """Append the `new_rows` feed. Missing ids run on from the largest in the table or batch, missing times are `now`."""
+    """Append the `new_rows` feed. Missing ids follow the largest in the table or batch, and missing times are `now`."""
     tables = list(TABLES.values())
 
     def value_of(table: Table, column: Field) -> str:
@@ -72,7 +72,7 @@ def insert_batches(db: Database, new_rows: DataFrame, now: datetime) -> Appended
         "id",
         f"if(id IS NOT NULL AND table_name = 'audit_log', {written_time}, NULL) AS operation_time",
     )
-    return Appended(appended.tables, outcomes, faults.withColumnRenamed("row_no", "row_seq"))
+    return Appended(appended.added, outcomes, faults.withColumnRenamed("row_no", "row_seq"))
 
 
 def load_batches(db: Database, files: DataFrame, records: DataFrame) -> Appended:
@@ -81,14 +81,10 @@ def load_batches(db: Database, files: DataFrame, records: DataFrame) -> Appended
     `files` also has each one's `path` and `file_id`, and the `delivery_id` under which `records` lists it.
     A record that is malformed or breaks a column rule claims no key.
     """
-
-    def value_of(table: Table, column: Field) -> str:
-        return typed(column, text_of(table, column))
-
     numbers = files.select("delivery_id", "delivery_no")
     rows = materialize(lookup(inspect_records(records), numbers, "delivery_id"), partition_by="table_name")
     rows = rows.selectExpr("*", "record_id AS row_no", "reason IS NOT NULL AS is_faulty")
-    appended = _append(db, CSV_TABLES, rows, rows.where("NOT is_faulty"), value_of)
+    appended = _append(db, CSV_TABLES, rows, rows.where("NOT is_faulty"), typed_field)
 
     clashes = appended.faults.groupBy("row_no").agg(F.expr("min(column_name || ': ' || rule) AS clash"))
     bad = rows.join(clashes, "row_no", "left").selectExpr(
@@ -96,7 +92,7 @@ def load_batches(db: Database, files: DataFrame, records: DataFrame) -> Appended
     )
     bad = materialize(bad.where("reason IS NOT NULL"))
     named = lookup(bad, files.select("delivery_id", "file_id", "path"), "delivery_id")
-    return Appended(appended.tables, _file_verdicts(db, files, rows, bad), named)
+    return Appended(appended.added, _file_verdicts(db, files, rows, bad), named)
 
 
 @dataclass
@@ -139,7 +135,9 @@ def _append(db: Database, tables: Sequence[Table], rows: DataFrame, claiming: Da
     """
     batch = f"bigint(delivery_no) * {len(TABLES)} + array_position(array{tuple(TABLES)}, table_name) AS batch"
     rows = rows.selectExpr("*", batch, f"{per_table(tables, lambda t: value_of(t, t.field('id')))} AS given_id")
-    totals = exprs("any(is_faulty) AS faulty", "max(given_id) AS largest_id", "count_if(given_id IS NULL) AS n_without_id")
+    totals = exprs(
+        "any(is_faulty) AS faulty", "max(given_id) AS largest_id", "count_if(given_id IS NULL) AS n_without_id"
+    )
     batches, stored_largest, checks = run_together(
         db.spark,
         [
@@ -160,29 +158,18 @@ def _append(db: Database, tables: Sequence[Table], rows: DataFrame, claiming: Da
     faults = failed.select(*_VIOLATION).union(unnumbered.selectExpr("row_no", "'id'", "'range'", "''"))
     decided = _with_ids(rows, outcome)
 
-    def grown(table: Table) -> DataFrame:
+    def added(table: Table) -> DataFrame:
         values = [f"{typed(column, value_of(table, column))} AS {column.name}" for column in table.value_fields]
-        added = decided.where(f"table_name = '{table.name}' AND id IS NOT NULL")
-        return db[table.name].unionByName(added.selectExpr("id", *values))
+        return decided.where(f"table_name = '{table.name}' AND id IS NOT NULL").selectExpr("id", *values)
 
-    return Appended({table.name: grown(table) for table in tables}, decided, faults)
+    return Appended({table.name: added(table) for table in tables}, decided, faults)
 
 
 def _key_checks(db: Database, tables: Sequence[Table], rows: DataFrame, value_of: ValueOf) -> DataFrame:
     """One row for each unique value or foreign key that could fail, with all that is known about its `target`."""
-
-    def described(column: Field, rule: str, target: str, table: Table) -> str:
-        value = f"string({value_of(table, column)}) AS value"
-        return f"struct('{column.name}' AS column_name, '{rule}' AS rule, '{target}' AS target, {value})"
-
-    def keys_of(table: Table) -> str:
-        own = [described(key, uniqueness_rule(key), f"{table.name}.{key.name}", table) for key in table.unique_fields]
-        foreign = [described(key, "foreign_key", f"{key.parent}.id", table) for key in table.foreign_keys]
-        return f"array({', '.join(own + foreign)})"
-
     key = ("target", "value")
-    mentions = rows.selectExpr("batch", "row_no", f"inline({per_table(tables, keys_of)})").where("value IS NOT NULL")
-    mentions = materialize(mentions)
+    keys = per_table(tables, lambda table: key_values(table, partial(value_of, table)))
+    mentions = materialize(rows.selectExpr("batch", "row_no", f"inline({keys})").where("value IS NOT NULL"))
     stored = union_all(
         db[table.name].selectExpr(f"'{table.name}.{column.name}' AS target", f"string({column.name}) AS value")
         for table in tables
@@ -223,13 +210,21 @@ def _with_ids(rows: DataFrame, outcome: _Outcome) -> DataFrame:
 def _file_verdicts(db: Database, files: DataFrame, rows: DataFrame, bad: DataFrame) -> DataFrame:
     sizes = rows.groupBy("delivery_id").agg(F.expr("count(*) AS n_records"))
     faults = bad.groupBy("delivery_id").agg(*exprs("count(*) AS n_bad", "min(position) AS first_bad_record"))
-    files = files.join(sizes, "delivery_id", "left").join(faults, "delivery_id", "left").fillna(0, ["n_records", "n_bad"])
+    files = files.join(sizes, "delivery_id", "left").join(faults, "delivery_id", "left")
+    files = files.fillna(0, ["n_records", "n_bad"])
     stored = union_all(
         db[table.name].selectExpr(f"'{table.name}' AS table_name", "count(*) AS stored_rows") for table in CSV_TABLES
     )
-    totals = exprs("if(sum(n_bad) = 0, 'LOADED', 'REFUSED') AS status", "if(sum(n_bad) = 0, sum(n_records), 0) AS added")
-    loads = files.groupBy("delivery_no", "table_name").agg(*totals).join(stored, "table_name")
-    loads = loads.selectExpr("*", "stored_rows + sum(added) OVER (PARTITION BY table_name ORDER BY delivery_no) AS table_rows")
+    loads = (
+        files.groupBy("delivery_no", "table_name")
+        .agg(*exprs("sum(n_bad) = 0 AS is_clean", "if(sum(n_bad) = 0, sum(n_records), 0) AS added"))
+        .join(stored, "table_name")
+        .selectExpr(
+            "*",
+            "if(is_clean, 'LOADED', 'REFUSED') AS status",
+            "stored_rows + sum(added) OVER (PARTITION BY table_name ORDER BY delivery_no) AS table_rows",
+        )
+    )
     return files.join(loads, ["delivery_no", "table_name"]).select(
         "file_id", "delivery_no", "table_name", "n_records", "n_bad", "first_bad_record", "status", "table_rows", "path"
     )

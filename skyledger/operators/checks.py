@@ -3,7 +3,7 @@
 Every check lists violations in one shape: `table_name`, `column_name`, `rule`, `value` and `n_rows`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,20 @@ def uniqueness_rule(field: Field) -> str:
     return "primary_key" if field.name == "id" else "unique"
 
 
+def key_values(table: Table, value_of: Callable[[Field], str]) -> str:
+    """SQL for an array of a row's unique values and foreign keys.
+
+    Each has its `column_name`, `rule` and `value`, and as `target` the unique column in which to look for it.
+    """
+    own = [(key, uniqueness_rule(key), f"{table.name}.{key.name}") for key in table.unique_fields]
+    foreign = [(key, "foreign_key", f"{key.parent}.id") for key in table.foreign_keys]
+    items = [
+        f"struct('{key.name}' AS column_name, '{rule}' AS rule, '{target}' AS target, string({value_of(key)}) AS value)"
+        for key, rule, target in own + foreign
+    ]
+    return f"array({', '.join(items)})"
+
+
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Values that are null where required, too long, or too large for their column."""
     return count_violations(rows.selectExpr(f"'{table.name}' AS table_name", f"inline({verdicts(table.fields)})"))

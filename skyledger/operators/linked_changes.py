@@ -183,7 +183,8 @@ def _share(row: str, counter: str) -> str:
 
 def _with_objection(steps: DataFrame, objection: str) -> DataFrame:
     """`revised` marks the steps whose objection came or went."""
-    return steps.withColumns({"revised": F.expr(f"{objection} IS DISTINCT FROM objection"), "objection": F.expr(objection)})
+    revised = F.expr(f"{objection} IS DISTINCT FROM objection")
+    return steps.withColumns({"revised": revised, "objection": F.expr(objection)})
 
 
 def _revise(steps: DataFrame, stored_counts: DataFrame) -> DataFrame:

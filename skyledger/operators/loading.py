@@ -1,23 +1,25 @@
 """Loading delivered CSV records into an empty database, parents first and with every constraint enforced."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
 from skyledger.functions.rules import first_fault, typed
-from skyledger.operators.checks import VIOLATION, refuse_violations, with_dangling_key
+from skyledger.operators.checks import key_values, refuse_violations
 from skyledger.operators.inserts import insert_rows
 from skyledger.operators.records import (
     IS_HEADER,
     check_columns,
     inspect_records,
+    per_table,
     records_for,
     row_id,
     split_records,
     typed_columns,
-    unique_values,
+    typed_field,
 )
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup
@@ -29,6 +31,9 @@ from skyledger.sources.database import Database
 FILE = ("delivery_id", "table_name")
 ORIGIN = ("record_id", *FILE, "line_no", "raw_text")
 
+# A `unit` is what a bad record takes with it: its delivery of that table, or only itself.
+_RECORD = ("record_id", "table_name", "unit")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -48,32 +53,21 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool, order: str = "
 
     A record is a DUPLICATE if one with good values that is earlier in `order` has its id or e-mail, whether or
     not that one gets loaded. It is an ORPHAN if it points to a row that was not loaded, so refusals pass from
-    parents to children. The `row_id` is stored on its own, so a child reads no text of its parents.
+    parents to children. All keys of all tables are looked up in one shuffle, which moves no other text.
     """
-    inspected = inspect_records(records).selectExpr("*", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
-    inspected = materialize(inspected, partition_by="table_name")
-    duplicates = _duplicates(inspected.where("status IS NULL"), order)
-    faulty = inspected.where("status IS NOT NULL").drop("fields", "row_id")
-    bad_by_themselves = materialize(faulty.unionByName(duplicates))
-
-    database, bad_records = Database.of(records.sparkSession), [bad_by_themselves]
-    for table in CSV_TABLES:
+    unit = "delivery_id" if refuse_whole_files else "record_id"
+    inspected = materialize(inspect_records(records), partition_by="table_name").withColumn("unit", F.col(unit))
+    good = inspected.where("status IS NULL")
+    faults = materialize(_with_key_faults(inspected.where("status IS NOT NULL"), materialize(_key_checks(good, order))))
+
+    def loaded(table: Table) -> DataFrame:
         of_table = f"table_name = '{table.name}'"
-        columns = [*ORIGIN, "row_id AS id", *typed_columns(table)[1:]]
-        rows = inspected.where(f"{of_table} AND status IS NULL").selectExpr(*columns)
-        bad = bad_by_themselves.where(of_table)
-        if table.foreign_keys:
-            dangling = with_dangling_key(database, rows, table.foreign_keys).where("dangling_key IS NOT NULL")
-            orphans = dangling.join(bad, "record_id", "left_anti")
-            orphans = materialize(orphans.selectExpr(*ORIGIN, "'ORPHAN' AS status", "dangling_key AS reason"))
-            bad_records.append(orphans)
-            bad = bad.unionByName(orphans)
-        if refuse_whole_files:
-            loaded = lookup(rows, bad.select("delivery_id").distinct(), "delivery_id", how="left_anti")
-        else:
-            loaded = rows.join(bad, "record_id", "left_anti")
-        database = database.replace(**{table.name: loaded.selectExpr(*table.columns)})
-    return Load(database, inspected, union_all(bad_records))
+        refused = faults.where(of_table).select("unit").distinct()
+        return lookup(good.where(of_table), refused, "unit", how="left_anti").selectExpr(*typed_columns(table))
+
+    database = Database.of(records.sparkSession, **{table.name: loaded(table) for table in CSV_TABLES})
+    bad_records = inspected.select(*ORIGIN).join(faults.select("record_id", "status", "reason"), "record_id")
+    return Load(database, inspected, bad_records)
 
 
 def copy_into(db: Database, table: Table, records: DataFrame) -> DataFrame:
@@ -99,7 +93,7 @@ def file_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
 
 def record_verdicts(load: Load) -> DataFrame:
     """Each record's status, and its `row_id` if its values are good."""
-    records = load.records.select("record_id", "table_name", "row_id")
+    records = load.records.selectExpr("record_id", "table_name", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
     refusals = load.bad_records.select("record_id", "status")
     return records.join(refusals, "record_id", "left").fillna({"status": "LOADED"})
 
@@ -150,13 +144,35 @@ def type_rows(texts: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return checked.where("reason IS NULL").selectExpr(*columns), refused
 
 
-def _duplicates(good_records: DataFrame, order: str) -> DataFrame:
-    """The records that repeat an earlier one's id or e-mail. If few values repeat, only the keys are shuffled."""
-    values = good_records.selectExpr(*ORIGIN, f"{order} AS place", unique_values())
-    holders = values.groupBy(*VIOLATION).agg(*exprs("min(place) AS first_place", "count(*) AS n"))
+def _key_checks(good_records: DataFrame, order: str) -> DataFrame:
+    """The repeated unique values and all foreign keys, each with the `status` and `reason` that it would fail with.
+
+    Of the records with one id, only the first can be loaded. `holder` is the `unit` that it stands or falls with.
+    """
+    keys = per_table(CSV_TABLES, lambda table: key_values(table, partial(typed_field, table)))
+    mentions = good_records.selectExpr(*_RECORD, f"{order} AS place", f"inline({keys})").where("value IS NOT NULL")
+    claims = mentions.where("rule <> 'foreign_key'").groupBy("target", "value")
+    firsts = claims.agg(*exprs("min(place) AS first_place", "min_by(unit, place) AS holder"))
     return (
-        lookup(values, materialize(holders.where("n > 1")), *VIOLATION, how="inner")
-        .where("place > first_place")
-        .groupBy(*ORIGIN)
-        .agg(*exprs("'DUPLICATE' AS status", "max(column_name || ': ' || rule) AS reason"))
+        lookup(mentions, firsts.hint("merge"), "target", "value")
+        .where("rule = 'foreign_key' OR place > first_place")
+        .selectExpr(
+            *_RECORD,
+            "if(rule = 'foreign_key', 'ORPHAN', 'DUPLICATE') AS status",
+            "column_name || ': ' || rule AS reason",
+            "target",
+            "holder",
+        )
     )
+
+
+def _with_key_faults(faulty: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row for each bad record. A duplicate that is also an orphan counts as a duplicate."""
+    fault = (*_RECORD, "status", "reason")
+    faults = faulty.select(*fault).union(checks.where("status = 'DUPLICATE' OR holder IS NULL").select(*fault))
+    for table in (table for table in CSV_TABLES if table.foreign_keys):
+        of_parents = faults.where(F.col("table_name").isin([key.parent for key in table.foreign_keys]))
+        refused = of_parents.selectExpr("table_name || '.id' AS target", "unit AS holder").distinct()
+        orphans = lookup(checks.where(f"table_name = '{table.name}'"), refused, "target", "holder", how="left_semi")
+        faults = faults.union(orphans.select(*fault))
+    return faults.groupBy(*_RECORD).agg(F.expr("min(struct(status, reason)) AS first")).select(*_RECORD, "first.*")

@@ -59,14 +59,19 @@ def text_of(table: Table, field: Field) -> str:
     return f"get(fields, {table.csv_fields.index(field)})"
 
 
+def typed_field(table: Table, field: Field) -> str:
+    """SQL for one field of a faultless record, in its type."""
+    return typed(field, text_of(table, field))
+
+
 def typed_columns(table: Table) -> list[str]:
     """Select items that turn a faultless record into a row of its table."""
-    return [f"{typed(field, text_of(table, field))} AS {field.name}" for field in table.fields]
+    return [f"{typed_field(table, field)} AS {field.name}" for field in table.fields]
 
 
 def row_id() -> str:
     """SQL for the id that a record of any table carries."""
-    return per_table(CSV_TABLES, lambda table: typed(table.field("id"), text_of(table, table.field("id"))))
+    return per_table(CSV_TABLES, lambda table: typed_field(table, table.field("id")))
 
 
 def unique_values() -> str:

@@ -25,16 +25,7 @@ class Database:
         A job's output holds only the tables that the job changed. The others come from where the job read them.
         """
         store = Store(spark, location, version)
-        base = store.notes.get("base")
-
-        def load(name: str) -> DataFrame:
-            if name in store:
-                return store.read(name).select(TABLES[name].columns)
-            if base:
-                return cls.open(spark, base, store.notes.get("base_version"))[name]
-            return spark.read.schema(ddl_of(name)).parquet(f"{store.root}/{name}.parquet")
-
-        return cls(spark, load, Origin(store.root, store.version))
+        return cls(spark, store.database_table, Origin(store.root, store.version))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Database":

@@ -124,7 +124,8 @@ def read_files(spark: SparkSession, paths: list[str], layout: Layout = BY_NAME)
         "skipped_files": found.where("table_name = ''").select("path"),
         "overflow_lines": placed.where("NOT in_raw_text").drop("is_record", "in_raw_text"),
     }
-    return Delivered(_records(placed, files), files.select("delivery_id", "table_name", "path", *layout.details), left_out)
+    described = files.select("delivery_id", "table_name", "path", *layout.details)
+    return Delivered(_records(placed, files), described, left_out)
 
 
 def lay_out_files(csv_files: DataFrame, folder: str) -> None:
@@ -205,9 +206,8 @@ def _records(placed: DataFrame, files: DataFrame) -> DataFrame:
         "delivery_id", "table_name", "1 AS line_no", "0L AS line", "'' AS text"
     )
     records = union_all([placed.where("is_record"), continued.agg(*exprs("min(line) AS line", whole_text)), headers])
-    return records.selectExpr(
-        f"delivery_id * {_LINES_PER_FILE} + line AS record_id", "delivery_id", "table_name", "line_no", "text AS raw_text"
-    )
+    record_id = f"delivery_id * {_LINES_PER_FILE} + line AS record_id"
+    return records.selectExpr(record_id, "delivery_id", "table_name", "line_no", "text AS raw_text")
 
 
 def _write_contents(folder: str, files: Iterator[Row]) -> None:

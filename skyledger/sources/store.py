@@ -11,7 +11,7 @@ place. Nothing is ever deleted here. One writer per output folder is assumed.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict, dataclass, replace
@@ -20,11 +20,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger import filesystem
 from skyledger.plans.concurrency import run_together
 from skyledger.plans.frames import empty_frame
 from skyledger.plans.scratch import new_output_folder
+from skyledger.schema import TABLES, ddl_of
+
+Narrow = Callable[[DataFrame], DataFrame]
 
 # A new addition is rewritten together with this many others of its own level, into one of the next level. So a
 # table has few folders, and each row is rewritten only a logarithmic number of times.
@@ -43,7 +47,10 @@ class Origin(NamedTuple):
 
 @dataclass(frozen=True)
 class _Listing:
-    """Where a table was written whole, and its later additions. These replace rows if there is a `key`."""
+    """Where a table was written whole, and its later additions. These replace rows if there is a `key`.
+
+    A table that `extends_base` was not written whole: it starts as the table of that name in the base.
+    """
 
     ddl: str
     whole: Sequence[str] = ()
@@ -51,6 +58,7 @@ class _Listing:
     key: Sequence[str] = ()
     levels: Sequence[int] = ()
     sorted_by: str | None = None
+    extends_base: bool = False
 
 
 class Store:
@@ -78,24 +86,35 @@ class Store:
             raise ValueError(f"No single folder holds all of {name}. Use read(), and write a copy if you need one.")
         return f"{self.root}/{listing.whole[0]}"
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, name: str, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """The current rows of a table. `narrow` picks rows by key before any merging, which spares a shuffle."""
         listing = self.listings[name]
         if not listing.ddl:
             raise ValueError(f"{self.folder(name)} is not a Parquet table.")
+        whole = narrow(self._base_table(name) if listing.extends_base else self._scan(listing.ddl, listing.whole))
+        if not listing.additions:
+            return whole
+        changes = self.additions(name, narrow=narrow)
         if not listing.key:
-            return narrow(self._scan(listing.ddl, [*listing.whole, *listing.additions]))
-        whole, changes = narrow(self._scan(listing.ddl, listing.whole)), narrow(self.additions(name))
+            return whole.unionByName(changes)
         kept = whole.join(changes, list(listing.key), "left_anti")
         return kept.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version")).selectExpr(*whole.columns)
 
-    def additions(self, name: str, first: int = 0) -> DataFrame:
+    def database_table(self, name: str) -> DataFrame:
+        """A stored table or feed in its declared schema: as published here, else in the base, else a plain file."""
+        if name in self:
+            return self.read(name).select(TABLES[name].columns)
+        if "base" in self.notes:
+            return self._base_table(name)
+        return self.spark.read.schema(ddl_of(name)).parquet(f"{self.root}/{name}.parquet")
+
+    def additions(self, name: str, first: int = 0, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """What was added to a table, from its `first` addition on; for a merged table, the last word on each key."""
         listing = self.listings[name]
         folders = listing.additions[first:]
         if not listing.key:
-            return self._scan(listing.ddl, folders)
-        changes = self._scan(f"{listing.ddl}, _deleted boolean, _version bigint", folders)
+            return narrow(self._scan(listing.ddl, folders))
+        changes = narrow(self._scan(f"{listing.ddl}, _deleted boolean, _version bigint", folders))
         return changes if len(folders) == 1 else _last_per_key(changes, listing.key)
 
     @contextmanager
@@ -118,13 +137,20 @@ class Store:
         filesystem.create_text(self.spark, f"{self.root}/_versions/{version.number:08d}.json", state)
         self.version, self.notes, self.listings = version.number, version.notes, version.listings
 
-    def publish(self, *, base: Origin | None = None, **tables: DataFrame) -> "Store":
-        """Replace the contents with `tables`."""
+    def publish(
+        self, *, base: Origin | None = None, added: Mapping[str, DataFrame] | None = None, **tables: DataFrame
+    ) -> "Store":
+        """Replace the contents with `tables`, and with those tables of the base that have rows `added`."""
         with self.new_version(base=base) as version:
             for name, rows in tables.items():
                 version.write(name, rows)
+            for name, rows in (added or {}).items():
+                version.extend_base(name, rows)
         return self
 
+    def _base_table(self, name: str) -> DataFrame:
+        return Store(self.spark, self.notes["base"], self.notes.get("base_version")).database_table(name)
+
     def _scan(self, ddl: str, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, ddl)
@@ -153,15 +179,12 @@ class Version:
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write a whole Parquet table."""
         folder = self._schedule(name, lambda path: rows.write.parquet(path, partitionBy=partition_by))
-        self.listings[name] = _Listing(_ddl_of(rows), [folder])
+        self.listings[name] = _Listing(_columns_of(rows), [folder])
 
-    def write_sorted(self, name: str, rows: DataFrame, column: str, *tie_breakers: str) -> None:
-        """Write a whole table, and later its additions, in the order of `column`, so that lookups skip the rest.
-
-        The `tie_breakers` let several tasks share a hot key.
-        """
-        folder = self._schedule(name, _sorted_writer(rows.repartitionByRange(column, *tie_breakers), column))
-        self.listings[name] = _Listing(_ddl_of(rows), [folder], sorted_by=column)
+    def write_sorted(self, name: str, rows: DataFrame, column: str) -> None:
+        """Write a whole table, and later its additions, in the order of `column`, so that lookups skip the rest."""
+        folder = self._schedule(name, _sorted_writer(_in_ranges(rows, column), column))
+        self.listings[name] = _Listing(_columns_of(rows), [folder], sorted_by=column)
 
     def write_files(self, name: str, write: Callable[[str], None]) -> None:
         """Let `write` fill a folder in a format of its own."""
@@ -171,6 +194,11 @@ class Version:
         """Start a table without rows."""
         self.listings[name] = _Listing(ddl, sorted_by=sorted_by)
 
+    def extend_base(self, name: str, rows: DataFrame) -> None:
+        """Publish a table of the base with rows added. Only those are written."""
+        self.listings[name] = _Listing(TABLES[name].ddl, extends_base=True)
+        self.append(name, rows.to(StructType.fromDDL(TABLES[name].ddl)))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         self._add(name, rows, ())
@@ -189,7 +217,7 @@ class Version:
             kept, level = levels.index(level), level + 1
         if level:
             rows = rows.unionByName(self.store.additions(name, kept))
-            rows = _last_per_key(rows, key) if key else rows
+            rows = _in_ranges(_last_per_key(rows, key) if key else rows, listing.sorted_by)
         folder = self._schedule(name, _sorted_writer(rows, listing.sorted_by))
         additions, levels = [*listing.additions[:kept], folder], [*levels[:kept], level]
         self.listings[name] = replace(listing, additions=additions, key=key, levels=levels)
@@ -200,10 +228,15 @@ class Version:
         return folder
 
 
-def _ddl_of(rows: DataFrame) -> str:
+def _columns_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
 
 
+def _in_ranges(rows: DataFrame, column: str | None) -> DataFrame:
+    """The hash lets several tasks share a hot key."""
+    return rows.repartitionByRange(column, F.xxhash64(*rows.columns)) if column else rows
+
+
 def _sorted_writer(rows: DataFrame, column: str | None) -> Callable[[str], None]:
     return (rows.sortWithinPartitions(column).write.options(**_SORTED_OPTIONS) if column else rows.write).parquet
 

@@ -23,7 +23,7 @@ class ReservationStream(TableStream):
     feed, sequence, ordered = "app_requests", "request_seq", True
 
     def create_tables(self, version: Version) -> None:
-        version.write_sorted("tickets", self.db.tickets, "flight_id", "id")
+        version.write_sorted("tickets", self.db.tickets, "flight_id")
         version.write_sorted("occupancy", flight_occupancy(self.db), "flight_id")
         version.write_sorted("known_passengers", self.db.passengers.select("id"), "id")
         version.declare(

@@ -201,7 +201,7 @@ class _Maker:
             for table in CSV_TABLES:
                 for numbers in (range(4), range(4, 8)):
                     flawed, end = delivery in (2, 3) and self.random.random() < 0.3, self.random.choice(("\n", "\r\n"))
-                    rows = [[self._csv_field(field, id_block, n, flawed, 100) for field in table.csv_fields] for n in numbers]
+                    rows = [[self._csv_field(f, id_block, n, flawed, 100) for f in table.csv_fields] for n in numbers]
                     lines = [self._pick(("id", '\ufeff"id')), *map(",".join, rows)]
                     files.append((delivery, table.name, end.join(lines) + self._pick(("", end))))
         self.random.shuffle(files)
@@ -214,11 +214,12 @@ class _Maker:
             return self.ids[table][-1] + self.random.randrange(reach)
 
         rows = [{"batch_no": 1, "target_table": "crews"}]
-        rows += [{"batch_no": 9, "target_table": "airlines", "name": "", "airline_id": key} for key in (2**63 - 1, None)]
+        rows += [{"batch_no": 9, "target_table": "airlines", "name": "", "airline_id": i} for i in (2**63 - 1, None)]
         for batch_no in range(1, 7):
             for name, table in [*TABLES.items()] * 3:
                 row = dict(zip(table.columns, self._row(name, None)))
-                row |= {key.name: self._mostly(near_the_top(key.parent, 2 * batch_no), None) for key in table.foreign_keys}
+                for key in table.foreign_keys:
+                    row[key.name] = self._mostly(near_the_top(key.parent, 2 * batch_no), None)
                 if name == "passengers":
                     row["email"] = self._mostly(f"new{self.random.randrange(60)}@x.example", row["email"])
                 spoilt = self.random.choice(table.value_fields)

@@ -35,6 +35,7 @@ def test_reservations_see_those_before_them_and_a_rerun_adds_nothing(dataset_of)
     reserve_seats(data.spark, data.source, data.output("reserve_seats").root)
     issued = [(case[4], *case[:3], Decimal("100.00")) for case in RESERVATIONS if case[4]]
     assert_same_rows(data.published("reserve_seats", "tickets"), TINY_TABLES["tickets"] + issued)
+    assert_same_rows(rows_of(data.output("reserve_seats").additions("tickets")), issued)
     faults = {row.request_seq: row.fault for row in data.published("reserve_seats", "refused_reservations")}
     assert faults == {0: None, 1: None, 2: "passenger_id: foreign_key", 4: None, 6: None, 8: "flight_id: foreign_key"}
 
@@ -90,3 +91,28 @@ def test_a_plane_whose_discount_gets_no_id_is_skipped_and_reported(dataset_of):
     data = dataset_of(planes=TINY_TABLES["planes"], discounts=[(2**63 - 2, None, Decimal(5))])
     assert [row.plane_id for row in data.run("generate_discounts") if row.is_new] == [1]
     assert data.published("generate_discounts", "skipped_planes") == [(2, "id: not_null")]
+
+
+def test_a_reservation_sees_the_seat_and_the_room_that_web_bookings_took(dataset_of):
+    booking = (1, None, "book", 3, 2)
+    (booked,) = dataset_of(**TINY_TABLES, app_requests=[booking]).run("book_tickets")
+    requests = [
+        booking,
+        (2, None, "reserve", 3, 2, booked.seat_number, Decimal(1)),
+        (3, None, "book", 3, 2),
+        (4, None, "reserve", 3, 2, "5A", Decimal(1)),
+        (5, None, "book", 3, 2),
+        (6, None, "book", None, 2),
+        (7, None, "home", 1),
+    ]
+    data = dataset_of(**TINY_TABLES, app_requests=requests)
+    assert [row[2:] for row in sorted(data.run("replay_requests"))] == [
+        ("ISSUED", 10, 1),
+        ("SEAT_TAKEN", None, 1),
+        ("ISSUED", 11, 2),
+        ("PLANE_FULL", None, 2),
+        ("ISSUED", 12, 3),
+        ("INVALID", None, None),
+        ("SHOWN", None, 2),
+    ]
+    assert {row.request_seq for row in data.published("replay_requests", "refused_requests")} == {2, 4, 6}

@@ -53,7 +53,7 @@ def test_a_file_that_is_split_among_tasks_is_cut_into_the_right_records(splittin
 
 
 def test_a_record_of_any_length_gets_one_verdict_and_loses_no_line(spark, tmp_path):
-    records = {f"unclosed {n}": '1,"open' + "".join(f"\n{line},x" for line in range(2, n + 2)) for n in (999, 1000, 5000)}
+    records = {f"unclosed {n}": '1,"open' + "".join(f"\n{i + 2},x" for i in range(n)) for n in (999, 1000, 5000)}
     records["closed late"] = '1,"' + "text\n" * 3000 + '"'
     records["misquoted late"] = '1,"' + "text\n" * 2000 + 'a "b" c\n' + "text\n" * 5 + '"'
     for name, record in records.items():
@@ -74,7 +74,7 @@ def test_a_quote_in_a_header_loses_no_row_and_every_file_is_accounted_for(spark,
     for name, text in files.items():
         (tmp_path / "files" / name).write_text(text)
     verdicts = rows_of(database_load(spark, str(tmp_path / "files"), str(tmp_path / "output")))
-    assert_same_rows([row[1:] for row in verdicts], [("airlines", 3, 0, None, "LOADED"), ("airports", 0, 0, None, "LOADED")])
+    assert {row[1:] for row in verdicts} == {("airlines", 3, 0, None, "LOADED"), ("airports", 0, 0, None, "LOADED")}
     skipped = rows_of(Store(spark, str(tmp_path / "output")).read("skipped_files"))
     assert {Path(row.path).name for row in skipped} == {"planes_2025.csv", "notes.txt"}
 

@@ -71,7 +71,8 @@ def test_a_reloaded_ticket_model_gives_the_jobs_own_answers(medium, job):
 def test_a_reloaded_forecast_needs_only_the_new_flights_and_their_planes(medium, dataset_of):
     job = "flight_demand_forecast"
     expected = {row.flight_id: (*row[:2], row.forecast_tickets) for row in medium.run(job)[:20]}
-    new = dataset_of(planes=medium.table("planes"), flights=[row for row in medium.table("flights") if row.id in expected])
+    flights = [row for row in medium.table("flights") if row.id in expected]
+    new = dataset_of(planes=medium.table("planes"), flights=flights)
     assert_same_rows(rows_of(score_flights(new.spark, new.source, medium.output(job).root)), expected.values())
 
 
