@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger import Database
 from skyledger.jobs import flights, passengers, sales, traffic
 from skyledger.operators import search
+from skyledger.plans import pruning
 from skyledger.plans.joins import lookup, sized, tiled_join
 from skyledger.session import session_with
 from tests.harness import JOBS, assert_same_rows, rows_of
@@ -96,3 +97,9 @@ def test_the_searches_for_one_busy_route_are_spread_over_tasks(tiny):
     found = search.search_flights(db.replace(flights=flight), forms)
     per_task = [row[1] for row in rows_of(found.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 2000**2 and max(per_task) < 2000**2 / 2
+
+
+@pytest.mark.parametrize("count", [0, 1, 300, pruning.MAX_LISTED_KEYS + 1])
+def test_any_number_of_keys_picks_exactly_their_rows(spark, count):
+    keys = pruning.Keys(spark.range(-1, 2 * count), "if(id < 0, NULL, id div 2 * 3 - 6)")
+    assert sorted(rows_of(keys.pick(spark.range(-10, 5000), "id"))) == [(3 * key - 6,) for key in range(count)]
