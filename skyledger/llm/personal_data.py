@@ -41,11 +41,13 @@ SEED_FORMS = {
     "phone": Form(r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15"),
 }
 
-# What could be an identifier: letters and digits with joining marks, or groups of digits, of some length.
+# What could be an identifier: letters and digits with joining marks, or groups of digits, of some length. A value
+# that looks just like a card number or an IP address has had its check, and no pattern overrules that.
 DISCOVERED = "identifier"
+_CHECKED_SHAPE = r"\A(?:[0-9](?:[ -]?[0-9]){15,18}|[0-9]++(?:\.[0-9]++){3})\z"
 _CANDIDATE = Form(
     r"(?<![\w.@/+-])(?=[\w.@/+-]*?[0-9@])[.@/+-]*+\w++(?:[.@/+-]++\w++|(?<=[0-9]) [0-9]++(?![\w@]|\.\w))*+",
-    "length(value) >= 6",
+    f"length(value) >= 6 AND value NOT RLIKE {quoted(_CHECKED_SHAPE)}",
 )
 KINDS = (*SEED_FORMS, DISCOVERED)
 

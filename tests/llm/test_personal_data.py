@@ -69,7 +69,7 @@ def test_each_iteration_reaches_further_from_the_seeds_and_plain_numbers_stay_ou
     texts += [f"Please contact {number}" for number in local_numbers]
     texts += [f"My pager is {number}." for number in [*local_numbers, "PG-77120"]]
     texts += [f"It happened on 2025-01-{day:02}" for day in range(1, 20)]
-    texts += ["It happened on 10.0.0.1", "Ask for PG-77120"]
+    texts += ["It happened on 10.0.0.1", "Ask for PG-77120", "Please contact 4111 1111 1111 1112"]
     docs = frame_of(spark, "doc_id bigint, text string", enumerate(texts))
 
     def discovered(iterations: int) -> list[str]:
