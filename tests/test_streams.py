@@ -143,12 +143,12 @@ def test_a_request_that_arrives_after_a_later_one_stops_the_stream(tiny, tmp_pat
 
 
 def rows_read_by(spark, action) -> int:
-    """How many rows the stages of an action read from files."""
+    """How many rows the stages of an action read from files. Spark may already have forgotten the skipped ones."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
