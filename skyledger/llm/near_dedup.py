@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import exprs
+from skyledger.functions import double, exprs
 from skyledger.llm import icws
 from skyledger.llm.corpus import one_row_per_id, texts, without_ids
 from skyledger.llm.shingle_weights import WeightedShingles, map_weighted_shingles
@@ -24,7 +24,7 @@ _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A block of a bucket holds about this many shingles, or this many documents if they are short.
 _BLOCK_SHINGLES = 2**17
-_BLOCK_DOCS = 256
+_BLOCK_DOCS = 64
 
 # Lets a similarity that equals the threshold pass, whatever the order of summation.
 _ROUNDING = 1e-9
@@ -35,6 +35,7 @@ _PROFILE = pa.schema(
         "buckets": pa.list_(pa.int64()),
         "mean_weight": pa.float64(),
         "n_shared": pa.int64(),
+        "shared_weight": pa.float64(),
         "total": pa.float64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
@@ -89,6 +90,7 @@ def _profiles(threshold: float, bands: int, rows: int, documents: Iterator[Weigh
             "buckets": icws.band_keys(doc.shingles, doc.weights, bands, rows),
             "mean_weight": doc.weights.mean(),
             "n_shared": doc.shared.sum(),
+            "shared_weight": doc.weights.sum(where=doc.shared),
             "total": doc.weights.sum(),
             "shingles": doc.shingles[doc.shared].tobytes(),
             "weights": doc.weights[doc.shared].tobytes(),
@@ -102,14 +104,16 @@ def _profiles(threshold: float, bands: int, rows: int, documents: Iterator[Weigh
 def _links(profiles: DataFrame, threshold: float) -> list[DataFrame]:
     """Enough links to connect all that is similar within a bucket, without listing a bucket's pairs.
 
-    Every member is compared with the bucket's hub, the one with the most common shingles. That settles a group
-    of copies in linear work. The members that it leaves in doubt are then compared with all others.
+    Every member is compared with the bucket's hub, the one with the most common shingles, unless it shares too
+    little to match even the bucket's lightest member. That settles a crowd of edited copies in linear work. The
+    members that it leaves in doubt are then compared with all others.
     """
-    entries = profiles.selectExpr("doc_id", "n_shared", "mean_weight", "explode(buckets) AS bucket")
-    hubs = entries.groupBy("bucket").agg(*exprs("min(struct(mean_weight, doc_id)) AS hub", "count(*) AS size"))
+    entries = profiles.selectExpr("* EXCEPT (buckets, shingles, weights)", "explode(buckets) AS bucket")
+    summary = exprs("min(struct(mean_weight, doc_id)) AS hub", "min(total) AS lightest", "count(*) AS size")
+    could_match = f"shared_weight >= {double(threshold)} * (total + lightest - shared_weight)"
     members = materialize(
-        lookup(entries, hubs.where("size > 1"), "bucket", how="inner")
-        .where("doc_id <> hub.doc_id")
+        lookup(entries, entries.groupBy("bucket").agg(*summary).where("size > 1"), "bucket", how="inner")
+        .where(f"doc_id <> hub.doc_id AND {could_match}")
         .selectExpr("bucket", "size", "n_shared", "doc_id AS node", "hub.doc_id AS neighbour", "hub")
     )
     vectors = profiles.selectExpr("doc_id AS node", *_VECTOR).hint("merge")
