@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs, once, quoted
-from skyledger.llm.corpus import one_row_per_id, single_spaced, texts
+from skyledger.llm.corpus import WORD, one_row_per_id, single_spaced, texts
 from skyledger.plans.joins import lookup
 from skyledger.plans.scratch import materialize
 from skyledger.plans.sizes import spread
@@ -13,7 +13,12 @@ from skyledger.plans.sizes import spread
 # quotes. It takes that white space with it, so the sentences of a text add up to the text.
 _CLOSERS = r"""["')\]”’»]*+"""
 SENTENCE = rf"(?!\z)(?:[^.!?。！？\n]++|[.!?]++{_CLOSERS}(?=\S))*+[.!?。！？]*+{_CLOSERS}\s*+"
-_SENTENCES = f"regexp_extract_all(text, {quoted(SENTENCE)}, 0)"
+
+# A longer sentence, as in text without punctuation, could hide a whole passage. It counts as several short ones.
+MAX_SENTENCE_WORDS = 50
+RUN_ON_PIECE_WORDS = 15
+_RUN_ON = rf"\A\s*+(?:\S++\s++){{{MAX_SENTENCE_WORDS}}}\S"
+_SPACED_WORD = r"\s*+\S++\s*+"
 
 
 def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -21,7 +26,9 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A span starts at every sentence, and takes in as many sentences as it needs to have `min_words` words. A fixed
     number of sentences would not do: three short ones recur by chance, and two long ones can be a whole passage.
-    Spans are compared by a 96-bit hash, without regard to the kind or amount of white space.
+    Spans are compared by a 96-bit hash, without regard to the kind or amount of white space. A sentence of over
+    50 words is first cut at places that depend only on the words nearby. So by default a verbatim passage is always
+    found if it has 20 words in whole sentences, over 50 words within one sentence, or 120 words in all.
 
     Returns `doc_id`, the remaining `text`, `removed_sentences` and `removed_chars` for every document. A null
     text is empty, a text that loses nothing is unchanged, and texts of any length are searched whole, also for
@@ -33,7 +40,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     remaining = "transform(array_except(sequence(0, size(sentences) - 1), covered), i -> sentences[i])"
     return (
         docs.join(_covered_sentences(spans).hint("merge"), "doc_id", "left")
-        .selectExpr("*", once(f"if(covered IS NULL, NULL, {_SENTENCES})", "sentences"))
+        .selectExpr("*", once(f"if(covered IS NULL, NULL, {_sentences()})", "sentences"))
         .selectExpr("*", f"if(covered IS NULL, text, concat_ws('', {remaining})) AS remaining")
         .selectExpr(
             "doc_id",
@@ -44,6 +51,23 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     )
 
 
+def _sentences() -> str:
+    """SQL for the sentences of `text`, with run-on ones cut after the word with the lowest hash in every window.
+
+    This is winnowing, after Schleimer, Wilkerson and Aiken (2003). A key holds a word's hash above its number.
+    """
+    keys = f"transform(regexp_extract_all(whole, {quoted(WORD)}, 0), (word, i) -> shiftleft(crc32(word), 31) + i + 1)"
+    cuts = f"""transform(sequence(1, size(run.keys) - {RUN_ON_PIECE_WORDS - 1}), i ->
+        int(array_min(slice(run.keys, i, {RUN_ON_PIECE_WORDS})) % {2**31}))"""
+    pieces = f"""transform(array(struct(regexp_extract_all(whole, {quoted(_SPACED_WORD)}, 0) AS words, {keys} AS keys)),
+        run -> transform(array(array_distinct(array(0) || {cuts} || array(size(run.keys)))),
+            bounds -> transform(slice(bounds, 2, size(bounds)),
+                (bound, i) -> concat_ws('', slice(run.words, bounds[i] + 1, bound - bounds[i]))))[0])[0]"""
+    runs_on = f"octet_length(whole) > {2 * MAX_SENTENCE_WORDS} AND whole RLIKE {quoted(_RUN_ON)}"
+    wholes = f"regexp_extract_all(text, {quoted(SENTENCE)}, 0)"
+    return f"flatten(transform({wholes}, whole -> if({runs_on}, {pieces}, array(whole))))"
+
+
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per span: its document, its first sentence `place`, its `length`, and its hash in two parts."""
     # Counts the missing words down, and then holds the span's length as a negative number.
@@ -55,7 +79,7 @@ def _spans(docs: DataFrame, min_words: int) -> DataFrame:
         missing -> if(missing < 0, -missing, NULL))"""
     word_counts = "transform(plain, s -> octet_length(s) - octet_length(replace(s, ' ')) + int(s <> ''))"
     return (
-        docs.selectExpr("doc_id", once(f"transform({_SENTENCES}, s -> trim({single_spaced('s')}))", "plain"))
+        docs.selectExpr("doc_id", once(f"transform({_sentences()}, s -> trim({single_spaced('s')}))", "plain"))
         .selectExpr("*", once(word_counts, "words"))
         .selectExpr("doc_id", "plain", once(f"transform(words, (n, place) -> {length})", "lengths"))
         .selectExpr(

@@ -1,19 +1,36 @@
 """Repeated runs of sentences go, and everything else stays as it was."""
 
 import re
+from itertools import pairwise
+from zlib import crc32
 
 import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.span_dedup import SENTENCE, remove_repeated_spans
 from tests.harness import assert_same_rows, frame_of, rows_of
-from tests.llm.corpora import CORPORA, WORD, on_each, texts_by_id
+from tests.llm.corpora import CORPORA, WORD, on_each, prose, texts_by_id
+
+
+def pieces_of(sentence: str) -> list[str]:
+    words = list(WORD.finditer(sentence))
+    if len(words) <= 50:
+        return [sentence]
+    keys = [(crc32(word.group().encode()), number) for number, word in enumerate(words, 1)]
+    cuts = {min(keys[first : first + 15])[1] for first in range(len(words) - 14)} - {len(words)}
+    bounds = [0, *(words[cut].start() for cut in sorted(cuts)), len(sentence)]
+    return [sentence[start:end] for start, end in pairwise(bounds)]
+
+
+def unpunctuated(seed: int, n_words: int) -> str:
+    return re.sub(r"[.,\n]", "", prose(seed, n_words))
 
 
 def one_span_at_a_time(texts: dict[int, str], min_words: int = 20) -> list[tuple]:
     seen, rows = set(), []
     for doc_id, text in texts.items():
-        sentences = re.findall(SENTENCE.replace(r"\z", r"\Z"), text, re.ASCII)
+        wholes = re.findall(SENTENCE.replace(r"\z", r"\Z"), text, re.ASCII)
+        sentences = [piece for whole in wholes for piece in pieces_of(whole)]
         assert "".join(sentences) == text
         covered = set()
         for first in range(len(sentences)):
@@ -43,3 +60,21 @@ def test_the_first_occurrence_stays_and_short_coincidences_are_left_alone(spark)
     texts = ["One two. Three four! Five?", "New. One  two.\nThree four! Six.", "One two.", "A b. C d. A b. C d. E."]
     cleaned = remove_repeated_spans(frame_of(spark, "doc_id bigint, text string", enumerate(texts)), min_words=4)
     assert [row.text for row in sorted(rows_of(cleaned))] == [texts[0], "New. Six.", texts[2], "A b. C d. E."]
+
+
+@pytest.mark.parametrize(("make", "n_words"), [(unpunctuated, 51), (prose, 120)])
+def test_a_passage_is_found_wherever_it_starts_and_nothing_else_is_lost(spark, make, n_words):
+    around = [(make(1000 + doc_id, doc_id % 37), make(2000 + doc_id, doc_id % 41)) for doc_id in range(400)]
+    texts = [f"{before} {make(doc_id // 2, n_words)} {after}" for doc_id, (before, after) in enumerate(around)]
+    cleaned = sorted(rows_of(remove_repeated_spans(frame_of(spark, "doc_id bigint, text string", enumerate(texts)))))
+    assert [row.text for row in cleaned[0::2]] == texts[0::2]
+    for row in cleaned[1::2]:
+        before, after = around[row.doc_id]
+        assert row.text.startswith(before) and row.text.endswith(after)
+        assert len(row.text.split()) <= len(texts[row.doc_id].split()) - 20
+
+
+def test_a_very_long_text_without_punctuation_is_searched_to_its_end(spark):
+    texts = {0: unpunctuated(1, 60), 1: f"{unpunctuated(2, 100_000)} {unpunctuated(1, 60)}"}
+    cleaned = sorted(rows_of(remove_repeated_spans(frame_of(spark, "doc_id bigint, text string", texts.items()))))
+    assert cleaned == one_span_at_a_time(texts) and cleaned[1].removed_chars > 0
