@@ -15,6 +15,7 @@ from skyledger.functions import exprs, once, quoted
 
 TITLES = {"system": "System", "user": "User", "assistant": "Assistant", "tool": "Tool"}
 END_OF_TURN = "</turn>"
+TURNS_PER_PART = 256
 
 # Applied in this order, as many as it takes. Each breaks its control string up from within.
 ESCAPES = (("\\", "\\\\"), (END_OF_TURN, "<\\/turn>"), ("### ", "###\\ "))
@@ -27,7 +28,9 @@ _ESCAPED = r"(?s)\\(.)"
 _ENDING = quoted(END_OF_TURN + "\n")
 
 
-def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text` and `loss_spans`.
 
     `loss_spans` are the bodies of the `loss_role`, in code points from 0 with the end excluded. So that no task
@@ -39,13 +42,9 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
     columns are ignored, and an empty table gives an empty result.
     """
     rendered = (
-        turns.selectExpr(
-            "conv_id",
-            f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
-            "coalesce(string(role), '') AS role",
-            "coalesce(string(text), '') AS text",
-        )
-        .selectExpr("*", f"turn div {turns_per_part:d} AS part", f"'### ' || {_title_of('role')} || ': ' AS header")
+        _in_parts(turns, turns_per_part)
+        .repartition("conv_id", "part")
+        .selectExpr("*", f"'### ' || {_title_of('role')} || ': ' AS header")
         .selectExpr("*", once(_mildest_faithful_body(), "body"))
         .selectExpr("*", f"length(header) + length(body) + length({_ENDING}) AS width")
     )
@@ -66,6 +65,12 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant", turns_p
     )
 
 
+def divided_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The `conv_id` of each conversation that is formatted in several parts. No text is read."""
+    parts = _in_parts(turns, turns_per_part).groupBy("conv_id")
+    return parts.agg(*exprs("min(part) < max(part) AS divided")).where("divided").select("conv_id")
+
+
 def parsed_turns(text: str) -> str:
     """SQL for the array of `role` and `text` that a formatted text holds."""
 
@@ -81,6 +86,15 @@ def unescaped(body: str) -> str:
     return f"regexp_replace({body}, {quoted(_ESCAPED)}, '$1')"
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    return turns.selectExpr(
+        "conv_id",
+        f"coalesce(bigint(turn), {2**63 - 1}) AS turn",
+        "coalesce(string(role), '') AS role",
+        "coalesce(string(text), '') AS text",
+    ).selectExpr("*", f"turn div {turns_per_part:d} AS part")
+
+
 def _mildest_faithful_body() -> str:
     def escaped(body: str, escape: tuple[str, str]) -> str:
         return f"replace({body}, {quoted(escape[0])}, {quoted(escape[1])})"

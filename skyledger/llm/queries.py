@@ -16,7 +16,8 @@ from skyledger.llm import (
     token_files,
 )
 from skyledger.llm.exact_dedup import DuplicateStream
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
+from skyledger.plans.scratch import materialize
 from skyledger.plans.sizes import spread
 from skyledger.sources.store import Store
 
@@ -86,28 +87,44 @@ def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and sum each up by what can be read back from the formatted text and its loss mask."""
-    read_back = chat_format.format_conversations(turns).selectExpr("*", once(chat_format.parsed_turns("text"), "turns"))
+    """Format conversations, and sum each up by what can be read back from the formatted text and its loss mask.
+
+    A conversation in one part is digested where it was formatted. Only the texts of the others move once more,
+    since SHA-256 cannot be put together from parts.
+    """
+    divided = materialize(chat_format.divided_conversations(turns))
+    marks = sized(divided.selectExpr("conv_id AS divided_id", "true AS divided"), divided.count())
     under_mask = chat_format.unescaped("substr(text, int(span.start + 1), int(span.end - span.start))")
-    parts = read_back.selectExpr(
-        "conv_id",
-        "size(turns) AS n_turns",
-        "length(text) AS formatted_chars",
-        f"""struct(
-            part,
-            concat_ws('', transform(turns, t -> t.role || '\\n' || t.text || '\\n')) AS turns,
-            concat_ws('', transform(loss_spans, span -> {under_mask})) AS loss) AS part""",
+    content = f"""struct(
+        part,
+        concat_ws('', transform(turns, t -> t.role || '\\n' || t.text || '\\n')) AS turns,
+        concat_ws('', transform(loss_spans, span -> {under_mask})) AS loss)"""
+
+    def digests(whole: str, loss: str) -> str:
+        return f"""struct(
+            unhex(sha2({whole}, 256)) AS turns, bigint(length({loss})) AS chars, unhex(sha2({loss}, 256)) AS loss)"""
+
+    totals = exprs(
+        "sum(size(turns)) AS n_turns",
+        "sum(length(text)) AS formatted_chars",
+        f"max(if(divided, NULL, {digests('content.turns', 'content.loss')})) AS digests",
+        "sort_array(collect_list(if(divided, content, NULL))) AS parts",
     )
-    totals = ("sum(n_turns) AS n_turns", "sum(formatted_chars) AS formatted_chars")
+    of_parts = digests("concat_ws('', parts.turns)", "concat_ws('', parts.loss)")
     return (
-        parts.groupBy("conv_id")
-        .agg(*exprs(*totals, "sort_array(collect_list(part)) AS parts"))
+        chat_format.format_conversations(turns)
+        .join(marks, F.expr("conv_id <=> divided_id"), "left")
+        .selectExpr("*", once(chat_format.parsed_turns("text"), "turns"))
+        .selectExpr("*", once(content, "content"))
+        .groupBy("conv_id")
+        .agg(*totals)
+        .withColumn("digests", F.expr(f"coalesce(digests, {of_parts})"))
         .selectExpr(
             "conv_id",
             "n_turns",
-            "sha2(concat_ws('', parts.turns), 256) AS turns_sha256",
-            "bigint(length(concat_ws('', parts.loss))) AS loss_chars",
-            "sha2(concat_ws('', parts.loss), 256) AS loss_sha256",
+            "lower(hex(digests.turns)) AS turns_sha256",
+            "digests.chars AS loss_chars",
+            "lower(hex(digests.loss)) AS loss_sha256",
             "formatted_chars",
         )
     )
