@@ -2,7 +2,7 @@
 
 import inspect
 from collections import Counter, namedtuple
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -65,6 +65,21 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert (list(wanted - got)[:5], list(got - wanted)[:5]) == ([], []), "(missing rows, unexpected rows)"
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The figures of the stages that an action runs. Spark may already have forgotten the skipped ones."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action reads from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 class Dataset:
     """A database folder on which each job is run at most once."""
 

@@ -19,7 +19,7 @@ from skyledger.streaming.base import TableStream
 from skyledger.streaming.booking import AvailabilityStream, ReservationStream
 from skyledger.streaming.changes import AuditStream, TicketChangeStream
 from skyledger.streaming.ingest import TicketCsvStream
-from tests.harness import Dataset, assert_same_rows, rows_of, write_rows
+from tests.harness import Dataset, assert_same_rows, rows_of, rows_read_by, write_rows
 
 ORDERED = {
     "reservation_stream": ReservationStream,
@@ -142,16 +142,6 @@ def test_a_request_that_arrives_after_a_later_one_stops_the_stream(tiny, tmp_pat
     assert [row.request_seq for row in rows_of(stream.result())] == [2]
 
 
-def rows_read_by(spark, action) -> int:
-    """How many rows the stages of an action read from files. Spark may already have forgotten the skipped ones."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
 @pytest.mark.parametrize("stream", [ReservationStream, AvailabilityStream, TicketChangeStream])
 def test_a_batch_of_one_row_reads_a_small_share_of_the_stored_rows(spark, tmp_path, stream):
     db = Database.open(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
