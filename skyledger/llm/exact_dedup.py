@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from skyledger.functions import exprs, quoted
+from skyledger.functions import exprs
 from skyledger.llm.corpus import single_spaced, texts
 from skyledger.plans.frames import in_session
 from skyledger.plans.joins import lookup, sized
@@ -38,6 +38,9 @@ _SIGHTINGS = (
     "other_text string"
 )
 
+# Files are picked for reading by this hash of their name. It has few enough values to list in a filter.
+_FILE_SLOT = f"pmod(xxhash64(file), {2**17})"
+
 
 class DuplicateStream:
     """Follows Parquet files of documents, which must stay where they arrived, and publishes `sightings`.
@@ -151,8 +154,9 @@ def _compared(arrivals: DataFrame, inbox: str) -> DataFrame:
 
 
 def _fetch(locators: DataFrame, inbox: str) -> DataFrame:
-    """The texts at the locators. Only their files are opened; the stream's own log lists at least as many names."""
-    counts = dict(locators.groupBy("file").count().collect())
-    stored = _located(locators.sparkSession.read, inbox).where(f"file IN ({', '.join(map(quoted, ['', *counts]))})")
+    """The texts at the locators. Only their files are opened, and any others that share a slot with them."""
+    counts = dict(locators.groupBy(F.expr(_FILE_SLOT)).count().collect())
+    slots = ", ".join(map(str, [-1, *counts]))
+    stored = _located(locators.sparkSession.read, inbox).where(f"{_FILE_SLOT} IN ({slots})")
     found = stored.join(sized(locators, sum(counts.values()), max_rows=100_000), ["file", "file_row"], "left_semi")
     return materialize(found.drop("doc_id")).hint("merge")

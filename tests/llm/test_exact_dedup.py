@@ -1,13 +1,15 @@
 """The stream of exact copies: its result, its state across restarts, and its check of full texts."""
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.llm import queries
 from skyledger.llm.exact_dedup import DuplicateStream
 from skyledger.llm.statements import EXACT_COPIES
-from tests.harness import assert_same_rows, rows_of
+from tests.harness import assert_same_rows, rows_of, rows_read_by
 from tests.llm.corpora import CORPORA, on_each, write_documents
 
 
@@ -46,3 +48,18 @@ def test_colliding_digests_late_low_ids_and_a_crash_change_nothing(spark, tmp_pa
     assert_same_rows(rows_of(stream.catch_up(str(inbox))), expected_copies(f"{inbox}/*.parquet"))
     firsts = rows_of(stream.store.read("sightings").where("is_first"))
     assert len(firsts) <= 16 and all(row.doc_id >= 100 for row in firsts)
+
+
+def test_a_late_copy_opens_only_the_file_of_its_original(spark, tmp_path):
+    def deliver(name: str, doc_ids: range, first_text: int) -> None:
+        texts = [f"text {first_text + number}" for number in range(len(doc_ids))]
+        pq.write_table(pa.table({"doc_id": list(doc_ids), "text": texts}), inbox / f"{name}.parquet")
+
+    inbox, stream = tmp_path / "in box", DuplicateStream(spark, str(tmp_path / "output"))
+    inbox.mkdir()
+    for first in range(0, 10_000, 100):
+        deliver(str(first), range(first, first + 100), first)
+    stream.catch_up(str(inbox))
+    deliver("late", range(10_000, 10_001), 4321)
+    assert rows_read_by(spark, lambda: stream.catch_up(str(inbox))) < 1000
+    assert [row[:2] for row in rows_of(stream.result().where("NOT kept"))] == [(10_000, 4321)]
