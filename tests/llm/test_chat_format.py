@@ -6,7 +6,8 @@ from hashlib import sha256
 
 from skyledger.llm import queries
 from skyledger.llm.chat_format import format_conversations
-from tests.harness import assert_same_rows, frame_of, rows_of
+from tests.harness import assert_same_rows, frame_of, rows_of, stages_of
+from tests.llm.corpora import prose
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 FRAGMENTS = ("\\", "#", "### ", "User: ", "### Assistant: ", "### Role=x: ", "</turn>", "</", "turn>", "\n", "$1", "𠮷")
@@ -57,3 +58,13 @@ def test_only_what_conflicts_is_escaped_and_the_mask_covers_the_answers(spark):
 
 def test_no_turns_give_no_rows(spark):
     assert rows_of(queries.chat_digests(frame_of(spark, TURNS, []))) == []
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [(number // 2, number % 2, ("user", "assistant")[number % 2], prose(number, 500)) for number in range(200)]
+    turns = frame_of(spark, TURNS, rows)
+
+    def bytes_shuffled(step) -> int:
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, lambda: rows_of(step(turns))))
+
+    assert bytes_shuffled(queries.chat_digests) < 1.2 * bytes_shuffled(lambda rows: rows.repartition("conv_id"))
