@@ -141,6 +141,6 @@ def rewrite_passenger_emails(
 def _load_whole_files(spark: SparkSession, source: str, output: str | None) -> Store:
     delivered = deliveries.delivered(spark, source)
     load = loading.load_records(delivered.records, refuse_whole_files=True)
-    files = loading.file_verdicts(delivered.records, load.bad_records)
+    files = loading.file_verdicts(delivered.records, load.faults)
     tables = {name: load.database[name] for name in TABLES}
     return Store(spark, output).publish(files=files, **delivered.left_out, **tables)

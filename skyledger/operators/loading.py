@@ -40,12 +40,14 @@ class Load:
     """The outcome of a load.
 
     `records` has one row per data record. `bad_records` has the `ORIGIN`, `status` and `reason` of the
-    MALFORMED, BAD_VALUE, DUPLICATE and ORPHAN ones, where the first of these that applies is the status.
+    MALFORMED, BAD_VALUE, DUPLICATE and ORPHAN ones, where the first of these that applies is the status. `faults` has
+    the same by `record_id` alone, and is read without the records.
     """
 
     database: Database
     records: DataFrame
     bad_records: DataFrame
+    faults: DataFrame
 
 
 def load_records(records: DataFrame, *, refuse_whole_files: bool, order: str = "record_id") -> Load:
@@ -56,9 +58,9 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool, order: str = "
     parents to children. All keys of all tables are looked up in one shuffle, which moves no other text.
     """
     unit = "delivery_id" if refuse_whole_files else "record_id"
-    inspected = materialize(inspect_records(records), partition_by="table_name").withColumn("unit", F.col(unit))
-    good = inspected.where("status IS NULL")
-    faults = materialize(_with_key_faults(inspected.where("status IS NOT NULL"), materialize(_key_checks(good, order))))
+    inspected = materialize(inspect_records(records), ["table_name", "status"]).withColumn("unit", F.col(unit))
+    good, faulty = inspected.where("status IS NULL"), inspected.where("status IS NOT NULL")
+    faults = materialize(_with_key_faults(faulty, _key_checks(good, order)), partition_by="table_name")
 
     def loaded(table: Table) -> DataFrame:
         of_table = f"table_name = '{table.name}'"
@@ -66,8 +68,8 @@ def load_records(records: DataFrame, *, refuse_whole_files: bool, order: str = "
         return lookup(good.where(of_table), refused, "unit", how="left_anti").selectExpr(*typed_columns(table))
 
     database = Database.of(records.sparkSession, **{table.name: loaded(table) for table in CSV_TABLES})
-    bad_records = inspected.select(*ORIGIN).join(faults.select("record_id", "status", "reason"), "record_id")
-    return Load(database, inspected, bad_records)
+    by_record = faults.select("record_id", "status", "reason")
+    return Load(database, inspected, inspected.select(*ORIGIN).join(by_record, "record_id"), by_record)
 
 
 def copy_into(db: Database, table: Table, records: DataFrame) -> DataFrame:
@@ -76,16 +78,20 @@ def copy_into(db: Database, table: Table, records: DataFrame) -> DataFrame:
     return insert_rows(db, table, split_records(records, [table]).selectExpr(*typed_columns(table)))
 
 
-def file_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
+def file_verdicts(records: DataFrame, faults: DataFrame) -> DataFrame:
     """Each file's size, its bad records with the first fault among them, and whether it is LOADED or REFUSED."""
-    files = records_for(records).groupBy(*FILE).agg(F.expr(f"count_if(NOT {IS_HEADER}) AS n_records"))
-    faults = bad_records.groupBy(*FILE).agg(*exprs("count(*) AS n", "min(struct(line_no, reason, raw_text)) AS first"))
-    return files.join(faults, list(FILE), "left").selectExpr(
+    totals = exprs(
+        f"count_if(NOT {IS_HEADER}) AS n_records",
+        "count(status) AS n_bad",
+        "min(struct(line_no, reason, raw_text)) FILTER (WHERE status IS NOT NULL) AS first",
+    )
+    files = records_for(records).select(*ORIGIN).join(faults, "record_id", "left").groupBy(*FILE)
+    return files.agg(*totals).selectExpr(
         *FILE,
         "n_records",
-        "coalesce(n, 0) AS n_bad",
+        "n_bad",
         "first.line_no AS first_bad_line",
-        "if(n IS NULL, 'LOADED', 'REFUSED') AS status",
+        "if(n_bad = 0, 'LOADED', 'REFUSED') AS status",
         "first.reason AS first_fault",
         "first.raw_text AS first_bad_record",
     )
@@ -94,7 +100,7 @@ def file_verdicts(records: DataFrame, bad_records: DataFrame) -> DataFrame:
 def record_verdicts(load: Load) -> DataFrame:
     """Each record's status, and its `row_id` if its values are good."""
     records = load.records.selectExpr("record_id", "table_name", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
-    refusals = load.bad_records.select("record_id", "status")
+    refusals = load.faults.select("record_id", "status")
     return records.join(refusals, "record_id", "left").fillna({"status": "LOADED"})
 
 
@@ -167,12 +173,19 @@ def _key_checks(good_records: DataFrame, order: str) -> DataFrame:
 
 
 def _with_key_faults(faulty: DataFrame, checks: DataFrame) -> DataFrame:
-    """One row for each bad record. A duplicate that is also an orphan counts as a duplicate."""
+    """One row for each bad record. A duplicate that is also an orphan counts as a duplicate.
+
+    The checks are stored by the step that decides them, so that each is read once.
+    """
     fault = (*_RECORD, "status", "reason")
-    faults = faulty.select(*fault).union(checks.where("status = 'DUPLICATE' OR holder IS NULL").select(*fault))
+    step = "if(status = 'DUPLICATE' OR holder IS NULL, 'failed', table_name) AS step"
+    checks = materialize(checks.selectExpr("*", step), partition_by="step")
+    faults = faulty.select(*fault).union(checks.where("step = 'failed'").select(*fault))
+    parents = {key.parent for table in CSV_TABLES for key in table.foreign_keys}
     for table in (table for table in CSV_TABLES if table.foreign_keys):
         of_parents = faults.where(F.col("table_name").isin([key.parent for key in table.foreign_keys]))
         refused = of_parents.selectExpr("table_name || '.id' AS target", "unit AS holder").distinct()
-        orphans = lookup(checks.where(f"table_name = '{table.name}'"), refused, "target", "holder", how="left_semi")
-        faults = faults.union(orphans.select(*fault))
+        orphans = lookup(checks.where(f"step = '{table.name}'"), refused, "target", "holder", how="left_semi")
+        orphans = orphans.select(*fault)
+        faults = faults.union(materialize(orphans) if table.name in parents else orphans)
     return faults.groupBy(*_RECORD).agg(F.expr("min(struct(status, reason)) AS first")).select(*_RECORD, "first.*")

@@ -64,7 +64,7 @@ class Passes:
         self._latest = folder
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | list[str] | None = None, **options: str) -> DataFrame:
     """Compute `frame` once and continue from its Parquet copy, which is written with the given `options`.
 
     The copy outlives any executor, ends the lineage and gives the optimizer a true size. A checkpoint

@@ -1,18 +1,19 @@
 """The shape of physical plans: what is read, what is joined how, and what happens to hot keys."""
 
 import inspect
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import Database
-from skyledger.jobs import flights, passengers, sales, traffic
-from skyledger.operators import search
+from skyledger.jobs import flights, loading, passengers, sales, traffic
+from skyledger.operators import network, search
 from skyledger.plans import pruning
 from skyledger.plans.joins import lookup, sized, tiled_join
 from skyledger.session import session_with
-from tests.harness import JOBS, assert_same_rows, rows_of
+from tests.harness import JOBS, assert_same_rows, rows_of, rows_read_by, stages_of
 
 READ_ONLY_REPORTS = [
     name
@@ -103,3 +104,13 @@ def test_the_searches_for_one_busy_route_are_spread_over_tasks(tiny):
 def test_any_number_of_keys_picks_exactly_their_rows(spark, count):
     keys = pruning.Keys(spark.range(-1, 2 * count), "if(id < 0, NULL, id div 2 * 3 - 6)")
     assert sorted(rows_of(keys.pick(spark.range(-10, 5000), "id"))) == [(3 * key - 6,) for key in range(count)]
+
+
+def test_earliest_arrivals_write_down_only_the_flights_from_the_start_on(medium):
+    stages = stages_of(medium.spark, lambda: network.earliest_arrivals(medium.db, datetime(2025, 11, 1)))
+    assert 0 < sum(stage.outputRecords() for stage in stages) < medium.db.flights.count() / 5
+
+
+def test_a_load_reads_each_record_only_a_few_times(medium, tmp_path):
+    read = rows_read_by(medium.spark, lambda: loading.database_load(medium.spark, medium.source, str(tmp_path)))
+    assert 0 < read < 8 * medium.db.csv_records.count()
