@@ -30,6 +30,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
+    if running := SparkSession.getActiveSession():
+        # Another suite in this process owns the context, whose static settings can no longer change.
+        yield session_with(running, {key: value for key, value in settings.items() if running.conf.isModifiable(key)})
+        return
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
