@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs open sessions of their own. With one class loader for all, they share the code that is already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Each sort, aggregate and broadcast takes a whole page, by default of up to 64 MB. A task can hold 8,192 pages.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
