@@ -2,14 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 from statistics import mean, median
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.jobs.models import score_flights, score_tickets
+from skyledger.models.demand import flight_demand_forecast
 from skyledger.models.recommendations import destination_recommendations
 from skyledger.models.tickets import checked_bag_model, fare_estimates
 from tests.harness import assert_same_rows, rows_of
@@ -166,3 +169,29 @@ def test_held_out_tickets_change_no_suggestion(medium):
     training = medium.db.replace(tickets=medium.db.tickets.where("id % 5 <> 0"))
     suggestions = rows_of(destination_recommendations(training).suggestions)
     assert_same_rows(suggestions, medium.run("destination_recommendations"))
+
+
+def for_validation(rows: DataFrame, key: str) -> DataFrame:
+    """The training rows alone, renumbered so that a quarter of them is now held out."""
+    return rows.where(f"{key} % 5 <> 0").withColumn(key, F.col(key) + 1)
+
+
+def test_ticket_models_do_as_well_on_a_split_of_the_training_rows(medium):
+    db = medium.db
+    db = db.replace(flights=for_validation(db.flights, "id"), tickets=for_validation(db.tickets, "flight_id"))
+    fares, bags = (train(db).quality.first() for train in (fare_estimates, checked_bag_model))
+    assert fares.median_error <= 0.7 * fares.baseline_median_error
+    assert bags.area_under_roc >= 0.65
+    assert bags.mean_probability == pytest.approx(bags.share_with_bags, abs=0.05)
+
+
+def test_the_forecast_does_as_well_on_the_last_of_the_training_months(medium):
+    db = medium.db.replace(flights=medium.db.flights.where("departure_time < '2025-10-01'"))
+    quality = flight_demand_forecast(db, datetime(2025, 8, 1)).quality.first()
+    assert quality.mean_error <= 0.9 * quality.baseline_mean_error
+
+
+def test_suggestions_do_as_well_on_a_split_of_the_training_rows(medium):
+    db = medium.db.replace(tickets=for_validation(medium.db.tickets, "id"))
+    quality = destination_recommendations(db).quality.first()
+    assert quality.hits > quality.baseline_hits
