@@ -1,6 +1,8 @@
 """One shard of a BM25 inverted index whose terms are token ids."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +12,13 @@ from skyledger.llm.workers import offsets_of, owners
 SATURATION = 1.2
 LENGTH_EFFECT = 0.75
 
+# Weights are multiples of this, so they add up exactly in any order, and equal documents tie in every shard.
+_WEIGHT_STEP = 2.0**-24
+
+# A term that over this share of all pairs of a query and a document have in common is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 200
+_DENSE_TERMS_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class CorpusStatistics:
@@ -24,7 +33,8 @@ class CorpusStatistics:
         frequencies = self.document_frequencies[terms]
         rarity = np.log1p((self.n_docs - frequencies + 0.5) / (frequencies + 0.5))
         damping = SATURATION * (1 - LENGTH_EFFECT + LENGTH_EFFECT * lengths * (self.n_docs / self.n_tokens))
-        return rarity * counts * (SATURATION + 1) / (counts + damping)
+        weights = rarity * counts * (SATURATION + 1) / (counts + damping)
+        return (np.rint(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32)
 
 
 def term_counts(ids: np.ndarray, offsets: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,6 +44,42 @@ def term_counts(ids: np.ndarray, offsets: np.ndarray, n_terms: int) -> tuple[np.
     return *np.divmod(pairs.astype(np.int64), n_terms), counts
 
 
+class Postings(NamedTuple):
+    """The `docs` that hold each term, from `starts[term]` on, and its `weights` there."""
+
+    starts: np.ndarray
+    docs: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, offsets: np.ndarray, statistics: CorpusStatistics) -> "Postings":
+        n_terms = len(statistics.document_frequencies)
+        docs, terms, counts = term_counts(ids, offsets, n_terms)
+        by_term = np.argsort(terms.astype(ids.dtype), kind="stable")
+        weights = statistics.weights(terms, counts, np.diff(offsets)[docs])
+        return cls(offsets_of(np.bincount(terms, minlength=n_terms)), docs[by_term], weights[by_term])
+
+    def scores(self, queries: Sequence[np.ndarray], n_docs: int) -> np.ndarray:
+        """A row of scores for each query, which lists the distinct terms of a document from any shard."""
+        sizes = np.diff(self.starts)
+        asked, askers = np.concatenate(queries), owners(offsets_of([len(query) for query in queries]))
+        dense = np.bincount(asked, minlength=len(sizes)) * sizes > _DENSE_SHARE * len(queries) * n_docs
+        (common,), sparse, among = dense.nonzero(), ~dense & (sizes > 0), dense[asked]
+        asks = np.zeros((len(queries), len(common)), bool)
+        asks[askers[among], dense.cumsum()[asked[among]] - 1] = True
+        scores = np.zeros((len(queries), n_docs))
+        for first in range(0, len(common), _DENSE_TERMS_AT_ONCE):
+            terms = common[first : first + _DENSE_TERMS_AT_ONCE]
+            postings, weights = _postings_of(self.starts, terms), np.zeros(len(terms) * n_docs)
+            cells = np.repeat(np.arange(len(terms)) * n_docs, sizes[terms]) + self.docs[postings]
+            weights[cells] = self.weights[postings]
+            scores += asks[:, first : first + len(terms)].astype(float) @ weights.reshape(-1, n_docs)
+        for row, query in zip(scores, queries):
+            postings = _postings_of(self.starts, query[sparse[query]].astype(np.int64))
+            row += np.bincount(self.docs[postings], self.weights[postings], n_docs)
+        return scores
+
+
 class Index:
     """Scores the documents that are still `unused` against any document of the shard, by all of its terms."""
 
@@ -51,11 +97,7 @@ class Index:
         """A score for each document, and minus infinity for the used ones."""
         if np.count_nonzero(self.unused) < 0.8 * self._n_listed:
             self._drop_used_postings()
-        query = self._queries[seed]
-        starts = self._starts[query]
-        lengths = self._starts[query + 1] - starts
-        postings = np.repeat(starts - offsets_of(lengths)[:-1], lengths)
-        postings += np.arange(len(postings))
+        postings = _postings_of(self._starts, self._queries[seed])
         scores = np.bincount(self._docs[postings], self._weights[postings], len(self.unused))
         return np.where(self.unused, scores, -np.inf)
 
@@ -64,3 +106,11 @@ class Index:
         self._terms, self._docs, self._weights = self._terms[listed], self._docs[listed], self._weights[listed]
         self._starts = offsets_of(np.bincount(self._terms, minlength=self._n_terms))
         self._n_listed = np.count_nonzero(self.unused)
+
+
+def _postings_of(starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    firsts = starts[terms]
+    lengths = starts[terms + 1] - firsts
+    postings = np.repeat(firsts - offsets_of(lengths)[:-1], lengths)
+    postings += np.arange(len(postings))
+    return postings

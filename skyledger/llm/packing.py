@@ -1,5 +1,6 @@
 """Packing documents into training sequences, next to the documents that resemble them in vocabulary."""
 
+from array import array
 from functools import partial
 
 import numpy as np
@@ -9,14 +10,22 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import bm25
 from skyledger.llm.corpus import texts
+from skyledger.llm.retrieval import REPEAT_SCORE, TIE_ORDER, Hit, LocalSearch, Query, ShardedSearch, hits_of
 from skyledger.llm.tokens import Vocabulary
-from skyledger.llm.workers import LARGE_ROWS, Batches, for_workers, offsets_of, packed, summed_counts, unpacked
+from skyledger.llm.workers import LARGE_ROWS, Batches, for_workers, offsets_of, owners, packed, summed_counts, unpacked
 from skyledger.plans.scratch import materialize
 from skyledger.plans.sizes import spread
 
-# Rows are dealt to shards by their id, unless some id has more rows than this.
+# First seeds are drawn from lots. Rows are dealt to them by their id, unless some id has more rows than this.
 _MAX_ROWS_DEALT_TOGETHER = 16
 
+# A corpus of up to so many tokens is searched within one task, which spares a job per step and changes no result.
+ONE_TASK_TOKENS = 2**22
+
+# How many hits a seed fetches at a time. It doubles while many seeds run out, up to a total for all of them.
+_FIRST_DEPTH = 32
+_HITS_PER_STEP = 2**19
+
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -25,10 +34,10 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Lay every text's ids, and an `end_id`, into sequences of `window` tokens. Returns one row per piece.
 
-    The BM25 index has shards of about `shard_windows` sequences, and statistics from the whole corpus. Documents
-    go to a shard by their rarest term, which brings likely neighbours together and gives each document one owner,
-    so no two tasks can claim it. A seed's best unused neighbours in its shard fill its window. The one that
-    overflows is cut, and its rest is the next seed, so only the last sequence of a shard needs padding.
+    A seed's best unused BM25 neighbours in the whole corpus fill its window. The one that overflows is cut, and its
+    rest is the next seed. The result has shards of about `shard_windows` sequences, each one such chain of windows,
+    so only the last sequence of a shard needs padding. The chains grow side by side: in each step all their seeds
+    search all of the index, and then take their hits in turn. The work grows with the square of the corpus.
 
     A piece has the `length` ids of `doc_id` from `start` on, as little-endian 32-bit `ids`, at `offset` in the
     sequence `sequence_id`. Sequence ids count up within a shard, whose number is in their upper 32 bits.
@@ -42,7 +51,10 @@ def pack_by_retrieval(
     crowded = not rows.groupBy("doc_id").count().where(f"count > {_MAX_ROWS_DEALT_TOGETHER}").isEmpty()
     rows = rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id() if crowded else "doc_id"))
     encode, schema = partial(_tokenized, vocabulary, end_id), "doc_id bigint, lot bigint, n_tokens bigint, ids binary"
-    tokens = materialize(for_workers(spread(rows, "lot")).mapInArrow(encode, schema), **LARGE_ROWS)
+    tokens = for_workers(spread(rows, "lot")).mapInArrow(encode, schema)
+    identity = f"coalesce(doc_id, {2**63 - 1}) AS identity"
+    tokens = tokens.selectExpr("*", identity, "xxhash64(ids) AS digest", "monotonically_increasing_id() AS key")
+    tokens = materialize(tokens, **LARGE_ROWS)
 
     def count_documents(batch: pa.RecordBatch) -> np.ndarray:
         _, terms, _ = bm25.term_counts(*unpacked(batch["ids"], vocabulary.dtype), vocabulary.size)
@@ -50,8 +62,19 @@ def pack_by_retrieval(
 
     frequencies = summed_counts(tokens.select("ids"), vocabulary.size, count_documents)
     statistics = bm25.CorpusStatistics(*tokens.selectExpr("count(*)", "sum(n_tokens)").first(), frequencies)
-    shards = _with_shards(tokens, vocabulary.dtype, frequencies, window * shard_windows).groupBy("shard")
-    return shards.applyInArrow(lambda shard: _pack_shard(shard, vocabulary.dtype, statistics, window), _PIECES)
+    n_tokens, dtype = statistics.n_tokens or 0, vocabulary.dtype
+    seeds = _first_seeds(tokens, max(-(-n_tokens // (window * shard_windows)), 1))
+    if n_tokens <= ONE_TASK_TOKENS:
+        whole = tokens.withColumn("whole", F.lit(True)).groupBy("whole")
+        return whole.applyInArrow(lambda rows: _pack_in_one_task(rows, dtype, statistics, seeds, window), _PIECES)
+    search = ShardedSearch(tokens, dtype, statistics)
+    chains = _fill_order(search, seeds, window)
+    keys, shards = search.keys(np.concatenate(chains)), owners(offsets_of([len(chain) for chain in chains]))
+    places = pa.table({"key": keys, "shard": shards, "place": np.arange(len(keys))})
+    placed = tokens.select("key", "doc_id", "ids").join(materialize(tokens.sparkSession.createDataFrame(places)), "key")
+    return placed.groupBy("shard").applyInArrow(
+        lambda rows: _pieces(rows.sort_by("place"), rows["shard"][0].as_py(), dtype, window), _PIECES
+    )
 
 
 def padded_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -77,62 +100,75 @@ def _tokenized(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Batches
         )
 
 
-def _with_shards(tokens: DataFrame, dtype: np.dtype, frequencies: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Give each term a stretch as long as the documents whose rarest term it is, and cut the whole into shards.
+def _first_seeds(tokens: DataFrame, n_shards: int) -> pa.Table:
+    """The document with the lowest id in each of `n_shards` lots."""
+    first = F.expr(f"min(struct({', '.join(TIE_ORDER)}, n_tokens)) AS seed")
+    seeds = tokens.groupBy(F.expr(f"pmod(lot, {n_shards:d}) AS shard")).agg(first)
+    return seeds.select("shard", "seed.*").toArrow().sort_by("shard")
 
-    A document takes a random place in its term's stretch, so a term with many documents fills many shards.
-    A term of a single document can match nothing, and counts as the most common.
-    """
-    rarity = np.argsort(np.argsort(np.where(frequencies > 1, frequencies, frequencies.max() + 1), kind="stable"))
 
-    def rarest(batch: pa.RecordBatch) -> np.ndarray:
-        ids, offsets = unpacked(batch["ids"], dtype)
-        return np.minimum.reduceat(rarity[ids], offsets[:-1])
+class _Chain:
+    """The `numbers` of a shard's documents in the order in which they enter its windows."""
 
-    loads = summed_counts(tokens, len(rarity), lambda batch: np.bincount(rarest(batch), batch["n_tokens"], len(rarity)))
-    starts = offsets_of(loads)
+    def __init__(self, seed: Hit, window: int):
+        self.numbers, self.n_tokens, self._window = array("q", [seed.number]), seed.n_tokens, window
+        self.query = Query(seed.number, {seed.identity})
 
-    def placed(batches: Batches) -> Batches:
-        for batch in batches:
-            terms = rarest(batch)
-            places = starts[terms] + batch["lot"].to_numpy() % loads[terms]
-            yield pa.record_batch({"shard": places // shard_tokens, "doc_id": batch["doc_id"], "ids": batch["ids"]})
+    def fill(self, hits: list[Hit], unused: np.ndarray, *, with_repeats: bool = False) -> bool:
+        """Take unused `hits` in their order, and say whether they filled the window. The last one seeds the next."""
+        for hit in hits:
+            if unused[hit.number] and (with_repeats or hit.identity not in self.query.repeats):
+                room = self._window - self.n_tokens % self._window
+                unused[hit.number] = False
+                self.numbers.append(hit.number)
+                self.n_tokens += hit.n_tokens
+                if hit.n_tokens >= room:
+                    self.query = Query(hit.number, {hit.identity})
+                    return True
+                self.query.repeats.add(hit.identity)
+        return False
 
-    return tokens.mapInArrow(placed, "shard bigint, doc_id bigint, ids binary")
 
+def _fill_order(search: LocalSearch | ShardedSearch, seeds: pa.Table, window: int) -> list[np.ndarray]:
+    """The numbers of each shard's documents. Each is the best one that is unused anywhere when its seed takes it.
 
-def _pack_shard(shard: pa.Table, dtype: np.dtype, statistics: bm25.CorpusStatistics, window: int) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-    ids, offsets = unpacked(shard["ids"], dtype)
-    identities = shard["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-    shard = shard.take(_fill_order(bm25.Index(ids, offsets, statistics), np.diff(offsets), identities, window))
-    ids, offsets = unpacked(shard["ids"], dtype)
+    The shortest chain chooses first. A seed whose hits run out keeps its window open and searches again.
+    """
+    numbers, depth = search.numbers(seeds["key"]), _FIRST_DEPTH
+    chains = [_Chain(seed, window) for seed in hits_of(numbers, seeds["identity"], seeds["n_tokens"])]
+    search.unused[numbers] = False
+    while search.unused.any():
+        found, n_open = search.best([chain.query for chain in chains], depth), 0
+        for chain, hits in sorted(zip(chains, found), key=lambda pair: pair[0].n_tokens):
+            filled = chain.fill(hits, search.unused)
+            if not filled and (len(hits) < depth or hits[-1].score == REPEAT_SCORE):
+                filled = chain.fill(hits, search.unused, with_repeats=True)
+            n_open += not filled
+        if n_open > len(chains) / 8 and 2 * depth * len(chains) <= _HITS_PER_STEP:
+            depth *= 2
+    return [np.asarray(chain.numbers) for chain in chains]
+
+
+def _pack_in_one_task(
+    rows: pa.Table, dtype: np.dtype, statistics: bm25.CorpusStatistics, seeds: pa.Table, window: int
+) -> pa.Table:
+    search = LocalSearch(rows, dtype, statistics)
+    chains = enumerate(_fill_order(search, seeds, window))
+    return pa.concat_tables(_pieces(search.docs.take(chain), shard, dtype, window) for shard, chain in chains)
+
+
+def _pieces(rows: pa.Table, shard: int, dtype: np.dtype, window: int) -> pa.Table:
+    ids, offsets = unpacked(rows["ids"], dtype)
     cuts = np.union1d(offsets, np.arange(0, len(ids), window))
     docs = np.searchsorted(offsets, cuts[:-1], "right") - 1
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(docs).combine_chunks(),
+            "doc_id": rows["doc_id"].take(docs).combine_chunks(),
             "start": cuts[:-1] - offsets[docs],
             "length": np.diff(cuts),
             "doc_tokens": np.diff(offsets)[docs],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // window,
+            "sequence_id": (shard << 32) + cuts[:-1] // window,
             "offset": cuts[:-1] % window,
             "ids": packed(ids.astype("<u4"), cuts),
         }
     )
-
-
-def _fill_order(index: bm25.Index, lengths: np.ndarray, identities: np.ndarray, window: int) -> list[int]:
-    """The order in which a shard's documents enter its windows. The last one placed seeds the next window."""
-    order, filled = [0], lengths[0]
-    index.unused[0] = False
-    while len(order) < len(lengths):
-        filled %= window
-        scores = index.scores(order[-1])
-        while filled < window and len(order) < len(lengths):
-            scores[index.unused & (identities == identities[order[-1]])] = -1
-            best = int(scores.argmax())
-            order.append(best)
-            filled += lengths[best]
-            index.unused[best], scores[best] = False, -np.inf
-    return order

@@ -2,16 +2,17 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from functools import cache
 
 import numpy as np
 import pytest
 
-from skyledger.llm import bm25, queries
+from skyledger.llm import bm25, packing, queries
 from skyledger.llm.packing import pack_by_retrieval, padded_sequences
 from skyledger.llm.workers import offsets_of
 from tests.harness import assert_same_rows, frame_of, rows_of
-from tests.llm.corpora import CORPORA, on_each, stored_rows, token_ids
+from tests.llm.corpora import CORPORA, on_each, prose, stored_rows, token_ids
 
 
 def reassembled(pieces: list[tuple], window: int = 2048) -> list[tuple]:
@@ -31,6 +32,44 @@ def encoded(rows: list[tuple]) -> list[tuple]:
     return [(row[0], np.array(ids, "<u4").tobytes()) for row, ids in zip(rows, token_ids([row[1] for row in rows], 1))]
 
 
+def misplaced(pieces: list[tuple], window: int) -> int:
+    """How many documents are left when the shards are replayed, each only while it takes its seed's best neighbour.
+
+    The best is found by scoring every unused document of the corpus. Ids must be unique.
+    """
+    docs = {doc_id: Counter(np.frombuffer(ids, "<u4").tolist()) for doc_id, ids in reassembled(pieces, window)}
+    numbers, holders = {doc_id: number for number, doc_id in enumerate(docs)}, defaultdict(list)
+    mean_length = sum(doc.total() for doc in docs.values()) / len(docs)
+    for number, doc in enumerate(docs.values()):
+        damping = 1.2 * (0.25 + 0.75 * doc.total() / mean_length)
+        for term, count in doc.items():
+            holders[term].append((number, 2.2 * count / (count + damping)))
+    holders = {term: tuple(map(np.array, zip(*pairs))) for term, pairs in holders.items()}
+
+    @cache
+    def scores(seed: int) -> np.ndarray:
+        total = np.zeros(len(docs))
+        for held_by, weights in map(holders.get, docs[seed]):
+            total[held_by] += math.log(1 + (len(docs) - len(held_by) + 0.5) / (len(held_by) + 0.5)) * weights
+        return total
+
+    picks, seeds, unused = defaultdict(deque), {}, np.zeros(len(docs), bool)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        shard = piece.sequence_id >> 32
+        if shard in seeds and not piece.start:
+            picks[shard].append((seeds[shard], numbers[piece.doc_id]))
+            unused[numbers[piece.doc_id]] = True
+        if shard not in seeds or piece.offset + piece.length == window:
+            seeds[shard] = piece.doc_id
+
+    def is_best(seed: int, number: int) -> bool:
+        return scores(seed)[number] == pytest.approx(scores(seed)[unused].max(), rel=1e-6, abs=1e-6)
+
+    while ready := [chain for chain in picks.values() if chain and is_best(*chain[0])]:
+        unused[[chain.popleft()[1] for chain in ready]] = False
+    return np.count_nonzero(unused)
+
+
 @pytest.fixture(scope="module")
 def pieces(spark, corpora):
     return on_each(corpora, lambda folder: rows_of(pack_by_retrieval(queries.read_table(spark, folder))))
@@ -67,6 +106,24 @@ def test_a_crowd_of_equal_rows_is_spread_over_shards_and_sequences_are_padded(sp
     assert all(row.ids[4 * row.n_tokens :] == b"\2\1\0\0" * (32 - row.n_tokens) for row in sequences)
 
 
+def test_every_seed_takes_the_best_unused_neighbours_of_all_shards(spark):
+    docs = frame_of(spark, "doc_id bigint, text string", [(n, prose(n, 5 + n % 40)) for n in range(300)])
+    packed = rows_of(pack_by_retrieval(docs, window=128, shard_windows=4))
+    assert len({piece.sequence_id >> 32 for piece in packed}) > 10
+    assert misplaced(packed, 128) == 0
+
+
+def test_an_index_spread_over_tasks_gives_the_same_pieces_even_if_seeds_run_out_of_hits(spark, monkeypatch):
+    rows = [(n, prose(n, 5 + n % 40)) for n in range(100)]
+    rows += rows[:20] + [(n, "all the same text") for n in range(-100, 0)] + [(None, None), (None, prose(7, 300))]
+    docs = frame_of(spark, "doc_id bigint, text string", rows).repartition(5)
+    in_one_task = rows_of(pack_by_retrieval(docs, window=128, shard_windows=4))
+    monkeypatch.setattr(packing, "ONE_TASK_TOKENS", 0)
+    spread_out = rows_of(pack_by_retrieval(docs, window=128, shard_windows=4))
+    assert_same_rows(reassembled(spread_out, 128), encoded([(doc_id, text or "") for doc_id, text in rows]))
+    assert_same_rows(spread_out, in_one_task)
+
+
 def test_the_index_gives_the_textbook_scores():
     draw = random.Random(2)
     docs = [draw.choices(range(30), k=draw.randint(1, 40)) for _ in range(20)]
