@@ -24,7 +24,8 @@ _SPACED_WORD = r"\s*+\S++\s*+"
 def remove_repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Remove every sentence that lies in a span which occurred before, by `doc_id` and then by position.
 
-    A span starts at every sentence, and takes in as many sentences as it needs to have `min_words` words. A fixed
+    A span starts at every sentence and one ends there, each with as many sentences as it needs to have `min_words`
+    words. Together they cover any longer run of sentences, from its first one to its last. A fixed
     number of sentences would not do: three short ones recur by chance, and two long ones can be a whole passage.
     Spans are compared by a 96-bit hash, without regard to the kind or amount of white space. A sentence of over
     50 words is first cut at places that depend only on the words nearby. So by default a verbatim passage is always
@@ -68,24 +69,38 @@ def _sentences() -> str:
     return f"flatten(transform({wholes}, whole -> if({runs_on}, {pieces}, array(whole))))"
 
 
-def _spans(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per span: its document, its first sentence `place`, its `length`, and its hash in two parts."""
+def _span_length(min_words: int, direction: int) -> str:
+    """SQL for how many sentences from `place` on (1) or back (-1) have `min_words` words; null if too few are left."""
+    words = f"get(words, place + {direction:d} * (taken - 1))"
     # Counts the missing words down, and then holds the span's length as a negative number.
-    length = f"""aggregate(
+    counted = f"""aggregate(
         sequence(1, {min_words:d}), {min_words:d},
         (missing, taken) -> CASE WHEN missing < 0 THEN missing
-            WHEN missing <= get(words, place + taken - 1) THEN -taken
-            ELSE missing - get(words, place + taken - 1) END,
+            WHEN missing <= {words} THEN -taken
+            ELSE missing - {words} END,
         missing -> if(missing < 0, -missing, NULL))"""
+    # `aggregate` cannot stop early, so the usual spans of a few sentences are settled without it.
+    nearest = [f"get(words, place + {direction * step})" for step in range(6)]
+    short = " ".join(f"WHEN {' + '.join(nearest[:n])} >= {min_words:d} THEN {n}" for n in range(1, len(nearest) + 1))
+    return f"CASE {short} ELSE {counted} END"
+
+
+def _spans(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per span: its document, its first sentence `place`, its `length`, and its hash in two parts."""
+    forward = f"transform(words, (n, place) -> struct(place, {_span_length(min_words, 1)} AS length))"
+    # Where a forward span ends, the shortest span that ends there is a forward one too.
+    ends = "array_except(forward.place, transform(forward, span -> span.place + span.length - 1))"
+    backward = f"""transform({ends}, place ->
+        transform(array({_span_length(min_words, -1)}), length -> struct(place - length + 1 AS place, length))[0])"""
     word_counts = "transform(plain, s -> octet_length(s) - octet_length(replace(s, ' ')) + int(s <> ''))"
     return (
         docs.selectExpr("doc_id", once(f"transform({_sentences()}, s -> trim({single_spaced('s')}))", "plain"))
         .selectExpr("*", once(word_counts, "words"))
-        .selectExpr("doc_id", "plain", once(f"transform(words, (n, place) -> {length})", "lengths"))
+        .selectExpr("*", once(forward, "forward"))
         .selectExpr(
             "doc_id",
-            """inline(transform(lengths, (length, place) ->
-                struct(place, length, concat_ws(' ', slice(plain, place + 1, length)) AS content)))
+            f"""inline(transform(forward || {backward}, span ->
+                struct(span.place, span.length, concat_ws(' ', slice(plain, span.place + 1, span.length)) AS content)))
                 AS (place, length, content)""",
         )
         .where("length IS NOT NULL")

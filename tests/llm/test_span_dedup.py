@@ -32,15 +32,19 @@ def one_span_at_a_time(texts: dict[int, str], min_words: int = 20) -> list[tuple
         wholes = re.findall(SENTENCE.replace(r"\z", r"\Z"), text, re.ASCII)
         sentences = [piece for whole in wholes for piece in pieces_of(whole)]
         assert "".join(sentences) == text
-        covered = set()
-        for first in range(len(sentences)):
-            words = ()
-            for last in range(first, len(sentences)):
-                words += tuple(WORD.findall(sentences[last]))
-                if len(words) >= min_words:
-                    covered.update(range(first, last + 1) if words in seen else ())
-                    seen.add(words)
-                    break
+        words, spans, covered = [WORD.findall(sentence) for sentence in sentences], set(), set()
+        for place in range(len(sentences)):
+            for others in (range(place, len(sentences)), range(place, -1, -1)):
+                n_words = 0
+                for other in others:
+                    n_words += len(words[other])
+                    if n_words >= min_words:
+                        spans.add((min(place, other), max(place, other)))
+                        break
+        for first, last in sorted(spans):
+            content = tuple(word for sentence in words[first : last + 1] for word in sentence)
+            covered.update(range(first, last + 1) if content in seen else ())
+            seen.add(content)
         remaining = "".join(sentence for place, sentence in enumerate(sentences) if place not in covered)
         rows.append((doc_id, remaining, len(covered), len(text) - len(remaining)))
     return rows
@@ -62,6 +66,13 @@ def test_the_first_occurrence_stays_and_short_coincidences_are_left_alone(spark)
     assert [row.text for row in sorted(rows_of(cleaned))] == [texts[0], "New. Six.", texts[2], "A b. C d. E."]
 
 
+def test_a_later_copy_goes_whole_with_its_short_closing_sentences(spark):
+    passage = f"{unpunctuated(1, 25)}. That was all. The end."
+    texts = [passage, passage, f"Something new. {passage} And more.", "That was all. The end."]
+    cleaned = remove_repeated_spans(frame_of(spark, "doc_id bigint, text string", enumerate(texts)))
+    assert [row.text for row in sorted(rows_of(cleaned))] == [passage, "", "Something new. And more.", texts[3]]
+
+
 @pytest.mark.parametrize(("make", "n_words"), [(unpunctuated, 51), (prose, 120)])
 def test_a_passage_is_found_wherever_it_starts_and_nothing_else_is_lost(spark, make, n_words):
     around = [(make(1000 + doc_id, doc_id % 37), make(2000 + doc_id, doc_id % 41)) for doc_id in range(400)]
