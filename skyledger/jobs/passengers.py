@@ -43,7 +43,8 @@ def passenger_identity_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def passenger_travel_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Sum up each passenger's tickets, spending, bags, airlines and favourite destination."""
-    return travel.passenger_travel_profiles(Database.open(spark, source))
+    db = Database.open_in_small_tasks(spark, source, "passengers", "tickets", "baggage")
+    return travel.passenger_travel_profiles(db)
 
 
 def passenger_overlapping_flights(spark: SparkSession, source: str) -> DataFrame:

@@ -18,16 +18,15 @@ from skyledger.sources.database import Database
 def passenger_travel_profiles(db: Database) -> DataFrame:
     """Every passenger's tickets, spending, bags, airlines, first and last departure, and top destination."""
     tickets = tickets_with_bags(db).where("passenger_id IS NOT NULL").join(schedule(db), "flight_id", "left")
-    # One pass totals each passenger's tickets per destination and, separately, per airline.
-    subtotals = tickets.groupingSets(
-        [("passenger_id", "arrival_airport"), ("passenger_id", "airline_id")],
+    # One pass totals each passenger's tickets per destination and, without any amounts, lists their airlines.
+    entries = tickets.selectExpr(
         "passenger_id",
-        "arrival_airport",
-        "airline_id",
-    ).agg(
+        """stack(2, true, arrival_airport, price, n_bags, departure_time, false, airline_id, NULL, NULL, NULL)
+           AS (is_airport, id, price, n_bags, departure_time)""",
+    )
+    subtotals = entries.groupBy("passenger_id", "is_airport", "id").agg(
         *exprs(
-            "grouping(airline_id) = 1 AS per_destination",
-            "count(*) AS n",
+            "count_if(is_airport) AS n",
             "sum(price) AS spent",
             "sum(n_bags) AS bags",
             "min(departure_time) AS first_departure",
@@ -36,13 +35,13 @@ def passenger_travel_profiles(db: Database) -> DataFrame:
     )
     profiles = subtotals.groupBy("passenger_id").agg(
         *exprs(
-            "sum(n) FILTER (WHERE per_destination) AS n_tickets",
-            "sum(spent) FILTER (WHERE per_destination) AS total_spent",
-            "sum(bags) FILTER (WHERE per_destination) AS n_bags",
-            "count(airline_id) AS n_airlines",
+            "sum(n) AS n_tickets",
+            "sum(spent) AS total_spent",
+            "sum(bags) AS n_bags",
+            "count(id) FILTER (WHERE NOT is_airport) AS n_airlines",
             "min(first_departure) AS first_departure",
             "max(last_departure) AS last_departure",
-            "min(struct(-n, arrival_airport)) FILTER (WHERE arrival_airport IS NOT NULL) AS top",
+            "min(struct(-n, id)) FILTER (WHERE is_airport AND id IS NOT NULL) AS top",
         )
     )
     return (
@@ -56,7 +55,7 @@ def passenger_travel_profiles(db: Database) -> DataFrame:
             "coalesce(n_airlines, 0) AS n_airlines",
             "first_departure",
             "last_departure",
-            "top.arrival_airport AS top_destination",
+            "top.id AS top_destination",
         )
     )
 

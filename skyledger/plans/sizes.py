@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import session_with
+
 # Spark cuts files into splits of at least SPLIT_BYTES. Costly work is worth a task for much less than that.
 SPLIT_BYTES = 4 * 2**20
 COSTLY_BYTES_PER_TASK = 2**18
 
+# Narrow rows take some ten times their Parquet size in a sort or an aggregate, and three times in a shuffle.
+SMALL_TASK_BYTES = 8 * 2**20
+
 
 def largest_input_bytes(frame: DataFrame) -> int:
     """The size of the largest source that `frame` reads. Spark reports a source of unknown size as huge."""
@@ -18,6 +23,24 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def with_small_tasks(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A session in which more input means more tasks, not larger ones. It splits only the files that it opens itself.
+
+    Shuffles start with partitions in proportion to `input_bytes`, which Spark merges where they turn out small.
+    """
+    conf = spark._jsparkSession.sessionState().conf()
+    advisory, initial = "advisoryPartitionSizeInBytes", "coalescePartitions.initialPartitionNum"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    adaptive = {
+        advisory: min(as_bytes(spark.conf.get(f"spark.sql.adaptive.{advisory}")), 2 * SMALL_TASK_BYTES),
+        initial: max(conf.numShufflePartitions(), 4 * input_bytes // SMALL_TASK_BYTES),
+    }
+    settings = {f"spark.sql.adaptive.{name}": str(value) for name, value in adaptive.items()}
+    settings["spark.sql.files.maxPartitionBytes"] = str(min(conf.filesMaxPartitionBytes(), SMALL_TASK_BYTES))
+    settings["spark.sql.files.openCostInBytes"] = str(min(conf.filesOpenCostInBytes(), SMALL_TASK_BYTES // 8))
+    return session_with(spark, settings)
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal out a small input by its unique `key` ahead of costly work per row. A large one is left as it is."""
     size = largest_input_bytes(frame)

@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.frames import empty_frame
+from skyledger.plans.sizes import largest_input_bytes, with_small_tasks
 from skyledger.schema import FEEDS, TABLES, ddl_of
 from skyledger.sources.store import Origin, Store
 
@@ -27,6 +28,13 @@ class Database:
         store = Store(spark, location, version)
         return cls(spark, store.database_table, Origin(store.root, store.version))
 
+    @classmethod
+    def open_in_small_tasks(cls, spark: SparkSession, location: str, *tables: str) -> "Database":
+        """`open` for jobs that sort or aggregate whole `tables`, in a session whose tasks don't grow with them."""
+        db = cls.open(spark, location)
+        size = max(largest_input_bytes(db[name]) for name in tables)
+        return cls.open(with_small_tasks(spark, size), location)
+
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> "Database":
         """A database of the given DataFrames, in which all other tables are empty."""
