@@ -15,7 +15,8 @@ def passenger_list(spark: SparkSession, source: str) -> DataFrame:
 
 def passenger_tickets(spark: SparkSession, source: str, passenger_id: int | None = None) -> DataFrame:
     """Build the home page of every passenger, or of one: their tickets with all flight details."""
-    return passengers.passenger_tickets(Database.open(spark, source), passenger_id)
+    db = Database.open_in_small_tasks(spark, source, "passengers", "tickets")
+    return passengers.passenger_tickets(db, passenger_id)
 
 
 def lookup_by_id(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
-from skyledger.plans.joins import lookup
+from skyledger.plans.joins import lookup, sized
 from skyledger.sources.database import Database
 
 # Flights whose times make sense. A null time fails the test.
@@ -81,6 +81,12 @@ def described_flights(db: Database) -> DataFrame:
     return flights.selectExpr("flight_id", "departure_id", "arrival_id", *DETAIL_COLUMNS)
 
 
+def with_flight_names(db: Database, rows: DataFrame) -> DataFrame:
+    """Give rows that hold a flight's four keys the names of `described_flights`. Rows with an unknown key go."""
+    planes = db.planes.selectExpr("id AS plane_id", "model AS plane_name")
+    return _with_names(db.replace(flights=rows.join(sized(planes, planes.count()), "plane_id")))
+
+
 def flight_details(db: Database) -> DataFrame:
     """Flights with the names of their plane, airline and airports. A flight that lacks any of them is left out."""
     return described_flights(db).selectExpr("flight_id AS id", *DETAIL_COLUMNS)

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import exprs
-from skyledger.operators.flights import described_flights
+from skyledger.operators.flights import ROUTE, schedule, with_flight_names
 from skyledger.operators.requests import requests_of
 from skyledger.plans.components import connected_components
 from skyledger.plans.frames import union_all
-from skyledger.plans.joins import lookup, sized
+from skyledger.plans.joins import MAX_BROADCAST_ROWS, lookup
 from skyledger.schema import PASSENGERS
 from skyledger.sources.database import Database
 
 CONTACT = ("first_name", "last_name", "email")
 
-# A described flight has seven texts of limited length, some 200 bytes in all.
-MAX_BROADCAST_FLIGHTS = 200_000
+# A flight is joined as its number and four keys, some 70 bytes in all.
+MAX_BROADCAST_FLIGHTS = MAX_BROADCAST_ROWS
 
 
 def passenger_list(db: Database) -> DataFrame:
@@ -29,29 +29,29 @@ def passenger_tickets(db: Database, passenger_id: int | None = None) -> DataFram
     A ticket is left out unless its flight can be described in full. An unknown passenger has null names.
     """
     tickets = db.tickets.where("passenger_id IS NOT NULL").withColumnRenamed("id", "ticket_id")
-    flights = described_flights(db)
-    if passenger_id is None:
-        flights = sized(flights, db.flights.count(), MAX_BROADCAST_FLIGHTS)
+    flights = schedule(db).select("flight_id", "flight_number", "plane_id", "airline_id", *ROUTE)
+    contacts = db.passengers.selectExpr("id AS passenger_id", *CONTACT)
+    # In each case the tickets get their names only after their last shuffle.
+    if passenger_id is not None:
+        booked = tickets.where(F.col("passenger_id") == passenger_id).join(flights, "flight_id")
+        booked = booked.join(contacts, "passenger_id", "left")
+    elif flights.count() <= MAX_BROADCAST_FLIGHTS:
+        booked = tickets.join(contacts, "passenger_id", "left").join(F.broadcast(flights), "flight_id")
     else:
-        tickets = tickets.where(F.col("passenger_id") == passenger_id)
-    # The flights come last, so that their many names pass through no shuffle of the tickets.
-    return (
-        tickets.join(db.passengers.withColumnRenamed("id", "passenger_id"), "passenger_id", "left")
-        .join(flights, "flight_id")
-        .selectExpr(
-            "ticket_id",
-            "passenger_id",
-            *CONTACT,
-            "seat_number",
-            "price",
-            "flight_number",
-            "plane_name",
-            "airline_name",
-            "departure_airport",
-            "departure_city",
-            "arrival_airport",
-            "arrival_city",
-        )
+        booked = tickets.join(flights.hint("merge"), "flight_id").join(contacts, "passenger_id", "left")
+    return with_flight_names(db, booked).selectExpr(
+        "ticket_id",
+        "passenger_id",
+        *CONTACT,
+        "seat_number",
+        "price",
+        "flight_number",
+        "plane_name",
+        "airline_name",
+        "departure_airport",
+        "departure_city",
+        "arrival_airport",
+        "arrival_city",
     )
 
 
