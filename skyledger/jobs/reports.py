@@ -49,7 +49,7 @@ def airline_flight_counts(spark: SparkSession, source: str, more_than: int = 5)
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the foreign keys in the stored tables that point to nothing."""
-    return checks.check_foreign_keys(Database.open(spark, source))
+    return checks.check_foreign_keys(Database.open_in_small_tasks(spark, source, "tickets", "baggage"))
 
 
 def run_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

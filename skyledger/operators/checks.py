@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.rules import verdicts
 from skyledger.plans.frames import union_all
+from skyledger.plans.id_sets import IdFilter, difference, ids_of
 from skyledger.plans.scratch import materialize
 from skyledger.schema import TABLES, Field, Table
 from skyledger.sources.database import Database
@@ -70,8 +71,21 @@ def check_unique(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def check_foreign_keys(db: Database, tables: Iterable[Table] = TABLES.values()) -> DataFrame:
-    """Foreign keys that point to no row. A null key passes."""
-    return union_all(_dangling(db, db[table.name], table, key) for table in tables for key in table.foreign_keys)
+    """Foreign keys that point to no row. A null key passes.
+
+    Keys are compared with their parents as sets of ids, and only the rows that hold a missing one are counted.
+    """
+
+    def references(table: Table, key: Field) -> DataFrame:
+        names = f"'{table.name}' AS table_name", f"'{key.name}' AS column_name", f"'{key.parent}' AS parent"
+        return db[table.name].selectExpr(*names, f"{key.name} AS id")
+
+    keys = [(table, key) for table in tables for key in table.foreign_keys]
+    values = union_all(references(table, key) for table, key in keys)
+    parents = sorted({key.parent for _, key in keys})
+    known = union_all(db[name].selectExpr(f"'{name}' AS parent", "id") for name in parents)
+    dangling = IdFilter(difference(ids_of(values, "id", "parent"), ids_of(known, "id", "parent"))).inside(values, "id")
+    return count_violations(dangling.selectExpr("*", "'foreign_key' AS rule", "string(id) AS value"))
 
 
 def check_new_rows(db: Database, table: Table, rows: DataFrame) -> DataFrame:
