@@ -91,8 +91,9 @@ def export_and_reload(spark: SparkSession, source: str, output: str | None = Non
     Publishes the files as `csv/<table>`, the seven loaded tables, the `quarantine` and the `account`. Of rows that
     share an e-mail, the lowest id is loaded. If a row is lost or comes back changed, nothing is published.
     """
-    db, store = Database.open(spark, source), Store(spark, output)
     names = [table.name for table in CSV_TABLES]
+    db = Database.open_in_small_tasks(spark, source, *names)
+    spark, store = db.spark, Store(db.spark, output)
     with store.new_version() as version:
         for table in CSV_TABLES:
             version.write_files(f"csv/{table.name}", partial(write_csv, db[table.name], table))

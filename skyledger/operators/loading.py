@@ -1,14 +1,15 @@
 """Loading delivered CSV records into an empty database, parents first and with every constraint enforced."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import exprs
+from skyledger.functions import exprs, once
 from skyledger.functions.rules import first_fault, typed
-from skyledger.operators.checks import key_values, refuse_violations
+from skyledger.operators.checks import refuse_violations, uniqueness_rule
 from skyledger.operators.inserts import insert_rows
 from skyledger.operators.records import (
     IS_HEADER,
@@ -16,15 +17,14 @@ from skyledger.operators.records import (
     inspect_records,
     per_table,
     records_for,
-    row_id,
     split_records,
     typed_columns,
-    typed_field,
 )
 from skyledger.plans.frames import union_all
+from skyledger.plans.id_sets import IdFilter, around_repeats, counted_ids_of, difference, ids_of
 from skyledger.plans.joins import lookup
-from skyledger.plans.scratch import materialize
-from skyledger.schema import CSV_TABLES, Table
+from skyledger.plans.scratch import COMPACT, materialize
+from skyledger.schema import CSV_TABLES, Field, Table
 from skyledger.sources.csv_files import record_text
 from skyledger.sources.database import Database
 
@@ -33,43 +33,65 @@ ORIGIN = ("record_id", *FILE, "line_no", "raw_text")
 
 # A `unit` is what a bad record takes with it: its delivery of that table, or only itself.
 _RECORD = ("record_id", "table_name", "unit")
+_FAULT = (*_RECORD, "status", "reason")
+
+# The values of a key are looked for in its `target`: a unique column of the same table, or a parent table.
+_KEY = ("table_name", "rule", "target")
+_IS_FOREIGN = "rule = 'foreign_key'"
+
+# The tables without parents are decided together, and then each other table in turn.
+_LOAD_STEPS = [
+    [table for table in CSV_TABLES if not table.foreign_keys],
+    *([table] for table in CSV_TABLES if table.foreign_keys),
+]
 
 
 @dataclass(frozen=True)
 class Load:
     """The outcome of a load.
 
-    `records` has one row per data record. `bad_records` has the `ORIGIN`, `status` and `reason` of the
-    MALFORMED, BAD_VALUE, DUPLICATE and ORPHAN ones, where the first of these that applies is the status. `faults` has
-    the same by `record_id` alone, and is read without the records.
+    `records` has one row per data record of those `delivered`. `faults` has the `record_id`, `status` and `reason` of
+    the MALFORMED, BAD_VALUE, DUPLICATE and ORPHAN ones, where the first of these that applies is the status.
     """
 
     database: Database
+    delivered: DataFrame
     records: DataFrame
-    bad_records: DataFrame
     faults: DataFrame
 
+    @cached_property
+    def bad_records(self) -> DataFrame:
+        """The `faults` with the `ORIGIN` of their records."""
+        data = records_for(self.delivered).where(f"NOT {IS_HEADER}").select(*ORIGIN)
+        return IdFilter(ids_of(self.faults, "record_id")).inside(data, "record_id").join(self.faults, "record_id")
+
 
 def load_records(records: DataFrame, *, refuse_whole_files: bool, order: str = "record_id") -> Load:
     """Load all deliveries as one database. A bad record costs its whole file, or else only itself.
 
     A record is a DUPLICATE if one with good values that is earlier in `order` has its id or e-mail, whether or
     not that one gets loaded. It is an ORPHAN if it points to a row that was not loaded, so refusals pass from
-    parents to children. All keys of all tables are looked up in one shuffle, which moves no other text.
+    parents to children. Records are stored once, as typed rows. Their keys are compared as sets of ids, so that
+    single records are shuffled only if they are under suspicion.
     """
     unit = "delivery_id" if refuse_whole_files else "record_id"
-    inspected = materialize(inspect_records(records), ["table_name", "status"]).withColumn("unit", F.col(unit))
-    good, faulty = inspected.where("status IS NULL"), inspected.where("status IS NOT NULL")
-    faults = materialize(_with_key_faults(faulty, _key_checks(good, order)), partition_by="table_name")
-
-    def loaded(table: Table) -> DataFrame:
-        of_table = f"table_name = '{table.name}'"
-        refused = faults.where(of_table).select("unit").distinct()
-        return lookup(good.where(of_table), refused, "unit", how="left_anti").selectExpr(*typed_columns(table))
-
-    database = Database.of(records.sparkSession, **{table.name: loaded(table) for table in CSV_TABLES})
-    by_record = faults.select("record_id", "status", "reason")
-    return Load(database, inspected, inspected.select(*ORIGIN).join(by_record, "record_id"), by_record)
+    inspected = materialize(_typed_records(records, unit, order), ["table_name", "status"], **COMPACT)
+    good = inspected.where("status IS NULL")
+    found = inspected.where("status IS NOT NULL").select(*_FAULT)
+    ids = materialize(counted_ids_of(_keys(good, CSV_TABLES), "number", *_KEY), "table_name", **COMPACT)
+    loaded: dict[str, DataFrame] = {}
+    for tables in _LOAD_STEPS:
+        in_step = F.col("table_name").isin([table.name for table in tables])
+        doubtful = IdFilter(_doubtful_ids(ids.where(in_step), tables, loaded))
+        if not doubtful.is_empty:
+            found = found.union(_key_faults(doubtful.inside(_keys(good, tables), "number")))
+        refused = IdFilter(ids_of(found.where(in_step), "unit", "table_name"))
+        loaded |= {table.name: refused.outside(_rows_of(good, table), "unit") for table in tables}
+
+    # A duplicate that is also an orphan counts as a duplicate.
+    faults = found.groupBy(*_RECORD).agg(F.expr("min(struct(status, reason)) AS first")).select("record_id", "first.*")
+    rows = {table.name: loaded[table.name].select(table.columns) for table in CSV_TABLES}
+    return Load(Database.of(records.sparkSession, **rows), records, inspected, faults)
 
 
 def copy_into(db: Database, table: Table, records: DataFrame) -> DataFrame:
@@ -99,7 +121,8 @@ def file_verdicts(records: DataFrame, faults: DataFrame) -> DataFrame:
 
 def record_verdicts(load: Load) -> DataFrame:
     """Each record's status, and its `row_id` if its values are good."""
-    records = load.records.selectExpr("record_id", "table_name", f"if(status IS NULL, {row_id()}, NULL) AS row_id")
+    row_id = per_table(CSV_TABLES, lambda table: f"{table.name}.id")
+    records = load.records.selectExpr("record_id", "table_name", f"{row_id} AS row_id")
     refusals = load.faults.select("record_id", "status")
     return records.join(refusals, "record_id", "left").fillna({"status": "LOADED"})
 
@@ -107,13 +130,13 @@ def record_verdicts(load: Load) -> DataFrame:
 def altered_rows(loaded: Database, original: Database) -> DataFrame:
     """The `table_name` and `id` of each loaded row that does not equal an original one."""
 
-    def whole_rows(db: Database, table: Table) -> DataFrame:
-        return db[table.name].selectExpr(f"'{table.name}' AS table_name", "id", "struct(*) AS row")
+    def altered(table: Table) -> DataFrame:
+        rows, stored = loaded[table.name].alias("loaded"), original[table.name].alias("stored")
+        same_values = (f"loaded.{name} <=> stored.{name}" for name in table.columns if name != "id")
+        is_equal = F.expr(" AND ".join(["loaded.id = stored.id", *same_values]))
+        return rows.join(stored, is_equal, "left_anti").selectExpr(f"'{table.name}' AS table_name", "id")
 
-    return union_all(
-        whole_rows(loaded, table).join(whole_rows(original, table), ["id", "row"], "left_anti").drop("row")
-        for table in CSV_TABLES
-    )
+    return union_all(map(altered, CSV_TABLES))
 
 
 def load_account(loaded: Database, bad_records: DataFrame) -> DataFrame:
@@ -150,42 +173,61 @@ def type_rows(texts: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return checked.where("reason IS NULL").selectExpr(*columns), refused
 
 
-def _key_checks(good_records: DataFrame, order: str) -> DataFrame:
-    """The repeated unique values and all foreign keys, each with the `status` and `reason` that it would fail with.
-
-    Of the records with one id, only the first can be loaded. `holder` is the `unit` that it stands or falls with.
-    """
-    keys = per_table(CSV_TABLES, lambda table: key_values(table, partial(typed_field, table)))
-    mentions = good_records.selectExpr(*_RECORD, f"{order} AS place", f"inline({keys})").where("value IS NOT NULL")
-    claims = mentions.where("rule <> 'foreign_key'").groupBy("target", "value")
-    firsts = claims.agg(*exprs("min(place) AS first_place", "min_by(unit, place) AS holder"))
-    return (
-        lookup(mentions, firsts.hint("merge"), "target", "value")
-        .where("rule = 'foreign_key' OR place > first_place")
-        .selectExpr(
-            *_RECORD,
-            "if(rule = 'foreign_key', 'ORPHAN', 'DUPLICATE') AS status",
-            "column_name || ': ' || rule AS reason",
-            "target",
-            "holder",
-        )
-    )
-
-
-def _with_key_faults(faulty: DataFrame, checks: DataFrame) -> DataFrame:
-    """One row for each bad record. A duplicate that is also an orphan counts as a duplicate.
-
-    The checks are stored by the step that decides them, so that each is read once.
-    """
-    fault = (*_RECORD, "status", "reason")
-    step = "if(status = 'DUPLICATE' OR holder IS NULL, 'failed', table_name) AS step"
-    checks = materialize(checks.selectExpr("*", step), partition_by="step")
-    faults = faulty.select(*fault).union(checks.where("step = 'failed'").select(*fault))
-    parents = {key.parent for table in CSV_TABLES for key in table.foreign_keys}
-    for table in (table for table in CSV_TABLES if table.foreign_keys):
-        of_parents = faults.where(F.col("table_name").isin([key.parent for key in table.foreign_keys]))
-        refused = of_parents.selectExpr("table_name || '.id' AS target", "unit AS holder").distinct()
-        orphans = lookup(checks.where(f"step = '{table.name}'"), refused, "target", "holder", how="left_semi")
-        orphans = orphans.select(*fault)
-        faults = faults.union(materialize(orphans) if table.name in parents else orphans)
-    return faults.groupBy(*_RECORD).agg(F.expr("min(struct(status, reason)) AS first")).select(*_RECORD, "first.*")
+def _typed_records(records: DataFrame, unit: str, order: str) -> DataFrame:
+    """Each data record's verdict on its values. A good one has its `place`, and its row in its table's column."""
+    place = f"if(status IS NULL, {order}, NULL)"
+    rows = inspect_records(records).selectExpr("*", f"{unit} AS unit", once(place, "place"))
+    rows = rows.select(*_FAULT, "place", "fields")
+    # One step per table keeps each generated method small enough for the JVM to compile.
+    for table in CSV_TABLES:
+        row = f"if(status IS NULL AND table_name = '{table.name}', struct({', '.join(typed_columns(table))}), NULL)"
+        rows = rows.selectExpr("*", once(row, table.name))
+    return rows.drop("fields")
+
+
+def _rows_of(good: DataFrame, table: Table) -> DataFrame:
+    return good.where(f"table_name = '{table.name}'").select(*_RECORD, "place", f"{table.name}.*")
+
+
+def _keys(good: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """One row for each unique value and foreign key. An id is its own `number`, and a `text` has its hash."""
+
+    def described(key: Field, rule: str, target: str) -> str:
+        number, text = (f"xxhash64({key.name})", key.name) if key.type == "string" else (key.name, "''")
+        names = f"'{key.name}: {rule}' AS reason, '{rule}' AS rule, '{target}' AS target"
+        return f"struct({names}, {number} AS number, {text} AS text)"
+
+    def keys_of(table: Table) -> DataFrame:
+        own = [described(key, uniqueness_rule(key), key.name) for key in table.unique_fields]
+        foreign = [described(key, "foreign_key", key.parent) for key in table.foreign_keys]
+        return _rows_of(good, table).selectExpr(*_RECORD, "place", f"inline(array({', '.join(own + foreign)}))")
+
+    return union_all(map(keys_of, tables))
+
+
+def _doubtful_ids(ids: DataFrame, tables: Sequence[Table], loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """The unique values that may be repeated, and the foreign keys that point to no loaded row."""
+    repeated = around_repeats(ids.where(f"NOT {_IS_FOREIGN}"))
+    parents = [
+        loaded[parent]
+        .dropna(subset=["unit", "place"])
+        .selectExpr(f"'{table.name}' AS table_name", "'foreign_key' AS rule", f"'{parent}' AS target", "id")
+        for table in tables
+        for parent in sorted({key.parent for key in table.foreign_keys})
+    ]
+    if not parents:
+        return repeated
+    missing = difference(ids.where(_IS_FOREIGN).drop("n_rows"), ids_of(union_all(parents), "id", *_KEY))
+    return repeated.unionByName(missing)
+
+
+def _key_faults(doubtful_keys: DataFrame) -> DataFrame:
+    """A fault for each of the foreign keys, and for each unique value that an earlier record has too."""
+    keys = materialize(doubtful_keys, "rule", **COMPACT)
+    claims, value = keys.where(f"NOT {_IS_FOREIGN}"), (*_KEY, "number", "text")
+    failed = keys.where(_IS_FOREIGN)
+    if not claims.isEmpty():
+        firsts = claims.groupBy(*value).agg(F.expr("min(place) AS first_place"))
+        later = lookup(claims, firsts, *value, how="inner").where("place > first_place")
+        failed = union_all([failed, materialize(later, **COMPACT)])
+    return failed.selectExpr(*_RECORD, f"if({_IS_FOREIGN}, 'ORPHAN', 'DUPLICATE') AS status", "reason")

@@ -13,6 +13,9 @@ from skyledger.filesystem import TemporaryFolder
 from skyledger.plans.concurrency import run_together
 from skyledger.session import is_local
 
+# Parquet options for tables with a row per line or record. Running numbers are stored as their differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": str(2**23)}
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 

@@ -20,7 +20,7 @@ from skyledger.functions.csv_text import has_lone_quote, has_odd_quotes, quote_i
 from skyledger.plans.frames import union_all
 from skyledger.plans.joins import lookup, sized
 from skyledger.plans.running import earlier, numbered, running
-from skyledger.plans.scratch import materialize
+from skyledger.plans.scratch import COMPACT, materialize
 from skyledger.plans.shipping import ship_library
 from skyledger.schema import CSV_TABLES, Table
 from skyledger.sources.csv_files import RECORDS_PER_FILE
@@ -34,6 +34,7 @@ CRLF = "\r\n"
 LINES_IN_RAW_TEXT = 1000
 _MOST_FIELDS = max(len(table.fields) for table in CSV_TABLES)
 _LINES_PER_FILE = 2**32
+_PLACE = "struct(block, read_order)"
 
 _TABLE_NAMES = "|".join(table.name for table in CSV_TABLES)
 _DELIVERY_PATH = quoted(rf"/(-?[0-9]{{1,9}})/({_TABLE_NAMES})/([^/]*)\.csv\z")
@@ -93,7 +94,7 @@ def read_files(spark: SparkSession, paths: list[str], layout: Layout = BY_NAME)
 
     Files of another kind, or for no known table, are listed in `skipped_files`. Spark's own reader needs one
     task per file once fields may hold line breaks. Here files are split at any line, and a running count of
-    quotes finds the lines that continue a record.
+    quotes finds the lines that continue a record. A file in which no record goes on over a line end needs no shuffle.
     """
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     table_name = f"if(endswith(path, '.csv'), {layout.table_name}, '')"
@@ -103,29 +104,39 @@ def read_files(spark: SparkSession, paths: list[str], layout: Layout = BY_NAME)
         "_metadata.file_block_start AS block",
         "value AS text",
     )
-    lines = materialize(lines.where(f"{table_name} <> ''").withColumn("read_order", F.monotonically_increasing_id()))
+    lines = lines.where(f"{table_name} <> ''").withColumn("read_order", F.monotonically_increasing_id())
+    lines = materialize(lines, **COMPACT)
+    blocks = materialize(_blocks(lines))
 
     # Spark drops a byte order mark of three bytes. The listing adds the files that have no lines.
     ends = exprs(
-        "min(struct(block, read_order)) AS first_line",
-        "max(struct(block, read_order)) AS last_line",
-        "max(file_size) - sum(octet_length(text) + 1) IN (0, 3) AS has_last_line_end",
+        "min(struct(block, first_read AS read_order)) AS first_line",
+        "max(struct(block, first_read + n_lines - 1 AS read_order)) AS last_line",
+        "max(file_size) - sum(n_bytes) IN (0, 3) AS has_last_line_end",
+        "bool_or(has_odd_quotes) AS has_odd_quotes",
     )
     names = text.inputFiles()
     listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())})).selectExpr(_plain_path("name"))
-    found = listing.join(lines.groupBy("path").agg(*ends), "path", "full").selectExpr(
+    found = listing.join(blocks.groupBy("path").agg(*ends), "path", "full").selectExpr(
         "*", f"{table_name} AS table_name", *(f"{value} AS {name}" for name, value in layout.details.items())
     )
     found = materialize(numbered(found, "delivery_id", [*layout.details, "path"]))
     files = found.where("table_name <> ''")
 
-    placed = _placed_lines(lookup(lines, sized(files, len(names), max_rows=100_000), "path", how="inner"))
+    blocks = blocks.select("path", "block", "first_read", "lines_before").join(files, "path")
+    n_blocks = dict(blocks.groupBy("has_odd_quotes").count().collect())
+
+    def lines_of_files(*, odd_quotes: bool) -> DataFrame:
+        own = sized(blocks.where(F.col("has_odd_quotes") == odd_quotes), n_blocks.get(odd_quotes, 0), max_rows=100_000)
+        return lookup(lines if odd_quotes in n_blocks else lines.limit(0), own, "path", "block", how="inner")
+
+    placed = _placed_lines(lines_of_files(odd_quotes=True))
     left_out = {
         "skipped_files": found.where("table_name = ''").select("path"),
         "overflow_lines": placed.where("NOT in_raw_text").drop("is_record", "in_raw_text"),
     }
     described = files.select("delivery_id", "table_name", "path", *layout.details)
-    return Delivered(_records(placed, files), described, left_out)
+    return Delivered(_records(_lines_as_records(lines_of_files(odd_quotes=False)), placed, files), described, left_out)
 
 
 def lay_out_files(csv_files: DataFrame, folder: str) -> None:
@@ -162,17 +173,41 @@ def _plain_path(uri: str) -> str:
     return f"regexp_replace({uri}, '^file:/+', 'file:/') AS path"
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row for each piece of a file that a task has read. Its lines count up in `read_order` from `first_read`."""
+    totals = exprs(
+        "min(read_order) AS first_read",
+        "count(*) AS n_lines",
+        "sum(octet_length(text) + 1) AS n_bytes",
+        "max(file_size) AS file_size",
+        f"bool_or({has_odd_quotes('text')}) AS has_odd_quotes",
+    )
+    before = "sum(n_lines) OVER (PARTITION BY path ORDER BY block) - n_lines AS lines_before"
+    return lines.groupBy("path", "block").agg(*totals).selectExpr("*", before)
+
+
+def _lines_as_records(lines: DataFrame) -> DataFrame:
+    """The records of files in which every line closes its quotes."""
+    line, has_line_end = "lines_before + read_order - first_read", f"(has_last_line_end OR {_PLACE} <> last_line)"
+    return lines.selectExpr(
+        "delivery_id", "table_name", f"int({line} + 1) AS line_no", f"{line} AS line", _without_return(has_line_end)
+    )
+
+
+def _without_return(ends_record: str) -> str:
+    return f"if({ends_record} AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS text"
+
+
 def _placed_lines(lines: DataFrame) -> DataFrame:
     """Each `line` of a file with the number `line_no` of its record, and without the end of that record."""
-    place = "struct(block, read_order)"
     marked = lines.selectExpr(
         "delivery_id",
         "table_name",
         "block",
         "read_order",
         "text",
-        f"{place} <> first_line AND {has_odd_quotes('text')} AS flips",
-        f"{place} = last_line AS is_last",
+        f"{_PLACE} <> first_line AND {has_odd_quotes('text')} AS flips",
+        f"{_PLACE} = last_line AS is_last",
         "has_last_line_end OR NOT is_last AS has_line_end",
     )
     starts, ends = "flipped % 2 = 0", "((flipped + int(flips)) % 2 = 0 OR is_last)"
@@ -191,21 +226,22 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
         "table_name",
         f"int(started + int({starts})) AS line_no",
         "line",
-        f"if({ends} AND has_line_end AND endswith(text, '\\r'), left(text, length(text) - 1), text) AS text",
+        _without_return(f"{ends} AND has_line_end"),
         f"{starts} AND {ends} AS is_record",
         f"{starts} OR {ends} OR {is_telling} AS in_raw_text",
     )
-    return materialize(placed)
+    return materialize(placed, **COMPACT)
 
 
-def _records(placed: DataFrame, files: DataFrame) -> DataFrame:
+def _records(single: DataFrame, placed: DataFrame, files: DataFrame) -> DataFrame:
     """Only records of several lines are shuffled. An empty file gets an empty header, so that it has a verdict."""
     whole_text = "concat_ws('\\n', sort_array(collect_list(struct(line, text))).text) AS text"
     continued = placed.where("in_raw_text AND NOT is_record").groupBy("delivery_id", "table_name", "line_no")
     headers = files.where("first_line IS NULL").selectExpr(
         "delivery_id", "table_name", "1 AS line_no", "0L AS line", "'' AS text"
     )
-    records = union_all([placed.where("is_record"), continued.agg(*exprs("min(line) AS line", whole_text)), headers])
+    joined = continued.agg(*exprs("min(line) AS line", whole_text))
+    records = union_all([single, placed.where("is_record"), joined, headers])
     record_id = f"delivery_id * {_LINES_PER_FILE} + line AS record_id"
     return records.selectExpr(record_id, "delivery_id", "table_name", "line_no", "text AS raw_text")
 

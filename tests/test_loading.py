@@ -9,10 +9,13 @@ from skyledger.jobs import loading
 from skyledger.jobs.datasets import make_dataset
 from skyledger.jobs.loading import database_load, export_and_reload
 from skyledger.operators.checks import check_columns, check_foreign_keys, check_unique
+from skyledger.operators.loading import load_records
 from skyledger.plans.frames import union_all
 from skyledger.schema import CSV_TABLES, TABLES
+from skyledger.session import session_with
 from skyledger.sources.csv_files import write_csv
-from tests.harness import assert_same_rows, rows_of
+from skyledger.sources.deliveries import read_records
+from tests.harness import assert_same_rows, rows_of, stages_of
 
 
 def row_counts(data, job: str) -> Counter:
@@ -78,3 +81,18 @@ def test_a_reload_that_changes_a_row_publishes_nothing(tiny, tmp_path, monkeypat
     with pytest.raises(RuntimeError, match="airports.*id=5"):
         export_and_reload(tiny.spark, tiny.source, str(tmp_path))
     assert Store(tiny.spark, str(tmp_path)).version == 0
+
+
+def test_a_file_is_numbered_across_tasks_and_loaded_without_shuffling_its_good_records(spark, tmp_path):
+    # Made up for the test, with one repeated id and one dangling key at the end.
+    lines = ["id,ticket_id,weight", *(f"{number},,5" for number in range(30_000)), "7,,6", "-1,3,6"]
+    (tmp_path / "baggage.csv").write_bytes("\r\n".join(lines).encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "50k"})
+
+    def load_and_check() -> None:
+        load = load_records(read_records(session, [str(tmp_path)]), refuse_whole_files=False)
+        assert sorted(rows_of(load.database.baggage)) == [(number, None, 5) for number in range(30_000)]
+        bad = rows_of(load.bad_records.select("line_no", "raw_text", "reason"))
+        assert sorted(bad) == [(30_002, "7,,6", "id: primary_key"), (30_003, "-1,3,6", "ticket_id: foreign_key")]
+
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(session, load_and_check)) < 3000
