@@ -22,13 +22,14 @@ def classes_from_all_pairs(texts: dict[int, str]) -> list[tuple]:
         counts[text] = Counter(tuple(words[place : place + 5]) for place in range(max(len(words) - 4, 1)))
         for shingle in counts[text]:
             holders[shingle].append(text)
+    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + len(own))) for shingle, own in holders.items()}
+    usual = {text: np.percentile([rarity[key] for key in own], range(50, 81)).mean() for text, own in counts.items()}
     totals, common = Counter(), Counter()
     for shingle, own in holders.items():
-        rarity = 1 + math.log((1 + len(counts)) / (1 + len(own)))
-        for text in own:
-            totals[text] += rarity * counts[text][shingle]
+        weights = {text: min(rarity[shingle], usual[text]) * counts[text][shingle] for text in own}
+        totals.update(weights)
         for one, other in combinations(own, 2):
-            common[one, other] += rarity * min(counts[one][shingle], counts[other][shingle])
+            common[one, other] += min(weights[one], weights[other])
     groups = {text: {text} for text in counts}
     for (one, other), shared in common.items():
         if shared >= 0.8 * (totals[one] + totals[other] - shared) and other not in groups[one]:
@@ -38,12 +39,12 @@ def classes_from_all_pairs(texts: dict[int, str]) -> list[tuple]:
     return [(key, members[text][0], len(members[text]), key == members[text][0]) for key, text in texts.items()]
 
 
-def families() -> list[tuple]:
+def families(most_edits: int = 4) -> list[tuple]:
     """A crowd of variants on either side of the threshold, and a chain whose ends have little in common."""
     draw, base, link = random.Random(1), prose(1, 120).split(), prose(2, 120).split()
     texts = []
     for _ in range(120):
-        edited = set(draw.sample(range(4, 120, 8), draw.randint(2, 4)))
+        edited = set(draw.sample(range(4, 120, 8), draw.randint(2, most_edits)))
         texts.append(" ".join("edited" if place in edited else word for place, word in enumerate(base)))
     for place in range(0, 120, 6):
         link[place] = "edited"
@@ -54,7 +55,8 @@ def families() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def folders(corpora, tmp_path_factory):
-    return {**corpora, "families": str(write_documents(tmp_path_factory.mktemp("families"), families()))}
+    made = {"families": families(), "loose families": families(most_edits=7)}
+    return corpora | {key: str(write_documents(tmp_path_factory.mktemp("families"), made[key])) for key in made}
 
 
 @pytest.fixture(scope="module")
@@ -64,16 +66,30 @@ def classes(spark, folders):
         return on_each(folders, lambda folder: rows_of(queries.near_copies(spark, folder)))
 
 
-@pytest.mark.parametrize("name", [*CORPORA, "families"])
+@pytest.mark.parametrize("name", [*CORPORA, "families", "loose families"])
 def test_classes_agree_with_comparing_all_pairs(classes, folders, name):
     assert_same_rows(classes[name], classes_from_all_pairs(texts_by_id(folders[name])))
 
 
 def test_the_families_fall_into_large_and_small_classes(classes):
     sizes = sorted(row.class_size for row in classes["families"] if row.kept)
+    assert sizes == [20, 120]
+    sizes = sorted(row.class_size for row in classes["loose families"] if row.kept)
     assert sizes[0] == 1 and sizes[-2] >= 10
 
 
+def test_copies_with_two_edits_are_found_however_many_there_are_and_a_common_footer_links_nothing(spark, tmp_path):
+    draw, base, footer = random.Random(3), prose(3, 120).split(), prose(4, 60)
+    copies = [" ".join(base)]
+    for number in range(200):
+        edited = draw.sample(range(120), 2)
+        copies.append(" ".join(f"edit{number}" if place in edited else word for place, word in enumerate(base)))
+    others = [f"{prose(seed, 60)} {footer}" for seed in range(10, 60)]
+    folder = write_documents(tmp_path, list(enumerate(copies + others)))
+    found = sorted(rows_of(queries.near_copies(spark, str(folder))))
+    assert [row.class_id for row in found] == [0] * 201 + list(range(201, 251))
+
+
 @pytest.mark.parametrize("scale", [1.0, 1.3, 4.0])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(scale):
     draw = np.random.default_rng(1)
