@@ -3,14 +3,16 @@
 import math
 import random
 from collections import Counter, defaultdict, deque
+from contextlib import closing
 from functools import cache
 
 import numpy as np
 import pytest
 
-from skyledger.llm import bm25, packing, queries
+from skyledger.llm import bm25, packing, queries, retrieval
 from skyledger.llm.packing import pack_by_retrieval, padded_sequences
 from skyledger.llm.workers import offsets_of
+from skyledger.plans.scratch import materialize
 from tests.harness import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import CORPORA, on_each, prose, stored_rows, token_ids
 
@@ -124,6 +126,66 @@ def test_an_index_spread_over_tasks_gives_the_same_pieces_even_if_seeds_run_out_
     assert_same_rows(spread_out, in_one_task)
 
 
+def test_a_step_takes_two_jobs_and_the_index_is_released_afterwards(spark, monkeypatch):
+    context, best, steps = spark.sparkContext, retrieval.ShardedSearch.best, []
+
+    def counted(search, *arguments):
+        steps.append(f"packing step {len(steps)}")
+        context.setLocalProperty("spark.jobGroup.id", steps[-1])
+        try:
+            return best(search, *arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    monkeypatch.setattr(packing, "ONE_TASK_TOKENS", 0)
+    monkeypatch.setattr(retrieval.ShardedSearch, "best", counted)
+    cached = set(context._jsc.getPersistentRDDs())
+    docs = frame_of(spark, "doc_id bigint, text string", [(n, prose(n, 5 + n % 40)) for n in range(100)])
+    assert misplaced(rows_of(pack_by_retrieval(docs.repartition(5), window=128, shard_windows=10)), 128) == 0
+    assert min(len(context.statusTracker().getJobIdsForGroup(step)) for step in steps) == 2
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+
+
+def test_shards_of_several_vocabularies_give_the_hits_of_one_index(spark, monkeypatch):
+    # Made-up token ids: three languages that share a few terms, in lengths far apart, and some copies.
+    draw, dtype = np.random.default_rng(3), np.dtype("<u2")
+    texts = [draw.zipf(1.2, draw.choice([2, 20, 400])) % 700 + 600 * (n % 3) for n in range(6000)]
+    texts += texts[:20] * 30
+    rows = [(n % 6500, n % 7, len(ids), ids.astype(dtype).tobytes()) for n, ids in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "identity bigint, digest bigint, n_tokens bigint, ids binary")
+    docs = materialize(docs.selectExpr("*", "monotonically_increasing_id() AS key"))
+    frequencies = np.bincount(np.concatenate([np.unique(ids) for ids in texts]))
+    statistics = bm25.CorpusStatistics(len(texts), sum(map(len, texts)), frequencies)
+    local = retrieval.LocalSearch(docs.toArrow(), dtype, statistics)
+    keys, identities = local.docs["key"], local.docs["identity"].to_pylist()
+
+    def found(search, depth: int, used: np.ndarray) -> list[list[tuple]]:
+        numbers = search.numbers(keys)
+        search.unused[numbers[used]] = False
+        asked = [retrieval.Query(int(numbers[place]), {identities[place]}) for place in range(150)]
+        return [hits[["identity", "digest", "n_tokens", "score"]].tolist() for hits in search.best(asked, depth)]
+
+    order = draw.permutation(len(texts))
+    with closing(retrieval.ShardedSearch(docs, dtype, statistics)) as sharded:
+        for depth, n_used in [(1, 0), (32, 500), (64, 3000)]:
+            assert found(sharded, depth, order[:n_used]) == found(local, depth, order[:n_used])
+
+        # Tasks that at first send too few of their hits must be asked for the rest.
+        search = sharded._search
+        monkeypatch.setattr(sharded, "_search", lambda asked, depth, n: search(asked, depth, n if n == depth else 5))
+        for depth, n_used in [(32, 3000), (32, 6590)]:
+            assert found(sharded, depth, order[:n_used]) == found(local, depth, order[:n_used])
+
+
+def test_documents_are_grouped_by_vocabulary():
+    draw = np.random.default_rng(4)
+    docs = [draw.choice(40, 25, replace=False) + 35 * (n % 4 == 0) for n in range(80)]
+    groups = list(bm25.vocabulary_groups(docs, 10))
+    assert sorted(np.concatenate(groups)) == list(range(80))
+    assert all(len(group) >= 10 and len(set(group % 4 == 0)) == 1 for group in groups)
+    assert [len(group) for group in bm25.vocabulary_groups([docs[0]] * 30, 1)] == [30]
+
+
 def test_the_index_gives_the_textbook_scores():
     draw = random.Random(2)
     docs = [draw.choices(range(30), k=draw.randint(1, 40)) for _ in range(20)]
