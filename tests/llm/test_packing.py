@@ -7,9 +7,10 @@ from contextlib import closing
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skyledger.llm import bm25, packing, queries, retrieval
+from skyledger.llm import bm25, packing, queries, retrieval, workers
 from skyledger.llm.packing import pack_by_retrieval, padded_sequences
 from skyledger.llm.workers import offsets_of
 from skyledger.plans.scratch import materialize
@@ -177,6 +178,67 @@ def test_shards_of_several_vocabularies_give_the_hits_of_one_index(spark, monkey
             assert found(sharded, depth, order[:n_used]) == found(local, depth, order[:n_used])
 
 
+def test_steps_plan_no_queries_and_the_tokens_reach_their_chains_in_one_shuffle(spark, monkeypatch, capsys):
+    docs = frame_of(spark, "doc_id bigint, text string", [(n, prose(n, 5 + n % 40)) for n in range(60)])
+    best, initialize, frames, made_in_steps = retrieval.ShardedSearch.best, type(docs).__init__, [], []
+
+    def listed(frame, *arguments):
+        frames.append(frame)
+        initialize(frame, *arguments)
+
+    def counted(search, *arguments):
+        before, found = len(frames), best(search, *arguments)
+        made_in_steps.append(len(frames) - before)
+        return found
+
+    monkeypatch.setattr(packing, "ONE_TASK_TOKENS", 0)
+    monkeypatch.setattr(type(docs), "__init__", listed)
+    monkeypatch.setattr(retrieval.ShardedSearch, "best", counted)
+    packed = pack_by_retrieval(docs, window=128, shard_windows=4)
+    assert frames and set(made_in_steps) == {0}
+    packed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert misplaced(rows_of(packed), 128) == 0
+
+
+def test_hits_are_fetched_as_needed_and_give_the_order_of_fetching_all(monkeypatch):
+    # Made-up token ids. All seeds want the same long copies first, and afterwards each has neighbours of its own.
+    draw, dtype = np.random.default_rng(5), np.dtype("<u2")
+    texts = [draw.choice(400, 40, replace=False) for _ in range(1200)] + [np.tile(np.arange(400), 3)] * 300
+    ids, offsets, keys = np.concatenate(texts).astype(dtype), offsets_of(list(map(len, texts))), np.arange(len(texts))
+    columns = {"n_tokens": np.diff(offsets), "ids": workers.packed(ids, offsets)}
+    docs = pa.table(dict.fromkeys(retrieval.TIE_ORDER, keys) | columns)
+    statistics = bm25.CorpusStatistics(len(texts), len(ids), np.bincount(np.concatenate(list(map(np.unique, texts)))))
+    best, depths = retrieval.LocalSearch.best, []
+
+    def counted(search, asked, depth):
+        depths.append(depth)
+        return best(search, asked, depth)
+
+    def order() -> list[list[int]]:
+        chains = packing._fill_order(retrieval.LocalSearch(docs, dtype, statistics), docs.slice(0, 100), 32)
+        return [chain.tolist() for chain in chains]
+
+    monkeypatch.setattr(retrieval.LocalSearch, "best", counted)
+    as_needed = order()
+    assert depths != sorted(depths)
+    for margin in (0, len(texts)):
+        monkeypatch.setattr(packing, "_FETCH_MARGIN", margin)
+        assert order() == as_needed
+
+
+def test_rounding_in_the_rough_scores_hides_no_better_document():
+    # Made-up weights: the same ones in another order for each document, and a last one that differs only slightly.
+    draw, terms = np.random.default_rng(6), np.arange(301)
+    shared = draw.uniform(1, 9, 300)
+    weights = np.array([[*draw.permutation(shared), n * 2.0**-24] for n in range(200)], np.float32)
+    (scores,) = bm25.Postings.of([terms] * 200, weights).scores([[terms]], 200)
+    bars, free, repeats = np.array([[-np.inf]]), np.ones(200, bool), np.zeros((1, 200), bool)
+    _, docs, exact = scores.exact(retrieval._contenders(scores, bars, 3, free, repeats))
+    assert docs[np.argsort(-exact)[:3]].tolist() == [199, 198, 197]
+    assert exact.tolist() == [math.fsum(own.tolist()) for own in weights[docs]]
+
+
 def test_documents_are_grouped_by_vocabulary():
     draw = np.random.default_rng(4)
     docs = [draw.choice(40, 25, replace=False) + 35 * (n % 4 == 0) for n in range(80)]
