@@ -1,10 +1,13 @@
 """Every token is packed once, with little padding and next to its lexical neighbours."""
 
+import gc
 import math
+import pickle
 import random
 from collections import Counter, defaultdict, deque
 from contextlib import closing
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,7 @@ from skyledger.llm import bm25, packing, queries, retrieval, workers
 from skyledger.llm.packing import pack_by_retrieval, padded_sequences
 from skyledger.llm.workers import offsets_of
 from skyledger.plans.scratch import materialize
+from skyledger.plans.shipping import ship_library
 from tests.harness import assert_same_rows, frame_of, rows_of
 from tests.llm.corpora import CORPORA, on_each, prose, stored_rows, token_ids
 
@@ -239,6 +243,49 @@ def test_rounding_in_the_rough_scores_hides_no_better_document():
     assert exact.tolist() == [math.fsum(own.tolist()) for own in weights[docs]]
 
 
+def test_a_shard_from_the_cache_adds_its_rare_terms_without_casting():
+    # Made-up postings: each document has a term of its own.
+    terms, weights = np.arange(1000)[:, None], np.arange(1000, dtype=np.float32)[:, None]
+    cached = pickle.loads(pickle.dumps(bm25.Postings.of(terms, weights)))
+    (scores,) = cached.scores([[np.arange(5)]], 1000)
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        assert scores.rough().tolist() == [[0, 1, 2, 3, 4] + [0] * 995]
+    sums, _, added = add.at.call_args.args
+    assert added.dtype is sums.dtype
+
+
+def test_documents_that_are_used_or_below_every_bar_are_not_scored(monkeypatch):
+    # Made-up documents of one term. Number 3 ties with the worst hit of the first shard, and wins by its place.
+    def shard(numbers: list[int], weights: list[int]) -> retrieval._Shard:
+        hits = np.array([(n, n, 0, 1, weight) for n, weight in zip(numbers, weights)], retrieval._HIT)
+        postings = bm25.Postings.of([np.array([7])] * len(hits), np.array(weights, np.float32)[:, None])
+        return retrieval._Shard(hits, np.array(numbers), postings)
+
+    rough, widths = bm25.Scores.rough, []
+
+    def counted(scores):
+        widths.append(scores.matrix.shape[1])
+        return rough(scores)
+
+    monkeypatch.setattr(bm25.Scores, "rough", counted)
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    shards = [shard([6, 7, 8, 9], [9, 8, 7, 5]), shard([2, 3, 4, 5], [6, 5, 4, 3])]
+    unused = np.packbits(~np.isin(np.arange(10), [2, 6, 7]))
+    shared = mock.Mock(value=([np.array([7])], [[]], [np.array([0])], unused))
+    (found,) = retrieval._searched(shared, 2, shards)
+    assert retrieval._first(found, 2).hits()[0][["number", "score"]].tolist() == [(8, 7), (3, 5)]
+    assert widths == [2, 1]
+
+
+def test_a_worker_that_serves_steps_leaves_its_modules_out_of_garbage_collection(spark):
+    def still_collected(seed: int) -> bool:
+        list(retrieval._terms_of(np.array([seed]), (np.array([seed]), np.array([7]), np.array([0, 1]))))
+        return any(tracked is np for tracked in gc.get_objects())
+
+    ship_library(spark)
+    assert spark.sparkContext.parallelize([0], 1).map(still_collected).collect() == [False]
+
+
 def test_documents_are_grouped_by_vocabulary():
     draw = np.random.default_rng(4)
     docs = [draw.choice(40, 25, replace=False) + 35 * (n % 4 == 0) for n in range(80)]
